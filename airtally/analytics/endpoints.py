@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import utc_day
-from airtally.operators.readings import COUNTED_KIND, polled_readings
+from airtally.operators.discovery import Discovery
+from airtally.operators.readings import COUNTED_KIND, polled_readings, response_runs, usable_counts
 from airtally.operators.rtmp import rtmp_edge_viewers, rtmp_live_streams
 from airtally.plans.groups import with_group_values
 from airtally.plans.staging import checkpointed
@@ -43,6 +44,17 @@ def source_runs(responses: DataFrame, ticks: DataFrame, app: str = DEFAULTS.rtmp
     )
 
 
+def withheld_counts(responses: DataFrame, app: str = DEFAULTS.rtmp_app) -> DataFrame:
+    """What the healthy endpoints saw at the ticks that another one failed: a floor for each gap."""
+    counted = checkpointed(responses.where(F.col("kind").isin(*COUNTED_KIND.values())))
+    return (
+        usable_counts(counted, rtmp_app=app)
+        .withColumnRenamed("ts", "tick_ts")
+        .join(response_runs(counted).where("NOT ok"), list(RUN_KEY))
+        .select(*RUN_KEY, "stream", "viewers", F.col("endpoint").alias("failed_endpoint"), "error")
+    )
+
+
 def edge_shares(responses: DataFrame, app: str = DEFAULTS.rtmp_app) -> DataFrame:
     """Each usable edge's viewers per tick and stream, and its share of that stream."""
     edges = rtmp_edge_viewers(rtmp_live_streams(responses, app))
@@ -104,9 +116,7 @@ def youtube_quota_use(polls: DataFrame, daily_units: int = DAILY_UNITS) -> DataF
     lookups = F.count_if(F.col("kind") == "youtube_video")
     day_so_far = Window.partitionBy(utc_day("tick_ts")).orderBy("tick_ts")
     return (
-        polls.where(F.col("kind").isin("youtube_search", "youtube_video"))
-        .select(*POLL_KEY)
-        .distinct()
+        _youtube_requests(polls)
         .groupBy("tick_ts")
         .agg(
             searches.alias("searches"),
@@ -116,3 +126,25 @@ def youtube_quota_use(polls: DataFrame, daily_units: int = DAILY_UNITS) -> DataF
         .withColumn("day_units", F.sum("units").over(day_so_far))
         .withColumn("over_quota", F.col("day_units") > daily_units)
     )
+
+
+def unneeded_requests(polls: DataFrame, discovery: Discovery) -> DataFrame:
+    """YouTube requests that a good tick had no use for, and the quota that each one cost.
+
+    These are searches when none was due and lookups of videos that were not listed.
+    """
+    is_search = F.col("kind") == "youtube_search"
+    good_ticks = discovery.log.where("ok").select("tick_ts", "search_reason")
+    listed = discovery.videos.selectExpr("tick_ts", "'youtube_video' AS kind", "video AS endpoint")
+    return (
+        _youtube_requests(polls)
+        .join(listed, list(POLL_KEY), "left_anti")
+        .join(good_ticks, "tick_ts")
+        .where(~is_search | (F.col("search_reason") == "none"))
+        .select(*POLL_KEY, F.when(is_search, SEARCH_UNITS).otherwise(LOOKUP_UNITS).alias("units"))
+    )
+
+
+def _youtube_requests(polls: DataFrame) -> DataFrame:
+    of_youtube = F.col("kind").isin("youtube_search", "youtube_video")
+    return polls.where(of_youtube).select(*POLL_KEY).distinct()

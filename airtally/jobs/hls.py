@@ -19,11 +19,7 @@ from airtally.sources.store import Store, in_hours
 
 def collect_hls(store: Store, as_of: datetime, settings: Settings = DEFAULTS) -> Readings:
     """Run the whole HLS job at ``as_of``. Nothing is purged before it has been counted."""
-    readings, _ = concurrently(
-        store.spark,
-        partial(measure_hls, store, as_of, settings),
-        partial(recount_history, store, store.loads.read()),
-    )
+    readings = count_log(store, as_of, settings)
     concurrently(
         store.spark,
         partial(purge_loads, store, as_of - settings.retention),
@@ -32,6 +28,16 @@ def collect_hls(store: Store, as_of: datetime, settings: Settings = DEFAULTS) ->
     return readings
 
 
+def count_log(store: Store, as_of: datetime, settings: Settings = DEFAULTS) -> Readings:
+    """Recount the stored log into the history, and return the current viewers."""
+    readings, _ = concurrently(
+        store.spark,
+        partial(measure_hls, store, as_of, settings),
+        partial(recount_history, store, store.loads.read()),
+    )
+    return readings
+
+
 def recount_history(store: Store, loads: DataFrame) -> None:
     """Overwrite the history with the per-minute counts of ``loads``.
 
@@ -40,7 +46,8 @@ def recount_history(store: Store, loads: DataFrame) -> None:
     """
     purged_before = store.mark(PURGED_BEFORE)
     keep_max = purged_before is not None and F.col("ts") < purged_before
-    store.history.upsert(minute_viewers(loads), partial(upsert_history, keep_max=keep_max))
+    recount = checkpointed(minute_viewers(loads))
+    store.history.upsert(recount, partial(upsert_history, keep_max=keep_max))
 
 
 def measure_hls(store: Store, as_of: datetime, settings: Settings = DEFAULTS) -> Readings:

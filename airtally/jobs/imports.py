@@ -39,9 +39,10 @@ def import_counts(store: Store, incoming: DataFrame) -> None:
     """Upsert the newest version of each valid incoming count, and set invalid rows aside."""
     judged = incoming.withColumn("reason", count_rejection())
     valid = F.col("reason").isNull()
+    winners = newest_versions(judged.where(valid))
     concurrently(
         store.spark,
-        partial(store.history.upsert, newest_versions(judged.where(valid)), upsert_history),
+        partial(store.history.upsert, winners, upsert_history),
         partial(_set_aside, store.rejected_counts, judged.where(~valid)),
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airtally.analytics.sketches import hourly_sketches, merge_sketches
 from airtally.operators.hls import expired
-from airtally.plans.staging import concurrently
+from airtally.plans.staging import checkpointed, concurrently
 from airtally.schemas import HISTORY
 from airtally.sources.store import Store, in_hours
 
@@ -40,7 +40,7 @@ def purge_loads(store: Store, cutoff: datetime) -> None:
 
 def summarise_reach(store: Store, loads: DataFrame) -> None:
     """Fold ``loads`` into the hourly sketches. Run it more often than the log is purged."""
-    store.reach.upsert(hourly_sketches(loads), merge_sketches)
+    store.reach.upsert(checkpointed(hourly_sketches(loads)), merge_sketches)
 
 
 def compact_history(store: Store, day: date) -> None:

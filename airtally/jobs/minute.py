@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.jobs.hls import failed_hls, measure_hls, recount_history
+from airtally.jobs.hls import count_log, failed_hls, measure_hls
 from airtally.jobs.maintenance import purge_loads
 from airtally.jobs.polled import measure_ticks
 from airtally.jobs.saving import publish, save_readings, tick_metrics
@@ -95,12 +95,13 @@ def _run_hls(
 ) -> Readings:
     """Recount, purge and measure. A table that cannot be read or written fails HLS alone."""
     try:
-        if not dry_run:
-            recount_history(store, store.loads.read())
-            after_step("recounted")
-            purge_loads(store, as_of - settings.retention)
-            after_step("purged")
-        return measure_hls(store, as_of, settings)
+        if dry_run:
+            return measure_hls(store, as_of, settings)
+        readings = count_log(store, as_of, settings)
+        after_step("recounted")
+        purge_loads(store, as_of - settings.retention)
+        after_step("purged")
+        return readings
     except (PySparkException, Py4JJavaError) as error:
         log.exception("hls failed at %s", as_of.isoformat())
         return failed_hls(store, as_of, error)

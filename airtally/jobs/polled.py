@@ -6,12 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import from_micros, shift, utc_day
+from airtally.functions.clock import shift, utc_day
 from airtally.jobs.saving import publish, save_readings, tick_metrics
 from airtally.operators.discovery import Discovery, follow_videos
 from airtally.operators.onset import with_watched_onset
 from airtally.operators.readings import COUNTED_KIND, Readings, SourceFailure, polled_readings
-from airtally.plans.staging import checkpointed, concurrently, local_frame
+from airtally.plans.staging import checkpointed, concurrently, instant, local_frame
 from airtally.schemas import KIND_SOURCE, SNAPSHOT
 from airtally.settings import Settings
 from airtally.sources.responses import decode
@@ -34,7 +34,7 @@ class OpeningCache:
     @classmethod
     def load(cls, store: Store, ticks: DataFrame) -> "OpeningCache":
         """The rows kept by an earlier attempt at these ticks, or else those of the snapshot."""
-        first_tick = from_micros(ticks.select(F.min(F.unix_micros("tick_ts"))).first()[0])
+        first_tick = instant(ticks, F.min("tick_ts"))
         if store.opening_cache.exists():
             kept = store.opening_cache.read(F.col("first_tick") == first_tick)
             if not kept.isEmpty():
@@ -76,14 +76,19 @@ def measure_landed(polls: DataFrame, settings: Settings) -> Readings:
 
 
 def discover(
-    cache: OpeningCache, responses: DataFrame, ticks: DataFrame, settings: Settings
+    store: Store, responses: DataFrame, ticks: DataFrame, settings: Settings, *, dry_run: bool = False
 ) -> Discovery:
     """Follow YouTube through ``ticks``. An onset sees the stored and the new RTMP counts."""
-    look_back_to = shift(F.lit(cache.first_tick).cast("timestamp"), -settings.onset_lookback)
-    stored = cache.store.history.read(of_sources("rtmp") & (F.col("utc_day") >= utc_day(look_back_to)))
-    new = polled_readings(responses, ["rtmp"], settings.rtmp_app).counts
-    ticks = with_watched_onset(ticks, stored.unionByName(new), settings)
-    return follow_videos(ticks, responses, cache.rows, settings)
+    cache = OpeningCache.load(store, ticks)
+
+    def follow() -> Discovery:
+        first_day = utc_day(shift(F.lit(cache.first_tick).cast("timestamp"), -settings.onset_lookback))
+        stored = store.history.read(of_sources("rtmp") & (F.col("utc_day") >= first_day))
+        new = polled_readings(responses, ["rtmp"], settings.rtmp_app).counts
+        prompted = with_watched_onset(ticks, stored.unionByName(new), settings)
+        return follow_videos(prompted, responses, cache.rows, settings)
+
+    return follow() if dry_run else concurrently(store.spark, follow, cache.keep)[0]
 
 
 def measure_ticks(
@@ -91,12 +96,16 @@ def measure_ticks(
 ) -> Readings:
     """Readings of the enabled polled sources at ``ticks``, with YouTube's video cache in play."""
     responses = decode_sources(polls, settings)
-    parts = []
-    if servers := [source for source in ("rtmp", "icecast") if source in settings.sources]:
-        parts.append(polled_readings(responses, servers, settings.rtmp_app))
-    if "youtube" in settings.sources:
-        parts.append(_measure_youtube(store, responses, ticks, settings, dry_run))
-    return Readings.combined(parts).checkpointed()
+    servers = [source for source in settings.polled_sources if source != "youtube"]
+
+    def of_servers() -> Readings:
+        return polled_readings(responses, servers, settings.rtmp_app).checkpointed()
+
+    def of_videos() -> Readings:
+        return discover(store, responses, ticks, settings, dry_run=dry_run).readings.checkpointed()
+
+    enabled = {of_servers: servers, of_videos: "youtube" in settings.sources}
+    return Readings.combined(concurrently(store.spark, *filter(enabled.get, enabled)))
 
 
 def collect_landed(store: Store, polls: DataFrame, settings: Settings) -> Readings:
@@ -111,7 +120,7 @@ def collect_youtube(
 ) -> Readings:
     """Run and store YouTube alone. RTMP responses, if enabled, only serve to notice an onset."""
     responses = decode_sources(polls, settings)
-    readings = _measure_youtube(store, responses, ticks, settings, dry_run=False).checkpointed()
+    readings = discover(store, responses, ticks, settings).readings.checkpointed()
     save_readings(store, readings)
     return readings
 
@@ -128,13 +137,3 @@ def collect_strictly(
     save_readings(store, readings)
     publish(store, tick_metrics(readings, required, completed, settings), settings.host)
     return StrictRun(readings, failure)
-
-
-def _measure_youtube(
-    store: Store, responses: DataFrame, ticks: DataFrame, settings: Settings, dry_run: bool
-) -> Readings:
-    cache = OpeningCache.load(store, ticks)
-    steps = [lambda: discover(cache, responses, ticks, settings)]
-    if not dry_run:
-        steps.append(cache.keep)
-    return concurrently(store.spark, *steps)[0].readings

@@ -1,10 +1,12 @@
 """Storing readings and publishing their metrics. Every step here can be repeated."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.clock import from_micros
 from airtally.operators.metrics import (
     fill_required_metrics,
     metric_lines,
@@ -12,10 +14,9 @@ from airtally.operators.metrics import (
     youtube_total,
 )
 from airtally.operators.readings import Readings
-from airtally.operators.snapshot import newest_good_ticks, newest_rows
 from airtally.plans.staging import checkpointed, concurrently
 from airtally.settings import Settings
-from airtally.sources.store import Store, of_sources
+from airtally.sources.store import Store
 
 
 def save_readings(store: Store, readings: Readings) -> None:
@@ -35,8 +36,17 @@ def append_history(store: Store, counts: DataFrame) -> None:
 
 def replace_snapshot(store: Store, readings: Readings) -> None:
     """Replace the rows of each source that succeeded by those of its newest good tick."""
-    if sources := [row.source for row in newest_good_ticks(readings.runs).collect()]:
-        store.snapshot.replace(newest_rows(readings), of_sources(*sources))
+    good = readings.runs.where("ok").select("source", F.unix_micros("tick_ts").alias("tick"))
+    counted = readings.counts.select("source", F.unix_micros("ts").alias("counted"))
+    newest = good.unionByName(counted, allowMissingColumns=True).groupBy("source").max()
+    current = []
+    for source, tick, last_counted in newest.collect():
+        if tick == last_counted:
+            current.append((F.col("source") == source) & (F.col("ts") == from_micros(tick)))
+        else:
+            store.snapshot.clear(source_key=source)
+    if current:
+        store.snapshot.overwrite(readings.counts.where(reduce(or_, current)))
 
 
 def tick_metrics(

@@ -41,10 +41,17 @@ _REACH = schema(origin=TIME, searched=FLAG, tick_ts=TIME)
 
 @dataclass(frozen=True)
 class Discovery:
-    """YouTube's readings, and a ``log`` of each tick's onset, cache size and search reason."""
+    """What following YouTube through some ticks gave.
+
+    Attributes:
+        readings: The counts per video, and each tick's success or error.
+        log: Each tick's run with its onset, cache size, search reason and list length.
+        videos: The video list of each good tick, whether searched for or cached.
+    """
 
     readings: Readings
     log: DataFrame
+    videos: DataFrame
 
 
 class _Listing(NamedTuple):
@@ -94,42 +101,53 @@ def follow_videos(
     was. ``responses`` are decoded and are read several times, so they should be checkpointed.
     """
     spark = ticks.sparkSession
-    lookups = youtube_video_viewers(responses)
-    lists = _opening_lists(ticks, responses, snapshot, settings)
-    timeline = _timeline(ticks, responses, _look_up(lists, lookups), settings)
-
-    reach = local_frame(spark, _reach(timeline, settings), _REACH)
-    followed = lists.withColumnRenamed("tick_ts", "origin").join(reach, ["origin", "searched"])
-    trails = _look_up(followed, lookups)
+    videos = checkpointed(_video_facts(ticks, responses, snapshot, settings))
+    timeline = _timeline(ticks, responses, videos, settings)
     if len(timeline) > 1:
+        trails = _trails(videos, local_frame(spark, _reach(timeline, settings), _REACH))
         decisions, listed = _settle(timeline, checkpointed(trails), settings)
     else:
-        decisions, listed = list(_decide(timeline, {}, settings)), trails
+        decisions = list(_decide(timeline, {}, settings))
+        searched = any(decision.reason for decision in decisions)
+        listed = videos.where("found" if searched else "stored").withColumn("origin", videos.tick_ts)
 
     log = local_frame(spark, map(_log_row, decisions), _LOG)
     used = listed.join(log.where("ok").select("origin", "tick_ts"), ["origin", "tick_ts"], "left_semi")
     readings = Readings(live_rows(youtube_counts(used), "youtube"), log.select(*RUNS.names))
-    return Discovery(readings, log.drop("origin"))
+    return Discovery(readings, log.drop("origin"), used.select("tick_ts", "video"))
 
 
-def _opening_lists(
+def _video_facts(
     ticks: DataFrame, responses: DataFrame, snapshot: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Per tick, the videos that its searches found and those that the given snapshot offers."""
-    found = youtube_search_videos(responses).where(F.col("error").isNull())
-    stored = cached_videos(snapshot, ticks, settings.ttl).withColumnRenamed("stream", "video")
-    return (
-        found.select("tick_ts", "video", F.lit(True).alias("searched"))
-        .unionByName(stored.select("tick_ts", "video", F.lit(False).alias("searched")))
-        .distinct()
+    """Per tick and video: ``found`` by a search, ``stored`` in the snapshot, and how it answered."""
+    found = youtube_search_videos(responses).where("error IS NULL")
+    stored = cached_videos(snapshot, ticks, settings.ttl)
+    mentions = (
+        youtube_video_viewers(responses)
+        .selectExpr("*", "'landed' AS role")
+        .unionByName(found.selectExpr("tick_ts", "video", "'found' AS role"), True)
+        .unionByName(stored.selectExpr("tick_ts", "stream AS video", "'stored' AS role"), True)
+    )
+    role = F.col("role")
+    return mentions.groupBy("tick_ts", "video").agg(
+        F.bool_or(role == "found").alias("found"),
+        F.bool_or(role == "stored").alias("stored"),
+        F.max("viewers").alias("viewers"),
+        F.when(F.bool_or(role == "landed"), F.max("error")).otherwise(NOT_LANDED).alias("error"),
     )
 
 
-def _look_up(videos: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Add ``viewers`` and ``error`` to each tick and video; no response at all is an error too."""
-    answered = videos.join(lookups.withColumn("landed", F.lit(True)), ["tick_ts", "video"], "left")
-    error = F.when(F.col("landed"), F.col("error")).otherwise(NOT_LANDED)
-    return answered.withColumn("error", error).drop("landed")
+def _trails(videos: DataFrame, reach: DataFrame) -> DataFrame:
+    """How each video of an origin's list answered at every tick within that origin's reach."""
+    lists = videos.where("found OR stored").selectExpr("tick_ts AS origin", "video", "found", "stored")
+    followed = lists.join(reach, "origin").where("if(searched, found, stored)")
+    error = F.when(F.isnull("found"), NOT_LANDED).otherwise(F.col("error"))
+    return (
+        followed.select("origin", "tick_ts", "video")
+        .join(videos, ["tick_ts", "video"], "left")
+        .select("origin", "tick_ts", "video", "viewers", error.alias("error"))
+    )
 
 
 def _listing(member: Column) -> Column:
@@ -139,12 +157,12 @@ def _listing(member: Column) -> Column:
 
 
 def _timeline(
-    ticks: DataFrame, responses: DataFrame, opening: DataFrame, settings: Settings
+    ticks: DataFrame, responses: DataFrame, videos: DataFrame, settings: Settings
 ) -> list[_Tick]:
     """One summary per tick in time order; its size does not depend on the number of videos."""
     searches = response_runs(responses.where(F.col("kind") == "youtube_search"))
-    listings = opening.groupBy("tick_ts").agg(
-        _listing(F.col("searched")).alias("found"), _listing(~F.col("searched")).alias("stored")
+    listings = videos.groupBy("tick_ts").agg(
+        _listing(F.col("found")).alias("found"), _listing(F.col("stored")).alias("stored")
     )
     summaries = (
         ticks.join(searches, "tick_ts", "left")

@@ -79,15 +79,21 @@ def polled_readings(
     Every landed video response counts here. ``discovery.follow_videos`` is the variant that keeps
     to each tick's video list.
     """
+    counted = responses.where(F.col("kind").isin([COUNTED_KIND[name] for name in sources]))
+    runs = response_runs(counted)
+    return Readings(isolate_failures(usable_counts(responses, sources, rtmp_app), runs), runs)
+
+
+def usable_counts(
+    responses: DataFrame, sources: Sequence[str] = POLLED_SOURCES, rtmp_app: str = DEFAULTS.rtmp_app
+) -> DataFrame:
+    """History-shaped sums over the usable responses, whether or not their tick failed."""
     counters = {
         "rtmp": lambda: rtmp_counts(responses, rtmp_app),
         "icecast": lambda: icecast_counts(responses),
         "youtube": lambda: youtube_counts(youtube_video_viewers(responses)),
     }
-    rows = reduce(DataFrame.unionByName, (live_rows(counters[name](), name) for name in sources))
-    counted = responses.where(F.col("kind").isin([COUNTED_KIND[name] for name in sources]))
-    runs = response_runs(counted)
-    return Readings(isolate_failures(rows, runs), runs)
+    return reduce(DataFrame.unionByName, (live_rows(counters[name](), name) for name in sources))
 
 
 def live_rows(counts: DataFrame, source: str) -> DataFrame:

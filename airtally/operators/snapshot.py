@@ -8,26 +8,18 @@ from pyspark.sql import functions as F
 from airtally.operators.history import side_by_side
 from airtally.operators.readings import Readings
 from airtally.plans.intervals import join_trailing
-from airtally.schemas import SERIES_KEY, SNAPSHOT
+from airtally.schemas import SERIES_KEY
 from airtally.settings import DEFAULTS
 
 
-def newest_good_ticks(runs: DataFrame) -> DataFrame:
-    """``source`` and ``ts`` of each source's latest successful run: at most four rows."""
-    return runs.where("ok").groupBy("source").agg(F.max("tick_ts").alias("ts"))
-
-
-def newest_rows(readings: Readings) -> DataFrame:
-    """The snapshot rows that the readings supply: each source's counts at its newest good tick."""
-    newest = F.broadcast(newest_good_ticks(readings.runs))
-    return readings.counts.join(newest, ["source", "ts"], "left_semi").select(*SNAPSHOT.names)
-
-
 def snapshot_changes(snapshot: DataFrame, readings: Readings) -> DataFrame:
     """What the readings do to each series: ``keep``, ``insert``, ``update`` or ``delete``.
 
     A source that succeeded is replaced wholly, even by nothing. Any other keeps its rows.
     """
+    # One row for each of the four sources at most.
+    newest = F.broadcast(readings.runs.where("ok").groupBy("source").agg(F.max("tick_ts").alias("ts")))
+    supplied = readings.counts.join(newest, ["source", "ts"], "left_semi")
     old, new, kept = F.col("stored_viewers"), F.col("new_viewers"), F.col("ts").isNull()
     planned = (
         F.when(kept, "keep")
@@ -36,8 +28,8 @@ def snapshot_changes(snapshot: DataFrame, readings: Readings) -> DataFrame:
         .otherwise("update")
     )
     return (
-        side_by_side(snapshot, newest_rows(readings), SERIES_KEY)
-        .join(F.broadcast(newest_good_ticks(readings.runs)), "source", "left")
+        side_by_side(snapshot, supplied, SERIES_KEY)
+        .join(newest, "source", "left")
         .select(
             *SERIES_KEY,
             old.alias("old_viewers"),

@@ -23,8 +23,8 @@ def with_group_values(
     to the salts that their group occupies, so a hot group is spread out while a group of one row
     costs one copy. Groups that fail ``having`` or have a null key are left out.
     """
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)).cast("int")
-    salted = rows.withColumn("_salt", salt)
+    # Unlike pmod, a mask is never null; an inferred null check would stop ``rows`` being shared.
+    salted = rows.withColumn("_salt", F.hash(*spread_by).bitwiseAND(_SALTS - 1))
     salt_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_salt"))
     groups = salted.groupBy(*keys).agg(*aggregates, F.bit_or(salt_bit).alias("_occupied"))
     if having is not None:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import elapsed, micros, period_number, shift
@@ -15,22 +15,25 @@ def join_trailing(
     """Add ``tick_ts`` to each row, once for every tick whose trailing ``span`` holds its ``ts``.
 
     A span touches two periods of its own length, so this is an equi-join in which only the ticks
-    are doubled. The range that the ticks cover is pushed down to the scan of ``rows``.
+    are doubled.
     """
-    earliest = ticks.select(shift(F.min("tick_ts"), -span)).scalar()
-    latest = ticks.select(F.max("tick_ts")).scalar()
     period = period_number("tick_ts", span)
     reach = ticks.select("tick_ts", F.explode(F.array(period - 1, period)).alias("_period"))
     oldest_age = micros(span) if include_start else micros(span) - 1
     return (
-        rows.where(F.col("ts").between(earliest, latest))
-        .withColumn("_period", period_number("ts", span))
+        rows.withColumn("_period", period_number("ts", span))
         .join(reach, "_period")
         .where(elapsed("ts", "tick_ts").between(0, oldest_age))
         .drop("_period")
     )
 
 
+def within_reach(ticks: DataFrame, span: timedelta) -> Column:
+    """Whether ``ts`` lies in the range that the ticks' trailing spans cover; a scan can use this."""
+    earliest = ticks.select(shift(F.min("tick_ts"), -span)).scalar()
+    return F.col("ts").between(earliest, ticks.select(F.max("tick_ts")).scalar())
+
+
 def label_runs(spans: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
     """Chain each key's spans, given as ``first_ts`` and ``last_ts``, across gaps up to ``max_gap``.
 

@@ -4,15 +4,18 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime
 from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airtally.functions.clock import from_micros
 from airtally.sources.folders import Folder, TemporaryFolder
 
 
@@ -70,6 +73,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def instant(rows: DataFrame, aggregate: Column) -> datetime | None:
+    """Evaluate a timestamp aggregate such as a minimum; None if there are no rows."""
+    return from_micros(rows.select(F.unix_micros(aggregate)).collect()[0][0])
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

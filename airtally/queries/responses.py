@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.analytics import endpoints
-from airtally.jobs.polled import OpeningCache, decode_sources, discover
+from airtally.jobs.polled import decode_sources, discover
 from airtally.operators import icecast, onset, quality, rtmp, youtube
+from airtally.operators.discovery import Discovery
 from airtally.operators.metrics import youtube_total
 from airtally.operators.readings import polled_readings
 from airtally.plans.groups import with_group_values
+from airtally.plans.intervals import within_reach
 from airtally.queries.studio import STUDIO, only
 from airtally.schemas import KINDS
 from airtally.sources.landed import Landed
@@ -69,6 +71,11 @@ def source_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return endpoints.source_runs(_decoded(spark, data_dir, *KINDS), Landed(spark, data_dir).ticks)
 
 
+def withheld_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partial counts that were not stored because another endpoint failed at their tick."""
+    return endpoints.withheld_counts(_decoded(spark, data_dir, *KINDS))
+
+
 def youtube_quota_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """How searches and lookups use up the video platform's daily quota."""
     return endpoints.youtube_quota_use(Landed(spark, data_dir).polls)
@@ -78,18 +85,29 @@ def broadcast_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which RTMP streams have just started at every tick, from stored and landed counts."""
     landed = Landed(spark, data_dir)
     counts = polled_readings(_decoded(spark, data_dir, "rtmp"), ["rtmp"]).counts
-    return onset.broadcast_onset(landed.history.unionByName(counts), landed.ticks, STUDIO)
+    stored = landed.history.where(within_reach(landed.ticks, STUDIO.onset_lookback))
+    return onset.broadcast_onset(stored.unionByName(counts), landed.ticks, STUDIO)
 
 
 def youtube_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tick: whether and why videos were searched for, the cache size and the YouTube total."""
-    landed, settings = Landed(spark, data_dir), only("rtmp", "youtube")
-    cache = OpeningCache.load(LandedStore(landed), landed.ticks)
-    discovery = discover(cache, decode_sources(landed.polls, settings), landed.ticks, settings)
+    discovery = _discovered(Landed(spark, data_dir))
     totals = youtube_total(discovery.readings.counts).select("tick_ts", "viewers")
     log = discovery.log.select("tick_ts", "onset", "cached", "search_reason", "listed", "ok")
     return log.join(totals, "tick_ts", "left").fillna({"viewers": 0})
 
 
+def youtube_unneeded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searches and lookups that used quota although their tick did not need them."""
+    landed = Landed(spark, data_dir)
+    return endpoints.unneeded_requests(landed.polls, _discovered(landed))
+
+
+def _discovered(landed: Landed) -> Discovery:
+    settings = only("rtmp", "youtube")
+    responses = decode_sources(landed.polls, settings)
+    return discover(LandedStore(landed), responses, landed.ticks, settings, dry_run=True)
+
+
 def _decoded(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     return decode(Landed(spark, data_dir).polls, kinds)

@@ -166,13 +166,15 @@ WHERE tick_ts NOT IN (SELECT tick_ts FROM ({RTMP_RESPONSES}) WHERE error IS NOT
 GROUP BY tick_ts, stream
 """
 
+COUNTED_MOUNTS = f"""
+SELECT * FROM ({ICECAST_MOUNTS})
+WHERE listeners > 0
+QUALIFY pos = max(pos) OVER (PARTITION BY tick_ts, endpoint, stream)
+"""
+
 ICECAST_COUNTS = f"""
 SELECT tick_ts, stream, sum(listeners)::BIGINT AS viewers
-FROM (
-    SELECT * FROM ({ICECAST_MOUNTS})
-    WHERE listeners > 0
-    QUALIFY pos = max(pos) OVER (PARTITION BY tick_ts, endpoint, stream)
-)
+FROM ({COUNTED_MOUNTS})
 WHERE tick_ts NOT IN (SELECT tick_ts FROM ({ICECAST_RESPONSES}) WHERE error IS NOT NULL)
 GROUP BY tick_ts, stream
 """
@@ -214,6 +216,23 @@ LEFT JOIN ({POLLED_COUNTS}) counts USING (tick_ts, source)
 GROUP BY tick_ts, source
 """
 
+WITHHELD_COUNTS = f"""
+SELECT tick_ts, source, stream, sum(viewers)::BIGINT AS viewers, failed_endpoint, error
+FROM (
+    SELECT tick_ts, 'rtmp' AS source, stream, viewers FROM ({RTMP_EDGE_VIEWERS})
+    UNION ALL SELECT tick_ts, 'icecast', stream, listeners FROM ({COUNTED_MOUNTS})
+    UNION ALL SELECT tick_ts, 'youtube', video, viewers FROM ({YOUTUBE_VIDEO_VIEWERS})
+)
+JOIN (
+    SELECT tick_ts, source, min(endpoint) AS failed_endpoint, arg_min(error, endpoint) AS error
+    FROM ({POLL_ERRORS})
+    WHERE kind <> 'youtube_search'
+    GROUP BY tick_ts, source
+) USING (tick_ts, source)
+WHERE viewers > 0
+GROUP BY ALL
+"""
+
 EDGE_BALANCE = f"""
 SELECT tick_ts,
        count(*) FILTER (good) AS good_edges,
@@ -338,3 +357,11 @@ FROM ({YOUTUBE_WALK})
 LEFT JOIN ({YOUTUBE_COUNTS}) counts USING (tick_ts)
 GROUP BY ALL
 """
+
+YOUTUBE_UNNEEDED_REQUESTS = f"""
+SELECT DISTINCT tick_ts, kind, endpoint, if(kind = 'youtube_search', 102, 2) AS units
+FROM status_polls
+JOIN ({YOUTUBE_WALK}) USING (tick_ts)
+WHERE ok AND CASE kind WHEN 'youtube_search' THEN search_reason = 'none'
+                       WHEN 'youtube_video' THEN NOT list_contains(videos, endpoint) END
+"""

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import from_micros
 from airtally.jobs import backfill, imports, maintenance, polled, saving
 from airtally.jobs.hls import collect_hls
 from airtally.jobs.minute import run_minute
@@ -15,7 +14,7 @@ from airtally.operators.history import side_by_side, upsert_history
 from airtally.operators.hls import expired, minute_viewers
 from airtally.operators.readings import Readings
 from airtally.operators.snapshot import snapshot_changes
-from airtally.plans.staging import checkpointed
+from airtally.plans.staging import checkpointed, instant
 from airtally.queries.studio import (
     DRY_RUN_AT,
     RUN_AT,
@@ -70,7 +69,7 @@ def hls_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the HLS job at the latest tick and return the HLS rows of history and snapshot."""
     landed = Landed(spark, data_dir)
     store = working_copy(landed, "loads", "history", "snapshot")
-    if as_of := from_micros(landed.ticks.select(F.max(F.unix_micros("tick_ts"))).first()[0]):
+    if as_of := instant(landed.ticks, F.max("tick_ts")):
         collect_hls(store, as_of, STUDIO)
     return stored_rows(store.history.read(of_sources("hls")), store.snapshot.read(of_sources("hls")))
 

@@ -10,7 +10,7 @@ from airtally.schemas import HISTORY, HISTORY_KEY
 from airtally.sources.landed import Landed
 from airtally.sources.store import of_sources
 from airtally.streaming.ingest import ingest_loads
-from airtally.streaming.minutes import count_minutes, running_counts
+from airtally.streaming.minutes import correct_history, count_minutes, running_counts
 from airtally.streaming.replay import Feed, replay
 from airtally.streaming.sessions import SESSIONS, stored_sessions, track_sessions
 from airtally.streaming.starts import announce_starts, announced_starts
@@ -37,8 +37,7 @@ def stream_late_corrections(spark: SparkSession, data_dir: str, batches: int = B
     """Correct the history as late loads arrive; return its HLS counts beside the initial ones."""
     landed = Landed(spark, data_dir)
     store = working_copy(landed, "history")
-    job = partial(count_minutes, store=store, correct_history=True)
-    replay(job, Feed(landed.loads, "landed_at"), batches=batches)
+    replay(partial(correct_history, store=store), Feed(landed.loads, "landed_at"), batches=batches)
     initial = landed.history.withColumnRenamed("viewers", "initial_viewers")
     final = store.history.read(of_sources("hls") & (F.col("source") == "hls"))
     return final.join(initial, list(HISTORY_KEY), "left").drop("source")

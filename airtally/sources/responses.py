@@ -1,6 +1,7 @@
 """Landed status responses, decoded into one small row each."""
 
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,32 +26,13 @@ def decode(
     where they are read and only their entries are shuffled. That shuffle is shared by everything
     derived from the result, so a plan that uses it twice still parses once.
     """
-    kind, status, body = F.col("kind"), F.col("status_code"), F.col("body")
-    readers = {
-        "rtmp": payloads.rtmp_entries,
-        "icecast": payloads.icecast_entries,
-        "youtube_search": payloads.search_entries,
-        "youtube_video": lambda text: payloads.video_entries(text, F.col("endpoint")),
-    }
-    entries = F.coalesce(*(F.when(kind == name, readers[name](body)) for name in kinds))
+    kind = F.col("kind")
     source = F.coalesce(*(F.when(kind == name, KIND_SOURCE[name]) for name in kinds))
-
-    def incomplete(entry: Column) -> Column:
-        matters = (kind != "rtmp") | entry["origin"].eqNullSafe(rtmp_app)
-        uncounted = entry["count"].isNull() & (kind != "youtube_search")
-        return matters & (entry["stream"].isNull() | uncounted)
-
-    error = (
-        F.when(status.isNull(), NO_RESPONSE)
-        .when(status != 200, BAD_STATUS)
-        .when(F.col("entries").isNull(), BAD_BODY)
-        .when(F.exists("entries", incomplete), BAD_FIELD)
-    )
     return (
         polls.where(kind.isin(*kinds) & F.isnotnull("tick_ts") & F.isnotnull("endpoint"))
-        .select(*POLL_KEY, status, F.when(status == 200, entries).alias("entries"))
+        .select(*POLL_KEY, "status_code", F.coalesce(*map(_entries, kinds)).alias("entries"))
         .dropDuplicates(POLL_KEY)
-        .withColumns({"source": source, "error": error})
+        .withColumns({"source": source, "error": _error(rtmp_app)})
     )
 
 
@@ -72,3 +54,33 @@ def flatten(responses: DataFrame, kind: str) -> DataFrame:
             "error",
         )
     )
+
+
+@cache
+def _entries(kind: str) -> Column:
+    """The entries of a response of ``kind``. Other kinds and error pages are not parsed."""
+    readers = {
+        "rtmp": payloads.rtmp_entries,
+        "icecast": payloads.icecast_entries,
+        "youtube_search": payloads.search_entries,
+        "youtube_video": partial(payloads.video_entries, video=F.col("endpoint")),
+    }
+    wanted = (F.col("kind") == kind) & (F.col("status_code") == 200)
+    return F.when(wanted, readers[kind](F.col("body")))
+
+
+@cache
+def _error(rtmp_app: str) -> Column:
+    kind, status = F.col("kind"), F.col("status_code")
+
+    def incomplete(entry: Column) -> Column:
+        matters = (kind != "rtmp") | entry["origin"].eqNullSafe(rtmp_app)
+        uncounted = entry["count"].isNull() & (kind != "youtube_search")
+        return matters & (entry["stream"].isNull() | uncounted)
+
+    return (
+        F.when(status.isNull(), NO_RESPONSE)
+        .when(status != 200, BAD_STATUS)
+        .when(F.isnull("entries"), BAD_BODY)
+        .when(F.exists("entries", incomplete), BAD_FIELD)
+    )

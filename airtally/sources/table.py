@@ -3,6 +3,9 @@
 Updates use dynamic partition overwrite: new files are written aside and swapped in when the job
 commits. A plan may therefore read the partitions that it replaces, a lost executor leaves the
 table as it was, and no second copy of the rows stays behind. Each table takes one writer at a time.
+
+``insert_new`` and ``upsert`` evaluate their rows twice, first to find the partitions to read, so
+rows that are costly to compute should be checkpointed.
 """
 
 import random
@@ -14,11 +17,18 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtally.plans.staging import cached, local_frame
+from airtally.plans.staging import local_frame
 from airtally.sources.folders import Folder
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The only partition of a table that is always rewritten as a whole.
+WHOLE_TABLE = {"part": "all"}
+
+
+def _single_folder() -> dict[str, Column]:
+    return {name: F.lit(value) for name, value in WHOLE_TABLE.items()}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -34,7 +44,7 @@ class Table:
     spark: SparkSession
     path: str
     schema: StructType
-    folders: Mapping[str, Column] = field(default_factory=lambda: {"part": F.lit("current")})
+    folders: Mapping[str, Column] = field(default_factory=_single_folder)
     key: Sequence[str] = ()
     order: Sequence[str] = ()
 
@@ -53,6 +63,10 @@ class Table:
         rows = self.scan()
         return (rows if where is None else rows.where(where)).select(*self.schema.names)
 
+    def touched_by(self, rows: DataFrame) -> Column:
+        """A filter for the partitions in which ``rows`` fall."""
+        return self._within(self._laid_out(rows).select(*self.folders).distinct().collect())
+
     def append(self, rows: DataFrame, *, in_order: bool = False) -> None:
         """Add ``rows`` as they are. With ``in_order``, files cover ranges that do not overlap."""
         # A folder of its own for pending files, or those of a killed job would be committed too.
@@ -62,45 +76,37 @@ class Table:
 
     def insert_new(self, rows: DataFrame, among: Column | None = None) -> None:
         """Add the rows whose key is not stored yet. ``among`` narrows where it could be stored."""
-        if not self.exists():
-            self.append(rows)
-            return
-        with cached(rows):
-            if touched := self._partitions(rows):
-                nearby = self._within(touched)
-                stored = self.read(nearby if among is None else nearby & among)
-                self.append(rows.join(stored, list(self.key), "left_anti"))
+        if self.exists():
+            nearby = self.touched_by(rows)
+            stored = self.read(nearby if among is None else nearby & among)
+            rows = rows.join(stored, list(self.key), "left_anti")
+        self.append(rows)
 
-    def upsert(self, rows: DataFrame, merge: Merge | None = None) -> Column | None:
+    def upsert(self, rows: DataFrame, merge: Merge | None = None) -> None:
         """Rewrite the partitions that ``rows`` touch as ``merge(stored, rows)``.
 
-        By default a new row takes the place of the stored row with its key. Returns a filter for
-        the rewritten partitions, or None if there were no rows.
+        By default a new row takes the place of the stored row with its key.
         """
-        with cached(rows):
-            if not (partitions := self._partitions(rows)):
-                return None
-            touched = self._within(partitions)
-            self.overwrite((merge or self._prefer_new)(self.read(touched), rows))
-            return touched
+        if self.exists():
+            rows = (merge or self._prefer_new)(self.read(self.touched_by(rows)), rows)
+        self.overwrite(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, and no others."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def replace(self, rows: DataFrame, within: Column | None = None) -> None:
-        """Make ``rows``, even none, the whole content of the partitions that satisfy ``within``."""
-        stored = self.scan() if within is None else self.scan().where(within)
-        before = stored.select(*self.folders).distinct().collect()
-        if not before:
-            self.overwrite(rows)
-            return
-        with cached(rows):
-            if after := self._partitions(rows):
-                self.overwrite(rows)
-        for partition in set(before) - set(after):
-            self._truncate(partition)
+    def clear(self, **partition: object) -> None:
+        """Overwrite one partition with no rows, which ``overwrite`` cannot express."""
+        subfolder = "/".join(f"{name}={partition[name]}" for name in self.folders)
+        if Folder(self.spark, f"{self.path}/{subfolder}").exists():
+            spec = ", ".join(f"{name} = :{name}" for name in self.folders)
+            self.spark.sql(
+                f"INSERT OVERWRITE {{table}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
+                args={name: str(partition[name]) for name in self.folders},
+                table=self.scan(),
+                nothing=self._empty.drop(*self.folders),
+            )
 
     def delete(self, condition: Column, within: Column) -> None:
         """Delete the rows that satisfy ``condition`` in the partitions that satisfy ``within``.
@@ -123,7 +129,7 @@ class Table:
             self.overwrite(self.read(self._within(mixed) & ~doomed))
         for partition, emptied in affected:
             if emptied:
-                self._truncate(partition)
+                self.clear(**partition.asDict())
 
     def compact(self, within: Column) -> None:
         """Merge the small files that frequent appends leave in the partitions ``within``."""
@@ -139,9 +145,6 @@ class Table:
     def _prefer_new(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.join(rows, list(self.key), "left_anti").unionByName(rows)
 
-    def _partitions(self, rows: DataFrame) -> list[Row]:
-        return self._laid_out(rows).select(*self.folders).distinct().collect()
-
     def _within(self, partitions: Sequence[Row]) -> Column:
         """A filter that Spark answers from folder names alone."""
         names = ["/".join(map(str, partition)) for partition in partitions]
@@ -153,16 +156,6 @@ class Table:
         spread = rows.repartitionByRange(*order) if in_order else rows.hint("rebalance", *self.folders)
         return spread.sortWithinPartitions(*order).write.partitionBy(*self.folders)
 
-    def _truncate(self, partition: Row) -> None:
-        """Overwrite one partition with no rows, which a dynamic overwrite would skip."""
-        spec = ", ".join(f"{name} = :{name}" for name in self.folders)
-        self.spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
-            args={name: str(partition[name]) for name in self.folders},
-            table=self.scan(),
-            nothing=self._empty.select(*self.schema.names),
-        )
-
 
 @dataclass(frozen=True, kw_only=True)
 class TableView(Table):
@@ -178,8 +171,9 @@ class TableView(Table):
         """The rows with their partition columns."""
         return self._laid_out(self.rows)
 
-    def _writer(self, rows: DataFrame, in_order: bool = False) -> DataFrameWriter:
+    def clear(self, **partition: object) -> None:
+        """Refuse to write."""
         raise PermissionError(f"{self.path} is read-only")
 
-    def _truncate(self, partition: Row) -> None:
+    def _writer(self, rows: DataFrame, in_order: bool = False) -> DataFrameWriter:
         raise PermissionError(f"{self.path} is read-only")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtally.functions.clock import from_micros
-from airtally.plans.staging import concurrently
+from airtally.plans.staging import concurrently, instant
 from airtally.schemas import LOAD_KEY
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store
@@ -25,7 +24,7 @@ def ingest_loads(loads: DataFrame, store: Store, settings: Settings = DEFAULTS)
     new = first_arrivals(accepted_loads(loads, settings.retention), LOAD_KEY, settings.retention)
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        since = from_micros(batch.select(F.min(F.unix_micros("landed_at"))).first()[0])
+        since = instant(batch, F.min("landed_at"))
         if since is None:
             return
         set_aside = batch.where(reason.isNotNull()).withColumn("batch_id", F.lit(batch_id).cast("long"))

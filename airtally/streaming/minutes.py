@@ -1,11 +1,16 @@
-"""Exact per-minute HLS counts that grow as loads arrive, for as long as late loads are accepted."""
+"""Exact per-minute HLS counts that grow as loads arrive, for as long as late loads are accepted.
 
-from pyspark.sql import DataFrame
+The state holds one small row per viewer, minute and method rather than a set per minute, so a hot
+stream is spread over all state partitions.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.functions.clock import MINUTE, floor_time
 from airtally.operators.history import upsert_history
+from airtally.plans.staging import checkpointed
 from airtally.schemas import HISTORY, HISTORY_KEY, HLS_IDENTITY, LONG, schema
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store, day_folders
@@ -21,24 +26,34 @@ def running_counts(store: Store) -> Table:
     )
 
 
-def count_minutes(
-    loads: DataFrame, store: Store, settings: Settings = DEFAULTS, *, correct_history: bool = False
+def count_minutes(loads: DataFrame, store: Store, settings: Settings = DEFAULTS) -> DataStreamWriter:
+    """Add each batch's newly seen viewers to ``running_counts``."""
+    return _count(loads, store, settings, into_history=False)
+
+
+def correct_history(
+    loads: DataFrame, store: Store, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Add each batch's newly seen viewers to ``running_counts``.
+    """Like ``count_minutes``, and also overwrite the history with every count that changed."""
+    return _count(loads, store, settings, into_history=True)
 
-    The state holds one small row per viewer, minute and method rather than a set per minute, so a
-    hot stream is spread over all state partitions. With ``correct_history`` the changed counts also
-    overwrite those in the history.
-    """
+
+def _count(
+    loads: DataFrame, store: Store, settings: Settings, *, into_history: bool
+) -> DataStreamWriter:
     counts = running_counts(store)
 
     def save(newcomers: DataFrame, batch_id: int) -> None:
-        gains = newcomers.groupBy("ts", F.lit("hls").alias("source"), "stream", "method").agg(
-            F.count("*").alias("viewers"), F.lit(batch_id).cast("long").alias("batch_id")
+        gains = checkpointed(
+            newcomers.groupBy("ts", F.lit("hls").alias("source"), "stream", "method").agg(
+                F.count("*").alias("viewers"), F.lit(batch_id).cast("long").alias("batch_id")
+            )
         )
-        touched = counts.upsert(gains, _add_once)
-        if correct_history and touched is not None:
-            changed = counts.read(touched & (F.col("batch_id") == batch_id))
+        if gains.isEmpty():
+            return
+        counts.upsert(gains, _add_once)
+        if into_history:
+            changed = counts.read(counts.touched_by(gains) & (F.col("batch_id") == batch_id))
             store.history.upsert(changed.drop("batch_id"), upsert_history)
 
     key = ["ts", "stream", "method", "ip", "uid"]
@@ -49,7 +64,7 @@ def count_minutes(
 def _identities(loads: DataFrame) -> DataFrame:
     """One row per load and method, at the minute's start, with null for what the method ignores."""
 
-    def if_used(name: str):
+    def if_used(name: str) -> Column:
         users = [method for method, identity in HLS_IDENTITY.items() if name in identity]
         return F.when(F.col("method").isin(users), F.col(name)).alias(name)
 

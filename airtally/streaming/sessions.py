@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.analytics.sessions import SESSION_GAP, VIEWER_KEY, merge_spans, minute_spans
-from airtally.functions.clock import from_micros
+from airtally.plans.staging import instant
 from airtally.schemas import LOAD_KEY, LONG, TEXT, TIME, schema
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store
@@ -31,7 +31,7 @@ def track_sessions(loads: DataFrame, store: Store, settings: Settings = DEFAULTS
     sessions = stored_sessions(store)
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        now = from_micros(batch.select(F.min(F.unix_micros("landed_at"))).first()[0])
+        now = instant(batch, F.min("landed_at"))
         if now is None:
             return
         still_open = sessions.read(F.col("status") == OPEN)

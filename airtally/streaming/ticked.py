@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtally.functions.clock import from_micros
 from airtally.jobs.polled import measure_ticks
-from airtally.jobs.saving import save_readings
+from airtally.jobs.saving import replace_snapshot, save_readings
 from airtally.operators.hls import tick_viewers
-from airtally.plans.staging import checkpointed, concurrently
+from airtally.operators.readings import Readings
+from airtally.plans.staging import checkpointed, concurrently, instant
 from airtally.schemas import LONG, TEXT, TICKS, TIME, schema
 from airtally.settings import DEFAULTS, Settings
-from airtally.sources.store import Store, day_folders, of_sources
-from airtally.sources.table import Table
+from airtally.sources.store import Store, day_folders
+from airtally.sources.table import WHOLE_TABLE, Table
 from airtally.streaming.arrivals import accepted_loads, each_batch
 
 
@@ -40,14 +40,13 @@ def keep_current_viewers(
     """At every tick, replace the HLS snapshot by the viewers among the loads that had arrived."""
     snapshots = tick_snapshots(store)
 
-    def count(arrived: DataFrame, due: DataFrame, newest: datetime) -> None:
+    def count(arrived: DataFrame, due: DataFrame) -> None:
         counts = checkpointed(tick_viewers(arrived, due, settings.window, arrived_only=True))
-        stamp = {"source": F.lit("hls"), "ts": F.col("tick_ts")}
-        current = counts.where(F.col("tick_ts") == newest).withColumns(stamp)
+        stamp = {"source": F.lit("hls"), "ts": F.col("tick_ts"), "ok": F.lit(True)}
         concurrently(
             store.spark,
             partial(snapshots.insert_new, counts),
-            partial(store.snapshot.replace, current, of_sources("hls")),
+            partial(replace_snapshot, store, Readings(counts.withColumns(stamp), due.withColumns(stamp))),
         )
 
     def needed_after(tick: datetime) -> Column:
@@ -63,7 +62,7 @@ def keep_live_counts(
 ) -> DataStreamWriter:
     """At every tick, store the polled sources' counts and runs. Other responses are ignored."""
 
-    def count(arrived: DataFrame, due: DataFrame, newest: datetime) -> None:
+    def count(arrived: DataFrame, due: DataFrame) -> None:
         responses = arrived.join(due, "tick_ts", "left_semi")
         save_readings(store, measure_ticks(store, responses, due, settings))
 
@@ -78,10 +77,10 @@ def _at_ticks(
     ticks: DataFrame,
     store: Store,
     job: str,
-    count: Callable[[DataFrame, DataFrame, datetime], None],
+    count: Callable[[DataFrame, DataFrame], None],
     needed_after: Callable[[datetime], Column],
 ) -> DataStreamWriter:
-    """Call ``count`` with the rows so far, a batch's new ticks and the newest of them.
+    """Call ``count`` with the rows so far and a batch's new ticks.
 
     Rows wait in a table for as long as a later tick may need them. The newest tick is noted before
     they are let go, so a repeated batch either counts from the same rows or does not count at all.
@@ -94,12 +93,15 @@ def _at_ticks(
         if (last_done := store.mark(done)) is not None:
             due = due.where(F.col("tick_ts") > last_done)
         due = checkpointed(due)
-        if newest := from_micros(due.select(F.max(F.unix_micros("tick_ts"))).first()[0]):
-            count(arrived, due, newest)
+        if newest := instant(due, F.max("tick_ts")):
+            count(arrived, due)
             store.set_mark(done, newest)
         if clock := newest or last_done:
             arrived = arrived.where(needed_after(clock))
-        waiting.replace(arrived.distinct())
+        if arrived.isEmpty():
+            waiting.clear(**WHOLE_TABLE)
+        else:
+            waiting.overwrite(arrived.distinct())
 
     # The ticks come first so that their folder is listed first and none overtakes its rows.
     clock_rows = ticks.select(F.struct(*TICKS.names).alias("tick"))
