@@ -56,11 +56,11 @@ def late_load_impact(loads: DataFrame) -> DataFrame:
 
 def hls_readings(history: DataFrame, methods: Sequence[str] = HLS_METHODS) -> DataFrame:
     """One row per stream and time that has all of ``methods``, with a column for each."""
-    counts = (F.max(F.when(F.col("method") == name, F.col("viewers"))).alias(name) for name in methods)
+    method, viewers = F.col("method"), F.col("viewers")
     return (
-        history.where((F.col("source") == "hls") & F.col("method").isin(*methods))
+        history.where((F.col("source") == "hls") & method.isin(*methods))
         .groupBy("stream", "ts")
-        .agg(*counts)
+        .agg(*(F.max(F.when(method == name, viewers)).alias(name) for name in methods))
         .dropna()
     )
 

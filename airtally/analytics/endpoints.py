@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import utc_day
+from airtally.functions.clock import HOUR, period_number, utc_day
 from airtally.operators.discovery import Discovery
-from airtally.operators.readings import COUNTED_KIND, polled_readings, response_runs, usable_counts
+from airtally.operators.readings import (
+    COUNTED_KIND,
+    NOT_POLLED,
+    polled_readings,
+    response_runs,
+    usable_counts,
+)
 from airtally.operators.rtmp import rtmp_edge_viewers, rtmp_live_streams
-from airtally.plans.groups import with_group_values
+from airtally.plans.groups import with_share
 from airtally.plans.staging import checkpointed
 from airtally.schemas import POLL_KEY, POLLED_SOURCES, RUN_KEY
 from airtally.settings import DEFAULTS
@@ -30,7 +36,7 @@ def source_runs(responses: DataFrame, ticks: DataFrame, app: str = DEFAULTS.rtmp
         .agg(F.count("*").alias("streams"), F.sum("viewers").alias("viewers"))
     )
     state = (
-        F.when(F.col("responses") == 0, "not_polled")
+        F.when(F.col("responses") == 0, NOT_POLLED)
         .when(F.col("bad_responses") > 0, "failed")
         .when(F.col("streams") == 0, "empty")
         .otherwise("ok")
@@ -58,10 +64,8 @@ def withheld_counts(responses: DataFrame, app: str = DEFAULTS.rtmp_app) -> DataF
 def edge_shares(responses: DataFrame, app: str = DEFAULTS.rtmp_app) -> DataFrame:
     """Each usable edge's viewers per tick and stream, and its share of that stream."""
     edges = rtmp_edge_viewers(rtmp_live_streams(responses, app))
-    total = F.sum("viewers").alias("total")
-    share = (F.col("viewers") / F.col("total")).alias("stream_share")
-    totalled = with_group_values(edges, ["tick_ts", "stream"], total, spread_by=["endpoint"])
-    return totalled.select(*edges.columns, share)
+    shares = with_share(edges, "viewers", ["tick_ts", "stream"], spread_by=["endpoint"])
+    return shares.withColumnRenamed("share", "stream_share")
 
 
 def edge_balance(responses: DataFrame, app: str = DEFAULTS.rtmp_app) -> DataFrame:
@@ -88,25 +92,42 @@ def edge_balance(responses: DataFrame, app: str = DEFAULTS.rtmp_app) -> DataFram
 
 
 def endpoint_outages(responses: DataFrame) -> DataFrame:
-    """Each endpoint's runs of unusable responses. Its window holds one row per tick at most."""
-    in_order = Window.partitionBy("kind", "endpoint").orderBy("tick_ts")
+    """Each endpoint's runs of unusable responses: those that share their next usable one.
+
+    That response is looked for within the hour, and otherwise among one row per later hour, so an
+    endpoint's whole record never has to be sorted in one task.
+    """
+    endpoint, hour = ["kind", "endpoint"], ["kind", "endpoint", "hour"]
+    answers = checkpointed(responses.select(*POLL_KEY, "error")).withColumns(
+        {
+            "hour": period_number("tick_ts", HOUR),
+            "good_at": F.when(F.isnull("error"), F.col("tick_ts")),
+        }
+    )
+    rest_of_hour = Window.partitionBy(*hour).orderBy(F.desc("tick_ts"))
+    later_hours = (
+        Window.partitionBy(*endpoint)
+        .orderBy(F.desc("hour"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    after_hour = (
+        answers.groupBy(*hour)
+        .agg(F.min("good_at").alias("good_at"))
+        .select(*hour, F.min("good_at").over(later_hours).alias("good_later"))
+    )
     return (
-        responses.withColumns(
-            {
-                "good_so_far": F.count_if(F.isnull("error")).over(in_order),
-                "next_tick": F.lead("tick_ts").over(in_order),
-            }
-        )
+        answers.withColumn("good_soon", F.min("good_at").over(rest_of_hour))
         .where(F.isnotnull("error"))
-        .groupBy("kind", "endpoint", "good_so_far")
+        .join(after_hour, hour)
+        .groupBy(*endpoint, F.coalesce("good_soon", "good_later").alias("next_good"))
         .agg(
             F.min("tick_ts").alias("first_tick"),
             F.max("tick_ts").alias("last_tick"),
             F.count("*").alias("bad_responses"),
             F.min_by("error", "tick_ts").alias("first_error"),
-            F.max_by("next_tick", "tick_ts").alias("recovered_at"),
         )
-        .drop("good_so_far")
+        .withColumn("recovered_at", F.col("next_good"))
+        .drop("next_good")
     )
 
 

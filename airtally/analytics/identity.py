@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.analytics.reach import METHOD_COLUMNS
+from airtally.functions.aggregates import peak_candidate
 from airtally.functions.clock import HOUR, floor_time
 from airtally.operators.hls import count_viewers, loads_by_minute, valid_loads
 from airtally.plans.components import EDGES_PER_TASK, linked_nodes
@@ -16,7 +17,7 @@ CELL = ("stream", "minute_ts")
 def shared_addresses(loads: DataFrame) -> DataFrame:
     """Addresses behind which several viewers watched one stream in one minute."""
     in_cell = F.isnotnull("stream")
-    crowd = F.struct(F.col("count"), (-F.unix_micros("minute_ts")).alias("earliness"))
+    crowd = peak_candidate(F.col("count"), "minute_ts")
     # One pass yields a row for each cell of an address and a row for each of its viewers.
     return (
         _cell_pairs(loads)
@@ -32,8 +33,8 @@ def shared_addresses(loads: DataFrame) -> DataFrame:
         .agg(
             F.sum("uids").alias("uids"),
             F.count("stream").alias("streams"),
-            F.max("peak")["count"].alias("peak_uids"),
-            F.timestamp_micros(-F.max("peak")["earliness"]).alias("peak_minute"),
+            F.max("peak")["value"].alias("peak_uids"),
+            F.max("peak")["at"].alias("peak_minute"),
             F.sum("hidden").alias("hidden_viewer_minutes"),
         )
         .where(F.col("peak_uids") > 1)

@@ -7,6 +7,7 @@ sees all loads of an id: it sees one minute of them, or one row for each minute.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.aggregates import peak_candidate, time_span
 from airtally.functions.clock import (
     MICROSECOND,
     MINUTE,
@@ -18,7 +19,7 @@ from airtally.functions.clock import (
     whole,
 )
 from airtally.operators.hls import loads_by_minute, valid_loads
-from airtally.plans.groups import with_group_values
+from airtally.plans.groups import with_share
 from airtally.plans.intervals import label_runs
 from airtally.plans.staging import checkpointed
 from airtally.schemas import LOAD_KEY
@@ -34,7 +35,7 @@ def minute_spans(loads: DataFrame) -> DataFrame:
     return (
         loads_by_minute(loads)
         .groupBy(*VIEWER_KEY, "minute_ts")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("loads"))
+        .agg(*time_span(), F.count("*").alias("loads"))
     )
 
 
@@ -53,11 +54,9 @@ def viewer_sessions(loads: DataFrame) -> DataFrame:
     by_address = checkpointed(
         loads_by_minute(loads.select(*LOAD_KEY).distinct())
         .groupBy(*cell, "ip")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("loads"))
-    )
-    spans = by_address.groupBy(*cell).agg(
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+        .agg(*time_span(), F.count("*").alias("loads"))
     )
+    spans = by_address.groupBy(*cell).agg(*time_span("first_ts", "last_ts"))
     starts = label_runs(spans, VIEWER_KEY, SESSION_GAP).select(*cell, "started_at")
     return (
         by_address.join(starts, cell)
@@ -99,29 +98,32 @@ def peak_current_viewers(loads: DataFrame) -> DataFrame:
     earlier_minutes = (
         Window.partitionBy("stream").orderBy("minute_ts").rowsBetween(Window.unboundedPreceding, -1)
     )
-    peak = F.max(F.struct("level", "earliness"))
     carried_in = F.coalesce(F.sum("change").over(earlier_minutes), F.lit(0))
     return (
         _viewer_changes(loads)
-        .withColumns({"minute_ts": floor_time("at", MINUTE), "earliness": -F.unix_micros("at")})
-        .withColumn("level", F.sum("change").over(within_minute))
+        .withColumn("minute_ts", floor_time("at", MINUTE))
+        .withColumn("level", peak_candidate(F.sum("change").over(within_minute), "at"))
         .groupBy("stream", "minute_ts")
-        .agg(peak.alias("peak"), F.sum("change").alias("change"), F.sum("present").alias("present"))
-        .withColumns({"level": carried_in + F.col("peak.level"), "earliness": F.col("peak.earliness")})
+        .agg(
+            F.max("level").alias("high"),
+            F.sum("change").alias("change"),
+            F.sum("present").alias("present"),
+        )
+        .withColumn("level", peak_candidate(carried_in + F.col("high.value"), "high.at"))
         .groupBy("stream")
         .agg(
-            peak["level"].alias("peak_viewers"),
-            F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
+            F.max("level")["value"].alias("peak_viewers"),
+            F.max("level")["at"].alias("peak_at"),
             F.max("present").alias("minute_peak"),
         )
     )
 
 
 def _viewer_changes(loads: DataFrame) -> DataFrame:
-    """Per stream and instant, the ``change`` in current viewers; at a minute's start, its viewers."""
+    """The ``change`` in a stream's viewers at each instant; at a minute's start, those present."""
 
-    def event(at: Column, change: int = 0, present: int = 0) -> Column:
-        return F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(present).alias("present"))
+    def event(at: Column, change: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(change).alias("change"))
 
     def is_break(gap: Column) -> Column:
         return gap.isNull() | (gap > micros(SESSION_GAP))
@@ -133,7 +135,7 @@ def _viewer_changes(loads: DataFrame) -> DataFrame:
     }
     gone_at = shift("last_ts", SESSION_GAP + MICROSECOND)
     events = F.array(
-        event(F.col("minute_ts"), present=1),
+        event(F.col("minute_ts"), change=0),
         F.when(is_break(F.col("gap_before")), event(F.col("first_ts"), change=1)),
         F.when(is_break(F.col("gap_after")), event(gone_at, change=-1)),
     )
@@ -143,7 +145,7 @@ def _viewer_changes(loads: DataFrame) -> DataFrame:
         .select("stream", F.inline(events))
         .where(F.isnotnull("at"))
         .groupBy("stream", "at")
-        .agg(F.sum("change").alias("change"), F.sum("present").alias("present"))
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") == 0).alias("present"))
     )
 
 
@@ -173,6 +175,4 @@ def stream_switches(loads: DataFrame) -> DataFrame:
         .groupBy("from_stream", "to_stream")
         .agg(F.count("*").alias("switches"), F.count_distinct("uid").alias("viewers"))
     )
-    total = F.sum("switches").alias("total")
-    totalled = with_group_values(checkpointed(switches), ["from_stream"], total, spread_by=["to_stream"])
-    return totalled.select(*switches.columns, (F.col("switches") / F.col("total")).alias("share"))
+    return with_share(checkpointed(switches), "switches", ["from_stream"], spread_by=["to_stream"])

@@ -13,7 +13,7 @@ PRECISION = 14
 
 
 def approx_minute_viewers(loads: DataFrame, precision: int = PRECISION) -> DataFrame:
-    """Estimated viewers per minute, stream and method. Only sketches are shuffled, and only once."""
+    """Estimated viewers per minute, stream and method, from a single shuffle of sketches."""
     estimates = (
         F.hll_sketch_estimate(_sketch(identity, precision)).alias(method)
         for method, identity in HLS_IDENTITY.items()
@@ -38,14 +38,15 @@ def reach_estimates(sketches: DataFrame) -> DataFrame:
     """From hourly sketches alone: a stream's viewers that hour and so far, and the network's."""
     union = F.hll_union_agg("sketch", allowDifferentLgConfigK=True)
     so_far = Window.partitionBy("stream").orderBy("hour_ts")
-    network = sketches.groupBy("hour_ts").agg(F.hll_sketch_estimate(union).alias("network_hour_uids"))
+    network = sketches.groupBy("hour_ts").agg(F.hll_sketch_estimate(union).alias("everyone"))
     streams = sketches.select(
         "stream",
         "hour_ts",
         F.hll_sketch_estimate("sketch").alias("hour_uids"),
         F.hll_sketch_estimate(union.over(so_far)).alias("uids_so_far"),
     )
-    return streams.join(checkpointed(network), "hour_ts").select(*streams.columns, "network_hour_uids")
+    both = streams.join(checkpointed(network), "hour_ts")
+    return both.select(*streams.columns, F.col("everyone").alias("network_hour_uids"))
 
 
 def _sketch(identity: tuple[str, ...], precision: int) -> Column:

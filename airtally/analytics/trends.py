@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.aggregates import peak_candidate, time_span
 from airtally.functions.clock import (
     DAY,
     HOUR,
@@ -70,19 +71,18 @@ def viewer_drop_alerts(
 
 def total_viewers_by_minute(history: DataFrame, hls_method: str = DEFAULTS.hls_method) -> DataFrame:
     """Viewers per minute in one column per source, and their ``total``."""
-    source = F.col("source")
+    source, viewers = F.col("source"), F.col("viewers")
     counted_method = F.when(source == "hls", hls_method).otherwise(LIVE_METHOD)
-    values = minute_values(history.where(source.isin(*SOURCES) & (F.col("method") == counted_method)))
-    return values.groupBy("minute_ts").agg(
-        *(F.sum(F.when(source == name, F.col("viewers")).otherwise(0)).alias(name) for name in SOURCES),
-        F.sum("viewers").alias("total"),
-    )
+    counted = history.where(source.isin(*SOURCES) & (F.col("method") == counted_method))
+    split = (F.sum(F.when(source == name, viewers).otherwise(0)).alias(name) for name in SOURCES)
+    return minute_values(counted).groupBy("minute_ts").agg(*split, F.sum(viewers).alias("total"))
 
 
 def daily_stream_summary(history: DataFrame) -> DataFrame:
     """Each series' day: minutes watched, median, peak and the change from a week before."""
-    peak = F.max(F.struct("viewers", (-F.unix_micros("minute_ts")).alias("earliness")))
-    week_before = Window.partitionBy(*SERIES_KEY).orderBy(F.unix_date("utc_day")).rangeBetween(-7, -7)
+    peak = F.max(peak_candidate(F.col("viewers"), "minute_ts"))
+    days = Window.partitionBy(*SERIES_KEY).orderBy(F.unix_date("utc_day"))
+    week_before = F.max("viewer_minutes").over(days.rangeBetween(-7, -7))
     return (
         minute_values(history)
         .groupBy(utc_day("minute_ts").alias("utc_day"), *SERIES_KEY)
@@ -90,10 +90,10 @@ def daily_stream_summary(history: DataFrame) -> DataFrame:
             F.count("*").alias("minutes"),
             F.sum("viewers").alias("viewer_minutes"),
             F.median("viewers").alias("median_viewers"),
-            peak["viewers"].alias("peak_viewers"),
-            F.timestamp_micros(-peak["earliness"]).alias("peak_minute"),
+            peak["value"].alias("peak_viewers"),
+            peak["at"].alias("peak_minute"),
         )
-        .withColumn("week_change", F.col("viewer_minutes") - F.max("viewer_minutes").over(week_before))
+        .withColumn("week_change", F.col("viewer_minutes") - week_before)
     )
 
 
@@ -127,10 +127,9 @@ def broadcast_spans(history: DataFrame, pause: timedelta = DEFAULTS.onset_lookba
         published_rows(history)
         .groupBy(*SERIES_KEY, floor_time("ts", MINUTE).alias("minute_ts"))
         .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
+            *time_span(),
             F.count("*").alias("readings"),
-            F.max(F.struct("viewers", (-F.unix_micros("ts")).alias("earliness"))).alias("peak"),
+            F.max(peak_candidate(F.col("viewers"), "ts")).alias("peak"),
             F.max_by("viewers", "ts").alias("viewers"),
         )
     )
@@ -140,15 +139,15 @@ def broadcast_spans(history: DataFrame, pause: timedelta = DEFAULTS.onset_lookba
         .agg(
             F.max("last_ts").alias("ended_at"),
             F.sum("readings").alias("readings"),
-            F.max("peak")["viewers"].alias("peak_viewers"),
-            F.timestamp_micros(-F.max("peak")["earliness"]).alias("peak_at"),
+            F.max("peak")["value"].alias("peak_viewers"),
+            F.max("peak")["at"].alias("peak_at"),
             F.sum("viewers").alias("viewer_minutes"),
         )
     )
 
 
 def zero_filled_history(history: DataFrame, required: DataFrame) -> DataFrame:
-    """Every minute of every day with rows for each required series; 0 where nothing was measured."""
+    """Each required series at every minute of the days with rows; 0 where nothing was measured."""
     minute_of_day = F.explode(F.sequence(F.lit(0), F.lit(DAY // MINUTE - 1)))
     offset = F.col("minute").cast("bigint") * micros(MINUTE)
     days = history.select(floor_time("ts", DAY).alias("day_ts")).distinct()

@@ -63,8 +63,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     as_of = args.as_of or instant(landed.ticks, F.max("tick_ts"))
     if as_of is None:
         raise SystemExit("no tick has landed; give --as-of")
-    force = args.force or not landed.ticks.where("forced").where(F.col("tick_ts") == as_of).isEmpty()
-    options = {"force": force, "dry_run": args.dry_run}
+    forced_tick = landed.ticks.where(F.col("forced") & (F.col("tick_ts") == as_of))
+    options = {"force": args.force or not forced_tick.isEmpty(), "dry_run": args.dry_run}
     run = run_minute(store, landed.polls, landed.required, as_of, _settings(args), **options)
     for failed in run.readings.runs.where("NOT ok").collect():
         log.error("%s failed on %s: %s", failed.source, failed.endpoint, failed.error)
@@ -107,7 +107,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.job} reads {len(inputs)} folder(s)")
     streams = (read_arrivals(spark, *feed) for feed in zip(args.folders, inputs, strict=True))
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.every} seconds"}
-    job(*streams, Store(spark, args.store), _settings(args)).trigger(**trigger).start().awaitTermination()
+    writer = job(*streams, Store(spark, args.store), _settings(args))
+    writer.trigger(**trigger).start().awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -9,7 +9,6 @@ _SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 _OFFSET_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?[+-]\d\d(:\d\d)?\z"
 # Possessive, so that matching takes linear time and no stack however long a field is.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_END_MARK = "_end_of_document"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -31,8 +30,9 @@ def csv_fields(line: Column, count: int) -> Column:
     """The ``count`` untrimmed fields of a CSV record; null for another count or stray quotes."""
     record = rf"\A{','.join([_CSV_FIELD] * count)}\z"
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    unquoted = F.when(line.contains('"'), F.transform(fields, _unquote))
-    return F.when(line.rlike(record), unquoted.otherwise(F.split(line, ",")))
+    quoted = F.when(line.rlike(record), F.transform(fields, _unquote))
+    plain = F.split(line, ",")
+    return F.when(line.contains('"'), quoted).when(F.size(plain) == count, plain)
 
 
 def _unquote(field: Column) -> Column:
@@ -43,16 +43,21 @@ def _unquote(field: Column) -> Column:
 def json_object(text: Column, fields: str) -> Column:
     """``text`` as a struct of the declared ``fields``; null unless it is exactly one JSON object.
 
-    ``from_json`` stops at the end of the first value, so the text is read inside a list whose
-    second element is only reached if nothing but white space follows the document.
+    ``from_json`` ignores whatever follows the first value, so the text is read as a list within a
+    wrapper. A field that cannot be read, such as a variant with a repeated key, spoils the whole
+    result instead of passing for an absent one.
     """
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    parsed = F.from_json(
-        listed,
-        f"ARRAY<STRUCT<{fields}, {_END_MARK}: BOOLEAN>>",
-        {"allowSingleQuotes": "false"},
+    wrapper = F.from_json(
+        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
+        f"values ARRAY<STRUCT<{fields}>>, complete BOOLEAN, fault STRING",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
     )
-    return let(parsed, lambda both: F.when(F.get(both, 1)[_END_MARK], both[0]))
+
+    def only_value(read: Column) -> Column:
+        is_sound = read["complete"] & read["fault"].isNull() & (F.size(read["values"]) == 1)
+        return F.when(is_sound, read["values"][0])
+
+    return let(wrapper, only_value)
 
 
 def json_field(value: Column, path: str) -> Column:

@@ -4,11 +4,10 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airtally.jobs.maintenance import PURGED_BEFORE, purge_loads
 from airtally.jobs.saving import save_readings
-from airtally.operators.history import upsert_history
+from airtally.operators.history import merge_keeping_max
 from airtally.operators.hls import current_viewers, minute_viewers
 from airtally.operators.readings import Readings
 from airtally.plans.staging import checkpointed, concurrently, local_frame
@@ -45,9 +44,8 @@ def recount_history(store: Store, loads: DataFrame) -> None:
     recount may raise a stored count but not lower it.
     """
     purged_before = store.mark(PURGED_BEFORE)
-    keep_max = purged_before is not None and F.col("ts") < purged_before
-    recount = checkpointed(minute_viewers(loads))
-    store.history.upsert(recount, partial(upsert_history, keep_max=keep_max))
+    merge = partial(merge_keeping_max, before=purged_before) if purged_before else None
+    store.history.upsert(checkpointed(minute_viewers(loads)), merge)
 
 
 def measure_hls(store: Store, as_of: datetime, settings: Settings = DEFAULTS) -> Readings:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.analytics.sketches import hourly_sketches, merge_sketches
+from airtally.functions.aggregates import time_span
 from airtally.operators.hls import expired
 from airtally.plans.staging import checkpointed, concurrently
 from airtally.schemas import HISTORY
@@ -64,10 +65,11 @@ def export_history(store: Store, history: DataFrame) -> DataFrame:
         .orderBy("first_ts", "last_ts", "file_path")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    offset = F.coalesce(F.sum("rows").over(earlier_files), F.lit(0))
     offsets = (
         rows.groupBy("source_key", "utc_day", "file_path")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("rows"))
-        .select("file_path", F.coalesce(F.sum("rows").over(earlier_files), F.lit(0)).alias("offset"))
+        .agg(*time_span(), F.count("*").alias("rows"))
+        .select("file_path", offset.alias("offset"))
     )
     seq = F.col("offset") + F.col("row_index") + 1
     return rows.join(offsets, "file_path").select(*HISTORY.names, "utc_day", seq.alias("seq"))

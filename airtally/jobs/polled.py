@@ -1,21 +1,30 @@
 """The RTMP, Icecast and YouTube jobs, for one tick or many."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import shift, utc_day
+from airtally.functions.clock import EPOCH, shift, utc_day
 from airtally.jobs.saving import publish, save_readings, tick_metrics
 from airtally.operators.discovery import Discovery, follow_videos
 from airtally.operators.onset import with_watched_onset
-from airtally.operators.readings import COUNTED_KIND, Readings, SourceFailure, polled_readings
+from airtally.operators.readings import (
+    COUNTED_KIND,
+    Readings,
+    SourceFailure,
+    polled_readings,
+    with_unpolled,
+)
 from airtally.plans.staging import checkpointed, concurrently, instant, local_frame
 from airtally.schemas import KIND_SOURCE, SNAPSHOT
 from airtally.settings import Settings
 from airtally.sources.responses import decode
-from airtally.sources.store import Store, of_sources
+from airtally.sources.store import Store
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -27,28 +36,26 @@ class OpeningCache:
     """
 
     store: Store
-    first_tick: datetime | None
+    first_tick: datetime
     rows: DataFrame
     is_kept: bool
 
     @classmethod
     def load(cls, store: Store, ticks: DataFrame) -> "OpeningCache":
         """The rows kept by an earlier attempt at these ticks, or else those of the snapshot."""
-        first_tick = instant(ticks, F.min("tick_ts"))
+        first_tick = instant(ticks, F.min("tick_ts")) or EPOCH
         if store.opening_cache.exists():
             kept = store.opening_cache.read(F.col("first_tick") == first_tick)
             if not kept.isEmpty():
                 return cls(store, first_tick, kept.drop("first_tick"), is_kept=True)
-        return cls(store, first_tick, store.snapshot.read(of_sources("youtube")), is_kept=False)
+        return cls(store, first_tick, store.snapshot.read_partition("youtube"), is_kept=False)
 
     def keep(self) -> None:
         """Store the rows, with a blank one so that an empty cache leaves a trace too."""
         if not self.is_kept:
             blank = local_frame(self.store.spark, [(None,) * len(SNAPSHOT)], SNAPSHOT)
-            first_tick = F.lit(self.first_tick).cast("timestamp")
-            self.store.opening_cache.overwrite(
-                self.rows.unionByName(blank).withColumn("first_tick", first_tick)
-            )
+            kept = self.rows.unionByName(blank).withColumn("first_tick", F.lit(self.first_tick))
+            self.store.opening_cache.overwrite(kept)
 
 
 @dataclass(frozen=True)
@@ -76,14 +83,19 @@ def measure_landed(polls: DataFrame, settings: Settings) -> Readings:
 
 
 def discover(
-    store: Store, responses: DataFrame, ticks: DataFrame, settings: Settings, *, dry_run: bool = False
+    store: Store,
+    responses: DataFrame,
+    ticks: DataFrame,
+    settings: Settings,
+    *,
+    dry_run: bool = False,
 ) -> Discovery:
     """Follow YouTube through ``ticks``. An onset sees the stored and the new RTMP counts."""
     cache = OpeningCache.load(store, ticks)
 
     def follow() -> Discovery:
-        first_day = utc_day(shift(F.lit(cache.first_tick).cast("timestamp"), -settings.onset_lookback))
-        stored = store.history.read(of_sources("rtmp") & (F.col("utc_day") >= first_day))
+        first_day = utc_day(shift(F.lit(cache.first_tick), -settings.onset_lookback))
+        stored = store.history.read(F.col("utc_day") >= first_day, within=[("rtmp",)])
         new = polled_readings(responses, ["rtmp"], settings.rtmp_app).counts
         prompted = with_watched_onset(ticks, stored.unionByName(new), settings)
         return follow_videos(prompted, responses, cache.rows, settings)
@@ -94,18 +106,21 @@ def discover(
 def measure_ticks(
     store: Store, polls: DataFrame, ticks: DataFrame, settings: Settings, *, dry_run: bool = False
 ) -> Readings:
-    """Readings of the enabled polled sources at ``ticks``, with YouTube's video cache in play."""
+    """Readings at ``ticks`` from their ``polls``, with YouTube's video cache in play."""
     responses = decode_sources(polls, settings)
     servers = [source for source in settings.polled_sources if source != "youtube"]
 
     def of_servers() -> Readings:
-        return polled_readings(responses, servers, settings.rtmp_app).checkpointed()
+        readings = polled_readings(responses, servers, settings.rtmp_app)
+        return with_unpolled(readings, ticks, servers).checkpointed()
 
     def of_videos() -> Readings:
         return discover(store, responses, ticks, settings, dry_run=dry_run).readings.checkpointed()
 
-    enabled = {of_servers: servers, of_videos: "youtube" in settings.sources}
-    return Readings.combined(concurrently(store.spark, *filter(enabled.get, enabled)))
+    steps = [of_servers] if servers else []
+    if "youtube" in settings.sources:
+        steps.append(of_videos)
+    return Readings.combined(concurrently(store.spark, *steps))
 
 
 def collect_landed(store: Store, polls: DataFrame, settings: Settings) -> Readings:
@@ -132,6 +147,7 @@ def collect_strictly(
     readings = measure_landed(polls, settings)
     completed = readings.runs.select("tick_ts").distinct()
     if failure := readings.first_failure():
+        log.error("%s", failure)
         readings = readings.until(failure)
         completed = completed.where(F.col("tick_ts") < failure.tick_ts)
     save_readings(store, readings)

@@ -44,7 +44,7 @@ def replace_snapshot(store: Store, readings: Readings) -> None:
         if tick == last_counted:
             current.append((F.col("source") == source) & (F.col("ts") == from_micros(tick)))
         else:
-            store.snapshot.clear(source_key=source)
+            store.snapshot.clear(source)
     if current:
         store.snapshot.overwrite(readings.counts.where(reduce(or_, current)))
 
@@ -59,7 +59,9 @@ def tick_metrics(
     return fill_required_metrics(measured.join(ticks, "tick_ts", "left_semi"), required, ticks)
 
 
-def publish(store: Store, metrics: DataFrame, host: str | None, *, dry_run: bool = False) -> DataFrame:
+def publish(
+    store: Store, metrics: DataFrame, host: str | None, *, dry_run: bool = False
+) -> DataFrame:
     """Write the metrics' lines and return both. Without a host there are no lines."""
     if host is None:
         return metrics

@@ -25,7 +25,7 @@ _SHORTEST_SPAN = timedelta(hours=8)
 
 
 def automated_client_scores(loads: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """One row per client with its habits, their combined ``score`` and whether it is ``automated``."""
+    """Each client with its habits, their combined ``score`` and whether it is ``automated``."""
     activity = checkpointed(
         loads_by_minute(loads)
         .groupBy(*CLIENT_KEY, "stream", "minute_ts")
@@ -89,7 +89,9 @@ def _id_churn(activity: DataFrame) -> DataFrame:
     ids, loads = F.count("uid"), F.sum("loads")
     churn = (ids / loads * (ids - 1) / (ids + 1)).alias("id_churn")
     rows = checkpointed(single_use.unionByName(traffic, allowMissingColumns=True))
-    scored = with_group_values(rows, setting, churn, spread_by=["uid"], having=F.col("id_churn") > 0)
+    scored = with_group_values(
+        rows, setting, churn, spread_by=["uid"], having=F.col("id_churn") > 0
+    )
     return scored.where(F.isnotnull("uid")).select(*CLIENT_KEY, "id_churn")
 
 

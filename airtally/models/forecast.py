@@ -36,7 +36,8 @@ def viewer_forecast(
     """
     examples = checkpointed(_examples(history, horizon))
     known = F.col("minute_ts") <= train_before - horizon - MINUTE
-    target = F.least(F.greatest(F.col("actual") / F.col("weight"), F.lit(0.0)), F.lit(_LARGEST_RISE))
+    outcome = F.col("actual") / F.col("weight")
+    target = F.least(F.greatest(outcome, F.lit(0.0)), F.lit(_LARGEST_RISE))
     training = examples.where(known & F.isnotnull("actual")).withColumn("target", target)
     model = PiecewiseLinear.fit(training, len(_AGES) + 1, _NO_CHANGE, strength=10.0)
     predicted = F.greatest(model.predict() * F.col("weight"), F.lit(0.0))

@@ -19,7 +19,9 @@ _RESTARTS = 8
 _MAX_PASSES = 100
 
 
-def viewer_segments(loads: DataFrame, segments: int = 5, seed_points: int = SEED_POINTS) -> DataFrame:
+def viewer_segments(
+    loads: DataFrame, segments: int = 5, seed_points: int = SEED_POINTS
+) -> DataFrame:
     """Each viewer id's counts and ``segment``; lower numbers watch for less time."""
     viewers = checkpointed(
         loads_by_minute(loads)
@@ -50,7 +52,8 @@ def _nearest(centres: list[list[float]]) -> Column:
 
 def _refine(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
     """Lloyd's passes over all points, until the centres rest or one would lose all its points."""
-    means = [F.round(F.sum(F.log(trait) * F.col("weight")) / F.sum("weight"), 9) for trait in TRAITS]
+    weight = F.col("weight")
+    means = [F.round(F.sum(F.log(trait) * weight) / F.sum(weight), 9) for trait in TRAITS]
     all_in_use = centres
     for _ in range(_MAX_PASSES):
         groups = points.groupBy(_nearest(centres).alias("segment")).agg(F.array(*means))

@@ -108,11 +108,11 @@ def follow_videos(
         decisions, listed = _settle(timeline, checkpointed(trails), settings)
     else:
         decisions = list(_decide(timeline, {}, settings))
-        searched = any(decision.reason for decision in decisions)
-        listed = videos.where("found" if searched else "stored").withColumn("origin", videos.tick_ts)
+        on_list = "found" if any(decision.reason for decision in decisions) else "stored"
+        listed = videos.where(on_list).withColumn("origin", F.col("tick_ts"))
 
     log = local_frame(spark, map(_log_row, decisions), _LOG)
-    used = listed.join(log.where("ok").select("origin", "tick_ts"), ["origin", "tick_ts"], "left_semi")
+    used = listed.join(log.where("ok"), ["origin", "tick_ts"], "left_semi")
     readings = Readings(live_rows(youtube_counts(used), "youtube"), log.select(*RUNS.names))
     return Discovery(readings, log.drop("origin"), used.select("tick_ts", "video"))
 
@@ -120,15 +120,14 @@ def follow_videos(
 def _video_facts(
     ticks: DataFrame, responses: DataFrame, snapshot: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Per tick and video: ``found`` by a search, ``stored`` in the snapshot, and how it answered."""
+    """Per tick and video: ``found`` by a search, ``stored`` in the snapshot, and its answer."""
     found = youtube_search_videos(responses).where("error IS NULL")
     stored = cached_videos(snapshot, ticks, settings.ttl)
-    mentions = (
-        youtube_video_viewers(responses)
-        .selectExpr("*", "'landed' AS role")
-        .unionByName(found.selectExpr("tick_ts", "video", "'found' AS role"), True)
-        .unionByName(stored.selectExpr("tick_ts", "stream AS video", "'stored' AS role"), True)
+    listings = found.selectExpr("tick_ts", "video", "'found' AS role").unionByName(
+        stored.selectExpr("tick_ts", "stream AS video", "'stored' AS role")
     )
+    lookups = youtube_video_viewers(responses).selectExpr("*", "'landed' AS role")
+    mentions = lookups.unionByName(listings, allowMissingColumns=True)
     role = F.col("role")
     return mentions.groupBy("tick_ts", "video").agg(
         F.bool_or(role == "found").alias("found"),
@@ -140,7 +139,7 @@ def _video_facts(
 
 def _trails(videos: DataFrame, reach: DataFrame) -> DataFrame:
     """How each video of an origin's list answered at every tick within that origin's reach."""
-    lists = videos.where("found OR stored").selectExpr("tick_ts AS origin", "video", "found", "stored")
+    lists = videos.where("found OR stored").withColumnRenamed("tick_ts", "origin")
     followed = lists.join(reach, "origin").where("if(searched, found, stored)")
     error = F.when(F.isnull("found"), NOT_LANDED).otherwise(F.col("error"))
     return (

@@ -51,7 +51,9 @@ def minute_viewers(loads: DataFrame, methods: Sequence[str] = HLS_METHODS) -> Da
     return _hls_rows(valid_loads(loads).withColumn("ts", floor_time("ts", MINUTE)), methods)
 
 
-def recent_loads(loads: DataFrame, as_of: datetime, window: timedelta = DEFAULTS.window) -> DataFrame:
+def recent_loads(
+    loads: DataFrame, as_of: datetime, window: timedelta = DEFAULTS.window
+) -> DataFrame:
     """The loads from ``window`` before ``as_of`` up to ``as_of``, both included."""
     return loads.where(F.col("ts").between(as_of - window, as_of))
 

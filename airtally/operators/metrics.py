@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.plans.groups import series_grid
@@ -19,7 +19,7 @@ LINE_FORMAT = '"%s" trapper.streams.viewers[%s,%s] %d'
 def stream_metrics(counts: DataFrame, hls_method: str = DEFAULTS.hls_method) -> DataFrame:
     """One metric per RTMP and Icecast count, and per HLS count of ``hls_method``."""
     published = (F.col("source") != "youtube") & F.col("method").isin(hls_method, LIVE_METHOD)
-    return counts.where(published).select(F.col("ts").alias("tick_ts"), "source", "stream", "viewers")
+    return counts.where(published).withColumnRenamed("ts", "tick_ts").drop("method")
 
 
 def youtube_total(counts: DataFrame, runs: DataFrame | None = None) -> DataFrame:
@@ -53,5 +53,5 @@ def metric_lines(metrics: DataFrame, host: str) -> DataFrame:
     return metrics.withColumn("line", line)
 
 
-def _zero():
+def _zero() -> Column:
     return F.lit(0).cast("bigint").alias("viewers")

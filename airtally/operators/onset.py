@@ -8,7 +8,9 @@ from airtally.plans.intervals import join_trailing
 from airtally.settings import DEFAULTS, Settings
 
 
-def broadcast_onset(history: DataFrame, ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def broadcast_onset(
+    history: DataFrame, ticks: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per tick and RTMP stream, its first sighting within the look-back and whether it is recent.
 
     The watched stream has a row at every tick, with nulls when it was not seen.

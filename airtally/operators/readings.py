@@ -19,6 +19,8 @@ from airtally.settings import DEFAULTS
 # The kind of response from which each source's counts are read.
 COUNTED_KIND = {"rtmp": "rtmp", "icecast": "icecast", "youtube": "youtube_video"}
 
+NOT_POLLED = "not_polled"
+
 
 class SourceFailure(Exception):
     """A source failed in strict mode."""
@@ -34,7 +36,7 @@ class Readings:
 
     Attributes:
         counts: History-shaped rows of the successful runs, stamped with their tick.
-        runs: One row per tick and source that was tried. It tells "no viewers" from "failed".
+        runs: One row per tick and source. It tells "no viewers" from "failed".
     """
 
     counts: DataFrame
@@ -117,6 +119,14 @@ def response_runs(responses: DataFrame) -> DataFrame:
     )
 
 
+def with_unpolled(readings: Readings, ticks: DataFrame, sources: Sequence[str]) -> Readings:
+    """The readings with a run, neither good nor failed, wherever a source had no responses."""
+    expected = ticks.select("tick_ts", F.explode(F.lit(list(sources))).alias("source"))
+    error = F.when(F.isnull("ok"), NOT_POLLED).otherwise(F.col("error"))
+    runs = expected.join(readings.runs, list(RUN_KEY), "left").withColumn("error", error)
+    return Readings(readings.counts, runs)
+
+
 def isolate_failures(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Discard a source's rows at the ticks where it failed: a partial sum looks like a drop."""
     failed = runs.where(~F.col("ok")).select(F.col("tick_ts").alias("ts"), "source")

@@ -17,8 +17,9 @@ def snapshot_changes(snapshot: DataFrame, readings: Readings) -> DataFrame:
 
     A source that succeeded is replaced wholly, even by nothing. Any other keeps its rows.
     """
+    good_runs = readings.runs.where("ok")
     # One row for each of the four sources at most.
-    newest = F.broadcast(readings.runs.where("ok").groupBy("source").agg(F.max("tick_ts").alias("ts")))
+    newest = F.broadcast(good_runs.groupBy("source").agg(F.max("tick_ts").alias("ts")))
     supplied = readings.counts.join(newest, ["source", "ts"], "left_semi")
     old, new, kept = F.col("stored_viewers"), F.col("new_viewers"), F.col("ts").isNull()
     planned = (
@@ -55,6 +56,8 @@ def hls_metrics(
     return fresh_rows(snapshot.where(published), ticks, ttl)
 
 
-def cached_videos(snapshot: DataFrame, ticks: DataFrame, ttl: timedelta = DEFAULTS.ttl) -> DataFrame:
+def cached_videos(
+    snapshot: DataFrame, ticks: DataFrame, ttl: timedelta = DEFAULTS.ttl
+) -> DataFrame:
     """The fresh YouTube rows at every tick. Their streams serve as the video list."""
     return fresh_rows(snapshot.where(F.col("source") == "youtube"), ticks, ttl)

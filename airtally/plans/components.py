@@ -28,9 +28,10 @@ def linked_nodes(
     ``node`` and ``root``, one member that stands for the component. Nodes without a link are left
     out: each is its own component.
 
-    A ``via`` value ties its nodes to the smallest of them, so edges never outnumber pairs. The graph
-    is then contracted with joins, which takes O(log n) passes whatever its shape, until it is
-    measured to fall into independent shards of at most ``edges_per_task`` edges. Tasks finish those.
+    A ``via`` value ties its nodes to the smallest of them, so edges never outnumber pairs. The
+    graph is then contracted with joins, which takes O(log n) passes whatever its shape, until it is
+    measured to fall into independent shards of at most ``edges_per_task`` edges. Each shard is
+    finished by one task.
     """
     anchored = with_group_values(
         pairs,
@@ -78,8 +79,8 @@ def _pick_representatives(edges: DataFrame, scope: Sequence[str], seed: int) ->
     """Map every node to whichever of itself and its neighbours hashes lowest in this pass.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): relabelling keeps the components and is expected to shed a quarter of the nodes
-    or more.
+    analysis", 2020): relabelling keeps the components and is expected to shed a quarter of the
+    nodes or more.
     """
 
     def ranked(end: str) -> Column:

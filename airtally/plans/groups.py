@@ -37,6 +37,14 @@ def with_group_values(
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
+def with_share(
+    rows: DataFrame, value: str, keys: Sequence[str], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Add ``share``, each row's part of the sum of ``value`` over its group."""
+    totalled = with_group_values(rows, keys, F.sum(value).alias("_total"), spread_by=spread_by)
+    return totalled.select(*rows.columns, (F.col(value) / F.col("_total")).alias("share"))
+
+
 def series_grid(times: DataFrame, series: DataFrame) -> DataFrame:
     """One row per time and series, for reports that must have no gaps.
 

@@ -29,7 +29,7 @@ def join_trailing(
 
 
 def within_reach(ticks: DataFrame, span: timedelta) -> Column:
-    """Whether ``ts`` lies in the range that the ticks' trailing spans cover; a scan can use this."""
+    """A filter on ``ts``, usable by a scan, for the range that the ticks' trailing spans cover."""
     earliest = ticks.select(shift(F.min("tick_ts"), -span)).scalar()
     return F.col("ts").between(earliest, ticks.select(F.max("tick_ts")).scalar())
 

@@ -3,7 +3,8 @@
 from airtally.queries.counts_sql import HLS_READINGS
 
 MINUTE_VALUES = """
-SELECT source, stream, method, date_trunc('minute', ts) AS minute_ts, arg_max(viewers, ts) AS viewers
+SELECT source, stream, method, date_trunc('minute', ts) AS minute_ts,
+       arg_max(viewers, ts) AS viewers
 FROM viewer_history
 GROUP BY ALL
 """
@@ -55,7 +56,8 @@ WITH per_day AS (
 SELECT per_day.*, viewer_minutes - week_before AS week_change
 FROM per_day
 LEFT JOIN (
-    SELECT utc_day + 7 AS utc_day, source, stream, method, viewer_minutes AS week_before FROM per_day
+    SELECT utc_day + 7 AS utc_day, source, stream, method, viewer_minutes AS week_before
+    FROM per_day
 ) USING (utc_day, source, stream, method)
 """
 
@@ -87,7 +89,8 @@ SELECT source, stream, method, min(ts) AS started_at, max(ts) AS ended_at, count
        max(viewers) AS peak_viewers, first(ts ORDER BY viewers DESC, ts) AS peak_at,
        (sum(viewers) FILTER (ends_minute))::BIGINT AS viewer_minutes
 FROM (
-    SELECT *, sum(opens::INTEGER) OVER (PARTITION BY source, stream, method ORDER BY ts) AS broadcast
+    SELECT *,
+           sum(opens::INTEGER) OVER (PARTITION BY source, stream, method ORDER BY ts) AS broadcast
     FROM marked
 )
 GROUP BY source, stream, method, broadcast
@@ -100,12 +103,14 @@ FROM (
     SELECT unnest(range(day_ts, day_ts + INTERVAL 1 DAY, INTERVAL 1 MINUTE)) AS minute_ts,
            source, stream
     FROM (
-        SELECT *, unnest((SELECT list(DISTINCT date_trunc('day', ts)) FROM viewer_history)) AS day_ts
+        SELECT *,
+               unnest((SELECT list(DISTINCT date_trunc('day', ts)) FROM viewer_history)) AS day_ts
         FROM required_series
     )
 )
 LEFT JOIN (
-    SELECT minute_ts, source, if(source = 'youtube', 'live', stream) AS stream, sum(viewers) AS total
+    SELECT minute_ts, source, if(source = 'youtube', 'live', stream) AS stream,
+           sum(viewers) AS total
     FROM ({PUBLISHED_VALUES})
     GROUP BY 1, 2, 3
 ) USING (minute_ts, source, stream)

@@ -97,6 +97,13 @@ def youtube_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.join(totals, "tick_ts", "left").fillna({"viewers": 0})
 
 
+def resolve_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The video list of every good tick, and whether it was searched for or came from the cache."""
+    discovery = _discovered(Landed(spark, data_dir))
+    searched = (F.col("search_reason") != "none").alias("searched")
+    return discovery.videos.join(discovery.log.select("tick_ts", searched), "tick_ts")
+
+
 def youtube_unneeded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches and lookups that used quota although their tick did not need them."""
     landed = Landed(spark, data_dir)

@@ -152,7 +152,8 @@ POLL_ERRORS = f"SELECT * FROM ({JUDGED_RESPONSES}) WHERE error IS NOT NULL"
 RTMP_EDGE_VIEWERS = f"""
 SELECT tick_ts, endpoint, stream,
        sum(nclients - 1)::BIGINT AS viewers,
-       sum(nclients - 1) / sum(sum(nclients - 1)) OVER (PARTITION BY tick_ts, stream) AS stream_share
+       sum(nclients - 1) / sum(sum(nclients - 1)) OVER (PARTITION BY tick_ts, stream)
+           AS stream_share
 FROM ({RTMP_STREAMS})
 SEMI JOIN (FROM ({RTMP_RESPONSES}) WHERE error IS NULL) USING (tick_ts, endpoint)
 WHERE app = 'live' AND nclients > 1
@@ -306,7 +307,8 @@ WITH RECURSIVE facts AS MATERIALIZED (
         SELECT tick_ts, count(error) = 0 AS searches_ok FROM ({SEARCH_RESPONSES}) GROUP BY tick_ts
     ) USING (tick_ts)
     LEFT JOIN (
-        SELECT tick_ts, list(DISTINCT video) AS found FROM ({YOUTUBE_SEARCH_VIDEOS}) GROUP BY tick_ts
+        SELECT tick_ts, list(DISTINCT video) AS found
+        FROM ({YOUTUBE_SEARCH_VIDEOS}) GROUP BY tick_ts
     ) USING (tick_ts)
     LEFT JOIN (
         SELECT tick_ts,
@@ -343,9 +345,15 @@ walk AS (
 SELECT * FROM walk WHERE step > 0
 """
 
+RESOLVE_VIDEOS = f"""
+SELECT tick_ts, unnest(videos) AS video, search_reason <> 'none' AS searched
+FROM ({YOUTUBE_WALK})
+WHERE ok
+"""
+
 YOUTUBE_COUNTS = f"""
 SELECT tick_ts, video AS stream, viewers
-FROM (SELECT tick_ts, unnest(videos) AS video FROM ({YOUTUBE_WALK}) WHERE ok)
+FROM ({RESOLVE_VIDEOS})
 JOIN ({YOUTUBE_VIDEO_VIEWERS}) USING (tick_ts, video)
 WHERE viewers > 0
 """

@@ -2,7 +2,6 @@
 
 from contextlib import suppress
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.jobs import backfill, imports, maintenance, polled, saving
 from airtally.jobs.hls import collect_hls
 from airtally.jobs.minute import run_minute
-from airtally.operators.history import side_by_side, upsert_history
+from airtally.operators.history import merge_keeping_max, side_by_side
 from airtally.operators.hls import expired, minute_viewers
 from airtally.operators.readings import Readings
 from airtally.operators.snapshot import snapshot_changes
@@ -26,7 +25,7 @@ from airtally.queries.studio import (
 )
 from airtally.schemas import HISTORY_KEY
 from airtally.sources.landed import Landed
-from airtally.sources.store import LandedStore, Store, of_sources
+from airtally.sources.store import LandedStore, Store
 
 
 def minute_run(spark: SparkSession, data_dir: str, as_of: datetime = RUN_AT) -> DataFrame:
@@ -39,7 +38,8 @@ def minute_run(spark: SparkSession, data_dir: str, as_of: datetime = RUN_AT) ->
 def minute_run_dry(spark: SparkSession, data_dir: str, as_of: datetime = DRY_RUN_AT) -> DataFrame:
     """What the per-minute job would do to the snapshot, without writing or publishing."""
     landed = Landed(spark, data_dir)
-    run = run_minute(LandedStore(landed), landed.polls, landed.required, as_of, STUDIO, dry_run=True)
+    store = LandedStore(landed)
+    run = run_minute(store, landed.polls, landed.required, as_of, STUDIO, dry_run=True)
     return snapshot_changes(landed.snapshot, run.readings)
 
 
@@ -54,7 +54,8 @@ def resume_after_stop(spark: SparkSession, data_dir: str, as_of: datetime = RUN_
             raise InterruptedError(step)
 
     def attempt(**options) -> None:
-        run_minute(Store(spark, store.root), landed.polls, landed.required, as_of, STUDIO, **options)
+        reopened = Store(spark, store.root)
+        run_minute(reopened, landed.polls, landed.required, as_of, STUDIO, **options)
 
     landed = Landed(spark, data_dir)
     store = working_copy(landed, "loads", "history", "snapshot")
@@ -71,7 +72,7 @@ def hls_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_copy(landed, "loads", "history", "snapshot")
     if as_of := instant(landed.ticks, F.max("tick_ts")):
         collect_hls(store, as_of, STUDIO)
-    return stored_rows(store.history.read(of_sources("hls")), store.snapshot.read(of_sources("hls")))
+    return stored_rows(store.history.read_partition("hls"), store.snapshot.read_partition("hls"))
 
 
 def rtmp_collect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def icecast_collect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def youtube_collect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store viewers per video tick by tick, searching or reusing the video list, and return them."""
+    """Store and return viewers per video tick by tick, searching or reusing the video list."""
     landed = Landed(spark, data_dir)
     store = working_copy(landed, "history", "snapshot")
     readings = polled.collect_youtube(store, landed.polls, landed.ticks, only("rtmp", "youtube"))
@@ -132,17 +133,19 @@ def purge_loads(spark: SparkSession, data_dir: str, as_of: datetime = RUN_AT) ->
     return store.loads.read()
 
 
-def merge_history_keep_max(spark: SparkSession, data_dir: str, as_of: datetime = RUN_AT) -> DataFrame:
+def merge_history_keep_max(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_AT
+) -> DataFrame:
     """Merge a recount of the retained log into the history without lowering any count."""
     landed, key = Landed(spark, data_dir), ["ts", "stream", "method"]
     store = working_copy(landed, "history")
     retained = landed.loads.where(~expired("ts", as_of - STUDIO.retention))
     recount = checkpointed(minute_viewers(retained))
-    store.history.upsert(recount, partial(upsert_history, keep_max=True))
+    store.history.upsert(recount, merge_keeping_max)
     return (
         side_by_side(landed.history.where(F.col("source") == "hls"), recount, key)
         .withColumnRenamed("new_viewers", "recounted_viewers")
-        .join(store.history.read(of_sources("hls")).drop("source"), key)
+        .join(store.history.read_partition("hls").drop("source"), key)
     )
 
 

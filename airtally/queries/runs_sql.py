@@ -41,7 +41,7 @@ def live_history(counts: str) -> str:
 
 
 def replaced_snapshot(rows: str, good_runs: str) -> str:
-    """SQL for the snapshot once each source holds the ``rows`` of the latest of its ``good_runs``."""
+    """SQL for the snapshot once each source holds the ``rows`` of its latest good run."""
     return f"""
     WITH newest AS (SELECT source, max(tick_ts) AS ts FROM ({good_runs}) GROUP BY source)
     SELECT source, stream, method, ts, viewers FROM viewer_snapshot ANTI JOIN newest USING (source)
@@ -60,7 +60,8 @@ def stored_rows(history: str, snapshot: str) -> str:
 
 def _published(counts: str) -> str:
     return f"""
-    SELECT *, format('"studio" trapper.streams.viewers[{{}},{{}}] {{}}', source, stream, viewers) AS line
+    SELECT *,
+           printf('"studio" trapper.streams.viewers[%s,%s] %d', source, stream, viewers) AS line
     FROM (
         SELECT tick_ts, source, stream, sum(viewers)::BIGINT AS viewers
         FROM (
@@ -191,7 +192,8 @@ WITH split AS (
 ),
 judged AS (
     SELECT *,
-           if(regexp_full_match(fields[1], '{_TIME}'), try_cast(fields[1] AS TIMESTAMPTZ), NULL) AS t,
+           if(regexp_full_match(fields[1], '{_TIME}'), try_cast(fields[1] AS TIMESTAMPTZ), NULL)
+               AS t,
            if(regexp_full_match(fields[3], '-?[0-9]+'), try_cast(fields[3] AS BIGINT), NULL) AS id,
            CASE WHEN coalesce(raw_line, '') = '' THEN 'blank'
                 WHEN raw_line = 'ts,ip,uid,stream' THEN 'header'
@@ -199,7 +201,8 @@ judged AS (
                 WHEN list_contains(fields, '') THEN 'missing'
                 WHEN t IS NULL THEN 'bad_ts'
                 WHEN id IS NULL THEN 'bad_uid' END AS fault,
-           if(fault IS NULL, {{'ts': t, 'ip': fields[2], 'uid': id, 'stream': fields[4]}}, NULL) AS parsed
+           if(fault IS NULL, {{'ts': t, 'ip': fields[2], 'uid': id, 'stream': fields[4]}}, NULL)
+               AS parsed
     FROM split
 )
 SELECT line_id, file_name,

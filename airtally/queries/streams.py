@@ -3,12 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airtally.queries.studio import STUDIO, empty_store, stored_rows, working_copy
 from airtally.schemas import HISTORY, HISTORY_KEY
 from airtally.sources.landed import Landed
-from airtally.sources.store import of_sources
 from airtally.streaming.ingest import ingest_loads
 from airtally.streaming.minutes import correct_history, count_minutes, running_counts
 from airtally.streaming.replay import Feed, replay
@@ -33,13 +31,15 @@ def stream_minute_viewers(spark: SparkSession, data_dir: str, batches: int = BAT
     return running_counts(store).read().select(*HISTORY.names)
 
 
-def stream_late_corrections(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_late_corrections(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
     """Correct the history as late loads arrive; return its HLS counts beside the initial ones."""
     landed = Landed(spark, data_dir)
     store = working_copy(landed, "history")
     replay(partial(correct_history, store=store), Feed(landed.loads, "landed_at"), batches=batches)
-    initial = landed.history.withColumnRenamed("viewers", "initial_viewers")
-    final = store.history.read(of_sources("hls") & (F.col("source") == "hls"))
+    initial = landed.history.where("source = 'hls'").withColumnRenamed("viewers", "initial_viewers")
+    final = store.history.read_partition("hls")
     return final.join(initial, list(HISTORY_KEY), "left").drop("source")
 
 
@@ -68,7 +68,9 @@ def stream_viewer_sessions(spark: SparkSession, data_dir: str, batches: int = BA
     return stored_sessions(store).read().select(*SESSIONS.names)
 
 
-def stream_broadcast_starts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_broadcast_starts(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES
+) -> DataFrame:
     """Announce each RTMP stream's starts as counts arrive, and return the announcements."""
     landed, store = Landed(spark, data_dir), empty_store(spark)
     replay(partial(announce_starts, store=store), Feed(landed.history, "ts"), batches=batches)

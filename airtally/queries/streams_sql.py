@@ -1,6 +1,11 @@
 """Where the streaming jobs must end up, in DuckDB SQL, for a connection whose time zone is UTC."""
 
-from airtally.queries.counts_sql import TRAILING_LOADS, VALID_LOADS, minute_history, viewers_by_method
+from airtally.queries.counts_sql import (
+    TRAILING_LOADS,
+    VALID_LOADS,
+    minute_history,
+    viewers_by_method,
+)
 from airtally.queries.runs_sql import (
     FOLLOWED_COUNTS,
     FOLLOWED_GOOD_RUNS,

@@ -22,14 +22,20 @@ def sessions_of(loads: str) -> str:
 
 
 def _smallest_linked_uid(cell: str) -> str:
-    """SQL that passes the smallest uid along shared addresses within each ``cell`` until it rests."""
+    """SQL that spreads the smallest uid along shared addresses within each ``cell``."""
     return f"""
-    WITH RECURSIVE pairs AS MATERIALIZED (SELECT DISTINCT {cell} AS cell, ip, uid FROM ({VALID_LOADS})),
+    WITH RECURSIVE pairs AS MATERIALIZED (
+        SELECT DISTINCT {cell} AS cell, ip, uid FROM ({VALID_LOADS})
+    ),
     labels(cell, uid, label) USING KEY (cell, uid) AS (
         SELECT DISTINCT cell, uid, uid FROM pairs
         UNION ALL
         SELECT cell, uid, min(offer)
-        FROM (SELECT cell, ip, min(label) AS offer FROM labels JOIN pairs USING (cell, uid) GROUP BY ALL)
+        FROM (
+            SELECT cell, ip, min(label) AS offer
+            FROM labels JOIN pairs USING (cell, uid)
+            GROUP BY cell, ip
+        )
         JOIN pairs USING (cell, ip)
         JOIN recurring.labels USING (cell, uid)
         WHERE offer < label

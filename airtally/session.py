@@ -13,7 +13,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run is many short jobs, so what it costs to build and compile their plans matters.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Twelve hours of viewer identities outgrow the executors' heaps on a large network.
@@ -29,3 +32,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("airtally").config(map={**RECOMMENDED, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on one machine, with splits small enough to keep all ``cores`` busy."""
+    small_splits = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    }
+    return build_session(f"local[{cores}]", {**small_splits, **(conf or {})})

@@ -15,7 +15,7 @@ class Settings:
         hls_method: Which of the three HLS measures is published.
         host: The monitored host named in metric lines. Without one, no lines are written.
         watched_stream: The RTMP stream whose start prompts an early video search.
-        strict: Whether the first failing source ends the job rather than being skipped.
+        strict: Whether a failing source ends the per-minute job rather than being skipped.
         rtmp_app: The RTMP application that carries broadcasts.
         window: How long after a playlist load its viewer counts as watching.
         retention: How long playlist loads, and so addresses, are kept.

@@ -29,9 +29,7 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     """
     line, fields = F.col("raw_line"), F.col("fields")
     ts, ip, uid, stream = (fields[place] for place in range(len(LOAD_KEY)))
-    # Filters cannot be pushed below a generator, so the line is split once rather than per filter.
-    split = lines.withColumn("fields", F.explode(F.array(csv_fields(line, len(LOAD_KEY)))))
-    typed = split.withColumns(
+    typed = lines.withColumn("fields", csv_fields(line, len(LOAD_KEY))).withColumns(
         {
             "ts": offset_timestamp(ts),
             "ip": ip,
@@ -59,6 +57,7 @@ def mark_duplicates(parsed: DataFrame) -> DataFrame:
     """Change the outcome to ``duplicate`` for all but the first line of each load.
 
     The first lines are joined back on their unique id, so copies of one load never gather.
+    ``parsed`` is read twice.
     """
     loaded = F.col("outcome") == "loaded"
     firsts = (

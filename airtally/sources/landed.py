@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally import schemas
@@ -29,14 +28,13 @@ class Landed:
     def polls(self) -> DataFrame:
         """One status response per tick and endpoint.
 
-        Bodies compress so well that a single split can hold seconds of parsing. A table too
-        small to give every core a split is therefore spread out first; a larger one is not moved.
+        Bodies compress so well that a single split can hold seconds of parsing. A table that
+        would leave most cores idle is therefore spread out first; a larger one is not moved.
         """
         polls = self._read("status_polls", schemas.POLLS)
         cores = self.spark.sparkContext.defaultParallelism
-        if Folder(self.spark, self._path("status_polls")).size() < cores * _SMALLEST_SPLIT_BYTES:
-            return polls.repartition(cores, F.xxhash64(*schemas.POLL_KEY))
-        return polls
+        splits = Folder(self.spark, self._path("status_polls")).size() / _SMALLEST_SPLIT_BYTES
+        return polls.repartition(cores) if splits < cores / 2 else polls
 
     @property
     def history(self) -> DataFrame:

@@ -34,11 +34,6 @@ def in_hours(start: datetime | None, end: datetime) -> Column:
     return until_end if start is None else until_end & (hour >= (start - EPOCH) // HOUR)
 
 
-def of_sources(*sources: str) -> Column:
-    """Select the folders of known sources in the history or the snapshot."""
-    return F.col("source_key").isin(*sources)
-
-
 def _source_key() -> Column:
     """A source's folder name. Unknown names may be empty or very long, so they are hashed."""
     source = F.col("source")
@@ -178,10 +173,7 @@ class LandedStore(Store):
 
     def table(self, name: str, columns: StructType, **layout) -> Table:
         """A view of the landed table ``name``, or of no rows if there is none."""
-        if name in ("loads", "history", "snapshot"):
-            rows = getattr(self._landed, name)
-        else:
-            rows = local_frame(self.spark, [], columns)
+        rows = getattr(self._landed, name) if name in ("loads", "history", "snapshot") else None
         return TableView(self.spark, f"{self.root}/{name}", columns, rows=rows, **layout)
 
     def publish(self, lines: DataFrame) -> None:

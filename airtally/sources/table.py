@@ -2,18 +2,18 @@
 
 Updates use dynamic partition overwrite: new files are written aside and swapped in when the job
 commits. A plan may therefore read the partitions that it replaces, a lost executor leaves the
-table as it was, and no second copy of the rows stays behind. Each table takes one writer at a time.
+table as it was, and no copy of the rows stays behind. A partition takes one writer at a time.
 
-``insert_new`` and ``upsert`` evaluate their rows twice, first to find the partitions to read, so
-rows that are costly to compute should be checkpointed.
+``insert_new`` and ``upsert`` evaluate their rows more than once, first to find the partitions to
+read, so rows that are costly to compute should be cached or checkpointed.
 """
 
-import random
-from collections.abc import Callable, Mapping, Sequence
+import secrets
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,22 +21,28 @@ from airtally.plans.staging import local_frame
 from airtally.sources.folders import Folder
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# The values of a table's partition columns, or of the leading ones.
+Partition = tuple
+
+# At eight bytes each, this many hashes make a broadcast of some tens of megabytes.
+BROADCAST_KEYS = 2_000_000
 
 # The only partition of a table that is always rewritten as a whole.
-WHOLE_TABLE = {"part": "all"}
+WHOLE_TABLE = "all"
+_WHOLE_TABLE_COLUMN = "part"
 
 
 def _single_folder() -> dict[str, Column]:
-    return {name: F.lit(value) for name, value in WHOLE_TABLE.items()}
+    return {_WHOLE_TABLE_COLUMN: F.lit(WHOLE_TABLE)}
 
 
 @dataclass(frozen=True)
 class Table:
-    """Rows of ``schema`` below ``path``.
+    """Rows of ``schema`` below ``path``. It reads as empty before the first write.
 
     Attributes:
         folders: The partition columns, derived from a row. Filters may name them to skip folders.
-            They depend only on ``key``, are never null and have few values, like sources or days.
+            They depend only on ``key``, are never null and have few, plain values, like days.
         key: The columns that identify a row, for ``insert_new`` and ``upsert``.
         order: How the rows of a file are sorted, so that filters can skip row groups.
     """
@@ -48,37 +54,48 @@ class Table:
     key: Sequence[str] = ()
     order: Sequence[str] = ()
 
-    def exists(self) -> bool:
-        """Whether the table was ever written."""
-        return Folder(self.spark, self.path).exists()
+    def exists(self, *partition: object) -> bool:
+        """Whether the table, or the given partition of it, has a folder."""
+        return Folder(self.spark, self._path_of(partition)).exists()
 
-    def scan(self) -> DataFrame:
-        """The stored rows with their partition columns; empty before the first write."""
-        if not self.exists():
-            return self._empty
-        return self.spark.read.schema(self._empty.schema).parquet(self.path)
+    def scan(self, within: Iterable[Partition] = ((),)) -> DataFrame:
+        """The rows with their partition columns. Folders outside ``within`` are not even listed."""
+        paths = [self._path_of(partition) for partition in within if self.exists(*partition)]
+        return self._reader().parquet(*paths) if paths else self._empty
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The stored rows that satisfy ``where``, with the declared schema."""
-        rows = self.scan()
+    def read(self, where: Column | None = None, within: Iterable[Partition] = ((),)) -> DataFrame:
+        """The rows that satisfy ``where``, with the declared schema."""
+        rows = self.scan(within)
         return (rows if where is None else rows.where(where)).select(*self.schema.names)
 
-    def touched_by(self, rows: DataFrame) -> Column:
-        """A filter for the partitions in which ``rows`` fall."""
-        return self._within(self._laid_out(rows).select(*self.folders).distinct().collect())
+    def read_partition(self, *partition: object) -> DataFrame:
+        """The rows of one partition, such as a source's in the history."""
+        return self.read(within=[partition])
+
+    def touched_by(self, rows: DataFrame) -> dict[Partition, int]:
+        """The partitions in which ``rows`` fall, and how many fall in each."""
+        sizes = self._laid_out(rows).groupBy(*self.folders).count().collect()
+        return {row[:-1]: row[-1] for row in sizes}
 
     def append(self, rows: DataFrame, *, in_order: bool = False) -> None:
         """Add ``rows`` as they are. With ``in_order``, files cover ranges that do not overlap."""
         # A folder of its own for pending files, or those of a killed job would be committed too.
-        attempt = random.SystemRandom().randrange(1 << 31)
-        writer = self._writer(rows, in_order).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").parquet(self.path)
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows, in_order).options(**attempt).mode("append").parquet(self.path)
 
-    def insert_new(self, rows: DataFrame, among: Column | None = None) -> None:
-        """Add the rows whose key is not stored yet. ``among`` narrows where it could be stored."""
+    def insert_new(self, rows: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> None:
+        """Add the rows whose key is not stored yet.
+
+        A minute's rows are few beside the partitions that they touch. If there are no more than
+        ``broadcast_keys``, the hashes of their keys sieve the stored rows before any is shuffled.
+        """
         if self.exists():
-            nearby = self.touched_by(rows)
-            stored = self.read(nearby if among is None else nearby & among)
+            touched = self.touched_by(rows)
+            stored = self.read(within=touched)
+            if sum(touched.values()) <= broadcast_keys:
+                key_hash = F.xxhash64(*self.key)
+                sieve = F.broadcast(rows.select(key_hash.alias("_hash")))
+                stored = stored.join(sieve, key_hash == F.col("_hash"), "left_semi")
             rows = rows.join(stored, list(self.key), "left_anti")
         self.append(rows)
 
@@ -88,7 +105,7 @@ class Table:
         By default a new row takes the place of the stored row with its key.
         """
         if self.exists():
-            rows = (merge or self._prefer_new)(self.read(self.touched_by(rows)), rows)
+            rows = (merge or self._prefer_new)(self.read(within=self.touched_by(rows)), rows)
         self.overwrite(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -96,82 +113,88 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def clear(self, **partition: object) -> None:
+    def clear(self, *partition: object) -> None:
         """Overwrite one partition with no rows, which ``overwrite`` cannot express."""
-        subfolder = "/".join(f"{name}={partition[name]}" for name in self.folders)
-        if Folder(self.spark, f"{self.path}/{subfolder}").exists():
-            spec = ", ".join(f"{name} = :{name}" for name in self.folders)
+        values = dict(zip(self.folders, map(str, partition), strict=True))
+        if self.exists(*partition):
+            spec = ", ".join(f"{name} = :{name}" for name in values)
             self.spark.sql(
                 f"INSERT OVERWRITE {{table}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
-                args={name: str(partition[name]) for name in self.folders},
-                table=self.scan(),
+                args=values,
+                # Nothing is read, so it does not matter if other partitions are being replaced.
+                table=self._reader().option("ignoreMissingFiles", True).parquet(self.path),
                 nothing=self._empty.drop(*self.folders),
             )
 
-    def delete(self, condition: Column, within: Column) -> None:
-        """Delete the rows that satisfy ``condition`` in the partitions that satisfy ``within``.
+    def delete(self, condition: Column, among: Column) -> None:
+        """Delete the rows that satisfy ``condition`` in the partitions that satisfy ``among``.
 
         Only partitions that keep some of their rows are rewritten.
         """
         if not self.exists():
             return
         doomed = F.coalesce(condition, F.lit(False))
-        affected = (
-            self.scan()
-            .where(within)
-            .groupBy(*self.folders)
-            .agg(F.bool_or(doomed).alias("some"), F.bool_and(doomed).alias("all"))
-            .where("`some`")
-            .select(F.struct(*self.folders), "all")
-            .collect()
-        )
-        if mixed := [partition for partition, emptied in affected if not emptied]:
-            self.overwrite(self.read(self._within(mixed) & ~doomed))
-        for partition, emptied in affected:
-            if emptied:
-                self.clear(**partition.asDict())
-
-    def compact(self, within: Column) -> None:
-        """Merge the small files that frequent appends leave in the partitions ``within``."""
-        self.overwrite(self.read(within))
+        candidates = self.scan().where(among).groupBy(*self.folders)
+        verdicts = candidates.agg(F.bool_or(doomed).alias("hit"), F.bool_and(doomed).alias("gone"))
+        affected = verdicts.where("hit").collect()
+        if mixed := [row[:-2] for row in affected if not row.gone]:
+            self.overwrite(self.read(~doomed, within=mixed))
+        for row in affected:
+            if row.gone:
+                self.clear(*row[:-2])
+
+    def compact(self, among: Column) -> None:
+        """Merge the small files that appends leave in the partitions that satisfy ``among``."""
+        self.overwrite(self.read(among))
 
     @cached_property
     def _empty(self) -> DataFrame:
         return self._laid_out(local_frame(self.spark, [], self.schema))
 
+    def _path_of(self, partition: Partition) -> str:
+        levels = (f"{name}={value}" for name, value in zip(self.folders, partition, strict=False))
+        return "/".join([self.path, *levels])
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).withColumns(dict(self.folders))
+        return rows.select(*self.schema.names).to(self.schema).withColumns(dict(self.folders))
 
     def _prefer_new(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.join(rows, list(self.key), "left_anti").unionByName(rows)
 
-    def _within(self, partitions: Sequence[Row]) -> Column:
-        """A filter that Spark answers from folder names alone."""
-        names = ["/".join(map(str, partition)) for partition in partitions]
-        return F.concat_ws("/", *self.folders).isin(names)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self._empty.schema).option("basePath", self.path)
 
     def _writer(self, rows: DataFrame, in_order: bool = False) -> DataFrameWriter:
         """Size the files evenly: small partitions share a task and a hot one is split."""
         rows, order = self._laid_out(rows), [*self.folders, *self.order]
-        spread = rows.repartitionByRange(*order) if in_order else rows.hint("rebalance", *self.folders)
-        return spread.sortWithinPartitions(*order).write.partitionBy(*self.folders)
+        if in_order:
+            rows = rows.repartitionByRange(*order)
+        elif _WHOLE_TABLE_COLUMN in self.folders:
+            rows = rows.hint("rebalance")
+        else:
+            rows = rows.hint("rebalance", *self.folders)
+        return rows.sortWithinPartitions(*order).write.partitionBy(*self.folders)
 
 
 @dataclass(frozen=True, kw_only=True)
 class TableView(Table):
-    """``rows`` behind the interface of a table, for reading only."""
+    """``rows``, or nothing, behind the interface of a table, for reading only."""
 
-    rows: DataFrame
+    rows: DataFrame | None
 
-    def exists(self) -> bool:
-        """A view is always there."""
-        return True
+    def exists(self, *partition: object) -> bool:
+        """Whether there is a frame behind the view."""
+        return self.rows is not None
 
-    def scan(self) -> DataFrame:
-        """The rows with their partition columns."""
-        return self._laid_out(self.rows)
+    def scan(self, within: Iterable[Partition] = ((),)) -> DataFrame:
+        """The rows that would lie in the folders ``within``, with their partition columns."""
+        wanted = F.lit(False)
+        for partition in within:
+            leading = F.concat_ws("/", *list(self.folders)[: len(partition)])
+            wanted |= leading == "/".join(map(str, partition))
+        return self._empty if self.rows is None else self._laid_out(self.rows).where(wanted)
 
-    def clear(self, **partition: object) -> None:
+    def clear(self, *partition: object) -> None:
         """Refuse to write."""
         raise PermissionError(f"{self.path} is read-only")
 

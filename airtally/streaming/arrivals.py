@@ -1,6 +1,6 @@
-"""What the streaming jobs share: reading arriving files, spotting repeats and starting a job."""
+"""What the streaming jobs share: reading arriving files, judging loads and handling batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from airtally.functions.clock import SECOND, elapsed, micros
+from airtally.functions.clock import elapsed, micros
 from airtally.operators.quality import has_null
-from airtally.plans.staging import cached
+from airtally.plans.staging import local_frame
 from airtally.schemas import LOAD_KEY
 from airtally.sources.store import Store
 
-# State outlives the retention by this much, for whole minutes and files that land out of turn.
+# A job remembers this much longer than loads may be late, for files that land out of turn.
 GRACE = timedelta(minutes=5)
 
 
@@ -23,38 +23,15 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType) -> DataF
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def load_rejection(retention: timedelta) -> Column:
+def load_rejection(max_delay: timedelta) -> Column:
     """Why an arriving load does not count, or null if it does."""
-    too_late = elapsed("ts", "landed_at") > micros(retention)
+    too_late = elapsed("ts", "landed_at") > micros(max_delay)
     return F.when(has_null(*LOAD_KEY), "has_null").when(too_late, "too_late")
 
 
-def accepted_loads(loads: DataFrame, retention: timedelta) -> DataFrame:
-    """The arriving loads that are complete and at most ``retention`` late."""
-    return loads.where(load_rejection(retention).isNull())
-
-
-def first_arrivals(rows: DataFrame, key: Sequence[str], retention: timedelta) -> DataFrame:
-    """Emit each ``key``, which must include ``ts``, once, with its earliest ``landed_at``.
-
-    This is an aggregation rather than ``dropDuplicates``, so that copies are combined before the
-    shuffle. A key is new in the batch whose time its state still holds, and is forgotten when no
-    accepted row can repeat it. Rows stamped later than their arrival count but bypass the
-    watermark, or a single wrong clock would make every other row look late.
-    """
-    delay = f"{(retention + GRACE) // SECOND} seconds"
-    ahead = F.col("ts") > F.col("landed_at")
-    batch_time = F.current_timestamp()
-    return (
-        rows.where(~ahead)
-        .withWatermark("ts", delay)
-        .unionByName(rows.where(ahead))
-        .withColumn("batch", batch_time)
-        .groupBy(*key)
-        .agg(F.min("landed_at").alias("landed_at"), F.min("batch").alias("first_batch"))
-        .where(F.col("first_batch") == batch_time)
-        .drop("first_batch")
-    )
+def accepted_loads(loads: DataFrame, max_delay: timedelta) -> DataFrame:
+    """The arriving loads that are complete and at most ``max_delay`` late."""
+    return loads.where(load_rejection(max_delay).isNull())
 
 
 def each_batch(
@@ -65,12 +42,13 @@ def each_batch(
     After a stop the last batch may come again with the same id, so ``handle`` must be repeatable.
     """
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            handle(batch, batch_id)
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session has adaptive execution off, and with it the handling of
+        # skew and file sizes. A union belongs to the session of its first frame.
+        handle(local_frame(store.spark, [], batch.schema).union(batch), batch_id)
 
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", store.stream_checkpoint(job))
-        .foreachBatch(handle_cached)
+        .foreachBatch(handle_adaptively)
     )

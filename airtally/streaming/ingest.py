@@ -6,32 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtally.plans.staging import concurrently, instant
+from airtally.plans.staging import cached, concurrently
 from airtally.schemas import LOAD_KEY
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store
-from airtally.streaming.arrivals import accepted_loads, each_batch, first_arrivals, load_rejection
+from airtally.streaming.arrivals import accepted_loads, each_batch, load_rejection
 
 
 def ingest_loads(loads: DataFrame, store: Store, settings: Settings = DEFAULTS) -> DataStreamWriter:
     """Store each load once, and set those with nulls or beyond the retention aside.
 
-    Repeats are recognised from the stream's state, so a batch is never joined with the whole log.
-    It is checked only against rows that landed no earlier, which a stopped attempt may have left.
+    The log itself is the record of what has arrived. So no second copy of the addresses is kept,
+    and loads that came from a dump or from a stopped attempt are recognised too.
     """
-    reason = F.col("reason")
-    rejected = loads.withColumn("reason", load_rejection(settings.retention)).where(reason.isNotNull())
-    new = first_arrivals(accepted_loads(loads, settings.retention), LOAD_KEY, settings.retention)
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        since = instant(batch, F.min("landed_at"))
-        if since is None:
-            return
-        set_aside = batch.where(reason.isNotNull()).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        concurrently(
-            store.spark,
-            partial(store.loads.insert_new, batch.where(reason.isNull()), F.col("landed_at") >= since),
-            partial(store.rejected_loads.overwrite, set_aside),
-        )
-
-    return each_batch(new.unionByName(rejected, allowMissingColumns=True), store, "ingest", save)
+        verdict = {"reason": load_rejection(settings.retention), "batch_id": F.lit(batch_id)}
+        rejected = batch.withColumns(verdict).where(F.isnotnull("reason"))
+        accepted = accepted_loads(batch, settings.retention)
+        earliest = accepted.groupBy(*LOAD_KEY).agg(F.min("landed_at").alias("landed_at"))
+        with cached(earliest):
+            concurrently(
+                store.spark,
+                partial(store.loads.insert_new, earliest),
+                partial(store.rejected_loads.overwrite, rejected),
+            )
+
+    return each_batch(loads, store, "ingest", save)

@@ -1,21 +1,18 @@
-"""Exact per-minute HLS counts that grow as loads arrive, for as long as late loads are accepted.
+"""Exact per-minute HLS counts that grow as loads arrive, for as long as late ones are accepted."""
 
-The state holds one small row per viewer, minute and method rather than a set per minute, so a hot
-stream is spread over all state partitions.
-"""
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtally.functions.clock import MINUTE, floor_time
-from airtally.operators.history import upsert_history
-from airtally.plans.staging import checkpointed
+from airtally.functions.clock import MINUTE, SECOND, floor_time
+from airtally.plans.staging import cached
 from airtally.schemas import HISTORY, HISTORY_KEY, HLS_IDENTITY, LONG, schema
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store, day_folders
 from airtally.sources.table import Table
-from airtally.streaming.arrivals import accepted_loads, each_batch, first_arrivals
+from airtally.streaming.arrivals import GRACE, accepted_loads, each_batch
 
 
 def running_counts(store: Store) -> Table:
@@ -26,7 +23,9 @@ def running_counts(store: Store) -> Table:
     )
 
 
-def count_minutes(loads: DataFrame, store: Store, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def count_minutes(
+    loads: DataFrame, store: Store, settings: Settings = DEFAULTS
+) -> DataStreamWriter:
     """Add each batch's newly seen viewers to ``running_counts``."""
     return _count(loads, store, settings, into_history=False)
 
@@ -44,37 +43,55 @@ def _count(
     counts = running_counts(store)
 
     def save(newcomers: DataFrame, batch_id: int) -> None:
-        gains = checkpointed(
-            newcomers.groupBy("ts", F.lit("hls").alias("source"), "stream", "method").agg(
-                F.count("*").alias("viewers"), F.lit(batch_id).cast("long").alias("batch_id")
-            )
+        gains = newcomers.groupBy("ts", F.lit("hls").alias("source"), "stream", "method").agg(
+            F.count("*").alias("viewers"), F.lit(batch_id).alias("batch_id")
         )
-        if gains.isEmpty():
-            return
-        counts.upsert(gains, _add_once)
-        if into_history:
-            changed = counts.read(counts.touched_by(gains) & (F.col("batch_id") == batch_id))
-            store.history.upsert(changed.drop("batch_id"), upsert_history)
+        with cached(gains):
+            if gains.count() == 0:
+                return
+            counts.upsert(gains, _add_once)
+            if into_history:
+                changed = counts.read(F.col("batch_id") == batch_id, counts.touched_by(gains))
+                store.history.upsert(changed.drop("batch_id"))
+
+    return each_batch(_newcomers(loads, settings.retention), store, "minutes", save)
 
-    key = ["ts", "stream", "method", "ip", "uid"]
-    identities = _identities(accepted_loads(loads, settings.retention))
-    return each_batch(first_arrivals(identities, key, settings.retention), store, "minutes", save)
 
+def _newcomers(loads: DataFrame, retention: timedelta) -> DataFrame:
+    """One row per viewer, minute, stream and method, in the batch that first shows it.
 
-def _identities(loads: DataFrame) -> DataFrame:
-    """One row per load and method, at the minute's start, with null for what the method ignores."""
+    The state has a small row per viewer rather than a set per minute, so a hot stream is spread
+    over all its partitions. It is an aggregation rather than ``dropDuplicates`` so that reloads are
+    combined before the shuffle: a viewer is new while its state holds the current batch's time.
+    """
 
     def if_used(name: str) -> Column:
         users = [method for method, identity in HLS_IDENTITY.items() if name in identity]
         return F.when(F.col("method").isin(users), F.col(name)).alias(name)
 
+    minutes = accepted_loads(loads, retention).withColumn("ts", floor_time("ts", MINUTE))
     return (
-        loads.withColumn("ts", floor_time("ts", MINUTE))
+        _watermarked(minutes, retention + GRACE)
         .withColumn("method", F.explode(F.lit(list(HLS_IDENTITY))))
-        .select("ts", "stream", "method", if_used("ip"), if_used("uid"), "landed_at")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("ts", "stream", "method", if_used("ip"), if_used("uid"))
+        .agg(F.min("batch_time").alias("first_batch_time"))
+        .where(F.col("first_batch_time") == F.current_timestamp())
+        .select("ts", "stream", "method")
     )
 
 
+def _watermarked(loads: DataFrame, delay: timedelta) -> DataFrame:
+    """Let the state forget a minute, and so its addresses, ``delay`` after it.
+
+    Loads stamped later than their arrival count but do not move the watermark, or a single wrong
+    clock would make every other load look late.
+    """
+    ahead = F.col("ts") > F.col("landed_at")
+    plausible = loads.where(~ahead).withWatermark("ts", f"{delay // SECOND} seconds")
+    return plausible.unionByName(loads.where(ahead))
+
+
 def _add_once(stored: DataFrame, gains: DataFrame) -> DataFrame:
     """Add a batch's gains, except to the counts that already carry its id."""
     is_repeat = (F.count("*") > 1) & (F.min("batch_id") == F.max("batch_id"))

@@ -1,15 +1,17 @@
 """Playing archived tables through a streaming job, to build its tables or to try a change."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from airtally.functions.clock import from_micros
 from airtally.plans.staging import concurrently, shared_folder
-from airtally.sources.folders import Folder, TemporaryFolder
+from airtally.sources.folders import TemporaryFolder
 from airtally.streaming.arrivals import read_arrivals
 
 
@@ -21,21 +23,19 @@ class Feed(NamedTuple):
 
 
 def replay(job: Callable[..., DataStreamWriter], *feeds: Feed, batches: int = 3) -> None:
-    """Land ``feeds`` in time slices of about equal size, running ``job`` on their streams after each.
+    """Land ``feeds`` in time slices of about equal size, and run ``job`` on their streams.
 
     The job stops when it has used up a slice and resumes from its checkpoint for the next one. The
     landed copies are removed at the end.
     """
     spark = feeds[0].rows.sparkSession
-    cuts = _cuts(feeds[0], batches)
-    with TemporaryFolder(spark, shared_folder(spark)) as workspace:
-        folders = [f"{workspace.uri}/{number}" for number in range(len(feeds))]
-        staging = (partial(_stage, *pair, cuts) for pair in zip(feeds, folders, strict=True))
-        streams = concurrently(spark, *staging)
-        for number in range(len(cuts) + 1):
-            for folder in folders:
-                if (staged := Folder(spark, f"{folder}/staged/slice={number}")).exists():
-                    staged.move_to(Folder(spark, f"{folder}/landed/{number}"))
+    with TemporaryFolder(spark, shared_folder(spark)) as inbox:
+        for after, until in pairwise([None, *_cuts(feeds[0], batches), None]):
+            landings = (
+                partial(_land, feed, after, until, f"{inbox.uri}/{number}")
+                for number, feed in enumerate(feeds)
+            )
+            streams = concurrently(spark, *landings)
             job(*streams).trigger(availableNow=True).start().awaitTermination()
 
 
@@ -48,11 +48,12 @@ def _cuts(feed: Feed, batches: int) -> list[int]:
     return feed.rows.select(cuts).first()[0] or []
 
 
-def _stage(feed: Feed, folder: str, cuts: Sequence[int]) -> DataFrame:
-    """Write all slices aside in one pass, and return the stream that will see them land."""
-    spark = feed.rows.sparkSession
-    passed = ((F.unix_micros(feed.arrival) > cut).cast("int") for cut in cuts)
-    sliced = feed.rows.withColumn("slice", sum(passed, F.lit(0)))
-    sliced.write.partitionBy("slice").parquet(f"{folder}/staged")
-    Folder(spark, f"{folder}/landed").create()
-    return read_arrivals(spark, f"{folder}/landed", feed.rows.schema)
+def _land(feed: Feed, after: int | None, until: int | None, folder: str) -> DataFrame:
+    """Add one slice to ``folder`` and return the stream of that folder."""
+    rows, arrival = feed.rows, F.col(feed.arrival)
+    if after is not None:
+        rows = rows.where(arrival > from_micros(after))
+    if until is not None:
+        rows = rows.where(arrival <= from_micros(until))
+    rows.write.mode("append").parquet(folder)
+    return read_arrivals(rows.sparkSession, folder, rows.schema)

@@ -1,16 +1,19 @@
 """Keeping a table of viewing sessions right while loads arrive out of order."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.analytics.sessions import SESSION_GAP, VIEWER_KEY, merge_spans, minute_spans
-from airtally.plans.staging import instant
+from airtally.functions.clock import HOUR
+from airtally.plans.staging import cached, instant
 from airtally.schemas import LOAD_KEY, LONG, TEXT, TIME, schema
 from airtally.settings import DEFAULTS, Settings
-from airtally.sources.store import Store
+from airtally.sources.store import Store, hour_folders, in_hours
 from airtally.sources.table import Table
-from airtally.streaming.arrivals import GRACE, accepted_loads, each_batch, first_arrivals
+from airtally.streaming.arrivals import GRACE, accepted_loads, each_batch
 
 SESSIONS = schema(stream=TEXT, uid=LONG, started_at=TIME, ended_at=TIME, loads=LONG)
 OPEN = "open"
@@ -22,32 +25,46 @@ def stored_sessions(store: Store) -> Table:
     return store.table("sessions", columns, folders={"status": F.col("status")}, order=["ended_at"])
 
 
-def track_sessions(loads: DataFrame, store: Store, settings: Settings = DEFAULTS) -> DataStreamWriter:
-    """Merge each batch's new loads into the open sessions, extending or joining them.
+def counted_loads(store: Store) -> Table:
+    """The loads that could still be sent again, each with the batch that first brought it."""
+    columns = schema(ts=TIME, ip=TEXT, uid=LONG, stream=TEXT, batch_id=LONG)
+    return store.table("session_loads", columns, folders=hour_folders("ts"), key=LOAD_KEY)
 
-    Sessions that have become final move to a folder of their own and are not read again. The open
-    ones are rewritten last, stamped with the batch id, which tells a repeat that it is done.
-    """
-    sessions = stored_sessions(store)
+
+def track_sessions(
+    loads: DataFrame, store: Store, settings: Settings = DEFAULTS
+) -> DataStreamWriter:
+    """Merge each batch's new loads into the open sessions, extending or joining them."""
+    sessions, counted = stored_sessions(store), counted_loads(store)
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        now = instant(batch, F.min("landed_at"))
-        if now is None:
+        if (now := instant(batch, F.min("landed_at"))) is None:
             return
-        still_open = sessions.read(F.col("status") == OPEN)
-        is_final = F.col("ended_at") < now - settings.retention - GRACE - SESSION_GAP
-        last_batch, any_final = still_open.select(F.max("batch_id"), F.bool_or(is_final)).first()
-        if last_batch == batch_id:
-            return
-        if any_final:
-            status = F.lit(f"closed-{batch_id}")
-            sessions.overwrite(still_open.where(is_final).withColumn("status", status))
-
-        span = [*VIEWER_KEY, "first_ts", "last_ts", "loads"]
-        earlier = still_open.where(~is_final).select(*SESSIONS.names).toDF(*span)
-        merged = merge_spans(earlier.unionByName(minute_spans(batch).select(*span)))
-        stamp = {"batch_id": F.lit(batch_id).cast("long"), "status": F.lit(OPEN)}
-        sessions.overwrite(merged.withColumns(stamp))
-
-    new = first_arrivals(accepted_loads(loads, settings.retention), LOAD_KEY, settings.retention)
-    return each_batch(new, store, "sessions", save)
+        with cached(batch.select(*LOAD_KEY).distinct()) as arrived:
+            counted.insert_new(arrived.withColumn("batch_id", F.lit(batch_id)))
+        oldest_load = now - settings.retention - GRACE
+        new_loads = counted.read(F.col("batch_id") == batch_id)
+        _merge(sessions, new_loads, batch_id, final_before=oldest_load - SESSION_GAP)
+        counted.delete(F.lit(True), among=in_hours(None, oldest_load - HOUR))
+
+    return each_batch(accepted_loads(loads, settings.retention), store, "sessions", save)
+
+
+def _merge(sessions: Table, new_loads: DataFrame, batch_id: int, final_before: datetime) -> None:
+    """Move final sessions to a folder that is not read again, and rewrite the open ones.
+
+    The open ones are written last and carry the batch id, which tells a repeat that it is done.
+    """
+    still_open = sessions.read_partition(OPEN)
+    is_final = F.col("ended_at") < final_before
+    last_batch, any_final = still_open.select(F.max("batch_id"), F.bool_or(is_final)).first()
+    if last_batch == batch_id:
+        return
+    if any_final:
+        closed = still_open.where(is_final).withColumn("status", F.lit(f"closed-{batch_id}"))
+        sessions.overwrite(closed)
+
+    span = [*VIEWER_KEY, "first_ts", "last_ts", "loads"]
+    earlier = still_open.where(~is_final).select(*SESSIONS.names).toDF(*span)
+    merged = merge_spans(earlier.unionByName(minute_spans(new_loads).select(*span)))
+    sessions.overwrite(merged.withColumns({"batch_id": F.lit(batch_id), "status": F.lit(OPEN)}))

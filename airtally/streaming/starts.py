@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from airtally.functions.aggregates import time_span
 from airtally.functions.clock import MICROSECOND, period_number
 from airtally.plans.intervals import label_runs
+from airtally.plans.staging import checkpointed
 from airtally.schemas import TEXT, TIME, schema
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store, day_folders
@@ -23,7 +25,9 @@ def announced_starts(store: Store) -> Table:
     )
 
 
-def announce_starts(counts: DataFrame, store: Store, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def announce_starts(
+    counts: DataFrame, store: Store, settings: Settings = DEFAULTS
+) -> DataStreamWriter:
     """Append a start for each sighting that follows a whole look-back of silence, or none at all.
 
     Counts must arrive in time order. Between batches one row per stream is kept: the span from its
@@ -34,22 +38,14 @@ def announce_starts(counts: DataFrame, store: Store, settings: Settings = DEFAUL
     pause = settings.onset_lookback
 
     def save(sightings: DataFrame, batch_id: int) -> None:
-        spans = (
-            sightings.groupBy("stream", period_number("ts", pause).alias("period"))
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-            .drop("period")
-            .unionByName(seen.read())
-        )
-        opening = label_runs(spans, ["stream"], pause - MICROSECOND).where(
-            F.col("previous_ts").isNull() | (F.col("previous_ts") < F.col("started_at"))
-        )
-        announced = opening.join(seen.read(), ["stream", "first_ts"], "left_anti")
-        starts.insert_new(announced.withColumnRenamed("previous_ts", "last_seen"))
-        seen.overwrite(
-            spans.groupBy("stream").agg(
-                F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-            )
-        )
+        periods = sightings.groupBy("stream", period_number("ts", pause).alias("period"))
+        spans = periods.agg(*time_span()).unionByName(seen.read(), allowMissingColumns=True)
+        spans = checkpointed(label_runs(spans, ["stream"], pause - MICROSECOND))
+        opens = F.isnull("previous_ts") | (F.col("previous_ts") < F.col("started_at"))
+        arrived_now = F.isnotnull("period")
+        new_starts = spans.where(opens & arrived_now).withColumnRenamed("previous_ts", "last_seen")
+        starts.insert_new(new_starts)
+        seen.overwrite(spans.groupBy("stream").agg(*time_span("first_ts", "last_ts")))
 
     sightings = counts.where(F.col("source") == "rtmp").select("stream", "ts")
     return each_batch(sightings, store, "starts", save)

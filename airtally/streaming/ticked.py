@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from airtally.functions.clock import from_micros
 from airtally.jobs.polled import measure_ticks
 from airtally.jobs.saving import replace_snapshot, save_readings
 from airtally.operators.hls import tick_viewers
 from airtally.operators.readings import Readings
-from airtally.plans.staging import checkpointed, concurrently, instant
+from airtally.plans.staging import checkpointed, concurrently, local_frame
 from airtally.schemas import LONG, TEXT, TICKS, TIME, schema
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store, day_folders
@@ -42,11 +43,14 @@ def keep_current_viewers(
 
     def count(arrived: DataFrame, due: DataFrame) -> None:
         counts = checkpointed(tick_viewers(arrived, due, settings.window, arrived_only=True))
-        stamp = {"source": F.lit("hls"), "ts": F.col("tick_ts"), "ok": F.lit(True)}
+        readings = Readings(
+            counts.selectExpr("*", "tick_ts AS ts", "'hls' AS source"),
+            due.selectExpr("tick_ts", "'hls' AS source", "true AS ok"),
+        )
         concurrently(
             store.spark,
             partial(snapshots.insert_new, counts),
-            partial(replace_snapshot, store, Readings(counts.withColumns(stamp), due.withColumns(stamp))),
+            partial(replace_snapshot, store, readings),
         )
 
     def needed_after(tick: datetime) -> Column:
@@ -84,25 +88,26 @@ def _at_ticks(
 
     Rows wait in a table for as long as a later tick may need them. The newest tick is noted before
     they are let go, so a repeated batch either counts from the same rows or does not count at all.
+    It may leave a waiting row twice, which changes no count.
     """
     waiting, done = store.table(f"{job}_waiting", rows.schema), f"{job}_done"
 
     def save(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(F.isnull("tick")).drop("tick").unionByName(waiting.read())
-        due = batch.where(F.isnotnull("tick")).select("tick.*")
-        if (last_done := store.mark(done)) is not None:
-            due = due.where(F.col("tick_ts") > last_done)
-        due = checkpointed(due)
-        if newest := instant(due, F.max("tick_ts")):
-            count(arrived, due)
-            store.set_mark(done, newest)
-        if clock := newest or last_done:
+        landed = batch.where(F.isnotnull("tick")).select("tick.*")
+        due = {from_micros(at): forced for at, forced in sorted(landed.collect())}
+        if clock := store.mark(done):
+            due = {at: forced for at, forced in due.items() if at > clock}
+        if due:
+            count(arrived, local_frame(store.spark, due.items(), TICKS))
+            store.set_mark(done, clock := max(due))
+        if clock:
             arrived = arrived.where(needed_after(clock))
         if arrived.isEmpty():
-            waiting.clear(**WHOLE_TABLE)
+            waiting.clear(WHOLE_TABLE)
         else:
-            waiting.overwrite(arrived.distinct())
+            waiting.overwrite(arrived)
 
     # The ticks come first so that their folder is listed first and none overtakes its rows.
-    clock_rows = ticks.select(F.struct(*TICKS.names).alias("tick"))
+    clock_rows = ticks.select(F.struct(F.unix_micros("tick_ts"), "forced").alias("tick"))
     return each_batch(clock_rows.unionByName(rows, allowMissingColumns=True), store, job, save)

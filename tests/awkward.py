@@ -13,7 +13,13 @@ from tests.support import at, icecast_document, rtmp_page, search_result, video_
 
 # The last two sort one way as UTF-8 and the other as UTF-16.
 NAMES = ["tv-1080", "TV-1080", "tv-1080 ", "", "té", "té", "x" * 300, "Ａ", "\U0001f4fa"]
-ADDRESSES = ["", "2001:db8::a", "2001:DB8::A", "192.0.2.1, " * 6, *(f"10.0.0.{n}" for n in range(20))]
+ADDRESSES = [
+    "",
+    "2001:db8::a",
+    "2001:DB8::A",
+    "192.0.2.1, " * 6,
+    *(f"10.0.0.{n}" for n in range(20)),
+]
 VIDEOS = ["v1", "V1", "v2", "v3"]
 BROKEN = [(None, None), (200, None), (503, "{}"), (200, ""), (200, "<html/>"), (200, '{"items":[')]
 
@@ -31,7 +37,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "viewer_snapshot": _snapshot(random),
         "incoming_counts": _incoming(random, history),
         "load_dump_lines": _dump_lines(random),
-        "required_series": [("hls", "tv-1080"), ("hls", ""), ("rtmp", "never"), ("youtube", "live")],
+        "required_series": [
+            ("hls", "tv-1080"),
+            ("hls", ""),
+            ("rtmp", "never"),
+            ("youtube", "live"),
+        ],
     }
 
 
@@ -98,7 +109,9 @@ def _server_polls(random: Random, ticks: list[datetime]) -> list[tuple]:
         for server in range(random.choice([0, 2, 2, 2])):
             paths = random.choices(["a", "old/a", "b.ogg?x=%20", "dir/"], k=random.randrange(5))
             document = icecast_document(*((path, random.randrange(-1, 5)) for path in paths))
-            polls.append((tick, "icecast", f"cast-{server}", *_answer(random, document, fault_rate)))
+            polls.append(
+                (tick, "icecast", f"cast-{server}", *_answer(random, document, fault_rate))
+            )
     return polls + random.sample(polls, 10)
 
 

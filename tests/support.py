@@ -71,7 +71,9 @@ def search_result(*videos: str) -> str:
 
 def video_details(*viewers: object) -> str:
     """The body of a video lookup with one item per value."""
-    return json.dumps({"items": [{"liveStreamingDetails": {"concurrentViewers": n}} for n in viewers]})
+    return json.dumps(
+        {"items": [{"liveStreamingDetails": {"concurrentViewers": n}} for n in viewers]}
+    )
 
 
 def write_parquet(path: Path, rows: Iterable[Sequence], schema: StructType) -> None:

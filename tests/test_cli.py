@@ -39,7 +39,8 @@ def test_only_a_strict_run_ends_with_an_error(store, tmp_path, caplog, flags, st
         run_ticks=[(at("12:00"), False), (at("12:01"), False)],
         status_polls=[(at("12:01"), "rtmp", "edge", 502, None)],
     )
-    assert main(["run", "--store", store.root, "--landed", landed, "--sources", "rtmp", *flags]) == status
+    folders = ["--store", store.root, "--landed", landed]
+    assert main(["run", *folders, "--sources", "rtmp", *flags]) == status
     assert "on edge: bad_status" in caplog.text
 
 
@@ -53,8 +54,9 @@ def test_backfill_and_import(store, samples):
 
 def test_a_stream_can_be_drained_once(store, tmp_path):
     load = (at("12:00"), "10.0.0.1", 1, "tv", at("12:00"))
-    write_parquet(tmp_path / "arriving/1.parquet", [load, load], LOADS)
-    assert main(["stream", "ingest", str(tmp_path / "arriving"), "--store", store.root, "--once"]) == 0
+    inbox = tmp_path / "inbox"
+    write_parquet(inbox / "1.parquet", [load, load], LOADS)
+    assert main(["stream", "ingest", str(inbox), "--store", store.root, "--once"]) == 0
     assert rows(store.loads.read()) == [load]
 
 

@@ -20,7 +20,11 @@ def one_at_a_time(ticks, searches, lookups, stamps):
     log, counts = [], []
     for tick, forced, onset in ticks:
         cache = {video for video, ts in stamps.items() if tick - 10 * MINUTE < ts <= tick}
-        reasons = {"schedule": tick.minute % 20 == 0, "forced": forced, "onset": onset and not cache}
+        reasons = {
+            "schedule": tick.minute % 20 == 0,
+            "forced": forced,
+            "onset": onset and not cache,
+        }
         reason = next((name for name, holds in reasons.items() if holds), "none")
         listed = cache if reason == "none" else searches.get(tick, REFUSED)
         answers = None
@@ -58,7 +62,9 @@ def test_random_evenings(spark, seed, trouble):
     times = awkward_ticks(random, 200)
     ticks = [(time, random.random() < 0.03, random.choice([None, False, True])) for time in times]
     searches = {
-        time: REFUSED if random.random() < trouble else random.choices(videos, k=random.randrange(7))
+        time: REFUSED if random.random() < trouble else random.choices(
+            videos, k=random.randrange(7)
+        )
         for time in times
         if random.random() > trouble / 2
     }
@@ -100,7 +106,9 @@ def test_each_failure_keeps_the_video_that_causes_the_next(spark):
 def test_a_single_tick(spark, time, forced, onset, cached, reason):
     tick = at(time)
     stamps = {"old": tick - MINUTE} if cached else {}
-    minute = ([(tick, forced, onset)], {tick: ["new"]}, {(tick, "old"): 1, (tick, "new"): 2}, stamps)
+    minute = (
+        [(tick, forced, onset)], {tick: ["new"]}, {(tick, "old"): 1, (tick, "new"): 2}, stamps
+    )
     log, counts = on_spark(spark, *minute)
     assert (log, counts) == one_at_a_time(*minute)
     assert log[0][2] == reason

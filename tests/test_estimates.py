@@ -77,7 +77,9 @@ def test_session_quantiles_sit_at_the_right_ranks(spark, tables):
     """
     exact = dict(rows(run_sql(tables, lengths)))
     estimated = rows(viewers.session_length_quantiles(spark, tables))
-    assert {stream: n for stream, n, *_ in estimated} == {s: len(found) for s, found in exact.items()}
+    assert {stream: n for stream, n, *_ in estimated} == {
+        s: len(found) for s, found in exact.items()
+    }
     for stream, sessions, *quantiles in estimated:
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             place = int(share * sessions)
@@ -107,14 +109,18 @@ def test_forecasts_cover_every_example(spark, tables):
 
 def test_the_forecast_beats_no_change_on_held_out_days(spark, sample):
     held_out = history.viewer_forecast(spark, sample.folder)
-    model, no_change = held_out.selectExpr("sum(abs(actual - predicted))", "sum(abs(actual - viewers))").first()
+    model, no_change = held_out.selectExpr(
+        "sum(abs(actual - predicted))", "sum(abs(actual - viewers))"
+    ).first()
     assert model < 0.75 * no_change
 
 
 def test_a_forecast_depends_on_neither_later_rows_nor_partitioning(sample):
     now = at("23:15", 12)
     whole = viewer_forecast(sample.history, history.TRAIN_BEFORE).where(F.col("minute_ts") < now)
-    so_far = viewer_forecast(sample.history.where(F.col("ts") < now).repartition(7), history.TRAIN_BEFORE)
+    so_far = viewer_forecast(
+        sample.history.where(F.col("ts") < now).repartition(7), history.TRAIN_BEFORE
+    )
     assert rows(so_far.drop("actual")) == rows(whole.drop("actual")) != []
 
 
@@ -123,7 +129,8 @@ def test_departure_scores_cover_every_example(spark, tables):
         WITH presence AS ({viewers_sql.PRESENCE})
         SELECT *, (stream, uid, minute_ts + INTERVAL 1 MINUTE) NOT IN (FROM presence)
         FROM presence
-        WHERE minute_ts >= '{viewers.TRAIN_BEFORE}' AND minute_ts < (SELECT max(minute_ts) FROM presence)
+        WHERE minute_ts >= '{viewers.TRAIN_BEFORE}'
+          AND minute_ts < (SELECT max(minute_ts) FROM presence)
     """
     scores = viewers.viewer_leave_model(spark, tables).toArrow()
     assert_same_rows(scores.drop_columns("p_depart"), run_sql(tables, examples))
@@ -131,7 +138,9 @@ def test_departure_scores_cover_every_example(spark, tables):
 
 
 def test_departure_scores_beat_any_constant_on_held_out_minutes(spark, sample):
-    held_out = viewers.viewer_leave_model(spark, sample.folder).withColumn("y", F.expr("int(departed)"))
+    held_out = viewers.viewer_leave_model(spark, sample.folder).withColumn(
+        "y", F.expr("int(departed)")
+    )
     model, best_constant = held_out.selectExpr("avg(pow(y - p_depart, 2))", "var_pop(y)").first()
     assert model < 0.5 * best_constant
 
@@ -168,7 +177,11 @@ def test_segments_count_exactly_and_ignore_partitioning(spark, tables):
 def test_fewer_distinct_viewers_than_segments(spark):
     loads = [(at("12:00"), "a", 1, "tv"), (at("12:01"), "a", 1, "tv")]
     loads += [(at("12:00"), "a", uid, "tv") for uid in (2, 3)]
-    assert rows(viewer_segments(loads_frame(spark, loads)), "uid", "segment") == [(1, 1), (2, 0), (3, 0)]
+    assert rows(viewer_segments(loads_frame(spark, loads)), "uid", "segment") == [
+        (1, 1),
+        (2, 0),
+        (3, 0),
+    ]
 
 
 def test_planted_machines_are_found_and_people_are_not(spark, tmp_path):
@@ -191,7 +204,9 @@ def test_planted_machines_are_found_and_people_are_not(spark, tmp_path):
 
     scores = automated_client_scores(landed.loads)
     assert scores.where("score IS NULL OR score NOT BETWEEN 0 AND 1").count() == 0
-    assert rows(without_automated(landed.loads, scores).drop("landed_at")) == sorted(people + double_click)
+    assert rows(without_automated(landed.loads, scores).drop("landed_at")) == sorted(
+        people + double_click
+    )
 
     only_people = write_landed(tmp_path / "people", playlist_loads=loads[: -len(machines)])
     expected = run_sql(only_people, counts_sql.MINUTE_VIEWERS)

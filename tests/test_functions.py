@@ -75,7 +75,16 @@ def test_csv_fields_are_unquoted_but_not_trimmed(spark):
 
 
 def test_json_must_be_exactly_one_object(spark):
-    refused = ['{"n":1} x', '{"n":1}{}', '{"n":1},{}', '{"n":1}]', '[{"n":1}]', "{'n':1}", '{"n":1', ""]
+    refused = [
+        '{"n":1} x',
+        '{"n":1}{}',
+        '{"n":1},{}',
+        '{"n":1}]',
+        '[{"n":1}]',
+        "{'n':1}",
+        '{"n":1',
+        "",
+    ]
     texts = [' {"n":1}\n', *refused]
     results = evaluate(spark, lambda text: parsing.json_object(text, "n: INT")["n"], texts)
     assert results == [1, *[None] * len(refused)]

@@ -12,7 +12,7 @@ from airtally.jobs.minute import STEPS, run_minute
 from airtally.operators.readings import SourceFailure
 from airtally.settings import Settings
 from airtally.sources.landed import Landed
-from airtally.sources.store import Store, of_sources
+from airtally.sources.store import Store
 from tests.support import (
     at,
     icecast_document,
@@ -69,7 +69,10 @@ def run(store, landed, as_of, settings=SETTINGS, **options):
 
 
 def values(metrics) -> dict[str, int]:
-    return {f"{source}/{stream}": n for source, stream, n in rows(metrics, "source", "stream", "viewers")}
+    return {
+        f"{source}/{stream}": n
+        for source, stream, n in rows(metrics, "source", "stream", "viewers")
+    }
 
 
 def contents(store: Store) -> list[list[tuple]]:
@@ -88,7 +91,7 @@ def test_a_run_counts_stores_purges_and_publishes(undisturbed):
     expected = {"hls/tv": 2, "rtmp/tv": 5, "rtmp/télé": 1, "icecast/radio": 7}
     assert values(result.metrics) == {**expected, "youtube/live": 0}
     assert values(store.snapshot.read().where("method IN ('uid', 'live')")) == expected
-    hls = store.history.read(of_sources("hls")).where("method = 'uid'")
+    hls = store.history.read_partition("hls").where("method = 'uid'")
     assert rows(hls, "ts", "viewers") == [(at("00:02"), 2), (at("12:02"), 2)]
     assert rows(store.loads.read(), "uid") == [(2,), (3,), (4,)]
     assert rows(store.runs.read(), "ok") == [(True,)] * 4
@@ -99,7 +102,9 @@ def test_a_run_counts_stores_purges_and_publishes(undisturbed):
 
 
 @pytest.mark.parametrize("last_step", STEPS)
-def test_a_run_stopped_after_any_step_is_finished_by_the_next(store, landed, undisturbed, last_step):
+def test_a_run_stopped_after_any_step_is_finished_by_the_next(
+    store, landed, undisturbed, last_step
+):
     def stop(step):
         if step == last_step:
             raise InterruptedError(step)
@@ -115,7 +120,9 @@ def test_the_next_run_clears_silent_sources_and_keeps_failed_ones(store, landed)
     result = run(store, landed, SECOND)
     assert values(result.metrics) == {"hls/tv": 0, "icecast/radio": 0, "youtube/live": 50}
     assert values(store.snapshot.read()) == {"icecast/radio": 7, "youtube/new": 50}
-    assert rows(store.runs.read().where("NOT ok")) == [(SECOND, "icecast", False, "cast", "no_response")]
+    assert rows(store.runs.read().where("NOT ok")) == [
+        (SECOND, "icecast", False, "cast", "no_response")
+    ]
     assert (at("00:02"), "hls", "tv", "uid", 2) in rows(store.history.read())
 
 
@@ -147,8 +154,12 @@ def test_an_unreadable_log_fails_hls_alone(store, landed):
 def test_a_strict_run_stores_the_earlier_sources_and_publishes_nothing(store, landed):
     with pytest.raises(SourceFailure, match="icecast failed at 2025-03-14T12:03:30.* on cast"):
         run(filled(store, landed), landed, SECOND, replace(SETTINGS, strict=True), force=True)
-    assert rows(store.runs.read(), "source", "ok") == [("hls", True), ("icecast", False), ("rtmp", True)]
-    assert store.history.read(of_sources("youtube")).count() == store.published().count() == 0
+    assert rows(store.runs.read(), "source", "ok") == [
+        ("hls", True),
+        ("icecast", False),
+        ("rtmp", True),
+    ]
+    assert store.history.read_partition("youtube").count() == store.published().count() == 0
 
 
 def test_strict_collection_publishes_only_completed_ticks(store, landed):
@@ -168,7 +179,9 @@ def test_collecting_again_adds_nothing(store, landed):
         states.append(contents(store))
     assert states[0] == states[1]
     assert values(store.snapshot.read()) == {"icecast/radio": 7, "youtube/new": 50}
-    assert rows(store.history.read(of_sources("youtube"))) == [(SECOND, "youtube", "new", "live", 50)]
+    assert rows(store.history.read_partition("youtube")) == [
+        (SECOND, "youtube", "new", "live", 50)
+    ]
 
 
 def test_a_backfill_can_be_repeated_and_publishing_again_replaces_lines(store, landed):

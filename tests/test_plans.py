@@ -64,7 +64,11 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark, edges_per_task):
 @pytest.mark.parametrize("items_per_block", [1, 4, 1000])
 def test_tiles_count_every_common_member_once(spark, items_per_block):
     random = Random(0)
-    baskets = [range(40), range(40), *(random.sample(range(12), random.randint(1, 6)) for _ in range(200))]
+    baskets = [
+        range(40),
+        range(40),
+        *(random.sample(range(12), random.randint(1, 6)) for _ in range(200)),
+    ]
     memberships = [(member, item) for member, items in enumerate(baskets) for item in items]
     frame = local_frame(spark, memberships, schema(member=LONG, item=LONG))
     expected = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
@@ -73,7 +77,9 @@ def test_tiles_count_every_common_member_once(spark, items_per_block):
 
 
 def test_group_values_equal_a_window_without_gathering_the_hot_group(spark, plain_shuffles):
-    skewed = spark.range(4000).withColumn("key", F.when(F.col("id") < 3600, 0).otherwise(F.col("id")))
+    skewed = spark.range(4000).withColumn(
+        "key", F.when(F.col("id") < 3600, 0).otherwise(F.col("id"))
+    )
     result = with_group_values(skewed, ["key"], F.sum("id").alias("total"), spread_by=["id"])
     windowed = skewed.withColumn("total", F.sum("id").over(Window.partitionBy("key")))
     assert rows(result, "id", "key", "total") == rows(windowed)
@@ -117,7 +123,12 @@ def test_the_table_is_scanned_once_and_stays_distributed_in_the_jvm(spark, sampl
 
 @pytest.mark.parametrize(
     "query",
-    [counts.current_viewers, counts.fresh_snapshot, responses.broadcast_onset, history.zero_filled_history],
+    [
+        counts.current_viewers,
+        counts.fresh_snapshot,
+        responses.broadcast_onset,
+        history.zero_filled_history,
+    ],
 )
 def test_time_ranges_and_grids_are_equi_joins(spark, samples, query):
     plan = final_plan(query(spark, str(samples / "sf0.001")))

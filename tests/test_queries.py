@@ -38,16 +38,16 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
 
 
 @pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_query_equals_its_sql(results, folders, name, tables):
     actual, expected = results[name, tables].result(), run_sql(folders[tables], SQL[name])
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
 @pytest.mark.parametrize("tables", ["empty"])
-def test_empty_tables_give_no_rows(results, name, tables):
+def test_the_other_queries_give_no_rows_for_empty_tables(results, name, tables):
     assert results[name, tables].result().num_rows == 0
 
 

@@ -22,7 +22,7 @@ STREAM = "<stream><name>a</name><nclients>3</nclients></stream>"
 
 
 def page(streams: str) -> str:
-    return f"<rtmp><server><application><name>live</name><live>{streams}</live></application></server></rtmp>"
+    return rtmp_page(live=[]).replace("<live>", f"<live>{streams}")
 
 
 def decoded(spark, kind, bodies):
@@ -51,13 +51,15 @@ def parsed_by_element_tree(body):
         for stream in application.iterfind("live/stream"):
             digits = text(stream, "nclients") or ""
             clients = int(digits) if re.fullmatch(r"[+-]?[0-9]{1,18}", digits) else None
-            found.append((len(found) + 1, text(application, "name"), text(stream, "name"), clients, None))
+            found.append(
+                (len(found) + 1, text(application, "name"), text(stream, "name"), clients, None)
+            )
     return found
 
 
 def test_rtmp_pages_are_read_like_a_real_xml_parser_reads_them(spark):
     good = page(STREAM)
-    prolog = '<?xml version="1.0"?>\n<?xml-stylesheet href="stat.xsl" ?><!-- <rtmp> --><!DOCTYPE rtmp>'
+    prolog = '<?xml version="1.0"?>\n<?xml-stylesheet href="a"?><!-- <rtmp> --><!DOCTYPE rtmp>'
     bodies = [
         f"{prolog}{good}<!-- end -->\r\n",
         f"\n {good}",
@@ -127,6 +129,7 @@ def test_status_is_judged_before_the_body(spark):
                 '{"icestats":[]}': "bad_body",
                 '{"icestats":{"source":[]}': "bad_body",
                 '{"error":"warming up"}': "bad_body",
+                '{"icestats":{"source":{"listenurl":"a","listeners":1,"listeners":2}}}': "bad_body",
                 '{"icestats":{"source":null}}': "bad_field",
                 '{"icestats":{"source":"[]"}}': "bad_field",
                 '{"icestats":{"source":[null]}}': "bad_field",
@@ -172,7 +175,10 @@ def test_rtmp_drops_the_publisher_on_each_edge_before_summing(spark):
         rtmp_page(live=[("tv-1080", 0), ("tv-360", 2), ("tv-360", -(2**63))]),
     ]
     counts = polled_readings(decoded(spark, "rtmp", pages)).counts
-    assert rows(counts) == [(TICK, "rtmp", "tv-1080", "live", 5), (TICK, "rtmp", "tv-360", "live", 1)]
+    assert rows(counts) == [
+        (TICK, "rtmp", "tv-1080", "live", 5),
+        (TICK, "rtmp", "tv-360", "live", 1),
+    ]
 
 
 def test_icecast_takes_a_servers_last_mount_with_listeners_and_sums_servers(spark):
@@ -198,7 +204,11 @@ def test_a_search_lists_each_video_at_its_first_place(spark):
 def test_a_lookup_reads_its_first_item_and_an_absent_video_is_no_error(spark):
     bodies = [video_details("30", "999"), video_details(0), video_details()]
     lookups = youtube_video_viewers(decoded(spark, "youtube_video", bodies))
-    assert rows(lookups.drop("tick_ts")) == [("000", 30, None), ("001", 0, None), ("002", None, None)]
+    assert rows(lookups.drop("tick_ts")) == [
+        ("000", 30, None),
+        ("001", 0, None),
+        ("002", None, None),
+    ]
 
 
 def test_one_bad_response_fails_only_its_own_source_and_tick(spark):
@@ -210,5 +220,8 @@ def test_one_bad_response_fails_only_its_own_source_and_tick(spark):
         (later, "rtmp", "edge-1", 200, good_page),
     ]
     readings = polled_readings(decode(local_frame(spark, polls, POLLS)))
-    assert rows(readings.counts, "ts", "source", "viewers") == [(TICK, "icecast", 4), (later, "rtmp", 2)]
+    assert rows(readings.counts, "ts", "source", "viewers") == [
+        (TICK, "icecast", 4),
+        (later, "rtmp", 2),
+    ]
     assert rows(readings.runs.where("NOT ok")) == [(TICK, "rtmp", False, "edge-2", "bad_status")]

@@ -14,8 +14,8 @@ from airtally.plans.staging import local_frame
 from airtally.schemas import HISTORY
 from airtally.sources.dumps import REJECTED, read_dump_files
 from airtally.sources.landed import Landed
-from airtally.sources.store import LandedStore, of_sources
-from tests.support import at, final_plan, loads_frame, rows, write_parquet
+from airtally.sources.store import LandedStore
+from tests.support import at, loads_frame, rows, write_parquet
 
 HLS = (at("12:00"), "hls", "tv", "uid", 1)
 RTMP = (at("12:00"), "rtmp", "tv", "live", 2)
@@ -32,7 +32,7 @@ def counts(spark, *values):
 
 def test_a_table_is_empty_and_typed_before_its_first_write(store):
     assert store.history.read().dtypes == [(f.name, f.dataType.simpleString()) for f in HISTORY]
-    assert store.history.read(of_sources("hls")).count() == 0
+    assert store.history.read_partition("hls").count() == 0
     assert store.mark("anything") is None
 
 
@@ -44,22 +44,24 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, store):
     assert len(before & files(store.history)) == 2
 
 
-def test_the_filter_for_touched_partitions_skips_folders(spark, store):
+def test_only_the_touched_folders_are_listed(spark, store):
     store.history.append(counts(spark, HLS, RTMP, YESTERDAY))
-    nearby = store.history.read(store.history.touched_by(counts(spark, HLS)))
-    assert "PartitionFilters: [(concat_ws" in final_plan(nearby)
+    tomorrow = (at("12:00", 15), *HLS[1:])
+    nearby = store.history.read(within=store.history.touched_by(counts(spark, HLS, tomorrow)))
+    assert len(nearby.inputFiles()) == 1
     assert rows(nearby) == [HLS]
 
 
-def test_insert_new_keeps_the_stored_row(spark, store):
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_insert_new_keeps_the_stored_row(spark, store, broadcast_keys):
     store.history.insert_new(counts(spark, HLS))
-    store.history.insert_new(counts(spark, (*HLS[:-1], 9), RTMP))
+    store.history.insert_new(counts(spark, (*HLS[:-1], 9), RTMP), broadcast_keys)
     assert rows(store.history.read()) == [HLS, RTMP]
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, store):
     store.history.append(counts(spark, HLS, RTMP))
-    broken = F.when(F.col("source") == "rtmp", F.raise_error("made-up fault")).otherwise(F.col("viewers"))
+    broken = F.when(F.col("source") == "rtmp", F.raise_error("made-up fault")).otherwise(8)
     with pytest.raises(Exception, match="made-up fault"):
         store.history.overwrite(store.history.read().withColumn("viewers", broken + 1))
     assert rows(store.history.read()) == [HLS, RTMP]
@@ -75,7 +77,7 @@ def test_files_left_by_a_killed_append_are_not_committed_by_the_next(spark, stor
 def test_a_partition_can_be_cleared_twice(spark, store):
     store.snapshot.append(counts(spark, HLS))
     for _ in range(2):
-        store.snapshot.clear(source_key="hls")
+        store.snapshot.clear("hls")
         assert store.snapshot.read().count() == 0
 
 
@@ -91,12 +93,18 @@ def test_compaction_merges_one_days_files(spark, store):
 def test_a_purge_leaves_no_expired_address_in_any_file(spark, store):
     cutoff = at("10:57:02")
     expired = [(ts, "expired", 1, "tv") for ts in (at("08:00"), at("10:57:01.999999"), None)]
-    kept = [(cutoff, "kept", None, "tv"), (cutoff, "kept", None, "tv"), (at("11:00"), "kept", 1, None)]
+    kept = [
+        (cutoff, "kept", None, "tv"),
+        (cutoff, "kept", None, "tv"),
+        (at("11:00"), "kept", 1, None),
+    ]
     maintenance.adopt(store, loads=loads_frame(spark, expired + kept))
     for _ in range(2):
         maintenance.purge_loads(store, cutoff)
         assert rows(store.loads.read().drop("landed_at")) == kept
-    on_disk = {ip for path in files(store.loads) for ip in pq.ParquetFile(path).read()["ip"].to_pylist()}
+    on_disk = {
+        ip for path in files(store.loads) for ip in pq.ParquetFile(path).read()["ip"].to_pylist()
+    }
     assert on_disk == {"kept"}
     assert not list(Path(store.loads.path).rglob("utc_hour=8"))
 
@@ -112,7 +120,7 @@ def test_landed_tables_cannot_be_written_through_their_store(spark, awkward_dir)
     with pytest.raises(PermissionError):
         landed.history.upsert(counts(spark, HLS))
     with pytest.raises(PermissionError):
-        landed.snapshot.clear(source_key="hls")
+        landed.snapshot.clear("hls")
 
 
 @pytest.mark.parametrize("merge_small_files", ["true", "false"])
@@ -141,7 +149,9 @@ def test_loading_dumps_again_adds_nothing(spark, store, awkward_dir):
         loaded = outcomes.where("outcome = 'loaded'").select("ts", "ip", "uid", "stream")
         rejected = outcomes.where(F.col("outcome").isin(*REJECTED))
         assert rows(store.loads.read().drop("landed_at")) == rows(loaded)
-        assert rows(store.rejected_lines.read(), "line_id", "reason") == rows(rejected, "line_id", "outcome")
+        assert rows(store.rejected_lines.read(), "line_id", "reason") == rows(
+            rejected, "line_id", "outcome"
+        )
 
 
 def test_dump_files_may_be_compressed(spark, store, tmp_path):

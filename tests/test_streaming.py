@@ -1,8 +1,10 @@
 """The streaming jobs batch by batch, with a restart before each and repeats of a batch."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.functions.clock import DAY, HOUR, MICROSECOND
 from airtally.jobs.maintenance import purge_loads
@@ -12,7 +14,7 @@ from airtally.schemas import HISTORY, LOADS, POLLS, TICKS
 from airtally.streaming.arrivals import read_arrivals
 from airtally.streaming.ingest import ingest_loads
 from airtally.streaming.minutes import correct_history, count_minutes, running_counts
-from airtally.streaming.sessions import stored_sessions, track_sessions
+from airtally.streaming.sessions import counted_loads, stored_sessions, track_sessions
 from airtally.streaming.starts import announce_starts, announced_starts
 from airtally.streaming.ticked import keep_current_viewers, keep_live_counts, tick_snapshots
 from tests.support import (
@@ -43,20 +45,28 @@ class Feeder:
     def land_twice(self, *feeds):
         """Like ``land``, but the job dies after writing its batch and so is given it again."""
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
-            patch.setattr(type(self.store.spark.range(0)), "unpersist", _crash)
+            patch.setattr(
+                DataStreamWriter, "foreachBatch", _crashing(DataStreamWriter.foreachBatch)
+            )
             self.land(*feeds)
         return self._run()
 
     def _run(self):
         spark = self.store.spark
-        inputs = (read_arrivals(spark, str(folder), schema) for folder, schema in self.inputs.items())
+        inputs = (
+            read_arrivals(spark, str(folder), schema) for folder, schema in self.inputs.items()
+        )
         query = self.job(*inputs, self.store).trigger(availableNow=True).start()
         query.awaitTermination()
         return query.lastProgress
 
 
-def _crash(batch):
-    raise RuntimeError("made-up crash")
+def _crashing(foreach_batch):
+    def crash_after(handle, batch, batch_id):
+        handle(batch, batch_id)
+        raise RuntimeError("made-up crash")
+
+    return lambda writer, handle: foreach_batch(writer, partial(crash_after, handle))
 
 
 def load(time, uid=1, landed=None):
@@ -75,14 +85,16 @@ def test_ingest_keeps_first_arrivals_and_sets_bad_rows_aside(store):
     feeder.land_twice([load("11:00", landed=at("12:00")), on_the_limit, too_late, too_late])
 
     assert rows(store.loads.read()) == [on_the_limit, load("11:00")]
-    assert rows(store.rejected_loads.read(), "reason") == [("has_null",), ("too_late",), ("too_late",)]
+    assert rows(store.rejected_loads.read(), "reason") == [("has_null",), *[("too_late",)] * 2]
     purge_loads(store, at("11:30"))
     assert rows(store.rejected_loads.read(), "reason") == [("too_late",), ("too_late",)]
 
 
 def test_open_minutes_are_provisional_and_a_late_load_corrects_the_history(spark, store):
     untouched = (at("01:00"), "rtmp", "tv", "live", 7)
-    store.history.append(local_frame(spark, [(at("01:00"), "hls", "tv", "uid", 99), untouched], HISTORY))
+    store.history.append(
+        local_frame(spark, [(at("01:00"), "hls", "tv", "uid", 99), untouched], HISTORY)
+    )
     feeder = Feeder(correct_history, store, LOADS)
     feeder.land_twice([load("01:00:05")])
     assert uid_counts(store.history) == [(at("01:00"), 1)]
@@ -123,6 +135,7 @@ def test_a_late_load_joins_two_sessions_and_old_ones_are_closed(store):
     feeder.land_twice([load("20:00")])
     assert sessions() == [(at("01:00"), at("01:02"), 3), (at("20:00"), at("20:00"), 1)]
     assert stored_sessions(store).read().where("status = 'open'").count() == 1
+    assert rows(counted_loads(store).read(), "ts") == [(at("20:00"),)]
 
 
 def test_the_snapshot_follows_the_ticks_and_empties_in_silence(store):
@@ -153,7 +166,9 @@ def test_the_video_cache_survives_restarts_and_responses_wait_for_their_tick(sto
 
     assert rows(store.history.read(), "stream", "viewers") == [("a", 5), ("a", 6)]
     assert rows(store.snapshot.read(), "stream", "ts") == [("a", at("12:01"))]
-    assert [ok for _, ok in rows(store.runs.read(), "tick_ts", "ok")] == [True, True, False]
+    youtube, rtmp = (store.runs.read_partition(source) for source in ("youtube", "rtmp"))
+    assert [ok for _, ok in rows(youtube, "tick_ts", "ok")] == [True, True, False]
+    assert rows(rtmp, "ok", "error") == [(None, "not_polled")] * 3
 
 
 def test_a_start_is_announced_in_the_batch_that_brings_it(store):
