@@ -54,7 +54,7 @@ def late_load_impact(loads: DataFrame) -> DataFrame:
     )
 
 
-def hls_readings(history: DataFrame, methods: Sequence[str] = HLS_METHODS) -> DataFrame:
+def counts_by_method(history: DataFrame, methods: Sequence[str] = HLS_METHODS) -> DataFrame:
     """One row per stream and time that has all of ``methods``, with a column for each."""
     method, viewers = F.col("method"), F.col("viewers")
     return (
@@ -69,7 +69,7 @@ def method_gap(history: DataFrame) -> DataFrame:
     """Per day and stream, how the counts by address, by viewer id and by both differ."""
     ip, uid, pair = F.col("ip"), F.col("uid"), F.col("ip+uid")
     return (
-        hls_readings(history)
+        counts_by_method(history)
         .groupBy(utc_day("ts").alias("utc_day"), "stream")
         .agg(
             F.count("*").alias("readings"),

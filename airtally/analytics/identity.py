@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.analytics.reach import METHOD_COLUMNS
 from airtally.functions.aggregates import peak_candidate
 from airtally.functions.clock import HOUR, floor_time
-from airtally.operators.hls import count_viewers, loads_by_minute, valid_loads
+from airtally.operators.hls import loads_by_minute, valid_loads
 from airtally.plans.components import EDGES_PER_TASK, linked_nodes
 from airtally.plans.groups import with_group_values
 from airtally.plans.staging import checkpointed
@@ -99,10 +98,14 @@ def linked_minute_viewers(loads: DataFrame, edges_per_task: int = EDGES_PER_TASK
     )
     linked = F.col("ips") - F.coalesce("merged", F.lit(0))
     return (
-        count_viewers(pairs, CELL)
-        .withColumnsRenamed(METHOD_COLUMNS)
+        pairs.groupBy(*CELL)
+        .agg(
+            F.count_distinct("ip").alias("ips"),
+            F.count_distinct("uid").alias("uids"),
+            F.count("*").alias("pairs"),
+        )
         .join(merged, list(CELL), "left")
-        .select(*CELL, linked.alias("linked"), *METHOD_COLUMNS.values())
+        .select(*CELL, linked.alias("linked"), "ips", "uids", "pairs")
     )
 
 

@@ -8,7 +8,7 @@ from airtally.operators.hls import count_viewers, loads_by_minute, valid_loads
 from airtally.plans.cooccurrence import shared_members
 from airtally.plans.staging import checkpointed
 
-METHOD_COLUMNS = {"ip": "ips", "uid": "uids", "ip+uid": "pairs"}
+_METHOD_COLUMNS = {"ip": "ips", "uid": "uids", "ip+uid": "pairs"}
 
 
 def unique_reach(loads: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def unique_reach(loads: DataFrame) -> DataFrame:
         .distinct()
         .select(F.inline(F.array(*groups)), "ip", "uid")
     )
-    return count_viewers(visits, ["grain", "stream", "hour_ts"]).withColumnsRenamed(METHOD_COLUMNS)
+    return count_viewers(visits, ["grain", "stream", "hour_ts"]).withColumnsRenamed(_METHOD_COLUMNS)
 
 
 def viewer_turnover(loads: DataFrame) -> DataFrame:

@@ -51,13 +51,12 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 def viewer_sessions(loads: DataFrame) -> DataFrame:
     """One row per session with its numbers of distinct loads and addresses."""
     cell = [*VIEWER_KEY, "minute_ts"]
-    by_address = checkpointed(
+    by_address = (
         loads_by_minute(loads.select(*LOAD_KEY).distinct())
         .groupBy(*cell, "ip")
         .agg(*time_span(), F.count("*").alias("loads"))
     )
-    spans = by_address.groupBy(*cell).agg(*time_span("first_ts", "last_ts"))
-    starts = label_runs(spans, VIEWER_KEY, SESSION_GAP).select(*cell, "started_at")
+    starts = label_runs(minute_spans(loads), VIEWER_KEY, SESSION_GAP).select(*cell, "started_at")
     return (
         by_address.join(starts, cell)
         .groupBy(*VIEWER_KEY, "started_at")
@@ -155,7 +154,7 @@ def stream_switches(loads: DataFrame) -> DataFrame:
     Loads are put in order one viewer and minute at a time. The last load of each minute is copied
     into the next, where it comes first and only serves as the predecessor.
     """
-    steps = checkpointed(valid_loads(loads).select("uid", "ts", "stream").distinct())
+    steps = valid_loads(loads).select("uid", "ts", "stream").distinct()
     steps = steps.withColumn("minute_ts", floor_time("ts", MINUTE))
     carried = (
         steps.groupBy("uid", shift("minute_ts", MINUTE).alias("minute_ts"))

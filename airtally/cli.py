@@ -72,6 +72,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         run.metrics.orderBy("source", "stream").show(args.show, truncate=False)
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Do the work of all per-minute runs from a given time on."""
+    landed, store = Landed(spark, args.landed), Store(spark, args.store)
+    missed = F.col("tick_ts") >= args.since
+    polls, ticks = landed.polls.where(missed), landed.ticks.where(missed)
+    backfill.catch_up(store, polls, ticks, landed.required, _settings(args))
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the history from all landed data; with --host, also publish every tick again."""
     landed, store, settings = Landed(spark, args.landed), Store(spark, args.store), _settings(args)
@@ -162,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--dry-run", action="store_true", help="show the metrics and write nothing")
     option("--strict", action="store_true", help="end with status 1 at the first failing source")
 
+    option = add("catch-up", _catch_up, store, landed, settings)
+    option("--since", type=_utc_time, required=True, help="time of the first tick that was missed")
+
     add("backfill", _backfill, store, landed, settings)
     add("import-counts", _import_counts, store, landed)
 

@@ -1,20 +1,47 @@
 """Catching up on many ticks in one job, after downtime or for an archive."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.jobs.hls import recount_history
-from airtally.jobs.polled import measure_landed
-from airtally.jobs.saving import append_history, publish
+from airtally.jobs.maintenance import purge_loads
+from airtally.jobs.polled import measure_landed, measure_ticks
+from airtally.jobs.saving import append_history, publish, save_readings, tick_metrics
 from airtally.operators.hls import tick_viewers
 from airtally.operators.metrics import fill_required_metrics, stream_metrics, youtube_total
-from airtally.plans.staging import concurrently
+from airtally.operators.readings import Readings, hls_readings
+from airtally.plans.staging import concurrently, instant
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store
 
 
+def catch_up(
+    store: Store, polls: DataFrame, ticks: DataFrame, required: DataFrame, settings: Settings
+) -> DataFrame:
+    """Leave the store as the per-minute job would after each of ``ticks``; return their metrics.
+
+    Unlike a backfill this follows the video cache, replaces the snapshot and purges the log. It
+    costs one recount and one pass over the responses however many ticks were missed.
+    """
+    measurements = []
+    if "hls" in settings.sources:
+        recount_history(store, store.loads.read())
+        viewers = tick_viewers(store.loads.read(), ticks, settings.window)
+        measurements.append(hls_readings(viewers, ticks).checkpointed)
+    if settings.polled_sources:
+        responses = polls.join(ticks, "tick_ts", "left_semi")
+        measurements.append(partial(measure_ticks, store, responses, ticks, settings))
+    readings = Readings.combined(concurrently(store.spark, *measurements))
+    save_readings(store, readings)
+    metrics = publish(store, tick_metrics(readings, required, ticks, settings), settings.host)
+    # Last, because a repeat after a stop needs the loads of the earliest ticks again.
+    if "hls" in settings.sources and (newest := instant(ticks, F.max("tick_ts"))):
+        purge_loads(store, newest - settings.retention)
+    return metrics
+
+
 def backfill_history(
     store: Store, loads: DataFrame, polls: DataFrame, settings: Settings = DEFAULTS
 ) -> None:
@@ -42,12 +69,12 @@ def backfill_metrics(
     settings: Settings,
 ) -> DataFrame:
     """Publish the metrics of all ``ticks`` at once, replacing their lines, and return them."""
-    measured = []
+    parts = []
     if "hls" in settings.sources:
-        hls = tick_viewers(loads, ticks, settings.window, [settings.hls_method])
-        measured.append(hls.select("tick_ts", F.lit("hls").alias("source"), "stream", "viewers"))
+        viewers = tick_viewers(loads, ticks, settings.window, [settings.hls_method])
+        parts.append(hls_readings(viewers, ticks))
     if settings.polled_sources:
-        counts = measure_landed(polls.join(ticks, "tick_ts", "left_semi"), settings).counts
-        measured += [stream_metrics(counts), youtube_total(counts)]
-    metrics = fill_required_metrics(reduce(DataFrame.unionByName, measured), required, ticks)
-    return publish(store, metrics, settings.host)
+        parts.append(measure_landed(polls.join(ticks, "tick_ts", "left_semi"), settings))
+    counts = Readings.combined(parts).counts
+    measured = stream_metrics(counts, settings.hls_method).unionByName(youtube_total(counts))
+    return publish(store, fill_required_metrics(measured, required, ticks), settings.host)

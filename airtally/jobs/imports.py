@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.operators.history import newest_versions
 from airtally.operators.quality import count_rejection
-from airtally.plans.staging import cached, checkpointed, concurrently
+from airtally.plans.staging import checkpointed, concurrently
 from airtally.schemas import DUMP_LINES, LOAD_KEY
 from airtally.sources.dumps import REJECTED, mark_duplicates, parse_dump_lines
 from airtally.sources.store import Store
@@ -39,12 +39,12 @@ def import_counts(store: Store, incoming: DataFrame) -> None:
     """Upsert the newest version of each valid incoming count, and set invalid rows aside."""
     judged = incoming.withColumn("reason", count_rejection())
     valid = F.col("reason").isNull()
-    with cached(newest_versions(judged.where(valid))) as winners:
-        concurrently(
-            store.spark,
-            partial(store.history.upsert, winners),
-            partial(_set_aside, store.rejected_counts, judged.where(~valid)),
-        )
+    winners = checkpointed(newest_versions(judged.where(valid)))
+    concurrently(
+        store.spark,
+        partial(store.history.upsert, winners),
+        partial(_set_aside, store.rejected_counts, judged.where(~valid)),
+    )
 
 
 def _set_aside(quarantine: Table, rows: DataFrame) -> None:

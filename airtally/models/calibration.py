@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.analytics.audit import hls_readings
+from airtally.analytics.audit import counts_by_method
 
 
 def uid_from_ip_fit(history: DataFrame) -> DataFrame:
@@ -12,7 +12,7 @@ def uid_from_ip_fit(history: DataFrame) -> DataFrame:
     factor = F.sum(x * y) / F.sum(x * x)
     explained = F.least(factor * F.sum(x * y) / F.sum(y * y), F.lit(1.0))
     return (
-        hls_readings(history.where(F.col("viewers") > 0), ["ip", "uid"])
+        counts_by_method(history.where(F.col("viewers") > 0), ["ip", "uid"])
         .groupBy("stream")
         .agg(F.count("*").alias("points"), factor.alias("factor"), explained.alias("explained"))
     )

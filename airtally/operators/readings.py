@@ -13,7 +13,7 @@ from airtally.operators.icecast import icecast_counts
 from airtally.operators.rtmp import rtmp_counts
 from airtally.operators.youtube import youtube_counts, youtube_video_viewers
 from airtally.plans.staging import checkpointed, concurrently
-from airtally.schemas import LIVE_METHOD, POLLED_SOURCES, RUN_KEY, SOURCES
+from airtally.schemas import LIVE_METHOD, POLLED_SOURCES, RUN_KEY, RUNS, SOURCES
 from airtally.settings import DEFAULTS
 
 # The kind of response from which each source's counts are read.
@@ -98,6 +98,14 @@ def usable_counts(
     return reduce(DataFrame.unionByName, (live_rows(counters[name](), name) for name in sources))
 
 
+def hls_readings(viewers: DataFrame, ticks: DataFrame) -> Readings:
+    """Readings from the ``hls.tick_viewers`` of ``ticks``. A tick without loads succeeds too."""
+    source, no_text = F.lit("hls").alias("source"), F.lit(None).cast("string")
+    counts = viewers.select(F.col("tick_ts").alias("ts"), source, "stream", "method", "viewers")
+    runs = ticks.select("tick_ts", source, F.lit(True), no_text, no_text).toDF(*RUNS.names)
+    return Readings(counts, runs)
+
+
 def live_rows(counts: DataFrame, source: str) -> DataFrame:
     """Shape one source's ``tick_ts, stream, viewers`` for the history."""
     return counts.select(

@@ -13,7 +13,7 @@ from airtally.operators.history import merge_keeping_max, side_by_side
 from airtally.operators.hls import expired, minute_viewers
 from airtally.operators.readings import Readings
 from airtally.operators.snapshot import snapshot_changes
-from airtally.plans.staging import checkpointed, instant
+from airtally.plans.staging import checkpointed, instant, local_frame
 from airtally.queries.studio import (
     DRY_RUN_AT,
     RUN_AT,
@@ -23,7 +23,7 @@ from airtally.queries.studio import (
     stored_rows,
     working_copy,
 )
-from airtally.schemas import HISTORY_KEY
+from airtally.schemas import HISTORY_KEY, REQUIRED_SERIES
 from airtally.sources.landed import Landed
 from airtally.sources.store import LandedStore, Store
 
@@ -38,8 +38,8 @@ def minute_run(spark: SparkSession, data_dir: str, as_of: datetime = RUN_AT) ->
 def minute_run_dry(spark: SparkSession, data_dir: str, as_of: datetime = DRY_RUN_AT) -> DataFrame:
     """What the per-minute job would do to the snapshot, without writing or publishing."""
     landed = Landed(spark, data_dir)
-    store = LandedStore(landed)
-    run = run_minute(store, landed.polls, landed.required, as_of, STUDIO, dry_run=True)
+    none_required = local_frame(spark, [], REQUIRED_SERIES)
+    run = run_minute(LandedStore(landed), landed.polls, none_required, as_of, STUDIO, dry_run=True)
     return snapshot_changes(landed.snapshot, run.readings)
 
 
@@ -66,6 +66,13 @@ def resume_after_stop(spark: SparkSession, data_dir: str, as_of: datetime = RUN_
     return stored_rows(store.history.read(), store.snapshot.read())
 
 
+def catch_up_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the per-minute job's work for all ticks in one go, and return the published metrics."""
+    landed = Landed(spark, data_dir)
+    store = working_copy(landed, "loads", "history", "snapshot")
+    return backfill.catch_up(store, landed.polls, landed.ticks, landed.required, STUDIO)
+
+
 def hls_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the HLS job at the latest tick and return the HLS rows of history and snapshot."""
     landed = Landed(spark, data_dir)

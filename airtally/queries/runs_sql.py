@@ -104,13 +104,12 @@ SNAPSHOT_AFTER_RUN = replaced_snapshot(
     f"{HLS_TICK_ROWS} UNION ALL {live_history(FOLLOWED_COUNTS)}", ALL_GOOD_RUNS
 )
 
-MINUTE_RUN = at_one_tick(
-    RUN_AT,
-    _published(f"""
-        {FOLLOWED_COUNTS}
-        UNION ALL SELECT tick_ts, 'youtube', 'live', 0 FROM ({YOUTUBE_WALK}) WHERE ok
-    """),
-)
+CATCH_UP_RUNS = _published(f"""
+{FOLLOWED_COUNTS}
+UNION ALL SELECT tick_ts, 'youtube', 'live', 0 FROM ({YOUTUBE_WALK}) WHERE ok
+""")
+
+MINUTE_RUN = at_one_tick(RUN_AT, CATCH_UP_RUNS)
 
 MINUTE_RUN_DRY = at_one_tick(
     DRY_RUN_AT,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.functions.clock import MINUTE, SECOND, floor_time
-from airtally.plans.staging import cached
+from airtally.plans.staging import checkpointed
 from airtally.schemas import HISTORY, HISTORY_KEY, HLS_IDENTITY, LONG, schema
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store, day_folders
@@ -43,16 +43,15 @@ def _count(
     counts = running_counts(store)
 
     def save(newcomers: DataFrame, batch_id: int) -> None:
-        gains = newcomers.groupBy("ts", F.lit("hls").alias("source"), "stream", "method").agg(
-            F.count("*").alias("viewers"), F.lit(batch_id).alias("batch_id")
-        )
-        with cached(gains):
-            if gains.count() == 0:
-                return
-            counts.upsert(gains, _add_once)
-            if into_history:
-                changed = counts.read(F.col("batch_id") == batch_id, counts.touched_by(gains))
-                store.history.upsert(changed.drop("batch_id"))
+        gains = checkpointed(
+            newcomers.groupBy("ts", "stream", "method").agg(F.count("*").alias("viewers"))
+        ).withColumns({"source": F.lit("hls"), "batch_id": F.lit(batch_id)})
+        if gains.isEmpty():
+            return
+        counts.upsert(gains, _add_once)
+        if into_history:
+            changed = counts.read(F.col("batch_id") == batch_id, counts.touched_by(gains))
+            store.history.upsert(changed.drop("batch_id"))
 
     return each_batch(_newcomers(loads, settings.retention), store, "minutes", save)
 

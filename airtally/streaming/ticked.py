@@ -16,7 +16,7 @@ from airtally.functions.clock import from_micros
 from airtally.jobs.polled import measure_ticks
 from airtally.jobs.saving import replace_snapshot, save_readings
 from airtally.operators.hls import tick_viewers
-from airtally.operators.readings import Readings
+from airtally.operators.readings import hls_readings
 from airtally.plans.staging import checkpointed, concurrently, local_frame
 from airtally.schemas import LONG, TEXT, TICKS, TIME, schema
 from airtally.settings import DEFAULTS, Settings
@@ -43,14 +43,10 @@ def keep_current_viewers(
 
     def count(arrived: DataFrame, due: DataFrame) -> None:
         counts = checkpointed(tick_viewers(arrived, due, settings.window, arrived_only=True))
-        readings = Readings(
-            counts.selectExpr("*", "tick_ts AS ts", "'hls' AS source"),
-            due.selectExpr("tick_ts", "'hls' AS source", "true AS ok"),
-        )
         concurrently(
             store.spark,
             partial(snapshots.insert_new, counts),
-            partial(replace_snapshot, store, readings),
+            partial(replace_snapshot, store, hls_readings(counts, due)),
         )
 
     def needed_after(tick: datetime) -> Column:

@@ -20,6 +20,10 @@ def spark() -> SparkSession:
         "spark.default.parallelism": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
+        # The inputs are tiny, so the optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", conf)

@@ -9,7 +9,15 @@ from airtally.cli import main
 from airtally.queries import counts_sql, runs_sql
 from airtally.queries.studio import RUN_AT
 from airtally.schemas import LOADS
-from tests.support import assert_same_rows, at, rows, run_sql, write_landed, write_parquet
+from tests.support import (
+    assert_same_rows,
+    at,
+    rows,
+    rtmp_page,
+    run_sql,
+    write_landed,
+    write_parquet,
+)
 
 STUDIO = ["--host", "studio", "--watched-stream", "tv-1080"]
 
@@ -52,6 +60,18 @@ def test_backfill_and_import(store, samples):
     assert store.rejected_counts.read().count() > 0
 
 
+def test_catch_up_starts_at_the_given_tick(store, tmp_path):
+    ticks = [at("12:00"), at("12:01"), at("12:02")]
+    landed = write_landed(
+        tmp_path / "landed",
+        run_ticks=[(tick, False) for tick in ticks],
+        status_polls=[(tick, "rtmp", "edge", 200, rtmp_page(live=[("tv", 3)])) for tick in ticks],
+    )
+    folders = ["--store", store.root, "--landed", landed]
+    assert main(["catch-up", *folders, "--sources", "rtmp", "--since", ticks[1].isoformat()]) == 0
+    assert rows(store.history.read(), "ts") == [(ticks[1],), (ticks[2],)]
+
+
 def test_a_stream_can_be_drained_once(store, tmp_path):
     load = (at("12:00"), "10.0.0.1", 1, "tv", at("12:00"))
     inbox = tmp_path / "inbox"

@@ -86,6 +86,13 @@ def undisturbed(spark, landed, tmp_path_factory):
     return store, run(store, landed, FIRST)
 
 
+@pytest.fixture(scope="module")
+def two_runs(spark, landed, tmp_path_factory):
+    store = filled(Store(spark, str(tmp_path_factory.mktemp("two_runs"))), landed)
+    run(store, landed, FIRST)
+    return store, run(store, landed, SECOND)
+
+
 def test_a_run_counts_stores_purges_and_publishes(undisturbed):
     store, result = undisturbed
     expected = {"hls/tv": 2, "rtmp/tv": 5, "rtmp/télé": 1, "icecast/radio": 7}
@@ -115,9 +122,13 @@ def test_a_run_stopped_after_any_step_is_finished_by_the_next(
     assert contents(store) == contents(undisturbed[0])
 
 
-def test_the_next_run_clears_silent_sources_and_keeps_failed_ones(store, landed):
-    run(filled(store, landed), landed, FIRST)
-    result = run(store, landed, SECOND)
+def test_catching_up_equals_running_tick_by_tick(store, landed, two_runs):
+    backfill.catch_up(filled(store, landed), landed.polls, landed.ticks, landed.required, SETTINGS)
+    assert contents(store) == contents(two_runs[0])
+
+
+def test_the_next_run_clears_silent_sources_and_keeps_failed_ones(two_runs):
+    store, result = two_runs
     assert values(result.metrics) == {"hls/tv": 0, "icecast/radio": 0, "youtube/live": 50}
     assert values(store.snapshot.read()) == {"icecast/radio": 7, "youtube/new": 50}
     assert rows(store.runs.read().where("NOT ok")) == [
