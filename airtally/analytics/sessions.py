@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.aggregates import peak_candidate, time_span
 from airtally.functions.clock import (
+    EPOCH,
     MICROSECOND,
     MINUTE,
     SECOND,
@@ -90,31 +91,33 @@ def session_length_quantiles(loads: DataFrame, accuracy: int = 10_000) -> DataFr
 def peak_current_viewers(loads: DataFrame) -> DataFrame:
     """Each stream's highest number of current viewers at any instant, beside its best minute.
 
-    Sessions become arrivals and departures. Their running sum is taken within each minute, and the
-    minutes are then chained by their net changes, so a stream's events are never sorted as one.
+    Sessions become arrivals and departures. Their running sum is taken within each second, then
+    over the seconds of a minute and last over the minutes, so that not even the rush at the start
+    of a broadcast is sorted as one.
     """
-    within_minute = Window.partitionBy("stream", "minute_ts").orderBy("at")
-    earlier_minutes = (
-        Window.partitionBy("stream").orderBy("minute_ts").rowsBetween(Window.unboundedPreceding, -1)
+    instants = _viewer_changes(loads).withColumn("peak", peak_candidate(F.col("change"), "at"))
+    seconds = _chained(instants, floor_time("at", SECOND), present=F.sum("present"))
+    minutes = _chained(seconds, floor_time("at", MINUTE), present=F.sum("present"))
+    return _chained(minutes, F.lit(EPOCH), present=F.max("present")).select(
+        "stream",
+        F.col("peak.value").alias("peak_viewers"),
+        F.col("peak.at").alias("peak_at"),
+        F.col("present").alias("minute_peak"),
     )
-    carried_in = F.coalesce(F.sum("change").over(earlier_minutes), F.lit(0))
+
+
+def _chained(parts: DataFrame, period: Column, present: Column) -> DataFrame:
+    """Join a stream's consecutive parts into periods, each with its net ``change`` and ``peak``.
+
+    A peak is counted from the start of its part, so the changes of the earlier parts are added.
+    """
+    in_order = Window.partitionBy("stream", "period").orderBy("at")
+    carried_in = F.sum("change").over(in_order) - F.col("change")
     return (
-        _viewer_changes(loads)
-        .withColumn("minute_ts", floor_time("at", MINUTE))
-        .withColumn("level", peak_candidate(F.sum("change").over(within_minute), "at"))
-        .groupBy("stream", "minute_ts")
-        .agg(
-            F.max("level").alias("high"),
-            F.sum("change").alias("change"),
-            F.sum("present").alias("present"),
-        )
-        .withColumn("level", peak_candidate(carried_in + F.col("high.value"), "high.at"))
-        .groupBy("stream")
-        .agg(
-            F.max("level")["value"].alias("peak_viewers"),
-            F.max("level")["at"].alias("peak_at"),
-            F.max("present").alias("minute_peak"),
-        )
+        parts.withColumn("period", period)
+        .withColumn("peak", peak_candidate(carried_in + F.col("peak.value"), "peak.at"))
+        .groupBy("stream", F.col("period").alias("at"))
+        .agg(F.sum("change").alias("change"), F.max("peak").alias("peak"), present.alias("present"))
     )
 
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.jobs.enabled import for_enabled
 from airtally.jobs.hls import recount_history
 from airtally.jobs.maintenance import purge_loads
 from airtally.jobs.polled import measure_landed, measure_ticks
@@ -12,7 +13,7 @@ from airtally.jobs.saving import append_history, publish, save_readings, tick_me
 from airtally.operators.hls import tick_viewers
 from airtally.operators.metrics import fill_required_metrics, stream_metrics, youtube_total
 from airtally.operators.readings import Readings, hls_readings
-from airtally.plans.staging import concurrently, instant
+from airtally.plans.staging import checkpointed, instant
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store
 
@@ -25,15 +26,16 @@ def catch_up(
     Unlike a backfill this follows the video cache, replaces the snapshot and purges the log. It
     costs one recount and one pass over the responses however many ticks were missed.
     """
-    measurements = []
-    if "hls" in settings.sources:
-        recount_history(store, store.loads.read())
-        viewers = tick_viewers(store.loads.read(), ticks, settings.window)
-        measurements.append(hls_readings(viewers, ticks).checkpointed)
-    if settings.polled_sources:
-        responses = polls.join(ticks, "tick_ts", "left_semi")
-        measurements.append(partial(measure_ticks, store, responses, ticks, settings))
-    readings = Readings.combined(concurrently(store.spark, *measurements))
+
+    def of_hls() -> Readings:
+        loads = store.loads.read()
+        recount_history(store, loads)
+        return hls_readings(checkpointed(tick_viewers(loads, ticks, settings.window)), ticks)
+
+    def of_polled() -> Readings:
+        return measure_ticks(store, polls.join(ticks, "tick_ts", "left_semi"), ticks, settings)
+
+    readings = Readings.combined(for_enabled(store, settings, hls=of_hls, polled=of_polled))
     save_readings(store, readings)
     metrics = publish(store, tick_metrics(readings, required, ticks, settings), settings.host)
     # Last, because a repeat after a stop needs the loads of the earliest ticks again.
@@ -49,15 +51,13 @@ def backfill_history(
 
     The snapshot and the stored log are left alone.
     """
-    if "hls" in settings.sources:
-        recount_history(store, loads)
-    if settings.polled_sources:
+
+    def add_polled() -> None:
         readings = measure_landed(polls, settings)
-        concurrently(
-            store.spark,
-            partial(append_history, store, readings.counts),
-            partial(store.runs.upsert, readings.runs),
-        )
+        append_history(store, readings.counts)
+        store.runs.upsert(readings.runs)
+
+    for_enabled(store, settings, hls=partial(recount_history, store, loads), polled=add_polled)
 
 
 def backfill_metrics(
@@ -69,12 +69,14 @@ def backfill_metrics(
     settings: Settings,
 ) -> DataFrame:
     """Publish the metrics of all ``ticks`` at once, replacing their lines, and return them."""
-    parts = []
-    if "hls" in settings.sources:
+
+    def of_hls() -> Readings:
         viewers = tick_viewers(loads, ticks, settings.window, [settings.hls_method])
-        parts.append(hls_readings(viewers, ticks))
-    if settings.polled_sources:
-        parts.append(measure_landed(polls.join(ticks, "tick_ts", "left_semi"), settings))
-    counts = Readings.combined(parts).counts
+        return hls_readings(checkpointed(viewers), ticks)
+
+    def of_polled() -> Readings:
+        return measure_landed(polls.join(ticks, "tick_ts", "left_semi"), settings)
+
+    counts = Readings.combined(for_enabled(store, settings, hls=of_hls, polled=of_polled)).counts
     measured = stream_metrics(counts, settings.hls_method).unionByName(youtube_total(counts))
     return publish(store, fill_required_metrics(measured, required, ticks), settings.host)

@@ -11,12 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.jobs.enabled import for_enabled
 from airtally.jobs.hls import count_log, failed_hls, measure_hls
 from airtally.jobs.maintenance import purge_loads
 from airtally.jobs.polled import measure_ticks
 from airtally.jobs.saving import publish, save_readings, tick_metrics
 from airtally.operators.readings import Readings
-from airtally.plans.staging import concurrently, local_frame
+from airtally.plans.staging import local_frame
 from airtally.schemas import TICKS
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store
@@ -63,13 +64,14 @@ def run_minute(
     as_of = as_of.astimezone(UTC)
     tick = local_frame(store.spark, [(as_of, force)], TICKS)
 
-    sources = []
-    if "hls" in settings.sources:
-        sources.append(partial(_run_hls, store, as_of, settings, dry_run, after_step))
-    if settings.polled_sources:
-        responses = polls.where(F.col("tick_ts") == as_of)
-        sources.append(partial(measure_ticks, store, responses, tick, settings, dry_run=dry_run))
-    readings = Readings.combined(concurrently(store.spark, *sources))
+    responses = polls.where(F.col("tick_ts") == as_of)
+    parts = for_enabled(
+        store,
+        settings,
+        hls=partial(_run_hls, store, as_of, settings, dry_run, after_step),
+        polled=partial(measure_ticks, store, responses, tick, settings, dry_run=dry_run),
+    )
+    readings = Readings.combined(parts)
     after_step("measured")
 
     failure = readings.first_failure() if settings.strict else None

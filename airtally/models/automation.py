@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import MINUTE, SECOND, elapsed, floor_time, micros, whole
-from airtally.operators.hls import loads_by_minute
+from airtally.operators.hls import loads_by_minute, minute_viewers
 from airtally.plans.groups import with_group_values
 from airtally.plans.staging import checkpointed
 
@@ -65,11 +65,14 @@ def automated_client_scores(loads: DataFrame, threshold: float = 0.5) -> DataFra
     )
 
 
-def without_automated(loads: DataFrame, scores: DataFrame) -> DataFrame:
-    """The loads of the clients that ``scores`` does not mark as automated."""
-    # Checkpointed, both sides are plain shuffles, which adaptive execution splits where skewed.
-    machines = checkpointed(scores.where("automated").select(*CLIENT_KEY))
-    return loads.join(machines, list(CLIENT_KEY), "left_anti").select(*loads.columns)
+def human_minute_viewers(loads: DataFrame, scores: DataFrame) -> DataFrame:
+    """The per-minute HLS counts without the clients that ``scores`` marks as automated.
+
+    Reloads are collapsed first, or a runaway player would send all of its own to one task.
+    """
+    visits = loads_by_minute(loads).select(F.col("minute_ts").alias("ts"), "stream", *CLIENT_KEY)
+    machines = scores.where("automated").select(*CLIENT_KEY)
+    return minute_viewers(visits.distinct().join(machines, list(CLIENT_KEY), "left_anti"))
 
 
 def _id_churn(activity: DataFrame) -> DataFrame:

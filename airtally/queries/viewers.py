@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.analytics import identity, reach, sessions, sketches
 from airtally.jobs.maintenance import summarise_reach
 from airtally.models import automation, departures, segments
-from airtally.operators.hls import minute_viewers
 from airtally.queries.studio import empty_store
 from airtally.sources.landed import Landed
 
@@ -102,5 +101,4 @@ def automated_client_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def human_minute_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewers per minute by all three methods, with automated clients left out."""
     loads = Landed(spark, data_dir).loads
-    scores = automation.automated_client_scores(loads)
-    return minute_viewers(automation.without_automated(loads, scores))
+    return automation.human_minute_viewers(loads, automation.automated_client_scores(loads))

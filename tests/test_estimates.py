@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.analytics import sketches
 from airtally.functions.clock import MINUTE, SECOND
 from airtally.jobs.maintenance import summarise_reach
-from airtally.models.automation import automated_client_scores, without_automated
+from airtally.models.automation import automated_client_scores
 from airtally.models.departures import viewer_leave_model
 from airtally.models.forecast import viewer_forecast
 from airtally.models.piecewise import PiecewiseLinear
@@ -204,9 +204,7 @@ def test_planted_machines_are_found_and_people_are_not(spark, tmp_path):
 
     scores = automated_client_scores(landed.loads)
     assert scores.where("score IS NULL OR score NOT BETWEEN 0 AND 1").count() == 0
-    assert rows(without_automated(landed.loads, scores).drop("landed_at")) == sorted(
-        people + double_click
-    )
+    assert set(rows(scores.where("automated"), "ip", "uid")) == {load[1:3] for load in machines}
 
     only_people = write_landed(tmp_path / "people", playlist_loads=loads[: -len(machines)])
     expected = run_sql(only_people, counts_sql.MINUTE_VIEWERS)
