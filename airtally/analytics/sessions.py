@@ -154,26 +154,24 @@ def _viewer_changes(loads: DataFrame) -> DataFrame:
 def stream_switches(loads: DataFrame) -> DataFrame:
     """How often, and by how many viewers, one stream was left for another within a session gap.
 
-    Loads are put in order one viewer and minute at a time. The last load of each minute is copied
-    into the next, where it comes first and only serves as the predecessor.
+    Loads are put in order one viewer and minute at a time. A minute's last load of each stream is
+    copied into the next minute, where it comes first and only serves as a predecessor.
     """
     steps = valid_loads(loads).select("uid", "ts", "stream").distinct()
     steps = steps.withColumn("minute_ts", floor_time("ts", MINUTE))
-    carried = (
-        steps.groupBy("uid", shift("minute_ts", MINUTE).alias("minute_ts"))
-        .agg(F.max(F.struct("ts", "stream")).alias("last"))
-        .select("uid", "minute_ts", "last.*")
-    )
+    next_minute = shift("minute_ts", MINUTE).alias("minute_ts")
+    carried = steps.groupBy("uid", "stream", next_minute).agg(F.max("ts").alias("ts"))
     in_order = Window.partitionBy("uid", "minute_ts").orderBy("ts", "stream")
+    follows_closely = elapsed(F.lag("ts").over(in_order), "ts") <= micros(SESSION_GAP)
     switches = (
         steps.unionByName(carried)
         .select(
             "uid",
             F.lag("stream").over(in_order).alias("from_stream"),
             F.col("stream").alias("to_stream"),
-            elapsed(F.lag("ts").over(in_order), "ts").alias("gap"),
+            (follows_closely & (F.col("ts") >= F.col("minute_ts"))).alias("is_step"),
         )
-        .where((F.col("from_stream") != F.col("to_stream")) & (F.col("gap") <= micros(SESSION_GAP)))
+        .where(F.col("is_step") & (F.col("from_stream") != F.col("to_stream")))
         .groupBy("from_stream", "to_stream")
         .agg(F.count("*").alias("switches"), F.count_distinct("uid").alias("viewers"))
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally import schemas
-from airtally.functions.clock import EPOCH, HOUR, from_micros, utc_day, utc_hour, utc_label
-from airtally.plans.staging import local_frame
+from airtally.functions.clock import EPOCH, HOUR, utc_day, utc_hour, utc_label
+from airtally.plans.staging import instant, local_frame
 from airtally.schemas import BYTES, LONG, TEXT, TIME, schema
 from airtally.sources.folders import Folder
 from airtally.sources.landed import Landed
@@ -126,9 +126,7 @@ class Store:
     def mark(self, name: str) -> datetime | None:
         """An instant that a job noted for its next run, or None."""
         marks = self._marks(name)
-        if not marks.exists():
-            return None
-        return from_micros(marks.read().select(F.max(F.unix_micros("ts"))).first()[0])
+        return instant(marks.read(), F.max("ts")) if marks.exists() else None
 
     def set_mark(self, name: str, ts: datetime) -> None:
         """Note an instant under ``name``."""
