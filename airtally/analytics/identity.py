@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtally.functions.aggregates import peak_candidate
 from airtally.functions.clock import HOUR, floor_time
 from airtally.operators.hls import loads_by_minute, valid_loads
-from airtally.plans.components import EDGES_PER_TASK, linked_nodes
+from airtally.plans.components import linked_nodes
 from airtally.plans.groups import with_group_values
 from airtally.plans.staging import checkpointed
 
@@ -61,7 +61,7 @@ def heavy_addresses(loads: DataFrame, one_in: int = 100) -> DataFrame:
     )
 
 
-def viewer_identity_groups(loads: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def viewer_identity_groups(loads: DataFrame) -> DataFrame:
     """Every viewer id with the group of ids that chains of shared addresses link it to."""
     pairs = checkpointed(valid_loads(loads).select("uid", "ip").distinct())
     # Each address is credited to its smallest id, so that a group's addresses are a plain sum.
@@ -71,7 +71,7 @@ def viewer_identity_groups(loads: DataFrame, edges_per_task: int = EDGES_PER_TAS
         .unionByName(owners, allowMissingColumns=True)
         .groupBy("uid")
         .agg(F.count("ip").alias("addresses"))
-        .join(linked_nodes(pairs, "uid", "ip", edges_per_task=edges_per_task), "uid", "left")
+        .join(linked_nodes(pairs, "uid", "ip"), "uid", "left")
         .withColumn("root", F.coalesce("root", "uid"))
     )
     return with_group_values(
@@ -84,7 +84,7 @@ def viewer_identity_groups(loads: DataFrame, edges_per_task: int = EDGES_PER_TAS
     ).drop("root", "addresses")
 
 
-def linked_minute_viewers(loads: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def linked_minute_viewers(loads: DataFrame) -> DataFrame:
     """Per stream and minute, the viewers left when a shared address or id means the same person.
 
     Every address starts as one viewer. Only an id seen on several addresses within the minute can
@@ -92,7 +92,7 @@ def linked_minute_viewers(loads: DataFrame, edges_per_task: int = EDGES_PER_TASK
     """
     pairs = checkpointed(_cell_pairs(loads))
     merged = (
-        linked_nodes(pairs, "ip", "uid", CELL, edges_per_task)
+        linked_nodes(pairs, "ip", "uid", CELL)
         .groupBy(*CELL)
         .agg(F.count_if(F.col("ip") != F.col("root")).alias("merged"))
     )

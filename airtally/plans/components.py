@@ -1,37 +1,20 @@
-"""Connected components of values that are linked through something they share."""
+"""Connected components, by contracting the graph with joins until no edge is left."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from airtally.plans.groups import with_group_values
-from airtally.plans.staging import checkpointed
+from airtally.plans.groups import salted_join, with_group_values
+from airtally.plans.staging import staged
 
-EDGES_PER_TASK = 500_000
 
-
-def linked_nodes(
-    pairs: DataFrame,
-    node: str,
-    via: str,
-    scope: Sequence[str] = (),
-    edges_per_task: int = EDGES_PER_TASK,
-) -> DataFrame:
+def linked_nodes(pairs: DataFrame, node: str, via: str, scope: Sequence[str] = ()) -> DataFrame:
     """Label the ``node`` values that are joined by chains of shared ``via`` values.
 
-    ``pairs`` must be distinct, and links count only within one ``scope``. The result has the scope,
-    ``node`` and ``root``, one member that stands for the component. Nodes without a link are left
-    out: each is its own component.
-
-    A ``via`` value ties its nodes to the smallest of them, so edges never outnumber pairs. The
-    graph is then contracted with joins, which takes O(log n) passes whatever its shape, until it is
-    measured to fall into independent shards of at most ``edges_per_task`` edges. Each shard is
-    finished by one task.
+    Links count only within one ``scope``. The result has the scope, ``node`` and ``root``, as in
+    ``connected_components``. A ``via`` value ties its nodes to the smallest of them, so edges never
+    outnumber pairs.
     """
     anchored = with_group_values(
         pairs,
@@ -41,89 +24,61 @@ def linked_nodes(
         spread_by=[node],
         having=F.col("_nodes") > 1,
     )
-    edges = _simplified(anchored.withColumnRenamed(node, "a"), scope)
+    roots = connected_components(anchored.withColumnRenamed(node, "a"), scope)
+    return roots.withColumnRenamed("node", node)
+
 
-    merges = []
-    while (sharded := _shard(edges, scope, edges_per_task)) is None:
-        merged_into = _pick_representatives(edges, scope, seed=len(merges))
-        merges.append(merged_into)
-        for end in ("a", "b"):
-            edges = _relabel(edges, end, merged_into, scope)
-        edges = _simplified(edges, scope)
+def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Label the ends ``a`` and ``b`` of undirected ``edges`` by their component.
 
-    labelled = edges.select(*scope, F.col("a").alias("node"), F.col("a").alias("root")).schema
-    roots = sharded.groupBy("_shard").applyInArrow(_shard_solver(labelled), labelled)
-    for merged_into in reversed(merges):
-        roots = _relabel(merged_into, "root", roots, scope)
-    return roots.select(*scope, F.col("node").alias(node), "root")
+    The result has the ``scope``, ``node`` and ``root``, one member that stands for the component.
+    Nodes whose only edges are loops are left out: each is its own component.
+
+    This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
+    analysis", 2020). In each pass every node takes the name of whichever of itself and its
+    neighbours hashes lowest. That keeps the components and is expected to shed a quarter of the
+    nodes or more, so any shape of graph takes O(log n) passes. A hub's edges are always salted.
+    """
+    edges = _simplified(edges, scope)
+    renamings = []
+    while not edges.isEmpty():
+        ends = _renamed_ends(edges, scope, seed=len(renamings))
+        renamings.append(ends.where("is_first").select(*scope, "node", "root"))
+        contracted = ends.groupBy(*scope, F.least("node", "other"), F.greatest("node", "other")).agg(
+            F.min("root").alias("a"), F.max("root").alias("b")
+        )
+        edges = _simplified(contracted, scope)
+
+    if not renamings:
+        return edges.withColumnsRenamed({"a": "node", "b": "root"})
+    roots = renamings.pop()
+    for earlier in reversed(renamings):
+        later = roots.select(*scope, F.col("node").alias("root"), F.col("root").alias("final"))
+        roots = salted_join(earlier, later, [*scope, "root"], spread_by=["node"], how="left").select(
+            *scope, "node", F.coalesce("final", "root").alias("root")
+        )
+    return roots
 
 
 def _simplified(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The edges without loops or repeats, with their lineage cut."""
     ordered = edges.select(*scope, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpointed(ordered.where(F.col("a") != F.col("b")).distinct())
+    return staged(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _shard(edges: DataFrame, scope: Sequence[str], edges_per_task: int) -> DataFrame | None:
-    """Deal whole scopes into shards; None if a shard would exceed ``edges_per_task``."""
-    shard = F.lit(0)
-    if scope:
-        cores = edges.sparkSession.sparkContext.defaultParallelism
-        shard = F.pmod(F.xxhash64(*scope), F.lit(max(cores, 4 * edges.count() // edges_per_task)))
-    sharded = edges.withColumn("_shard", shard)
-    too_large = sharded.groupBy("_shard").count().where(F.col("count") > edges_per_task)
-    return sharded if too_large.isEmpty() else None
-
-
-def _pick_representatives(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    """Map every node to whichever of itself and its neighbours hashes lowest in this pass.
-
-    This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): relabelling keeps the components and is expected to shed a quarter of the
-    nodes or more.
-    """
+def _renamed_ends(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+    """Both ends of every edge with their new name, ``root``; ``is_first`` marks one row a node."""
 
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
-    ends = edges.select(
-        *scope,
-        F.explode(F.array("a", "b")).alias("node"),
-        F.least(ranked("a"), ranked("b")).alias("best"),
+    ends = edges.select(*scope, F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other"))
+    renamed = with_group_values(
+        ends,
+        [*scope, "node"],
+        F.min(F.least(ranked("node"), ranked("other")))["node"].alias("root"),
+        F.min("other").alias("first_other"),
+        spread_by=["other"],
     )
-    return checkpointed(ends.groupBy(*scope, "node").agg(F.min("best")["node"].alias("root")))
-
-
-def _relabel(rows: DataFrame, column: str, roots: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Replace the nodes in ``column`` by their roots, where they have one."""
-    lookup = roots.select(*scope, F.col("node").alias(column), F.col("root").alias("_root"))
-    joined = rows.join(lookup, [*scope, column], "left")
-    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
-
-
-def _shard_solver(labelled: StructType) -> Callable[[pa.Table], pa.Table]:
-    """Vectorised union-find for one shard; a closure, so that executors need not import it."""
-    scope, result_schema = labelled.names[:-2], to_arrow_schema(labelled)
-
-    def solve(edges: pa.Table) -> pa.Table:
-        names = [*scope, "node"]
-        ends = pa.concat_tables(edges.select([*scope, end]).rename_columns(names) for end in "ab")
-        ids = np.zeros(len(ends), dtype=np.int64)
-        for column in ends.columns:
-            codes = column.combine_chunks().dictionary_encode().indices.to_numpy()
-            _, first_row, ids = np.unique(
-                ids * len(ends) + codes, return_index=True, return_inverse=True
-            )
-
-        a, b = np.split(ids, 2)
-        parent = np.arange(len(first_row))
-        while not np.array_equal(a, b):
-            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(grandparent := parent[parent], parent):
-                parent = grandparent
-            a, b = parent[a], parent[b]
-
-        nodes = ends.take(first_row)
-        return nodes.append_column("root", nodes["node"].take(parent)).cast(result_schema)
-
-    return solve
+    is_first = (F.col("other") == F.col("first_other")).alias("is_first")
+    return staged(renamed.select(*scope, "node", "other", "root", is_first))

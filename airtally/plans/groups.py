@@ -23,18 +23,29 @@ def with_group_values(
     to the salts that their group occupies, so a hot group is spread out while a group of one row
     costs one copy. Groups that fail ``having`` or have a null key are left out.
     """
-    # Unlike pmod, a mask is never null; an inferred null check would stop ``rows`` being shared.
-    salted = rows.withColumn("_salt", F.hash(*spread_by).bitwiseAND(_SALTS - 1))
-    salt_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_salt"))
-    groups = salted.groupBy(*keys).agg(*aggregates, F.bit_or(salt_bit).alias("_occupied"))
+    salted = _salted(rows, spread_by)
+    groups = salted.groupBy(*keys).agg(*aggregates, _occupied_salts())
     if having is not None:
         groups = groups.where(having)
-    copies = (
-        groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        .where(F.getbit("_occupied", "_salt") == 1)
-        .drop("_occupied")
-    )
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return salted.join(_copied_to_salts(groups), [*keys, "_salt"]).drop("_salt")
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Look ``rows`` up in ``table``, with the rows of a hot key spread out by ``spread_by``.
+
+    ``how`` is an inner or any left join. ``rows`` are read twice, first to learn which salts each
+    key occupies, so they should be cheap to read.
+    """
+    salted = _salted(rows, spread_by)
+    wanted = table.join(salted.groupBy(*keys).agg(_occupied_salts()), list(keys))
+    return salted.join(_copied_to_salts(wanted), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_share(
@@ -55,3 +66,21 @@ def series_grid(times: DataFrame, series: DataFrame) -> DataFrame:
     lane = F.pmod(F.hash(*series.columns), F.lit(_LANES))
     grid = times.withColumn("_lane", lanes).join(series.withColumn("_lane", lane), "_lane")
     return grid.drop("_lane")
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    # Unlike pmod, a mask is never null; an inferred null check would stop ``rows`` being shared.
+    return rows.withColumn("_salt", F.hash(*spread_by).bitwiseAND(_SALTS - 1))
+
+
+def _occupied_salts() -> Column:
+    salt_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_salt"))
+    return F.bit_or(salt_bit).alias("_occupied")
+
+
+def _copied_to_salts(groups: DataFrame) -> DataFrame:
+    return (
+        groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .where(F.getbit("_occupied", "_salt") == 1)
+        .drop("_occupied")
+    )

@@ -1,9 +1,9 @@
 """Intermediate results that survive the loss of an executor, and ways to run steps side by side."""
 
-import tempfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import atexit
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from typing import Any
 from uuid import uuid4
@@ -22,7 +22,7 @@ from airtally.sources.folders import Folder, TemporaryFolder
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine may leave the setting out and get a temporary folder.
+    Without that setting it is a new folder in the warehouse, which is removed when Python exits.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -31,9 +31,12 @@ def shared_folder(spark: SparkSession) -> str:
         if not (current or "").startswith(Folder(spark, configured).uri):
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        folder = TemporaryFolder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        if folder.uri.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="airtally-"))
+        until_exit = ExitStack()
+        atexit.register(until_exit.close)
+        context.setCheckpointDir(until_exit.enter_context(folder).uri)
     return context.getCheckpointDir()
 
 
@@ -57,6 +60,35 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as Parquet into the shared folder and read them back.
+
+    Unlike a checkpoint, the table is compressed, can be read by column and tells the planner its
+    true size. The shuffle files that led to it are released at once.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "staged")
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Lost parts are recomputed from their inputs."""

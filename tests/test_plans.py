@@ -42,8 +42,7 @@ def merged_sets(pairs):
     return {frozenset(group) for group in groups if len(group) > 1}
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 40, 1])
-def test_components_of_a_chain_a_hub_and_a_random_graph(spark, edges_per_task):
+def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     random = Random(0)
     links = random.sample(range(300), 300)
     chain = {(0, str(links[step + end]), step) for step in range(299) for end in (0, 1)}
@@ -52,7 +51,7 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark, edges_per_task):
     pairs = chain | hub | scattered
     frame = local_frame(spark, pairs, schema(scope=INT, name=TEXT, via=LONG))
 
-    labels = rows(linked_nodes(frame, "name", "via", ["scope"], edges_per_task))
+    labels = rows(linked_nodes(frame, "name", "via", ["scope"]))
     found = defaultdict(set)
     for scope, node, root in labels:
         found[scope, root].add((scope, node))
