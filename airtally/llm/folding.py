@@ -32,7 +32,7 @@ LOOK_ALIKES = {
 
 _PLAIN = {disguise: letter for letter, disguises in LOOK_ALIKES.items() for disguise in disguises}
 # Symbols stand for letters only inside a word, and digits only in a word that has a letter.
-_LOOSE_SYMBOLS = re.compile(r"[@$!](?:(?<![^\W_].)[@$!]*|(?<![@$!].)[@$!]*+(?![^\W_]))")
+_LOOSE_SYMBOLS = re.compile(r"[@$!](?<![@$!].)(?:(?<![^\W_].)[@$!]*|[@$!]*+(?![^\W_]))")
 _NUMBER = re.compile(r" [0-9][0-9@$!]*+(?= )")
 
 
