@@ -71,7 +71,7 @@ def test_links_chain_over_the_whole_log_but_count_within_one_minute(spark):
     pairs = [("12:00", "a", 5), ("12:00", "b", 5), ("12:00", "b", 4), ("12:00", "c", 3)]
     pairs += [("12:01", "c", 4), ("12:01", "d", 9)]
     loads = loads_frame(spark, [(at(time), ip, uid, "tv") for time, ip, uid in pairs])
-    assert rows(identity.viewer_identity_groups(loads, edges_per_task=1)) == [
+    assert rows(identity.viewer_identity_groups(loads)) == [
         (3, 3, 3, 3),
         (4, 3, 3, 3),
         (5, 3, 3, 3),
