@@ -19,7 +19,7 @@ from airtally.llm.vocabulary_files import read_tokenizer_file
 from airtally.plans.staging import local_frame, staged
 
 # The split pattern of GPT-2 and of the vocabularies derived from it.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 FREQUENT_BYTES = 24 << 20
 
 _LONGEST_FREQUENT_WORD = 1024

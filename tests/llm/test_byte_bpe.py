@@ -21,14 +21,15 @@ def ranks():
 @pytest.fixture(scope="module")
 def library_ids(ranks):
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    return Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.mark.parametrize("frequent_bytes", [0, 20_000, byte_bpe.FREQUENT_BYTES])
 def test_odd_rows_wherever_the_join_is_split(spark, ranks, library_ids, frequent_bytes):
     random = Random(frequent_bytes)
     characters = [*map(chr, random.sample(range(0xE000, 0x33000), 3000)), *" \n'st1a" * 300]
-    docs = [*odd_rows(), *((n, "".join(random.choices(characters, k=300))) for n in range(200, 230))]
+    docs = odd_rows() + [(n, "".join(random.choices(characters, k=300))) for n in range(200, 230)]
     encoded = byte_bpe.encode(documents(spark, docs), ranks, frequent_bytes=frequent_bytes)
     found = rows(byte_bpe.decode(encoded, ranks))
     assert Counter((doc_id, tuple(ids), decoded) for doc_id, ids, decoded in found) == Counter(
