@@ -24,7 +24,8 @@ FREQUENT_BYTES = 24 << 20
 
 _LONGEST_FREQUENT_WORD = 1024
 _ASSEMBLY_BYTES = 1 << 20
-_ASSEMBLY_TOKENS = 1 << 19
+_IDS_PER_ROW = 8
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 Ranks = dict[bytes, int]
 
@@ -76,22 +77,30 @@ def encode(
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Return ``doc_id``, ``ids`` and ``decoded``, the bytes that they stand for, for every row.
 
-    The ids are exploded and joined to the broadcast table of token bytes. That leaves a document's
-    tokens side by side and in order, so they are put together again without a shuffle.
+    The ids are exploded, a few to a row since a row costs more than a lookup, and each is joined to
+    the broadcast table of token bytes. That leaves a document's rows side by side and in order, so
+    they are put together again without a shuffle.
 
     Null ``ids`` are empty. An id that is null or not in ``ranks`` decodes to U+FFFD.
     """
     tokens = local_frame(
-        encoded.sparkSession, ranks.items(), StructType.fromDDL("bytes binary, id int")
+        encoded.sparkSession, ranks.items(), StructType.fromDDL("token binary, id int")
     )
-    unknown = F.when(F.isnotnull("position"), F.lit("�".encode())).otherwise(F.lit(b""))
-    exploded = (
-        encoded.select("doc_id", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(tokens), "id", "left")
-        .select("doc_id", "position", "id", F.coalesce("bytes", unknown).alias("bytes"))
+    positions = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    rows = (
+        encoded.select("doc_id", F.coalesce("ids", F.array()).alias("ids"))
+        .withColumn("position", F.explode_outer(positions))
+        .withColumns({"ids": F.slice("ids", "position", _IDS_PER_ROW), "decoded": F.lit(b"")})
     )
-    schema = StructType([encoded.schema["doc_id"], encoded.schema["ids"]]).add("decoded", "binary")
-    return exploded.mapInArrow(_rejoin, schema.toNullable())
+    for place in range(_IDS_PER_ROW):
+        unknown = F.when(F.size("ids") > place, F.lit(_REPLACEMENT)).otherwise(F.lit(b""))
+        rows = (
+            rows.withColumn("id", F.get("ids", place))
+            .join(F.broadcast(tokens), "id", "left")
+            .withColumn("decoded", F.concat("decoded", F.coalesce("token", unknown)))
+            .drop("id", "token")
+        )
+    return rows.mapInArrow(_rejoin, rows.drop("position").schema.toNullable())
 
 
 def _with_ids(words: DataFrame, ranks: Ranks) -> DataFrame:
@@ -184,32 +193,29 @@ def _assembled(outlined: DataFrame, frequent_ids: Broadcast) -> DataFrame:
 
 
 def _rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather token rows into documents, which may straddle batches."""
-    waiting, count = [], 0
+    """Gather exploded rows into documents, which may straddle batches."""
+    waiting = []
     for batch in batches:
-        count += len(batch)
-        if count >= _ASSEMBLY_TOKENS and len(starts := _document_starts(batch)):
+        if waiting and len(starts := _document_starts(batch)):
             yield _documents(pa.concat_batches([*waiting, batch.slice(0, starts[-1])]))
-            waiting, count, batch = [], 0, batch.slice(starts[-1])
+            waiting, batch = [], batch.slice(starts[-1])
         waiting.append(batch)
     if waiting:
         yield _documents(pa.concat_batches(waiting))
 
 
-def _document_starts(tokens: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(tokens["position"].fill_null(0).to_numpy() == 0)
+def _document_starts(rows: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(rows["position"].to_numpy() == 1)
 
 
-def _documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    starts = _document_starts(tokens)
-    offsets = np.append(starts, len(tokens)).astype(np.int32)
-    is_token = tokens["position"].is_valid().to_numpy(zero_copy_only=False)
-    tokens_before = np.concatenate([[0], np.cumsum(is_token)])[offsets].astype(np.int32)
+def _documents(rows: pa.RecordBatch) -> pa.RecordBatch:
+    starts = _document_starts(rows)
+    offsets = np.append(starts, len(rows)).astype(np.int32)
     return pa.record_batch(
         {
-            "doc_id": tokens["doc_id"].take(starts),
-            "ids": pa.ListArray.from_arrays(tokens_before, tokens["id"].filter(is_token)),
-            "decoded": pc.binary_join(pa.ListArray.from_arrays(offsets, tokens["bytes"]), b""),
+            "doc_id": rows["doc_id"].take(starts),
+            "ids": pa.ListArray.from_arrays(rows["ids"].offsets.take(offsets), rows["ids"].values),
+            "decoded": pc.binary_join(pa.ListArray.from_arrays(offsets, rows["decoded"]), b""),
         }
     )
 
