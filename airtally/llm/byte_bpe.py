@@ -22,6 +22,7 @@ from airtally.plans.staging import local_frame, staged
 SPLIT_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 FREQUENT_BYTES = 24 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LONGEST_FREQUENT_WORD = 1024
 _ASSEMBLY_BYTES = 1 << 20
 _IDS_PER_ROW = 8
@@ -51,8 +52,12 @@ def encode(
 
     A null or empty text has no ids. Null ids and repeated rows are kept, other columns are ignored,
     and an empty table gives no rows.
+
+    Lists of words are far larger than their texts, so the session's Arrow batches are limited to
+    16 MB unless it has a limit of its own.
     """
     spark = docs.sparkSession
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, "16m"))
     matches = F.regexp_extract_all("text", F.lit(_java_pattern(spark, pattern)), 0)
     split = keyed(docs).select("key", matches.alias("words"))
     # An outer explode, because a plain one makes the planner run the pattern again as a filter.
