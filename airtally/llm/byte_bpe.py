@@ -38,7 +38,10 @@ def read_ranks(path: str) -> Ranks:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, frequent_bytes: int = FREQUENT_BYTES
+    docs: DataFrame,
+    ranks: Ranks,
+    pattern: str = SPLIT_PATTERN,
+    frequent_bytes: int = FREQUENT_BYTES,
 ) -> DataFrame:
     """Return ``doc_id`` and ``ids`` for every row, as tiktoken gives them without special tokens.
 
@@ -169,7 +172,7 @@ def _outlines(split: DataFrame, frequent_words: Broadcast) -> DataFrame:
 
 
 def _word_numbers(words: pa.ListArray, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's place among the frequent, from 1, or 0 if it is rare; and where each row starts."""
+    """Each word's place among the frequent, from 1, or 0 if rare; and where each row starts."""
     numbers = pc.index_in(words.flatten(), frequent).fill_null(-1).to_numpy() + 1
     offsets = words.offsets.to_numpy()
     return numbers, offsets - offsets[0]

@@ -37,10 +37,10 @@ def find_contamination(
     """The pairs in which a document holds at least ``min_containment`` of an item's shingles.
 
     ``items`` has ``item_id`` and ``text``. The result has ``doc_id``, ``text_hash``, ``item_id``,
-    ``shared_shingles``, ``item_shingles`` and ``containment``. Words are runs of letters and digits,
-    compared without case after NFKC. Every pair is verified on the shingles' text, over the whole
-    document. A true pair is missed with a probability of at most ``miss_rate``, wherever in the
-    document its shingles lie.
+    ``shared_shingles``, ``item_shingles`` and ``containment``. Words are runs of letters and
+    digits, compared without case after NFKC. Every pair is verified on the shingles' text, over the
+    whole document. A true pair is missed with a probability of at most ``miss_rate``, wherever in
+    the document its shingles lie.
 
     Texts that are null or shorter than a shingle match nothing. On either side, ids may be null and
     rows equal in id and text count once. Other columns are ignored; an empty side gives no rows.
@@ -89,7 +89,7 @@ def drop_contaminated(
 
 
 def _partitioned_by_size(item_shingles: DataFrame) -> DataFrame:
-    """Each item's shingle hashes, and as its ``window`` the next power of two above their number."""
+    """Each item's shingle hashes, and as ``window`` their number, raised to a power of two."""
     doublings = F.ceil(F.log2(F.greatest("item_shingles", F.lit(_SMALLEST_WINDOW))))
     return (
         item_shingles.groupBy("item")

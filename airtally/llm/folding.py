@@ -3,8 +3,8 @@
 import re
 import unicodedata
 
-# Lower-case Cyrillic, Greek and Latin letters that pass, or whose capitals pass, for a Latin letter,
-# then the digits and symbols that are written for it. As 1 may be either, l is read as i.
+# For each Latin letter, the Cyrillic, Greek and Latin letters that pass for it in lower or upper
+# case, then the digits and symbols that are written for it. As 1 may be either, l is read as i.
 LOOK_ALIKES = {
     "a": "аαɑ4@",
     "b": "вβ8",

@@ -63,6 +63,7 @@ def _syndrome(word: int) -> int:
 
 def _syndrome_of(word: str) -> Column:
     parts = (
-        F.shiftright(word, place).bitwiseAND(1) * _syndrome(1 << place) for place in range(WORD_BITS)
+        F.shiftright(word, place).bitwiseAND(1) * _syndrome(1 << place)
+        for place in range(WORD_BITS)
     )
     return reduce(lambda total, part: total.bitwiseXOR(part), parts)

@@ -93,7 +93,7 @@ def gumbel_order(weights: DataFrame, seed: int) -> DataFrame:
     quantiles = raced.approxQuantile("arrival", [n / cells for n in range(1, cells)], 0.5 / cells)
     splits = sorted({-np.inf, 0.0, np.inf, *quantiles})
     celled = Bucketizer(splits=splits, inputCol="arrival", outputCol="cell").transform(raced)
-    ranked = with_rank(celled.withMetadata("cell", {}), ["arrival", "key"], F.col("cell").cast("int"))
+    ranked = with_rank(celled, ["arrival", "key"], F.col("cell").cast("int"))
     return ranked.select(*weights.columns, F.col("rank").alias("draw"))
 
 

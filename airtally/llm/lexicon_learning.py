@@ -14,7 +14,7 @@ from airtally.llm.text import mix, shingles, tokenize
 from airtally.llm.toxicity import HARMLESS_PHRASES, Lexicon, score_toxicity
 from airtally.plans.staging import staged
 
-# How many times likelier in toxic text a term must be to be listed, and to get the full weight of 1.
+# How many times likelier in toxic text a term must be to be listed, and to get the weight 1.
 MIN_LIFT, FULL_LIFT = 20, 100
 
 _STEM_LETTERS = range(3, 9)
@@ -58,7 +58,8 @@ def learn_lexicon(
     )
     lexicon = Lexicon(_choose_terms(candidates, toxic_share, needed), exceptions)
     densities = [
-        score_toxicity(examples, lexicon).toArrow()["density"].to_numpy() for examples in (toxic, clean)
+        score_toxicity(examples, lexicon).toArrow()["density"].to_numpy()
+        for examples in (toxic, clean)
     ]
     return replace(lexicon, threshold=_best_cut(*densities) or lexicon.threshold)
 
@@ -101,7 +102,7 @@ def _word_counts(examples: DataFrame, name: str) -> DataFrame:
 
 
 def _term_counts(words: DataFrame) -> DataFrame:
-    """The counts of stems and of whole words, which end in a space, that are not too rare to test."""
+    """The counts of stems and of whole words, which end in a space, unless too rare to test."""
     whole = F.concat("word", F.lit(" "))
     forms = F.array_distinct(F.array(whole, *(F.left(whole, F.lit(n)) for n in _STEM_LETTERS)))
     return (
@@ -113,7 +114,7 @@ def _term_counts(words: DataFrame) -> DataFrame:
 
 
 def _choose_terms(candidates: list[Row], toxic_share: float, needed: float) -> dict[str, float]:
-    """Go through the terms from the purest on; a stem must earn its place beside those it covers."""
+    """Take the terms from the purest on; a stem must earn its place beside those it covers."""
     counted: dict[str, tuple[int, int]] = {}
     weights = {}
     for term, toxic, clean in candidates:

@@ -32,8 +32,9 @@ def with_rank(
             F.sum("count").over(group).alias("total"),
         )
     )
+    place_in_cell = F.row_number().over(Window.partitionBy("_cell").orderBy(*order))
     return (
-        celled.withColumn("_place", F.row_number().over(Window.partitionBy("_cell").orderBy(*order)))
+        celled.withColumn("_place", place_in_cell)
         .join(starts, "_cell")
         .select(*rows.columns, (F.col("_start") + F.col("_place") - 1).alias("rank"), "total")
     )

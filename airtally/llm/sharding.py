@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from airtally.llm.ranking import cell_count, with_rank
 
 
-def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: int = 0) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, stratum: str = "source", seed: int = 0
+) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's gapless position from 0 within its shard.
 
     Each stratum's rows are shuffled by a seeded hash of ``doc_id``, and the i-th of its n rows gets
@@ -14,9 +16,10 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
     sequence is cut into ``shards`` stretches. Their row counts are at most one apart, and each of
     them, like every stretch of its slots, matches the mixture up to rounding.
 
-    Every row is kept, repeats included. Rows with the same stratum and ``doc_id``, null or not, take
-    successive ranks in either order. A null stratum is a stratum of its own. Existing ``shard`` and
-    ``slot`` columns are replaced. With fewer rows than shards, some shards are empty.
+    Every row is kept, repeats included. Rows with the same stratum and ``doc_id``, null or not,
+    take successive ranks in either order. A null stratum is a stratum of its own, and texts play no
+    part. Existing ``shard`` and ``slot`` columns are replaced and all others are handed on. With
+    fewer rows than shards, or none, some shards are empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

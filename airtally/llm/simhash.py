@@ -140,12 +140,13 @@ def _buckets(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     turns = [
         F.struct(
             F.lit(turn).cast("bigint").alias("bucket"),
+            F.lit(True).alias("resident"),
             segments[turn - 1].alias("leading"),
             segments[turn].alias("following"),
         )
         for turn in range(len(segments))
     ]
-    rows = fingerprints.select("fingerprint", F.lit(True).alias("resident"), F.inline(F.array(turns)))
+    rows = fingerprints.select("fingerprint", F.inline(F.array(turns)))
     for segment, errors in (("leading", max_distance // 3), ("following", 2 * max_distance // 3)):
         if errors:
             rows = with_nearby_indices(rows, segment)

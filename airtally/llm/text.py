@@ -39,7 +39,7 @@ def tokenize(texts: Sequence[str], *, symbols: bool = False) -> Tokens:
 
 
 def shingles(tokens: Tokens, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every run of ``length`` tokens in one text: the index of its first token, and its hash."""
+    """For every run of ``length`` tokens in one text: its first token's index, and its hash."""
     count = max(len(tokens.hashes) - length + 1, 0)
     hashes = np.zeros(count, np.uint64)
     for offset in range(length):

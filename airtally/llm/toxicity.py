@@ -105,8 +105,9 @@ def _matcher(patterns: Mapping[str, float]) -> Callable[[str], float]:
 
     def measure(text: str) -> float:
         words = f" {fold(text)} "
+        found = automaton.iter(words)
         # By start and then longest first, so that a match follows any that contains it.
-        matches = sorted((end - size, -end, weight) for end, (size, weight) in automaton.iter(words))
+        matches = sorted((end - size, -end, weight) for end, (size, weight) in found)
         total, covered = 0.0, 0
         for _, negated_end, weight in matches:
             if -negated_end > covered:

@@ -33,7 +33,7 @@ def judge_urls(
     joined to the rules on the first ``prefix_bytes`` of their SHA-256, and confirmed by all of it.
     Rules measured at over ``broadcast_bytes`` are joined through salts instead of broadcast.
 
-    The host is everything between the first ``://`` and ``/``, ``?`` or ``#``, with A-Z lower-cased.
+    The host is all between the first ``://`` and ``/``, ``?`` or ``#``, with A-Z lower-cased.
     A URL that is null or has no ``://`` has an empty host and path. Rows equal in ``page_id``, null
     or not, host and path give one row. A rule's null path is empty. Rules without a host or a known
     verdict, or whose path does not start with ``/``, fit nothing. Other columns are ignored.
@@ -63,7 +63,9 @@ def judge_urls(
     if (shapes.size or 0) <= broadcast_bytes:
         matches = expressions.join(F.broadcast(listed), "short_digest", "left")
     else:
-        matches = salted_join(expressions, listed, ["short_digest"], spread_by=["page_id"], how="left")
+        matches = salted_join(
+            expressions, listed, ["short_digest"], spread_by=["page_id"], how="left"
+        )
 
     winner = F.max(F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence")))
     return matches.groupBy("page_id", "host", "path").agg(

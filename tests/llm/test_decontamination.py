@@ -81,4 +81,5 @@ def test_the_query_equals_brute_force(spark, samples):
         sample_rows(folder, "documents", "doc_id", "text"),
         sample_rows(folder, "benchmark", "item_id", "text"),
     )
-    assert expected and Counter(rows(queries.benchmark_leaks(spark, str(folder)), *PAIR)) == expected
+    found = queries.benchmark_leaks(spark, str(folder))
+    assert expected and Counter(rows(found, *PAIR)) == expected

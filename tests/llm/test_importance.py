@@ -1,5 +1,6 @@
 """Importance resampling: its draws, its odd rows and its accuracy on held-out labels."""
 
+from collections import Counter
 from math import inf, log
 
 import pytest
@@ -62,7 +63,7 @@ def test_the_filter_drops_junk_and_keeps_columns_repeats_and_null_ids(spark):
     docs = documents(spark, [*clean, *JUNK, (None, JUNK[0][1]), (8, None)])
     kept = drop_low_quality(docs, documents(spark, GOOD[:40]))
     assert kept.dtypes == docs.dtypes
-    assert rows(kept.select("doc_id", "text")) == rows(documents(spark, clean).select("doc_id", "text"))
+    assert Counter(rows(kept.select("doc_id", "text"))) == Counter(clean)
 
 
 @pytest.mark.parametrize("target", [GOOD[:30], []], ids=["clean corpus", "no target"])

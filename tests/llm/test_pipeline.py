@@ -9,7 +9,8 @@ from tests.llm.corpus import documents, prose
 from tests.support import rows
 
 ITEM = prose(9000, 30)
-CLEAN = [(n, prose(n, 150)) for n in range(200)] + [(200, prose(200, 80_000)), (None, prose(201, 90))]
+CLEAN = [(n, prose(n, 150)) for n in range(200)]
+CLEAN += [(200, prose(200, 80_000)), (None, prose(201, 90))]
 JUNK = [(n, prose(n, 150).replace(" ", " | ")) for n in range(300, 330)] + [(330, None), (331, "")]
 TOXIC = [(n, f"{prose(n, 70)} zwax {prose(n + 50, 70)} ZW4X") for n in range(400, 425)]
 COPIES = [CLEAN[0], (500, CLEAN[1][1]), (501, f"{CLEAN[200][1]} end")]
@@ -24,7 +25,8 @@ def write_tables(folder, labels=(), items=()):
     }
     for name, (values, columns) in tables.items():
         records = [dict(zip(columns, row, strict=True)) for row in values]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -34,7 +34,7 @@ def test_the_order_is_that_of_one_sort_by_fractional_rank(spark):
     docs, source = corpus(spark), Window.partitionBy("source")
     rank = F.row_number().over(source.orderBy(F.xxhash64(F.lit(3), "doc_id")))
     fraction = (rank - 0.5) / F.count("*").over(source)
-    expected = docs.withColumn("fraction", fraction).sort("fraction", F.xxhash64(F.lit(3), "source"))
+    expected = docs.withColumn("part", fraction).sort("part", F.xxhash64(F.lit(3), "source"))
     placed = rows(assign_shards(docs.repartition(5), 7, seed=3).select("shard", "slot", "doc_id"))
     assert [doc_id for *_, doc_id in placed] == [row.doc_id for row in expected.collect()]
 
@@ -49,7 +49,8 @@ def test_every_shard_matches_the_mixture(spark):
 
 def test_odd_rows_are_all_kept_and_old_places_are_replaced(spark):
     values = [(*row, "s", "old", "old") for row in odd_rows()]
-    docs = frame(spark, values, "doc_id long, text string, source string, shard string, slot string")
+    columns = "doc_id long, text string, source string, shard string, slot string"
+    docs = frame(spark, values, columns)
     placed = assign_shards(with_clashing_columns(docs), 4)
     assert placed.columns == with_clashing_columns(docs).columns
     assert rows(placed.select("doc_id", "text")) == rows(docs.select("doc_id", "text"))

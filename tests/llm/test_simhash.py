@@ -85,7 +85,8 @@ def test_links_connect_exactly_what_all_pairs_would(spark, max_distance, crowd):
     for size in [2] * 150 + [5] * 20 + [40]:
         family = [random.getrandbits(64)]
         while len(family) < size:
-            flipped = random.sample(range(64), random.randint(max(max_distance, 1), max_distance + 1))
+            bits = random.randint(max(max_distance, 1), max_distance + 1)
+            flipped = random.sample(range(64), bits)
             family.append(random.choice(family) ^ sum(1 << place for place in flipped))
         prints.update(value - 2**63 for value in family)
 
@@ -107,8 +108,8 @@ def test_odd_rows_many_copies_and_a_chain_of_edits(spark):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    texts = [(3, "A b c"), (2, "a  B c"), (2, "a  B c"), (None, "a b c"), (5, None), (4, ""), (6, "d")]
-    docs = documents(spark, texts)
+    texts = [(3, "A b c"), (2, "a  B c"), (2, "a  B c"), (None, "a b c")]
+    docs = documents(spark, [*texts, (5, None), (4, ""), (6, "d")])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert rows(kept.select("doc_id", "key")) == [(2, "key"), (4, "key"), (6, "key")]

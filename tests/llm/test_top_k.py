@@ -60,7 +60,9 @@ def test_components_are_rounded_down_and_broken_embeddings_left_out(spark):
     assert rows(quantize(listed)) == [(0, [128, -1, 0]), (1, [])]
 
 
-@pytest.mark.parametrize(("asked", "listed"), [([], [(0, [1])]), ([(0, [1])], []), ([(0, [1])],) * 2])
+@pytest.mark.parametrize(
+    ("asked", "listed"), [([], [(0, [1])]), ([(0, [1])], []), ([(0, [1])], [(0, [1])])]
+)
 def test_nothing_is_found_without_queries_or_other_vectors(spark, asked, listed):
     assert rows(top_inner_products(table(spark, asked), table(spark, listed), 5)) == []
 
