@@ -1,6 +1,7 @@
 """Strict readers for text. Spark's casts and parsers forgive input that must be rejected here."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ _SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 _OFFSET_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?[+-]\d\d(:\d\d)?\z"
 # Possessive, so that matching takes linear time and no stack however long a field is.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_SEAL = f"seal_{uuid4().hex}"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -43,33 +45,23 @@ def _unquote(field: Column) -> Column:
 def json_object(text: Column, fields: str) -> Column:
     """``text`` as a struct of the declared ``fields``; null unless it is exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first value, so the text is read as a list within a
-    wrapper. A field that cannot be read, such as a variant with a repeated key, spoils the whole
-    result instead of passing for an absent one.
+    A declared field of another shape spoils the whole result instead of passing for an absent one.
+    Of repeated keys the last counts. ``from_json`` ignores whatever follows the first value, so the
+    text is read as the first element of a list whose second element it cannot know.
     """
     wrapper = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-        f"values ARRAY<STRUCT<{fields}>>, complete BOOLEAN, fault STRING",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} ARRAY<STRUCT<{fields}, {_SEAL}: BOOLEAN>>, {_SEAL}_fault STRING",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": f"{_SEAL}_fault"},
     )
 
     def only_value(read: Column) -> Column:
-        is_sound = read["complete"] & read["fault"].isNull() & (F.size(read["values"]) == 1)
-        return F.when(is_sound, read["values"][0])
+        is_sound = F.get(read[_SEAL], 1)[_SEAL] & read[f"{_SEAL}_fault"].isNull()
+        return F.when(is_sound, read[_SEAL][0].dropFields(_SEAL))
 
     return let(wrapper, only_value)
 
 
-def json_field(value: Column, path: str) -> Column:
-    """The variant at ``path`` within a variant, null if there is none."""
-    return F.try_variant_get(value, path, "variant")
-
-
-def json_list(value: Column) -> Column:
-    """The elements of a variant that is a JSON list; otherwise null."""
-    return value.try_cast("array<variant>")
-
-
 def json_string(value: Column) -> Column:
     """The text of a variant that is a JSON string; otherwise null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

@@ -9,15 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airtally.functions.parsing import (
-    decimal_integer,
-    json_field,
-    json_integer,
-    json_list,
-    json_object,
-    json_string,
-    let,
-)
+from airtally.functions.parsing import decimal_integer, json_integer, json_object, json_string, let
 
 RTMP_STATUS = """
     rtmp ARRAY<STRUCT<
@@ -31,23 +23,30 @@ RTMP_STATUS = """
         >>
     >>
 """
-# Variants keep what a typed field would blur: one object or a list, a quoted or a bare number.
-ICECAST_STATUS = "icestats: STRUCT<source: VARIANT>"
-YOUTUBE_LISTING = "items: VARIANT"
+# Leaves are variants where a typed field would blur a quoted and a bare value.
+ICECAST_MOUNT = "STRUCT<listenurl: VARIANT, listeners: VARIANT>"
+SEARCH_ITEM = "STRUCT<id: STRUCT<videoId: VARIANT>>"
+VIDEO_ITEM = "STRUCT<liveStreamingDetails: STRUCT<concurrentViewers: STRING>>"
 
 # What XML allows around the root element: white space, comments and processing instructions.
 _XML_MISC = r"(?:\s++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
 _XML_PROLOG = rf"\uFEFF?(?:<\?xml\s[^>]*>)?{_XML_MISC}(?:<!DOCTYPE[^>]*>{_XML_MISC})?"
 _RTMP_ROOT = rf"(?s)\A{_XML_PROLOG}(<rtmp[\s>].*</rtmp\s*>){_XML_MISC}\z"
+_NAMES = "rtmp|server|application|live|stream|name|nclients"
+# Text that only looks like markup, or else a tag that has one of the names in another case.
+_MISCASED_TAG = (
+    rf"(?s)<(?:(!\[CDATA\[.*?]]>|!--.*?-->)|(/?+)(?=[a-z]*+[A-Z])((?i:{_NAMES}))(?=[\s/>]))"
+)
 
 
 def rtmp_entries(body: Column) -> Column:
     """The stream elements of an RTMP status page: application, name and connected clients.
 
     ``from_xml`` checks neither the root's name nor what follows it, so the root is cut out and read
-    as the only child of a wrapper.
+    as the only child of a wrapper. It may also ignore case, so tags like ``Name`` are renamed.
     """
-    wrapped = F.concat(F.lit("<page>"), F.regexp_extract(body, _RTMP_ROOT, 1), F.lit("</page>"))
+    root = F.regexp_replace(F.regexp_extract(body, _RTMP_ROOT, 1), _MISCASED_TAG, "<$1$2$3$3")
+    wrapped = F.concat(F.lit("<page>"), root, F.lit("</page>"))
 
     def of_application(app: Column) -> Column:
         return F.transform(
@@ -69,39 +68,53 @@ def rtmp_entries(body: Column) -> Column:
 def icecast_entries(body: Column) -> Column:
     """The mounts of an Icecast status document: listen URL, its last segment and listeners."""
 
-    def of_mount(mount: Column) -> Column:
-        url = json_string(json_field(mount, "$.listenurl"))
-        listeners = json_integer(json_field(mount, "$.listeners"))
-        return _entry(url, F.substring_index(url, "/", -1), listeners)
+    def stats(source: str) -> Column:
+        return json_object(body, f"icestats: STRUCT<source: {source}>")["icestats"]
 
-    def of_stats(stats: Column) -> Column:
-        source = stats["source"]
-        mounts = F.coalesce(json_list(source), F.array_compact(F.array(source)))
-        return F.when(stats.isNotNull(), F.transform(mounts, of_mount))
+    def of_mount(mount: Column) -> Column:
+        url = json_string(mount["listenurl"])
+        return _entry(url, F.substring_index(url, "/", -1), json_integer(mount["listeners"]))
+
+    def of_stats(raw: Column) -> Column:
+        mounts = (
+            F.when(raw["source"].startswith("["), stats(f"ARRAY<{ICECAST_MOUNT}>")["source"])
+            .when(raw["source"].isNotNull(), F.array(stats(ICECAST_MOUNT)["source"]))
+            .when(stats("VARIANT")["source"].isNull(), F.array())
+        )
+        return F.when(raw.isNotNull(), F.transform(_or_one_blank(mounts), of_mount))
 
-    return let(json_object(body, ICECAST_STATUS)["icestats"], of_stats)
+    return let(stats("STRING"), of_stats)
 
 
 def search_entries(body: Column) -> Column:
     """The video ids of a channel search, repeats included."""
-    return F.transform(
-        _items(body), lambda item: _entry(None, json_string(json_field(item, "$.id.videoId")), None)
-    )
+
+    def of_item(item: Column) -> Column:
+        return _entry(None, json_string(item["id"]["videoId"]), None)
+
+    entries = F.transform(_or_one_blank(_items(body, SEARCH_ITEM)), of_item)
+    return F.when(_items(body, "STRING").isNotNull(), entries)
 
 
 def video_entries(body: Column, video: Column) -> Column:
     """The concurrent viewers in the first item of the response for ``video``, if it has any."""
+    # An item is read as text, which a string that holds JSON would pass for.
+    is_object = F.get_json_object(body, "$.items[0].liveStreamingDetails").isNotNull()
 
     def of_item(item: Column) -> Column:
-        viewers = json_field(item, "$.liveStreamingDetails.concurrentViewers")
-        quoted = decimal_integer(json_string(viewers))
-        return _entry(None, video, F.coalesce(quoted, json_integer(viewers)))
+        viewers = F.from_json(item, VIDEO_ITEM)["liveStreamingDetails"]["concurrentViewers"]
+        return _entry(None, video, F.when(is_object, let(viewers, decimal_integer)))
+
+    return F.transform(F.slice(_items(body, "STRING"), 1, 1), of_item)
+
 
-    return F.transform(F.slice(_items(body), 1, 1), of_item)
+def _items(body: Column, item: str) -> Column:
+    return json_object(body, f"items: ARRAY<{item}>")["items"]
 
 
-def _items(body: Column) -> Column:
-    return json_list(json_object(body, YOUTUBE_LISTING)["items"])
+def _or_one_blank(elements: Column) -> Column:
+    """A list that does not have its declared shape stands as one element without fields."""
+    return F.coalesce(elements, F.array(F.lit(None)))
 
 
 def _entry(origin: Column | None, stream: Column, count: Column | None) -> Column:

@@ -80,6 +80,10 @@ def test_json_must_be_exactly_one_object(spark):
         '{"n":1}{}',
         '{"n":1},{}',
         '{"n":1}]',
+        '{"n":1}],"x":[',
+        '{"n":1}],"x":[{}',
+        '{"n":1},{}]} x',
+        '{"n":1,"x":[{}',
         '[{"n":1}]',
         "{'n':1}",
         '{"n":1',
