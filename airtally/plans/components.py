@@ -44,19 +44,16 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     while not edges.isEmpty():
         ends = _renamed_ends(edges, scope, seed=len(renamings))
         renamings.append(ends.where("is_first").select(*scope, "node", "root"))
-        contracted = ends.groupBy(*scope, F.least("node", "other"), F.greatest("node", "other")).agg(
-            F.min("root").alias("a"), F.max("root").alias("b")
-        )
-        edges = _simplified(contracted, scope)
+        by_edge = ends.groupBy(*scope, F.least("node", "other"), F.greatest("node", "other"))
+        edges = _simplified(by_edge.agg(F.min("root").alias("a"), F.max("root").alias("b")), scope)
 
     if not renamings:
         return edges.withColumnsRenamed({"a": "node", "b": "root"})
     roots = renamings.pop()
     for earlier in reversed(renamings):
         later = roots.select(*scope, F.col("node").alias("root"), F.col("root").alias("final"))
-        roots = salted_join(earlier, later, [*scope, "root"], spread_by=["node"], how="left").select(
-            *scope, "node", F.coalesce("final", "root").alias("root")
-        )
+        joined = salted_join(earlier, later, [*scope, "root"], spread_by=["node"], how="left")
+        roots = joined.select(*scope, "node", F.coalesce("final", "root").alias("root"))
     return roots
 
 

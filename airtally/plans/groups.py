@@ -1,13 +1,15 @@
 """Per-group values and grids that never bring a whole group to one task."""
 
 from collections.abc import Sequence
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One per bit of a bigint. Adaptive execution splits a salt further if it is still too large.
 _SALTS = 64
-_LANES = 16
+SERIES_PER_LIST = 50_000
 
 
 def with_group_values(
@@ -56,16 +58,20 @@ def with_share(
     return totalled.select(*rows.columns, (F.col(value) / F.col("_total")).alias("share"))
 
 
-def series_grid(times: DataFrame, series: DataFrame) -> DataFrame:
+def series_grid(times: DataFrame, series: DataFrame, per_list: int = SERIES_PER_LIST) -> DataFrame:
     """One row per time and series, for reports that must have no gaps.
 
-    The series are dealt into a fixed number of lanes and each time is sent to every lane, so
-    neither side has to fit in one place and every joined row is a row of the report.
+    The series are counted and gathered into lists of about ``per_list``, usually one. Every time
+    explodes each list where it is, without a shuffle.
     """
-    lanes = F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1)))
-    lane = F.pmod(F.hash(*series.columns), F.lit(_LANES))
-    grid = times.withColumn("_lane", lanes).join(series.withColumn("_lane", lane), "_lane")
-    return grid.drop("_lane")
+    lists = max(ceil(series.count() / per_list), 1)
+
+    def exploded(number: int) -> DataFrame:
+        members = series.where(F.pmod(F.hash(*series.columns), F.lit(lists)) == number)
+        listed = members.select(F.collect_list(F.struct(*series.columns))).scalar()
+        return times.withColumn("_series", listed).select(*times.columns, F.inline("_series"))
+
+    return reduce(DataFrame.union, map(exploded, range(lists)))
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:

@@ -8,23 +8,27 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import elapsed, micros, period_number, shift
 
+_SALTS = 64
+
 
 def join_trailing(
     rows: DataFrame, ticks: DataFrame, span: timedelta, *, include_start: bool
 ) -> DataFrame:
     """Add ``tick_ts`` to each row, once for every tick whose trailing ``span`` holds its ``ts``.
 
-    A span touches two periods of its own length, so this is an equi-join in which only the ticks
-    are doubled.
+    A span touches two periods of its own length, so this is an equi-join on periods. A busy period
+    is spread out by salting the rows with their time and ``stream``; only the ticks are copied.
     """
     period = period_number("tick_ts", span)
     reach = ticks.select("tick_ts", F.explode(F.array(period - 1, period)).alias("_period"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+    own_salt = F.hash("ts", "stream").bitwiseAND(_SALTS - 1)
     oldest_age = micros(span) if include_start else micros(span) - 1
     return (
-        rows.withColumn("_period", period_number("ts", span))
-        .join(reach, "_period")
+        rows.withColumns({"_period": period_number("ts", span), "_salt": own_salt})
+        .join(reach.withColumn("_salt", every_salt), ["_period", "_salt"])
         .where(elapsed("ts", "tick_ts").between(0, oldest_age))
-        .drop("_period")
+        .drop("_period", "_salt")
     )
 
 

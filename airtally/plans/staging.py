@@ -2,7 +2,7 @@
 
 import atexit
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from typing import Any
@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from airtally.functions.clock import from_micros
 from airtally.sources.folders import Folder, TemporaryFolder
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
@@ -68,7 +70,7 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged")
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -110,8 +112,15 @@ def instant(rows: DataFrame, aggregate: Column) -> datetime | None:
     return from_micros(rows.select(F.unix_micros(aggregate)).collect()[0][0])
 
 
+@contextmanager
+def background_steps(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Give a function that starts a Spark action in a thread. The block waits for them all."""
+    with ThreadPoolExecutor() as pool:
+        yield lambda step: pool.submit(inheritable_thread_target(spark)(step))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with background_steps(spark) as start:
+        running = [start(step) for step in steps]
     return [step.result() for step in running]

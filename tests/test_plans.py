@@ -10,13 +10,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from airtally.functions.clock import MINUTE
 from airtally.plans.components import linked_nodes
 from airtally.plans.cooccurrence import shared_members
-from airtally.plans.groups import with_group_values
+from airtally.plans.groups import salted_join, series_grid, with_group_values
+from airtally.plans.intervals import join_trailing
 from airtally.plans.staging import checkpointed, local_frame, own_scratch, shared_folder
 from airtally.queries import counts, history, responses, viewers
 from airtally.schemas import INT, LONG, TEXT, schema
-from tests.support import final_plan, rows
+from tests.support import at, final_plan, rows, ticks_frame
 
 
 @pytest.fixture
@@ -86,6 +88,30 @@ def test_group_values_equal_a_window_without_gathering_the_hot_group(spark, plai
     assert max(per_task.values()) < 2000
 
 
+def test_a_hot_minute_is_joined_to_its_tick_by_several_tasks(spark, plain_shuffles):
+    ts = F.timestamp_micros(F.unix_micros(F.lit(at("12:00"))) + F.col("id"))
+    loads = spark.range(4000).select(ts.alias("ts"), F.lit("tv").alias("stream"))
+    joined = join_trailing(loads, ticks_frame(spark, at("12:00:30")), MINUTE, include_start=True)
+    per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 4000 and max(per_task.values()) < 2000
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_unmatched_rows(spark, plain_shuffles):
+    skewed = spark.range(4000).withColumn("key", F.greatest(F.col("id"), F.lit(3990)))
+    table = spark.range(3995).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(skewed, table, ["key"], spread_by=["id"], how="left")
+    assert rows(joined) == rows(skewed.join(table, "key", "left"))
+    per_task = Counter(task for task, _ in joined.select(F.spark_partition_id(), "value").collect())
+    assert max(per_task.values()) < 2000
+
+
+@pytest.mark.parametrize("per_list", [3, 100])
+def test_a_grid_is_whole_and_needs_no_join(spark, per_list):
+    grid = series_grid(spark.range(4).toDF("time"), spark.range(10).toDF("series"), per_list)
+    assert rows(grid) == [(time, series) for time in range(4) for series in range(10)]
+    assert "Join" not in final_plan(grid) and "Cartesian" not in final_plan(grid)
+
+
 def test_own_scratch_is_removed_and_nothing_else(spark):
     earlier = checkpointed(spark.range(3))
     with own_scratch(spark):
