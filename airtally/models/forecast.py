@@ -22,25 +22,34 @@ HORIZON = timedelta(minutes=10)
 _AGES = (1, 2, 3, 5, 8, 12, 17, 23, 30, 40, 60, 120)
 # Without evidence, the forecast is that nothing changes.
 _NO_CHANGE = {"now": 1.0, "recent": 0.0, "settled": 0.0, "usual": 0.0}
-# A rise beyond this multiple is taken as a glitch and is not allowed to dominate the fit.
-_LARGEST_RISE = 10.0
+_REWEIGHTINGS = 3
 
 
 def viewer_forecast(
-    history: DataFrame, train_before: datetime, horizon: timedelta = HORIZON
+    history: DataFrame,
+    train_before: datetime,
+    horizon: timedelta = HORIZON,
+    usual_miss: float = 0.25,
 ) -> DataFrame:
     """Learn from the rows before ``train_before`` and forecast from every minute since.
 
     ``predicted`` uses no row after its minute. ``actual`` is the value ``horizon`` later, and is
     null where the history has none, as for its newest minutes.
+
+    The fit uses Huber's loss: a miss of more than ``usual_miss`` of the series' size counts
+    linearly rather than squared, so a glitch in the counts cannot dominate it.
     """
     examples = checkpointed(_examples(history, horizon))
     known = F.col("minute_ts") <= train_before - horizon - MINUTE
-    outcome = F.col("actual") / F.col("weight")
-    target = F.least(F.greatest(outcome, F.lit(0.0)), F.lit(_LARGEST_RISE))
+    target = F.col("actual") / F.col("weight")
     training = examples.where(known & F.isnotnull("actual")).withColumn("target", target)
-    model = PiecewiseLinear.fit(training, len(_AGES) + 1, _NO_CHANGE, strength=10.0)
-    predicted = F.greatest(model.predict() * F.col("weight"), F.lit(0.0))
+    estimate = F.col("now")
+    for _ in range(_REWEIGHTINGS):
+        damping = usual_miss / F.greatest(F.abs(F.col("target") - estimate), F.lit(usual_miss))
+        reweighted = training.withColumn("weight", F.col("weight") * damping)
+        model = PiecewiseLinear.fit(reweighted, len(_AGES) + 1, _NO_CHANGE, strength=10.0)
+        estimate = model.predict()
+    predicted = F.greatest(estimate * F.col("weight"), F.lit(0.0))
     return examples.where(F.col("minute_ts") >= train_before).select(
         *SERIES_KEY, "minute_ts", "viewers", "actual", predicted.alias("predicted")
     )

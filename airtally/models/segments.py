@@ -1,27 +1,29 @@
 """Clustering viewers by how long they watch, how many streams they try and from how many addresses.
 
 This is k-means on logarithms. Viewers with equal counts are one weighted point, so a pass costs far
-less than a pass over the viewers, and the result does not depend on how they are partitioned.
+less than a pass over the viewers. Sums are taken on a grid, so the result does not depend on how
+the points are partitioned.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Mapping
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airtally.operators.hls import loads_by_minute
-from airtally.plans.staging import checkpointed
+from airtally.plans.staging import checkpointed, local_frame
 
 TRAITS = ("minutes", "streams", "addresses")
 
-# The starting centres are chosen among this many of the heaviest points; all points then move them.
-SEED_POINTS = 2_048
-_RESTARTS = 8
-_MAX_PASSES = 100
+_GRID = 2.0**30
+
+Centres = list[list[float]]
 
 
-def viewer_segments(
-    loads: DataFrame, segments: int = 5, seed_points: int = SEED_POINTS
-) -> DataFrame:
+def viewer_segments(loads: DataFrame, segments: int = 5, attempts: int = 8) -> DataFrame:
     """Each viewer id's counts and ``segment``; lower numbers watch for less time."""
     viewers = checkpointed(
         loads_by_minute(loads)
@@ -30,64 +32,70 @@ def viewer_segments(
         .groupBy("uid")
         .agg(*(F.count_distinct(name) for name in ("minute_ts", "stream", "ip")))
         .toDF("uid", *TRAITS)
-    )
-    points = checkpointed(viewers.groupBy(*TRAITS).agg(F.count("*").alias("weight")))
-    heaviest = np.array(points.orderBy(F.desc("weight"), *TRAITS).take(seed_points), dtype=float)
-    if len(heaviest) == 0:
-        return viewers.withColumn("segment", F.lit(0))
-    centres = _refine(points, _seed(np.log(heaviest[:, :-1]), heaviest[:, -1], segments))
-    return viewers.withColumn("segment", _nearest(sorted(centres)))
-
-
-def _nearest(centres: list[list[float]]) -> Column:
-    """The number of the centre closest to a row's point."""
-    distances = F.array(
-        *(
-            sum((F.log(trait) - value) ** 2 for trait, value in zip(TRAITS, centre, strict=True))
-            for centre in centres
+    ).withColumn("point", F.array(*(F.rint(F.log(trait) * _GRID) / _GRID for trait in TRAITS)))
+    points = checkpointed(viewers.groupBy("point").agg(F.count("*").alias("weight")))
+    distinct = points.count()
+    centres = _fit(points, min(segments, distinct), attempts) if distinct else [[0.0] * len(TRAITS)]
+    return viewers.withColumn("segment", _nearest(F.lit(sorted(centres)))["segment"]).drop("point")
+
+
+def _fit(points: DataFrame, segments: int, attempts: int) -> Centres:
+    """The best of several runs of Lloyd's algorithm, which share each pass over all points.
+
+    A run that is short of centres, at the start or because one lost its points, draws another as
+    k-means++ does. A run ends when a pass no longer lowers its cost, which must happen.
+    """
+    running = {attempt: [[0.0] * len(TRAITS)] for attempt in range(attempts)}
+    last_cost, finished = {}, []
+    for seed in count():
+        for attempt, clusters in _clusters(points, running, seed).items():
+            means, cost = [row.mean for row in clusters], sum(row.cost for row in clusters)
+            if len(means) < segments:
+                means.append(max(row.drawn for row in clusters).point)
+            elif means == running[attempt] or cost >= last_cost.get(attempt, cost + 1):
+                finished.append((cost, running.pop(attempt)))
+                continue
+            else:
+                last_cost[attempt] = cost
+            running[attempt] = means
+        if not running:
+            return min(finished)[1]
+
+
+def _clusters(points: DataFrame, running: Mapping[int, Centres], seed: int) -> dict[int, list[Row]]:
+    """Each run's clusters: ``mean``, ``cost`` and a point ``drawn`` in proportion to its cost."""
+
+    def weighted_sum(value: Column) -> Column:
+        return F.sum(F.rint(value * _GRID).cast("decimal(18)") * weight.cast("decimal(18)"))
+
+    columns = StructType.fromDDL("attempt int, centres array<array<double>>")
+    centres = F.broadcast(local_frame(points.sparkSession, running.items(), columns))
+    distance, weight = F.col("nearest.distance"), F.col("weight")
+    random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "attempt", "point"), 12)
+    uniform = (random_bits + 0.5) / 2.0**52
+    sums = [weighted_sum(F.col("point")[axis]).cast("double") for axis in range(len(TRAITS))]
+    found = (
+        points.withColumn("attempt", F.explode(F.lit(list(running))))
+        .join(centres, "attempt")
+        .withColumn("nearest", _nearest(F.col("centres")))
+        .groupBy("attempt", "nearest.segment")
+        .agg(
+            F.array(*(total / F.sum(weight) / _GRID for total in sums)).alias("mean"),
+            weighted_sum(distance).alias("cost"),
+            F.max(F.struct(weight * distance / -F.log(uniform), "point")).alias("drawn"),
         )
     )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _refine(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
-    """Lloyd's passes over all points, until the centres rest or one would lose all its points."""
-    weight = F.col("weight")
-    means = [F.round(F.sum(F.log(trait) * weight) / F.sum(weight), 9) for trait in TRAITS]
-    all_in_use = centres
-    for _ in range(_MAX_PASSES):
-        groups = points.groupBy(_nearest(centres).alias("segment")).agg(F.array(*means))
-        moved = [mean for _, mean in sorted(groups.collect())]
-        if len(moved) < len(centres):
-            break
-        all_in_use, centres = centres, moved
-        if np.allclose(all_in_use, centres, rtol=0, atol=1e-6):
-            break
-    return all_in_use
-
-
-def _seed(points: np.ndarray, weights: np.ndarray, segments: int) -> list[list[float]]:
-    """The best of several k-means++ runs on a bounded summary, with a fixed random seed."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: list) -> np.ndarray:
-        return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
-
-    def attempt() -> list[list[float]]:
-        centres, odds = [], weights
-        while len(centres) < min(segments, len(points)):
-            centres.append(random.choice(points, p=odds / odds.sum()).tolist())
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            moved = [
-                np.average(points, axis=0, weights=weights * (nearest == segment)).tolist()
-                for segment in range(len(centres))
-            ]
-            if moved == centres or len(set(distances(moved).argmin(axis=1))) < len(moved):
-                break
-            centres = moved
-        return centres
-
-    attempts = [attempt() for _ in range(_RESTARTS)]
-    return min(attempts, key=lambda centres: weights @ distances(centres).min(axis=1))
+    clusters = defaultdict(list)
+    for row in sorted(found.collect()):
+        clusters[row.attempt].append(row)
+    return clusters
+
+
+def _nearest(centres: Column) -> Column:
+    """The squared ``distance`` from a row's point to the closest centre, and its ``segment``."""
+
+    def candidate(centre: Column, number: Column) -> Column:
+        gaps = [F.col("point")[axis] - centre[axis] for axis in range(len(TRAITS))]
+        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), number.alias("segment"))
+
+    return F.array_min(F.transform(centres, candidate))

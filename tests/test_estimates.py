@@ -1,5 +1,6 @@
 """Sketches against exact counts, and models against held-out data."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -153,9 +154,8 @@ def test_a_departure_score_depends_on_neither_later_nor_repeated_loads(sample):
     assert rows(so_far.drop("departed")) == rows(whole.drop("departed")) != []
 
 
-@pytest.mark.parametrize("seed_points", [2048, 30])
-def test_segments_are_tight_and_every_viewer_is_nearest_to_their_own(sample, seed_points):
-    found = viewer_segments(sample.loads, seed_points=seed_points).toPandas()
+def test_segments_are_tight_and_every_viewer_is_nearest_to_their_own(sample):
+    found = viewer_segments(sample.loads).toPandas()
     points, segment = np.log(found[list(TRAITS)].to_numpy()), found["segment"].to_numpy()
     assert set(segment) == set(range(5))
     centres = np.array([points[segment == number].mean(axis=0) for number in range(5)])
@@ -164,6 +164,18 @@ def test_segments_are_tight_and_every_viewer_is_nearest_to_their_own(sample, see
     assert distances.min(axis=1).sum() < 0.25 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_a_light_distant_cluster_among_thousands_of_points_gets_a_segment(spark, tmp_path):
+    common = 2 * list(product(range(12, 25), repeat=3))
+    distant = [(minutes, 1, 1) for minutes in range(600, 606)]
+    loads = [
+        (at("10:00") + n % minutes * MINUTE, str(n % addresses), uid, str(n % streams), at("10:00"))
+        for uid, (minutes, streams, addresses) in enumerate(common + distant)
+        for n in range(max(minutes, streams, addresses))
+    ]
+    found = viewers.viewer_segments(spark, write_landed(tmp_path, playlist_loads=loads))
+    assert rows(found.where("segment = 4"), *TRAITS) == distant
+
+
 def test_segments_count_exactly_and_ignore_partitioning(spark, tables):
     traits = f"""
         SELECT uid, count(DISTINCT minute_ts), count(DISTINCT stream), count(DISTINCT ip)
