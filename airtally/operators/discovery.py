@@ -1,27 +1,25 @@
 """Following YouTube's live videos from tick to tick while searching as seldom as possible.
 
 A search costs about fifty lookups, so most ticks reuse the videos that had viewers at the last good
-tick. That makes each tick depend on the one before, but only through two facts: how many videos
-were still listed, and whether one of them went unanswered. The work is split along that line.
+tick. That makes each tick depend on the one before, but only back to a scheduled or forced search
+whose tick succeeded: such an *anchor* replaces the cache whatever it held.
 
-* Videos stay on the cluster. Every list that could start a cache is followed through the ticks up
-  to the next search that is sure to replace it, all lists in one plan.
-* The decisions are then read off one summary row per tick.
-
-A video leaves a list when it has no viewers, unless that tick failed, and a tick fails only for a
-video that is still listed. The two are settled by repeating both steps until the failed ticks stop
-changing. Each pass is right for at least one more tick after every search; two passes are usual.
+The timeline is therefore cut at the anchors, and the stretches between them are walked side by side
+on the executors, each once. Videos that behave alike throughout a stretch enter it as one row.
+The walk yields only each tick's decision, from which joins work out the lists video by video.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
-from typing import NamedTuple
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from airtally.functions.clock import from_micros, utc_minute
+from airtally.functions.clock import micros, utc_day, utc_minute
 from airtally.operators.readings import Readings, live_rows, response_runs
 from airtally.operators.snapshot import cached_videos
 from airtally.operators.youtube import (
@@ -29,14 +27,16 @@ from airtally.operators.youtube import (
     youtube_search_videos,
     youtube_video_viewers,
 )
-from airtally.plans.staging import checkpointed, local_frame
-from airtally.schemas import FLAG, LONG, RUNS, TEXT, TIME, schema
+from airtally.plans.staging import checkpointed
+from airtally.schemas import FLAG, LONG, RUNS, TEXT, schema
 from airtally.settings import DEFAULTS, Settings
 
 NOT_LANDED = "not_landed"
 
-_LOG = schema(RUNS, onset=FLAG, cached=LONG, search_reason=TEXT, listed=LONG, origin=TIME)
-_REACH = schema(origin=TIME, searched=FLAG, tick_ts=TIME)
+# ``origin`` is the time, in microseconds, at which a tick's list was searched for or first read.
+_LOG = schema(RUNS, onset=FLAG, cached=LONG, search_reason=TEXT, listed=LONG, origin=LONG)
+# The stretch before the first anchor; every other is named by its anchor's time.
+_OPENING = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -54,35 +54,6 @@ class Discovery:
     videos: DataFrame
 
 
-class _Listing(NamedTuple):
-    """A video list at one tick: its length, and the first endpoint that makes the tick fail."""
-
-    videos: int | None = 0
-    endpoint: str | None = None
-    error: str | None = None
-
-
-class _Tick(NamedTuple):
-    """What is known of a tick whatever happened before it."""
-
-    at: datetime
-    onset: bool | None
-    reason_if_cached: str | None
-    reason_if_empty: str | None
-    found: _Listing
-    stored: _Listing
-
-
-class _Decision(NamedTuple):
-    """What a tick did. ``origin`` is the tick at which its list was searched for or first read."""
-
-    tick: _Tick
-    cached: int
-    reason: str | None
-    listing: _Listing
-    origin: datetime | None
-
-
 def search_reason(cache_is_empty: Column, every: int = DEFAULTS.search_every) -> Column:
     """Why a row with ``tick_ts``, ``forced`` and ``onset`` must search; null if it need not."""
     return (
@@ -100,21 +71,16 @@ def follow_videos(
     A tick fails if a response that it needs is missing or unusable, and then leaves the cache as it
     was. ``responses`` are decoded and are read several times, so they should be checkpointed.
     """
-    spark = ticks.sparkSession
     videos = checkpointed(_video_facts(ticks, responses, snapshot, settings))
-    timeline = _timeline(ticks, responses, videos, settings)
-    if len(timeline) > 1:
-        trails = _trails(videos, local_frame(spark, _reach(timeline, settings), _REACH))
-        decisions, listed = _settle(timeline, checkpointed(trails), settings)
-    else:
-        decisions = list(_decide(timeline, {}, settings))
-        on_list = "found" if any(decision.reason for decision in decisions) else "stored"
-        listed = videos.where(on_list).withColumn("origin", F.col("tick_ts"))
-
-    log = local_frame(spark, map(_log_row, decisions), _LOG)
-    used = listed.join(log.where("ok"), ["origin", "tick_ts"], "left_semi")
-    readings = Readings(live_rows(youtube_counts(used), "youtube"), log.select(*RUNS.names))
-    return Discovery(readings, log.drop("origin"), used.select("tick_ts", "video"))
+    timeline = checkpointed(_in_stretches(_tick_facts(ticks, responses, videos, settings)))
+    log = checkpointed(
+        timeline.groupBy("stretch")
+        .cogroup(_cohorts(videos, timeline).groupBy("cohort_stretch"))
+        .applyInArrow(_walker(settings.ttl), _LOG)
+    )
+    listed = _listed_videos(videos, log)
+    readings = Readings(live_rows(youtube_counts(listed), "youtube"), log.select(*RUNS.names))
+    return Discovery(readings, log.drop("origin"), listed.select("tick_ts", "video"))
 
 
 def _video_facts(
@@ -137,126 +103,119 @@ def _video_facts(
     )
 
 
-def _trails(videos: DataFrame, reach: DataFrame) -> DataFrame:
-    """How each video of an origin's list answered at every tick within that origin's reach."""
-    lists = videos.where("found OR stored").withColumnRenamed("tick_ts", "origin")
-    followed = lists.join(reach, "origin").where("if(searched, found, stored)")
-    error = F.when(F.isnull("found"), NOT_LANDED).otherwise(F.col("error"))
-    return (
-        followed.select("origin", "tick_ts", "video")
-        .join(videos, ["tick_ts", "video"], "left")
-        .select("origin", "tick_ts", "video", "viewers", error.alias("error"))
-    )
-
-
-def _listing(member: Column) -> Column:
-    """Aggregate the looked-up videos for which ``member`` holds into a ``_Listing``."""
-    fault = F.min(F.when(member & F.col("error").isNotNull(), F.struct("video", "error")))
-    return F.struct(F.count_if(member), fault["video"], fault["error"])
-
-
-def _timeline(
+def _tick_facts(
     ticks: DataFrame, responses: DataFrame, videos: DataFrame, settings: Settings
-) -> list[_Tick]:
-    """One summary per tick in time order; its size does not depend on the number of videos."""
+) -> DataFrame:
+    """What is known of each tick whatever happened before it."""
     searches = response_runs(responses.where(F.col("kind") == "youtube_search"))
-    listings = videos.groupBy("tick_ts").agg(
-        _listing(F.col("found")).alias("found"), _listing(F.col("stored")).alias("stored")
-    )
-    summaries = (
+    unanswered = videos.where("found AND error IS NOT NULL").groupBy("tick_ts").count()
+    if_cached = search_reason(F.lit(False), settings.search_every)
+    search_error = F.when(F.isnull("ok"), NOT_LANDED).otherwise(F.col("error"))
+    return (
         ticks.join(searches, "tick_ts", "left")
-        .join(listings, "tick_ts", "left")
+        .join(unanswered, "tick_ts", "left")
         .select(
+            "tick_ts",
+            "onset",
             F.unix_micros("tick_ts").alias("at"),
-            search_reason(F.lit(False), settings.search_every).alias("if_cached"),
-            search_reason(F.lit(True), settings.search_every).alias("if_empty"),
-            *("onset", "ok", "endpoint", "error", "found", "stored"),
+            if_cached.alias("reason_if_cached"),
+            search_reason(F.lit(True), settings.search_every).alias("reason_if_empty"),
+            F.col("endpoint").alias("search_endpoint"),
+            search_error.alias("search_error"),
+            (if_cached.isNotNull() & search_error.isNull() & F.isnull("count")).alias("is_anchor"),
         )
     )
-    timeline = []
-    for row in sorted(summaries.collect()):
-        failed_search = _Listing(None, row.endpoint, row.error or NOT_LANDED)
-        found = _Listing(*row.found or ()) if row.ok else failed_search
-        stored = _Listing(*row.stored or ())
-        timeline.append(
-            _Tick(from_micros(row.at), row.onset, row.if_cached, row.if_empty, found, stored)
-        )
-    return timeline
-
-
-def _decide(
-    timeline: Sequence[_Tick],
-    carried: Mapping[tuple[datetime, datetime], _Listing],
-    settings: Settings,
-) -> Iterator[_Decision]:
-    """Apply the search rule tick by tick. ``carried`` says what is left of an origin's list."""
-    origin = refreshed_at = None
-    for tick in timeline:
-        if refreshed_at is None:
-            cache, cache_origin = tick.stored, tick.at
-        elif tick.at - refreshed_at < settings.ttl:
-            cache, cache_origin = carried.get((origin, tick.at), _Listing()), origin
-        else:
-            cache, cache_origin = _Listing(), None
-
-        reason = tick.reason_if_cached if cache.videos else tick.reason_if_empty
-        listing, listing_origin = (tick.found, tick.at) if reason else (cache, cache_origin)
-        if listing.error is None:
-            origin, refreshed_at = listing_origin, tick.at
-        yield _Decision(tick, cache.videos, reason, listing, listing_origin)
-
-
-def _reach(timeline: Sequence[_Tick], settings: Settings) -> Iterator[tuple]:
-    """For each list that could start a cache, the ticks at which that cache could be read."""
-    origins: list[tuple[datetime, bool]] = []
-    # Decisions are final up to the first good tick, because no cache has been carried yet.
-    for decision in _decide(timeline, {}, settings):
-        tick = decision.tick
-        search_works = tick.found.error is None
-        if not origins:
-            if decision.listing.error is None:
-                origins.append((tick.at, decision.reason is not None))
-        elif search_works and tick.reason_if_empty:
-            origins.append((tick.at, True))
-        yield from ((*origin, tick.at) for origin in origins)
-        if search_works and tick.reason_if_cached:
-            origins = origins[-1:]
-
-
-def _settle(
-    timeline: Sequence[_Tick], trails: DataFrame, settings: Settings
-) -> tuple[list[_Decision], DataFrame]:
-    """The final decisions, and the rows of ``trails`` whose video is still listed."""
-    failed: set[datetime] = set()
-    while True:
-        listed = _still_listed(trails, failed)
-        summaries = listed.groupBy(F.unix_micros("origin"), F.unix_micros("tick_ts"))
-        carried = {
-            (from_micros(origin), from_micros(at)): _Listing(*listing)
-            for origin, at, listing in summaries.agg(_listing(F.lit(True))).collect()
-        }
-        decisions = list(_decide(timeline, carried, settings))
-        assumed, failed = failed, {made.tick.at for made in decisions if made.listing.error}
-        if failed == assumed:
-            return decisions, listed
-
-
-def _still_listed(trails: DataFrame, failed: set[datetime]) -> DataFrame:
-    """Cut each video's trail after the first good tick at which it had no viewers."""
-    void = local_frame(
-        trails.sparkSession, [(at, True) for at in failed], schema(tick_ts=TIME, void=FLAG)
+
+
+def _in_stretches(ticks: DataFrame) -> DataFrame:
+    """Add ``stretch``. An anchor ends one stretch and begins the next, so it comes twice.
+
+    The latest anchor is looked for within the tick's day, and then among one row for each day.
+    """
+
+    def before(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    ticks = ticks.withColumn("day", utc_day("tick_ts"))
+    anchor = F.when(F.col("is_anchor"), F.col("at"))
+    days = (
+        ticks.groupBy("day")
+        .agg(F.max(anchor).alias("last"))
+        .select("day", F.max("last").over(before(Window.orderBy("day"))).alias("on_earlier_day"))
+    )
+    on_this_day = F.max(anchor).over(before(Window.partitionBy("day").orderBy("at")))
+    latest = F.coalesce(on_this_day, "on_earlier_day", F.lit(_OPENING))
+    return (
+        ticks.join(days, "day")
+        .withColumn("stretch", F.array_compact(F.array(latest, anchor)))
+        .withColumn("stretch", F.explode("stretch"))
+        .drop("day", "on_earlier_day", "is_anchor")
     )
-    deserted = F.col("error").isNull() & (F.coalesce("viewers", F.lit(0)) <= 0)
-    leaves_at = F.min(F.when(deserted & F.col("void").isNull(), F.col("tick_ts")))
+
+
+def _cohorts(videos: DataFrame, timeline: DataFrame) -> DataFrame:
+    """The number and the first id of the videos that share a ``course`` through a stretch."""
+    watched = (F.coalesce("viewers", F.lit(0)) > 0).alias("watched")
+    course = F.sort_array(F.collect_list(F.struct("at", "found", "stored", watched, "error")))
     return (
-        trails.join(void, "tick_ts", "left")
-        .withColumn("leaves_at", leaves_at.over(Window.partitionBy("origin", "video")))
-        .where(F.col("leaves_at").isNull() | (F.col("tick_ts") <= F.col("leaves_at")))
+        videos.join(timeline.selectExpr("tick_ts", "at", "stretch AS cohort_stretch"), "tick_ts")
+        .groupBy("cohort_stretch", "video")
+        .agg(course.alias("course"))
+        .groupBy("cohort_stretch", "course")
+        .agg(F.min("video").alias("video"), F.count("*").alias("size"))
     )
 
 
-def _log_row(decision: _Decision) -> tuple:
-    tick, listing = decision.tick, decision.listing
-    run = (tick.at, "youtube", listing.error is None, listing.endpoint, listing.error)
-    reason = decision.reason or "none"
-    return (*run, tick.onset, decision.cached, reason, listing.videos, decision.origin)
+def _walker(ttl: timedelta) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The walk through one stretch; a closure, so that executors need not import it."""
+    lifetime, log_schema = micros(ttl), to_arrow_schema(_LOG)
+
+    def walk(ticks: pa.Table, cohorts: pa.Table) -> pa.Table:
+        sizes, facts_at = {}, defaultdict(dict)
+        for cohort in cohorts.to_pylist():
+            sizes[cohort["video"]] = cohort["size"]
+            for fact in cohort["course"]:
+                facts_at[fact["at"]][cohort["video"]] = fact
+
+        log, cache, origin, refreshed_at = [], [], None, None
+        for tick in ticks.sort_by("at").to_pylist():
+            at, facts = tick["at"], facts_at[tick["at"]]
+            if refreshed_at is None:
+                cache, origin = [video for video in facts if facts[video]["stored"]], at
+            elif at - refreshed_at >= lifetime:
+                cache, origin = [], None
+            reason = tick["reason_if_cached" if cache else "reason_if_empty"]
+            listed = [video for video in facts if facts[video]["found"]] if reason else cache
+
+            if reason and tick["search_error"]:
+                length, endpoint, error = None, tick["search_endpoint"], tick["search_error"]
+            else:
+                errors = {v: facts[v]["error"] if v in facts else NOT_LANDED for v in listed}
+                endpoint = min((video for video in listed if errors[video]), default=None)
+                length, error = sum(map(sizes.get, listed)), errors.get(endpoint)
+            run = {"source": "youtube", "ok": not error, "endpoint": endpoint, "error": error}
+            decision = {"cached": sum(map(sizes.get, cache)), "search_reason": reason or "none"}
+
+            if not error:
+                cache = [video for video in listed if facts[video]["watched"]]
+                origin, refreshed_at = at if reason else origin, at
+            if at != tick["stretch"]:
+                log.append({**tick, **run, **decision, "listed": length, "origin": origin})
+        return pa.Table.from_pylist(log, log_schema)
+
+    return walk
+
+
+def _listed_videos(videos: DataFrame, log: DataFrame) -> DataFrame:
+    """Each good tick's videos: its origin's list, less those that a good tick found deserted."""
+    good = log.where("ok AND origin IS NOT NULL").select("tick_ts", "origin", "search_reason")
+    on_list = F.when(F.col("search_reason") == "none", F.col("stored")).otherwise(F.col("found"))
+    at_origin = F.unix_micros("tick_ts") == F.col("origin")
+    deserted = F.coalesce("viewers", F.lit(0)) <= 0
+    trail = Window.partitionBy("origin", "video").orderBy("tick_ts")
+    has_left = F.count_if(deserted).over(trail.rowsBetween(Window.unboundedPreceding, -1)) > 0
+    return (
+        videos.join(good, "tick_ts")
+        .withColumn("is_listed", F.bool_or(at_origin & on_list).over(trail) & ~has_left)
+        .where("is_listed")
+    )

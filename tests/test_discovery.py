@@ -79,6 +79,20 @@ def test_random_evenings(spark, seed, trouble):
     assert on_spark(spark, *evening) == one_at_a_time(*evening)
 
 
+def test_days_of_ticks_with_a_search_outage(spark):
+    random, videos = Random(0), "abcd"
+    times = [at("00:00:02") + number * MINUTE for number in range(5000)]
+    outage = set(times[1000:3200])
+    searches = {time: REFUSED if time in outage else list(videos) for time in times[::10]}
+    lookups = {
+        (time, video): random.choices([9, 0, REFUSED], [1, 0.002 * (video > "b"), 0.01])[0]
+        for time in times
+        for video in videos
+    }
+    days = ([(time, False, random.random() < 0.1) for time in times], searches, lookups, {})
+    assert on_spark(spark, *days) == one_at_a_time(*days)
+
+
 def test_each_failure_keeps_the_video_that_causes_the_next(spark):
     videos = "abcdef"
     times = [at("12:00") + number * MINUTE for number in range(len(videos) + 2)]
