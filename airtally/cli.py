@@ -65,7 +65,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit("no tick has landed; give --as-of")
     forced_tick = landed.ticks.where(F.col("forced") & (F.col("tick_ts") == as_of))
     options = {"force": args.force or not forced_tick.isEmpty(), "dry_run": args.dry_run}
-    run = run_minute(store, landed.polls, landed.required, as_of, _settings(args), **options)
+    polls = landed.polls_around(as_of)
+    run = run_minute(store, polls, landed.required, as_of, _settings(args), **options)
     for failed in run.readings.runs.where("NOT ok").collect():
         log.error("%s failed on %s: %s", failed.source, failed.endpoint, failed.error)
     if args.dry_run:
@@ -101,13 +102,20 @@ def _import_counts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold the stored log into the reach sketches; with --day, also compact that day's history."""
+    """Fold the stored log into the reach sketches, and optionally compact the history."""
     store = Store(spark, args.store)
     maintenance.summarise_reach(store, store.loads.read())
-    if args.day:
+    if args.day or args.all_days:
         maintenance.compact_history(store, args.day)
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the landed responses to the store's archive, and scrub the expired addresses."""
+    store = Store(spark, args.store)
+    store.polls.insert_new(Landed(spark, args.landed).polls)
+    maintenance.scrub_responses(store, args.as_of or datetime.now(UTC), since=args.since)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on folders in which Parquet files arrive."""
     job, inputs = STREAMS[args.job]
@@ -180,7 +188,12 @@ def _parser() -> argparse.ArgumentParser:
     option("files", help="file, folder or pattern of the dumps")
 
     option = add("tidy", _tidy, store)
-    option("--day", type=date.fromisoformat, help="a finished UTC day")
+    option("--day", type=date.fromisoformat, help="compact this finished UTC day")
+    option("--all-days", action="store_true", help="compact every day; no run may be writing")
+
+    option = add("archive", _archive, store, landed)
+    option("--as-of", type=_utc_time, help="when the retention ends; now by default")
+    option("--since", type=_utc_time, help="leave the hours before this time unread")
 
     option = add("stream", _stream, store, settings)
     option("job", choices=STREAMS)

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.jobs.enabled import for_enabled
+from airtally.jobs.enabled import for_enabled, measure_enabled
 from airtally.jobs.hls import recount_history
 from airtally.jobs.maintenance import purge_loads
 from airtally.jobs.polled import measure_landed, measure_ticks
-from airtally.jobs.saving import append_history, publish, save_readings, tick_metrics
+from airtally.jobs.saving import append_history, publish, save_each_source, tick_metrics
 from airtally.operators.hls import tick_viewers
 from airtally.operators.metrics import fill_required_metrics, stream_metrics, youtube_total
 from airtally.operators.readings import Readings, hls_readings
@@ -25,6 +25,9 @@ def catch_up(
 
     Unlike a backfill this follows the video cache, replaces the snapshot and purges the log. It
     costs one recount and one pass over the responses however many ticks were missed.
+
+    A table that cannot be read or written fails its source at all ticks, and no other source. In
+    strict mode the first failure is raised, once the ticks before it are stored and published.
     """
 
     def of_hls() -> Readings:
@@ -32,14 +35,17 @@ def catch_up(
         recount_history(store, loads)
         return hls_readings(checkpointed(tick_viewers(loads, ticks, settings.window)), ticks)
 
-    def of_polled() -> Readings:
+    def of_polled() -> dict[str, Readings]:
         return measure_ticks(store, polls.join(ticks, "tick_ts", "left_semi"), ticks, settings)
 
-    readings = Readings.combined(for_enabled(store, settings, hls=of_hls, polled=of_polled))
-    save_readings(store, readings)
-    metrics = publish(store, tick_metrics(readings, required, ticks, settings), settings.host)
+    measured = measure_enabled(store, ticks, settings, hls=of_hls, polled=of_polled)
+    readings, failure = save_each_source(store, measured, ticks, settings)
+    completed = ticks.where(F.col("tick_ts") < failure.tick_ts) if failure else ticks
+    metrics = publish(store, tick_metrics(readings, required, completed, settings), settings.host)
+    if failure:
+        raise failure
     # Last, because a repeat after a stop needs the loads of the earliest ticks again.
-    if "hls" in settings.sources and (newest := instant(ticks, F.max("tick_ts"))):
+    if newest := instant(readings.runs.where("source = 'hls' AND ok"), F.max("tick_ts")):
         purge_loads(store, newest - settings.retention)
     return metrics
 

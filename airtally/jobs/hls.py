@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from airtally.jobs.maintenance import PURGED_BEFORE, purge_loads
 from airtally.jobs.saving import save_readings
-from airtally.operators.history import merge_keeping_max
+from airtally.operators.history import changed_counts
 from airtally.operators.hls import current_viewers, minute_viewers
 from airtally.operators.readings import Readings
 from airtally.plans.staging import checkpointed, concurrently, local_frame
-from airtally.schemas import HISTORY, RUNS
+from airtally.schemas import RUNS
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store, in_hours
 
@@ -41,11 +41,12 @@ def recount_history(store: Store, loads: DataFrame) -> None:
     """Overwrite the history with the per-minute counts of ``loads``.
 
     Minutes that begin before the last purge's cutoff are no longer whole in the log, so there a
-    recount may raise a stored count but not lower it.
+    recount may raise a stored count but not lower it. Days without a change are not rewritten.
     """
-    purged_before = store.mark(PURGED_BEFORE)
-    merge = partial(merge_keeping_max, before=purged_before) if purged_before else None
-    store.history.upsert(checkpointed(minute_viewers(loads)), merge)
+    history = store.history
+    recount = checkpointed(minute_viewers(loads))
+    stored = history.read(within=history.touched_by(recount))
+    history.upsert(checkpointed(changed_counts(stored, recount, store.mark(PURGED_BEFORE))))
 
 
 def measure_hls(store: Store, as_of: datetime, settings: Settings = DEFAULTS) -> Readings:
@@ -53,9 +54,3 @@ def measure_hls(store: Store, as_of: datetime, settings: Settings = DEFAULTS) ->
     recent = store.loads.read(in_hours(as_of - settings.window, as_of))
     counts = checkpointed(current_viewers(recent, as_of, settings.window))
     return Readings(counts, local_frame(store.spark, [(as_of, "hls", True, None, None)], RUNS))
-
-
-def failed_hls(store: Store, as_of: datetime, error: Exception) -> Readings:
-    """The readings of an HLS run that could not read or write its tables."""
-    run = (as_of, "hls", False, store.loads.path, f"{type(error).__name__}: {error}".split("\n")[0])
-    return Readings(local_frame(store.spark, [], HISTORY), local_frame(store.spark, [run], RUNS))

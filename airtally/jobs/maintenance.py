@@ -1,6 +1,6 @@
 """Filling a new store, and keeping an old one small."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -11,14 +11,18 @@ from airtally.functions.aggregates import time_span
 from airtally.operators.hls import expired
 from airtally.plans.staging import checkpointed, concurrently
 from airtally.schemas import HISTORY
+from airtally.settings import DEFAULTS
 from airtally.sources.store import Store, in_hours
+from airtally.sources.table import ROWS_PER_FILE, WHOLE_TABLE
 
 # The log holds every load from this instant on; earlier minutes may have lost some.
 PURGED_BEFORE = "purged_before"
 
+_ADDRESS = r"(?s)<address>.*?(</address>|\z)"
+
 
 def adopt(store: Store, **tables: DataFrame) -> Store:
-    """Copy existing ``loads``, ``history`` or ``snapshot`` rows into a store that has none."""
+    """Copy ``loads``, ``polls``, ``history`` or ``snapshot`` rows into a store that has none."""
     if taken := [name for name in tables if getattr(store, name).exists()]:
         raise FileExistsError(f"{store.root} already holds {', '.join(taken)}")
     copies = (partial(getattr(store, name).append, rows) for name, rows in tables.items())
@@ -27,7 +31,7 @@ def adopt(store: Store, **tables: DataFrame) -> Store:
 
 
 def purge_loads(store: Store, cutoff: datetime) -> None:
-    """Delete the loads from before ``cutoff``, set-aside ones included, so no address is kept.
+    """Delete the loads from before ``cutoff`` from every table that holds some.
 
     The cutoff is noted first, so that no later recount trusts a minute that lost loads.
     """
@@ -37,6 +41,27 @@ def purge_loads(store: Store, cutoff: datetime) -> None:
     old_folders = in_hours(None, cutoff)
     store.loads.delete(expired("ts", cutoff), old_folders)
     store.rejected_loads.delete(expired("landed_at", cutoff), old_folders)
+    store.session_loads.delete(expired("ts", cutoff), old_folders)
+    store.waiting_loads.delete(expired("ts", cutoff), F.lit(True))
+
+
+def scrub_responses(
+    store: Store,
+    as_of: datetime,
+    retention: timedelta = DEFAULTS.retention,
+    since: datetime | None = None,
+) -> None:
+    """Empty the client addresses of the stored RTMP pages that are older than ``retention``.
+
+    The pages are edited as text, so broken ones are scrubbed too and all else stays as it landed.
+    Only hours that still hold such an address are rewritten, and none before ``since`` is read.
+    """
+    is_expired = (F.col("kind") == "rtmp") & (F.col("tick_ts") < as_of - retention)
+    emptied = F.regexp_replace("body", _ADDRESS, "<address>$1")
+    body = F.when(is_expired, emptied).otherwise(F.col("body"))
+    old_pages = (F.col("family") == "rtmp") & in_hours(since, as_of - retention)
+    store.polls.update("body", body, old_pages)
+    store.waiting_polls.update("body", body, F.lit(True))
 
 
 def summarise_reach(store: Store, loads: DataFrame) -> None:
@@ -44,9 +69,21 @@ def summarise_reach(store: Store, loads: DataFrame) -> None:
     store.reach.upsert(checkpointed(hourly_sketches(loads)), merge_sketches)
 
 
-def compact_history(store: Store, day: date) -> None:
-    """Merge the files that a finished day's runs appended to the history."""
-    store.history.compact(F.col("utc_day") == day)
+def compact_history(
+    store: Store, day: date | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Merge the small files that appends left in the history, on one ``day`` or on all.
+
+    Days that are compact already are left alone. Folders are not swapped atomically, so their rows
+    are set aside first, and the next call puts back whatever a stop has lost.
+    """
+    history, set_aside = store.history, store.table("history_being_compacted", HISTORY)
+    if set_aside.exists(WHOLE_TABLE):
+        history.insert_new(set_aside.read())
+    if days := history.fragmented(F.col("utc_day") == day if day else None, rows_per_file):
+        set_aside.overwrite(history.read(within=days))
+        history.overwrite_compactly(set_aside.read(), rows_per_file)
+    set_aside.clear(WHOLE_TABLE)
 
 
 def export_history(store: Store, history: DataFrame) -> DataFrame:

@@ -6,16 +6,14 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.jobs.enabled import for_enabled
-from airtally.jobs.hls import count_log, failed_hls, measure_hls
+from airtally.jobs.enabled import measure_enabled
+from airtally.jobs.hls import count_log, measure_hls
 from airtally.jobs.maintenance import purge_loads
 from airtally.jobs.polled import measure_ticks
-from airtally.jobs.saving import publish, save_readings, tick_metrics
+from airtally.jobs.saving import publish, save_each_source, tick_metrics
 from airtally.operators.readings import Readings
 from airtally.plans.staging import local_frame
 from airtally.schemas import TICKS
@@ -48,8 +46,9 @@ def run_minute(
 ) -> MinuteRun:
     """Run the tick ``as_of``. A run that was stopped anywhere is finished by running it again.
 
-    A failed source keeps its stored rows and publishes 0 for its required series. In strict mode it
-    raises ``SourceFailure`` instead, once the sources before it are stored; nothing is published.
+    An unusable response, or any error in reading, counting or storing a source, fails that source
+    alone: it keeps its snapshot and publishes 0 for its required series. In strict mode it raises
+    ``SourceFailure`` instead, once the sources before it are stored; nothing is published.
 
     Args:
         store: The tables to read and update.
@@ -59,24 +58,26 @@ def run_minute(
         settings: Enabled sources, published HLS method, host and time limits.
         force: Search for videos even if no search is due.
         dry_run: Return what a real run would, and write nothing.
-        after_step: Told each of ``STEPS`` when it is complete; it stops the run by raising.
+        after_step: Told each of ``STEPS`` when complete; ``InterruptedError`` stops the run.
     """
     as_of = as_of.astimezone(UTC)
     tick = local_frame(store.spark, [(as_of, force)], TICKS)
 
     responses = polls.where(F.col("tick_ts") == as_of)
-    parts = for_enabled(
+    measured = measure_enabled(
         store,
+        tick,
         settings,
         hls=partial(_run_hls, store, as_of, settings, dry_run, after_step),
         polled=partial(measure_ticks, store, responses, tick, settings, dry_run=dry_run),
     )
-    readings = Readings.combined(parts)
     after_step("measured")
 
-    failure = readings.first_failure() if settings.strict else None
-    if not dry_run:
-        save_readings(store, readings.until(failure) if failure else readings)
+    if dry_run:
+        readings = Readings.combined(measured.values())
+        failure = readings.first_failure() if settings.strict else None
+    else:
+        readings, failure = save_each_source(store, measured, tick, settings)
         after_step("saved")
     if failure:
         raise failure
@@ -95,15 +96,11 @@ def _run_hls(
     dry_run: bool,
     after_step: Callable[[str], None],
 ) -> Readings:
-    """Recount, purge and measure. A table that cannot be read or written fails HLS alone."""
-    try:
-        if dry_run:
-            return measure_hls(store, as_of, settings)
-        readings = count_log(store, as_of, settings)
-        after_step("recounted")
-        purge_loads(store, as_of - settings.retention)
-        after_step("purged")
-        return readings
-    except (PySparkException, Py4JJavaError) as error:
-        log.exception("hls failed at %s", as_of.isoformat())
-        return failed_hls(store, as_of, error)
+    """Recount and measure, and purge once the counts are stored."""
+    if dry_run:
+        return measure_hls(store, as_of, settings)
+    readings = count_log(store, as_of, settings)
+    after_step("recounted")
+    purge_loads(store, as_of - settings.retention)
+    after_step("purged")
+    return readings

@@ -1,13 +1,17 @@
 """The RTMP, Icecast and YouTube jobs, for one tick or many."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from concurrent.futures import Future
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import EPOCH, shift, utc_day
+from airtally.functions.clock import EPOCH
+from airtally.jobs.enabled import isolated
 from airtally.jobs.saving import publish, save_readings, tick_metrics
 from airtally.operators.discovery import Discovery, follow_videos
 from airtally.operators.onset import with_watched_onset
@@ -16,9 +20,16 @@ from airtally.operators.readings import (
     Readings,
     SourceFailure,
     polled_readings,
+    with_finite_totals,
     with_unpolled,
 )
-from airtally.plans.staging import checkpointed, concurrently, instant, local_frame
+from airtally.plans.staging import (
+    background_steps,
+    checkpointed,
+    concurrently,
+    instant,
+    local_frame,
+)
 from airtally.schemas import KIND_SOURCE, SNAPSHOT
 from airtally.settings import Settings
 from airtally.sources.responses import decode
@@ -27,6 +38,28 @@ from airtally.sources.store import Store
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Past:
+    """How to read what YouTube's decisions depend on.
+
+    Attributes:
+        sightings: Gives history rows that include the RTMP counts since an instant.
+        videos: Gives the snapshot's YouTube rows.
+    """
+
+    sightings: Callable[[datetime], DataFrame]
+    videos: Callable[[], DataFrame]
+
+    @classmethod
+    def in_store(cls, store: Store) -> "Past":
+        """The past as a store holds it."""
+
+        def sightings(since: datetime) -> DataFrame:
+            return store.history.read(F.col("utc_day") >= since.date(), within=[("rtmp",)])
+
+        return cls(sightings, partial(store.snapshot.read_partition, "youtube"))
+
+
 @dataclass(frozen=True)
 class OpeningCache:
     """The snapshot's YouTube rows as they were before ``first_tick``.
@@ -41,14 +74,14 @@ class OpeningCache:
     is_kept: bool
 
     @classmethod
-    def load(cls, store: Store, ticks: DataFrame) -> "OpeningCache":
+    def load(cls, store: Store, ticks: DataFrame, past: Past) -> "OpeningCache":
         """The rows kept by an earlier attempt at these ticks, or else those of the snapshot."""
         first_tick = instant(ticks, F.min("tick_ts")) or EPOCH
         if store.opening_cache.exists():
             kept = store.opening_cache.read(F.col("first_tick") == first_tick)
             if not kept.isEmpty():
                 return cls(store, first_tick, kept.drop("first_tick"), is_kept=True)
-        return cls(store, first_tick, store.snapshot.read_partition("youtube"), is_kept=False)
+        return cls(store, first_tick, past.videos(), is_kept=False)
 
     def keep(self) -> None:
         """Store the rows, with a blank one so that an empty cache leaves a trace too."""
@@ -89,38 +122,65 @@ def discover(
     settings: Settings,
     *,
     dry_run: bool = False,
+    past: Past | None = None,
+    rtmp: Readings | None = None,
 ) -> Discovery:
-    """Follow YouTube through ``ticks``. An onset sees the stored and the new RTMP counts."""
-    cache = OpeningCache.load(store, ticks)
+    """Follow YouTube through ``ticks``.
+
+    An onset sees the stored RTMP counts and the new ones, which are taken from ``responses`` unless
+    given as ``rtmp``. If those cannot be read, no onset is known and YouTube goes on without.
+    """
+    past = past or Past.in_store(store)
+    cache = OpeningCache.load(store, ticks, past)
+
+    def with_onsets() -> DataFrame:
+        try:
+            stored = past.sightings(cache.first_tick - settings.onset_lookback)
+            new = (rtmp or polled_readings(responses, ["rtmp"], settings.rtmp_app)).counts
+            return checkpointed(with_watched_onset(ticks, stored.unionByName(new), settings))
+        except Exception:
+            log.exception("the RTMP counts cannot be read, so no onset is known")
+            return ticks.withColumn("onset", F.lit(None).cast("boolean"))
 
     def follow() -> Discovery:
-        first_day = utc_day(shift(F.lit(cache.first_tick), -settings.onset_lookback))
-        stored = store.history.read(F.col("utc_day") >= first_day, within=[("rtmp",)])
-        new = polled_readings(responses, ["rtmp"], settings.rtmp_app).counts
-        prompted = with_watched_onset(ticks, stored.unionByName(new), settings)
-        return follow_videos(prompted, responses, cache.rows, settings)
+        return follow_videos(with_onsets(), responses, cache.rows, settings)
 
     return follow() if dry_run else concurrently(store.spark, follow, cache.keep)[0]
 
 
 def measure_ticks(
-    store: Store, polls: DataFrame, ticks: DataFrame, settings: Settings, *, dry_run: bool = False
-) -> Readings:
-    """Readings at ``ticks`` from their ``polls``, with YouTube's video cache in play."""
-    responses = decode_sources(polls, settings)
-    servers = [source for source in settings.polled_sources if source != "youtube"]
-
-    def of_servers() -> Readings:
-        readings = polled_readings(responses, servers, settings.rtmp_app)
-        return with_unpolled(readings, ticks, servers).checkpointed()
+    store: Store,
+    polls: DataFrame,
+    ticks: DataFrame,
+    settings: Settings,
+    *,
+    dry_run: bool = False,
+    past: Past | None = None,
+) -> dict[str, Readings]:
+    """Each enabled polled source's readings at ``ticks``, with YouTube's video cache in play.
 
-    def of_videos() -> Readings:
-        return discover(store, responses, ticks, settings, dry_run=dry_run).readings.checkpointed()
+    Every source is parsed and counted on its own, so that an error fails no other.
+    """
 
-    steps = [of_servers] if servers else []
-    if "youtube" in settings.sources:
-        steps.append(of_videos)
-    return Readings.combined(concurrently(store.spark, *steps))
+    def responses_of(source: str) -> DataFrame:
+        return decode_sources(polls, replace(settings, sources=(source,)))
+
+    def of_servers(source: str) -> Readings:
+        readings = polled_readings(responses_of(source), [source], settings.rtmp_app)
+        return with_unpolled(readings, ticks, [source]).checkpointed()
+
+    def of_videos(source: str) -> Readings:
+        responses = responses_of(source)
+        rtmp = running["rtmp"].result() if "rtmp" in running else None
+        found = discover(store, responses, ticks, settings, dry_run=dry_run, past=past, rtmp=rtmp)
+        return with_finite_totals(found.readings).checkpointed()
+
+    running: dict[str, Future[Readings]] = {}
+    with background_steps(store.spark) as start:
+        for source in settings.polled_sources:
+            measure = partial(of_videos if source == "youtube" else of_servers, source)
+            running[source] = start(partial(isolated, source, ticks, measure))
+    return {source: readings.result() for source, readings in running.items()}
 
 
 def collect_landed(store: Store, polls: DataFrame, settings: Settings) -> Readings:

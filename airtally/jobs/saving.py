@@ -1,5 +1,6 @@
 """Storing readings and publishing their metrics. Every step here can be repeated."""
 
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 from operator import or_
 
@@ -7,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import from_micros
+from airtally.jobs.enabled import isolated
 from airtally.operators.metrics import (
     fill_required_metrics,
     metric_lines,
     stream_metrics,
     youtube_total,
 )
-from airtally.operators.readings import Readings
+from airtally.operators.readings import Readings, SourceFailure
 from airtally.plans.staging import checkpointed, concurrently
+from airtally.schemas import SOURCES
 from airtally.settings import Settings
 from airtally.sources.store import Store
 
@@ -29,6 +32,45 @@ def save_readings(store: Store, readings: Readings) -> None:
     )
 
 
+def save_each_source(
+    store: Store,
+    measured: Mapping[str, Readings],
+    ticks: DataFrame,
+    settings: Settings,
+    save: Callable[[str, Readings], None] | None = None,
+) -> tuple[Readings, SourceFailure | None]:
+    """Store each source's readings on their own, record the runs and return what was stored.
+
+    A source whose history cannot be written keeps its snapshot too, and counts as failed at all
+    ``ticks``. In strict mode nothing after the first failure is stored, and that is returned as
+    well. ``save`` stores one source somewhere other than in ``store``.
+    """
+
+    def saved(source: str, readings: Readings) -> Readings:
+        def write() -> Readings:
+            if save:
+                save(source, readings)
+            else:
+                append_history(store, readings.counts)
+                replace_snapshot(store, readings)
+            return readings
+
+        return isolated(source, ticks, write)
+
+    failure = None
+    if settings.strict:
+        parts, failure = [], Readings.combined(measured.values()).first_failure()
+        for source in sorted(measured, key=SOURCES.index):
+            reached = measured[source].until(failure) if failure else measured[source]
+            parts.append(saved(source, reached))
+            failure = parts[-1].first_failure() or failure
+    else:
+        parts = concurrently(store.spark, *(partial(saved, *part) for part in measured.items()))
+    readings = Readings.combined(parts)
+    store.runs.upsert(readings.runs)
+    return readings, failure
+
+
 def append_history(store: Store, counts: DataFrame) -> None:
     """Add the polled counts whose key is not stored yet. HLS history is kept by minute instead."""
     store.history.insert_new(counts.where(F.col("source") != "hls"))

@@ -15,7 +15,8 @@ def icecast_mounts(responses: DataFrame) -> DataFrame:
 def icecast_counts(responses: DataFrame) -> DataFrame:
     """Listeners per tick and stream, summed over the servers whose document is usable.
 
-    Where mounts of one server share a name, the last one that has listeners stands for it.
+    Where mounts of one server share a name, the last one that has listeners stands for it. A sum
+    that overflows is null.
     """
     return (
         icecast_mounts(responses)
@@ -23,5 +24,5 @@ def icecast_counts(responses: DataFrame) -> DataFrame:
         .groupBy("tick_ts", "endpoint", "stream")
         .agg(F.max_by("listeners", "pos").alias("listeners"))
         .groupBy("tick_ts", "stream")
-        .agg(F.sum("listeners").alias("viewers"))
+        .agg(F.try_sum("listeners").alias("viewers"))
     )

@@ -1,6 +1,6 @@
 """What the sources measured at each tick, and which of them failed."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -20,6 +20,7 @@ from airtally.settings import DEFAULTS
 COUNTED_KIND = {"rtmp": "rtmp", "icecast": "icecast", "youtube": "youtube_video"}
 
 NOT_POLLED = "not_polled"
+OVERFLOW = "overflow"
 
 
 class SourceFailure(Exception):
@@ -43,7 +44,7 @@ class Readings:
     runs: DataFrame
 
     @classmethod
-    def combined(cls, parts: Sequence["Readings"]) -> "Readings":
+    def combined(cls, parts: Collection["Readings"]) -> "Readings":
         """The readings of several sources as one."""
         return cls(
             reduce(DataFrame.unionByName, (part.counts for part in parts)),
@@ -82,10 +83,23 @@ def polled_readings(
     to each tick's video list.
     """
     counted = responses.where(F.col("kind").isin([COUNTED_KIND[name] for name in sources]))
-    runs = response_runs(counted)
+    verdicts = counted.select(*RUN_KEY, "endpoint", "error")
+    if summed := [name for name in sources if name != "youtube"]:
+        verdicts = verdicts.union(_overflows(usable_counts(responses, summed, rtmp_app)))
+    runs = response_runs(verdicts)
     return Readings(isolate_failures(usable_counts(responses, sources, rtmp_app), runs), runs)
 
 
+def with_finite_totals(readings: Readings) -> Readings:
+    """The readings, with each run failed whose counts add up to more than a bigint holds."""
+    totals = readings.counts.groupBy("ts", "source").agg(
+        F.try_sum("viewers").alias("viewers"), F.max_by("stream", "viewers").alias("stream")
+    )
+    verdicts = readings.runs.select(*RUN_KEY, "endpoint", "error").union(_overflows(totals))
+    runs = response_runs(verdicts)
+    return Readings(isolate_failures(readings.counts, runs), runs)
+
+
 def usable_counts(
     responses: DataFrame, sources: Sequence[str] = POLLED_SOURCES, rtmp_app: str = DEFAULTS.rtmp_app
 ) -> DataFrame:
@@ -100,10 +114,17 @@ def usable_counts(
 
 def hls_readings(viewers: DataFrame, ticks: DataFrame) -> Readings:
     """Readings from the ``hls.tick_viewers`` of ``ticks``. A tick without loads succeeds too."""
-    source, no_text = F.lit("hls").alias("source"), F.lit(None).cast("string")
+    source = F.lit("hls").alias("source")
     counts = viewers.select(F.col("tick_ts").alias("ts"), source, "stream", "method", "viewers")
-    runs = ticks.select("tick_ts", source, F.lit(True), no_text, no_text).toDF(*RUNS.names)
-    return Readings(counts, runs)
+    return Readings(counts, equal_runs(ticks, ["hls"], ok=True))
+
+
+def equal_runs(
+    ticks: DataFrame, sources: Sequence[str], ok: bool | None, error: str | None = None
+) -> DataFrame:
+    """The same outcome for each of ``sources`` at every tick."""
+    outcome = (F.lit(ok).cast("boolean"), *(F.lit(text).cast("string") for text in (None, error)))
+    return ticks.select("tick_ts", F.explode(F.lit(list(sources))), *outcome).toDF(*RUNS.names)
 
 
 def live_rows(counts: DataFrame, source: str) -> DataFrame:
@@ -141,5 +162,10 @@ def isolate_failures(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return rows.join(failed, ["ts", "source"], "left_anti")
 
 
+def _overflows(counts: DataFrame) -> DataFrame:
+    """A verdict for every sum that overflowed; its stream takes the place of an endpoint."""
+    return counts.where(F.isnull("viewers")).select("ts", "source", "stream", F.lit(OVERFLOW))
+
+
 def _turn() -> Column:
     return F.array_position(F.lit(list(SOURCES)), F.col("source"))

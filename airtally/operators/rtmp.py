@@ -23,17 +23,17 @@ def rtmp_edge_viewers(live_streams: DataFrame) -> DataFrame:
     One client of each stream element is its publisher. An element without further clients is
     dropped before the sum, so that one with no publisher cannot take a viewer from another.
     """
-    return (
-        live_streams.where(F.col("nclients") > 1)
-        .groupBy("tick_ts", "endpoint", "stream")
-        .agg(F.sum(F.col("nclients") - 1).alias("viewers"))
-    )
+    return _viewers(live_streams, "tick_ts", "endpoint", "stream")
 
 
 def rtmp_counts(responses: DataFrame, app: str = DEFAULTS.rtmp_app) -> DataFrame:
-    """Viewers per tick and stream, summed over the edges whose page is usable."""
-    edges = rtmp_edge_viewers(rtmp_live_streams(responses, app))
-    return edges.groupBy("tick_ts", "stream").agg(F.sum("viewers").alias("viewers"))
+    """Viewers per tick and stream, summed over the edges whose page is usable; null on overflow."""
+    return _viewers(rtmp_live_streams(responses, app), "tick_ts", "stream")
+
+
+def _viewers(live_streams: DataFrame, *keys: str) -> DataFrame:
+    watched = live_streams.where(F.col("nclients") > 1)
+    return watched.groupBy(*keys).agg(F.try_sum(F.col("nclients") - 1).alias("viewers"))
 
 
 def _streams(responses: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The batch jobs, each run on a working copy of the landed tables."""
 
 from contextlib import suppress
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from airtally.plans.staging import checkpointed, instant, local_frame
 from airtally.queries.studio import (
     DRY_RUN_AT,
     RUN_AT,
+    SCRUB_AT,
     STUDIO,
     empty_store,
     only,
@@ -140,6 +141,18 @@ def purge_loads(spark: SparkSession, data_dir: str, as_of: datetime = RUN_AT) ->
     return store.loads.read()
 
 
+def scrub_response_addresses(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SCRUB_AT,
+    retention: timedelta = STUDIO.retention,
+) -> DataFrame:
+    """Archive the responses, empty the addresses of expired RTMP pages, and return the archive."""
+    store = working_copy(Landed(spark, data_dir), "polls")
+    maintenance.scrub_responses(store, as_of, retention)
+    return store.polls.read()
+
+
 def merge_history_keep_max(
     spark: SparkSession, data_dir: str, as_of: datetime = RUN_AT
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from airtally.queries.responses_sql import (
     YOUTUBE_COUNTS,
     YOUTUBE_WALK,
 )
-from airtally.queries.studio import DRY_RUN_AT, RUN_AT
+from airtally.queries.studio import DRY_RUN_AT, RUN_AT, SCRUB_AT
 
 PURGE_CUTOFF = f"TIMESTAMPTZ '{RUN_AT}' - INTERVAL 12 HOUR"
 
@@ -225,3 +225,15 @@ FULL JOIN (
     QUALIFY row_id = max(row_id) OVER (PARTITION BY ts, source, stream, method)
 ) winner USING (ts, source, stream, method)
 """
+
+SCRUB_RESPONSE_ADDRESSES = f"""
+SELECT tick_ts, kind, endpoint, status_code,
+       if(kind = 'rtmp' AND tick_ts < TIMESTAMPTZ '{SCRUB_AT}' - INTERVAL 12 HOUR,
+          array_to_string(
+              [split_part(part, '<address>', 1) || if(contains(part, '<address>'), '<address>', '')
+               FOR part IN string_split(body, '</address>')],
+              '</address>'
+          ),
+          body) AS body
+FROM status_polls
+"""

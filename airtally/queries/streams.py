@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.queries.studio import STUDIO, empty_store, stored_rows, working_copy
-from airtally.schemas import HISTORY, HISTORY_KEY
+from airtally.schemas import HISTORY_KEY
 from airtally.sources.landed import Landed
 from airtally.streaming.ingest import ingest_loads
 from airtally.streaming.minutes import correct_history, count_minutes, running_counts
 from airtally.streaming.replay import Feed, replay
-from airtally.streaming.sessions import SESSIONS, stored_sessions, track_sessions
+from airtally.streaming.sessions import stored_sessions, track_sessions
 from airtally.streaming.starts import announce_starts, announced_starts
 from airtally.streaming.ticked import keep_current_viewers, keep_live_counts, tick_snapshots
 
@@ -28,7 +28,7 @@ def stream_minute_viewers(spark: SparkSession, data_dir: str, batches: int = BAT
     """Count viewers per minute as loads arrive, and return the final counts."""
     landed, store = Landed(spark, data_dir), empty_store(spark)
     replay(partial(count_minutes, store=store), Feed(landed.loads, "landed_at"), batches=batches)
-    return running_counts(store).read().select(*HISTORY.names)
+    return running_counts(store)
 
 
 def stream_late_corrections(
@@ -65,7 +65,7 @@ def stream_viewer_sessions(spark: SparkSession, data_dir: str, batches: int = BA
     """Maintain viewing sessions as loads arrive, and return them, open ones included."""
     landed, store = Landed(spark, data_dir), empty_store(spark)
     replay(partial(track_sessions, store=store), Feed(landed.loads, "landed_at"), batches=batches)
-    return stored_sessions(store).read().select(*SESSIONS.names)
+    return stored_sessions(store).read()
 
 
 def stream_broadcast_starts(

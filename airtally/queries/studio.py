@@ -18,6 +18,7 @@ STUDIO = Settings(host="studio", watched_stream="tv-1080")
 # Default times for the queries that run a single tick.
 RUN_AT = datetime(2025, 3, 14, 22, 57, 2, tzinfo=UTC)
 DRY_RUN_AT = datetime(2025, 3, 14, 23, 4, 1, tzinfo=UTC)
+SCRUB_AT = datetime(2025, 3, 15, 13, 0, 2, tzinfo=UTC)
 
 
 def only(*sources: str) -> Settings:

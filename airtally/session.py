@@ -13,6 +13,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Old versions of a stream's state hold addresses that the newest has forgotten.
+    "spark.sql.streaming.minBatchesToRetain": "2",
     # A run is many short jobs, so what it costs to build and compile their plans matters.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

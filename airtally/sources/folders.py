@@ -21,16 +21,26 @@ class Folder:
         """Whether anything is at this path."""
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """The number of bytes at or below this path."""
-        return self._system.getContentSummary(self._path).getLength()
+    def move_files_to(self, target: "Folder") -> None:
+        """Move the data files below this folder to the same places below ``target``."""
+        pending = [(self._path, target._path)]
+        while pending:
+            source, destination = pending.pop()
+            self._system.mkdirs(destination)
+            for entry in self._system.listStatus(source):
+                path = entry.getPath()
+                moved = destination.suffix(f"/{path.getName()}")
+                if entry.isDirectory():
+                    pending.append((path, moved))
+                elif path.getName() != "_SUCCESS" and not self._system.rename(path, moved):
+                    raise OSError(f"could not move {path} to {moved}")
 
 
 class TemporaryFolder(Folder):
     """A folder that is made on entering a ``with`` block and removed on leaving it."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/run-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "run") -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
 
     def __enter__(self) -> "TemporaryFolder":
         self._system.mkdirs(self._path)

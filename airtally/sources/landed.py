@@ -1,6 +1,7 @@
 """The Parquet tables that collectors land in one folder, read with their declared schemas."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,9 +9,6 @@ from pyspark.sql.types import StructType
 from airtally import schemas
 from airtally.sources.folders import Folder
 
-# Spark gives no scan task less than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 @dataclass(frozen=True)
 class Landed:
@@ -26,15 +24,20 @@ class Landed:
 
     @property
     def polls(self) -> DataFrame:
-        """One status response per tick and endpoint.
+        """One status response per tick and endpoint."""
+        return self._read("status_polls", schemas.POLLS)
+
+    def polls_around(self, tick: datetime) -> DataFrame:
+        """Responses that include those of ``tick``.
 
-        Bodies compress so well that a single split can hold seconds of parsing. A table that
-        would leave most cores idle is therefore spread out first; a larger one is not moved.
+        If the archive has folders ``utc_day=.../utc_hour=...``, just one of them is read.
         """
-        polls = self._read("status_polls", schemas.POLLS)
-        cores = self.spark.sparkContext.defaultParallelism
-        splits = Folder(self.spark, self._path("status_polls")).size() / _SMALLEST_SPLIT_BYTES
-        return polls.repartition(cores) if splits < cores / 2 else polls
+        tick, archive = tick.astimezone(UTC), self._path("status_polls")
+        day = f"{archive}/utc_day={tick.date()}"
+        for folder in (f"{day}/utc_hour={tick.hour}", day):
+            if Folder(self.spark, folder).exists():
+                return self._scan(folder, schemas.POLLS)
+        return self.polls
 
     @property
     def history(self) -> DataFrame:
@@ -70,4 +73,7 @@ class Landed:
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name))
+        return self._scan(self._path(name), schema)
+
+    def _scan(self, path: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -27,10 +27,10 @@ def hour_folders(ts: str) -> dict[str, Column]:
     return {"utc_day": utc_day(filed_at), "utc_hour": utc_hour(filed_at)}
 
 
-def in_hours(start: datetime | None, end: datetime) -> Column:
+def in_hours(start: datetime | None, end: datetime | None) -> Column:
     """Select the hour folders that can hold times from ``start`` to ``end``."""
     hour = F.unix_date("utc_day") * 24 + F.col("utc_hour")
-    until_end = hour <= (end - EPOCH) // HOUR
+    until_end = F.lit(True) if end is None else hour <= (end - EPOCH) // HOUR
     return until_end if start is None else until_end & (hour >= (start - EPOCH) // HOUR)
 
 
@@ -113,6 +113,33 @@ class Store:
             folders={**hour_folders("landed_at"), "batch_id": F.col("batch_id")},
         )
 
+    @cached_property
+    def session_loads(self) -> Table:
+        """The loads that sessions have counted, each with the batch that first brought it."""
+        columns = schema(ts=TIME, ip=TEXT, uid=LONG, stream=TEXT, batch_id=LONG)
+        return self.table(
+            "session_loads", columns, folders=hour_folders("ts"), key=schemas.LOAD_KEY, order=["ts"]
+        )
+
+    @cached_property
+    def waiting_loads(self) -> Table:
+        """Arrived loads that a coming tick may still count as current."""
+        return self.table("current_viewers_waiting", schemas.LOADS)
+
+    @cached_property
+    def waiting_polls(self) -> Table:
+        """Arrived responses whose tick has not come yet."""
+        return self.table("live_counts_waiting", schemas.POLLS)
+
+    @cached_property
+    def polls(self) -> Table:
+        """Archived responses by hour. RTMP pages, which hold addresses, are kept apart."""
+        family = F.when(F.col("kind") == "rtmp", "rtmp").otherwise("other")
+        folders = {"family": family, **hour_folders("tick_ts")}
+        return self.table(
+            "polls", schemas.POLLS, folders=folders, key=schemas.POLL_KEY, order=["tick_ts"]
+        )
+
     @cached_property
     def rejected_lines(self) -> Table:
         """Dump lines that could not be loaded, with their text."""

@@ -1,24 +1,30 @@
-"""A partitioned Parquet table that is changed only through Spark's own writer.
+"""A partitioned Parquet table whose files are replaced only through Spark's own writer.
 
 Updates use dynamic partition overwrite: new files are written aside and swapped in when the job
 commits. A plan may therefore read the partitions that it replaces, a lost executor leaves the
-table as it was, and no copy of the rows stays behind. A partition takes one writer at a time.
+table as it was, and no copy of the rows stays behind. Appends may overlap each other; otherwise a
+partition takes one writer at a time.
 
 ``insert_new`` and ``upsert`` evaluate their rows more than once, first to find the partitions to
 read, so rows that are costly to compute should be cached or checkpointed.
 """
 
-import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import batched
+from math import ceil
+from operator import or_
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airtally.functions.clock import MINUTE, floor_time, from_micros
+from airtally.plans.groups import salted_join
 from airtally.plans.staging import local_frame
-from airtally.sources.folders import Folder
+from airtally.sources.folders import Folder, TemporaryFolder
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 # The values of a table's partition columns, or of the leading ones.
@@ -27,6 +33,13 @@ Partition = tuple
 # At eight bytes each, this many hashes make a broadcast of some tens of megabytes.
 BROADCAST_KEYS = 2_000_000
 
+ROWS_PER_FILE = 1_000_000
+
+# The most time ranges that a scan is filtered by; more are merged with their neighbours.
+_TIME_RANGES = 32
+# Clearing uses a working folder that sibling partitions share.
+_CLEARING = Lock()
+
 # The only partition of a table that is always rewritten as a whole.
 WHOLE_TABLE = "all"
 _WHOLE_TABLE_COLUMN = "part"
@@ -79,20 +92,25 @@ class Table:
 
     def append(self, rows: DataFrame, *, in_order: bool = False) -> None:
         """Add ``rows`` as they are. With ``in_order``, files cover ranges that do not overlap."""
-        # A folder of its own for pending files, or those of a killed job would be committed too.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(rows, in_order).options(**attempt).mode("append").parquet(self.path)
+        # Spark's own append keeps the pending files of all jobs in one folder, and the first job to
+        # commit removes it. Readers skip a folder whose name starts with an underscore.
+        writer = self._writer(rows, self.order if in_order else None)
+        with TemporaryFolder(self.spark, self.path, "_append") as pending:
+            writer.mode("append").parquet(pending.uri)
+            pending.move_files_to(Folder(self.spark, self.path))
 
     def insert_new(self, rows: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> None:
         """Add the rows whose key is not stored yet.
 
-        A minute's rows are few beside the partitions that they touch. If there are no more than
-        ``broadcast_keys``, the hashes of their keys sieve the stored rows before any is shuffled.
+        A minute's rows are few beside the partitions that they touch. So the scan is held to their
+        time ranges, and if there are no more than ``broadcast_keys``, the hashes of their keys
+        sieve the stored rows before any is shuffled.
         """
         if self.exists():
-            touched = self.touched_by(rows)
-            stored = self.read(within=touched)
-            if sum(touched.values()) <= broadcast_keys:
+            count, stored = self._stored_near(rows)
+            if not count:
+                return
+            if count <= broadcast_keys:
                 key_hash = F.xxhash64(*self.key)
                 sieve = F.broadcast(rows.select(key_hash.alias("_hash")))
                 stored = stored.join(sieve, key_hash == F.col("_hash"), "left_semi")
@@ -105,24 +123,33 @@ class Table:
         By default a new row takes the place of the stored row with its key.
         """
         if self.exists():
-            rows = (merge or self._prefer_new)(self.read(within=self.touched_by(rows)), rows)
+            if not (touched := self.touched_by(rows)):
+                return
+            rows = (merge or self._prefer_new)(self.read(within=touched), rows)
         self.overwrite(rows)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` fall, and no others."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+    def overwrite(self, rows: DataFrame, ranges: Sequence[str] | None = None) -> None:
+        """Replace the partitions in which ``rows`` fall, and no others.
+
+        With ``ranges``, files cover ranges of those columns that do not overlap.
+        """
+        writer = self._writer(rows, ranges).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
     def clear(self, *partition: object) -> None:
         """Overwrite one partition with no rows, which ``overwrite`` cannot express."""
-        values = dict(zip(self.folders, map(str, partition), strict=True))
-        if self.exists(*partition):
-            spec = ", ".join(f"{name} = :{name}" for name in values)
+        if not self.exists(*partition):
+            return
+        *leading, last = self.folders
+        siblings = self.spark.read.schema(self._empty.drop(*leading).schema).options(
+            # Nothing is read or committed, so it does not matter what happens to the siblings.
+            **{"ignoreMissingFiles": True, "mapreduce.fileoutputcommitter.algorithm.version": 2}
+        )
+        with _CLEARING:
             self.spark.sql(
-                f"INSERT OVERWRITE {{table}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
-                args=values,
-                # Nothing is read, so it does not matter if other partitions are being replaced.
-                table=self._reader().option("ignoreMissingFiles", True).parquet(self.path),
+                f"INSERT OVERWRITE {{table}} PARTITION ({last} = :value) SELECT * FROM {{nothing}}",
+                args={"value": str(partition[len(leading)])},
+                table=siblings.parquet(self._path_of(partition[:-1])),
                 nothing=self._empty.drop(*self.folders),
             )
 
@@ -143,9 +170,36 @@ class Table:
             if row.gone:
                 self.clear(*row[:-2])
 
-    def compact(self, among: Column) -> None:
-        """Merge the small files that appends leave in the partitions that satisfy ``among``."""
-        self.overwrite(self.read(among))
+    def update(self, column: str, value: Column, among: Column) -> None:
+        """Set ``column`` in those partitions that satisfy ``among`` and would change."""
+        differs = ~F.col(column).eqNullSafe(value)
+        if stale := self.touched_by(self.read(among & differs)):
+            self.overwrite(self.read(within=stale).withColumn(column, value))
+
+    def file_counts(self, among: Column | None = None) -> DataFrame:
+        """The numbers of ``files`` and ``rows`` of each partition."""
+        rows = self.scan().select(*self.folders, "_metadata.file_name")
+        return (
+            (rows if among is None else rows.where(among))
+            .groupBy(*self.folders)
+            .agg(F.count_distinct("file_name").alias("files"), F.count("*").alias("rows"))
+        )
+
+    def fragmented(
+        self, among: Column | None = None, rows_per_file: int = ROWS_PER_FILE
+    ) -> list[Partition]:
+        """The partitions that have more files than their rows need."""
+        too_many = F.col("files") > F.ceil(F.col("rows") / rows_per_file)
+        return [row[:-2] for row in self.file_counts(among).where(too_many).collect()]
+
+    def overwrite_compactly(self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Like ``overwrite``, in as few files as ``rows_per_file`` allows, cut between minutes."""
+        minute = [*self.folders, "_minute"]
+        rows = self._laid_out(rows).withColumn("_minute", floor_time(self.order[0], MINUTE))
+        so_far = F.sum("count").over(Window.partitionBy(*self.folders).orderBy("_minute"))
+        file = F.floor((so_far - F.col("count")) / rows_per_file).alias("_file")
+        files = rows.groupBy(*minute).count().select(*minute, file)
+        self.overwrite(salted_join(rows, files, minute, spread_by=self.key), ["_file"])
 
     @cached_property
     def _empty(self) -> DataFrame:
@@ -155,8 +209,23 @@ class Table:
         levels = (f"{name}={value}" for name, value in zip(self.folders, partition, strict=False))
         return "/".join([self.path, *levels])
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema).withColumns(dict(self.folders))
+    def _laid_out(self, rows: DataFrame, *extra: str) -> DataFrame:
+        columns = StructType([*self.schema, *(rows.schema[name] for name in extra)])
+        return rows.select(*columns.names).to(columns).withColumns(dict(self.folders))
+
+    def _stored_near(self, rows: DataFrame) -> tuple[int, DataFrame]:
+        """The number of ``rows``, and the stored rows that could share a key with one of them."""
+        time = F.unix_micros("ts") if "ts" in self.key else F.lit(None).cast("bigint")
+        sizes = self._laid_out(rows).groupBy(F.struct(*self.folders).alias("partition"))
+        found = sizes.agg(F.count("*").alias("rows"), F.min(time), F.max(time)).collect()
+        stored = self.read(within=[row.partition for row in found])
+        if spans := sorted(row[2:] for row in found if row[2] is not None):
+            ranges = (
+                F.col("ts").between(from_micros(run[0][0]), from_micros(max(end for _, end in run)))
+                for run in batched(spans, ceil(len(spans) / _TIME_RANGES))
+            )
+            stored = stored.where(reduce(or_, ranges))
+        return sum(row.rows for row in found), stored
 
     def _prefer_new(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.join(rows, list(self.key), "left_anti").unionByName(rows)
@@ -164,11 +233,12 @@ class Table:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self._empty.schema).option("basePath", self.path)
 
-    def _writer(self, rows: DataFrame, in_order: bool = False) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, ranges: Sequence[str] | None = None) -> DataFrameWriter:
         """Size the files evenly: small partitions share a task and a hot one is split."""
-        rows, order = self._laid_out(rows), [*self.folders, *self.order]
-        if in_order:
-            rows = rows.repartitionByRange(*order)
+        helpers = [name for name in ranges or () if name not in self.schema.names]
+        rows, order = self._laid_out(rows, *helpers), [*self.folders, *self.order]
+        if ranges is not None:
+            rows = rows.repartitionByRange(*self.folders, *ranges).drop(*helpers)
         elif _WHOLE_TABLE_COLUMN in self.folders:
             rows = rows.hint("rebalance")
         else:
@@ -198,5 +268,5 @@ class TableView(Table):
         """Refuse to write."""
         raise PermissionError(f"{self.path} is read-only")
 
-    def _writer(self, rows: DataFrame, in_order: bool = False) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, ranges: Sequence[str] | None = None) -> DataFrameWriter:
         raise PermissionError(f"{self.path} is read-only")

@@ -1,26 +1,41 @@
-"""Exact per-minute HLS counts that grow as loads arrive, for as long as late ones are accepted."""
+"""Exact per-minute HLS counts that grow as loads arrive, for as long as late ones are accepted.
 
+A batch writes only its own gains, into the next of a ring of folders. Before the ring comes full
+circle, the gains are folded into the settled counts. Each of those carries the last batch that it
+includes, so no gain is ever added twice.
+"""
+
+from collections.abc import Iterator
 from datetime import timedelta
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.functions.clock import MINUTE, SECOND, floor_time
 from airtally.plans.staging import checkpointed
-from airtally.schemas import HISTORY, HISTORY_KEY, HLS_IDENTITY, LONG, schema
+from airtally.schemas import HISTORY, HISTORY_KEY, HLS_IDENTITY, LOAD_KEY, LONG, schema
 from airtally.settings import DEFAULTS, Settings
-from airtally.sources.store import Store, day_folders
+from airtally.sources.store import Store, hour_folders
 from airtally.sources.table import Table
 from airtally.streaming.arrivals import GRACE, accepted_loads, each_batch
 
+RING_BATCHES = 40
 
-def running_counts(store: Store) -> Table:
-    """The counts so far, provisional while a minute is open, with the last batch to change each."""
-    columns = schema(HISTORY, batch_id=LONG)
-    return store.table(
-        "running_counts", columns, folders=day_folders("ts"), key=HISTORY_KEY, order=["ts"]
-    )
+_COUNTS = schema(HISTORY, batch_id=LONG)
+_ARROW_BATCHES_COMBINED = 50
+
+
+def running_counts(store: Store) -> DataFrame:
+    """The counts so far as history rows, provisional while a minute is open."""
+    return _added_once(settled_counts(store).read(), _gains(store).read()).drop("batch_id")
+
+
+def settled_counts(store: Store) -> Table:
+    """The counts as of the last fold."""
+    return store.table("settled_counts", _COUNTS, folders=hour_folders("ts"), order=["ts"])
 
 
 def count_minutes(
@@ -40,28 +55,49 @@ def correct_history(
 def _count(
     loads: DataFrame, store: Store, settings: Settings, *, into_history: bool
 ) -> DataStreamWriter:
-    counts = running_counts(store)
+    settled, gains = settled_counts(store), _gains(store)
 
     def save(newcomers: DataFrame, batch_id: int) -> None:
-        gains = checkpointed(
-            newcomers.groupBy("ts", "stream", "method").agg(F.count("*").alias("viewers"))
-        ).withColumns({"source": F.lit("hls"), "batch_id": F.lit(batch_id)})
-        if gains.isEmpty():
-            return
-        counts.upsert(gains, _add_once)
+        gains.overwrite(
+            newcomers.groupBy("ts", "stream", "method")
+            .agg(F.count("*").alias("viewers"))
+            .withColumns({"source": F.lit("hls"), "batch_id": F.lit(batch_id)})
+        )
+        slot = batch_id % RING_BATCHES
         if into_history:
-            changed = counts.read(F.col("batch_id") == batch_id, counts.touched_by(gains))
-            store.history.upsert(changed.drop("batch_id"))
+            own = gains.read(F.col("batch_id") == batch_id, within=[(slot,)])
+            parts = (settled.read(within=settled.touched_by(own)), gains.read())
+            changed = (part.join(own, list(HISTORY_KEY), "left_semi") for part in parts)
+            store.history.upsert(checkpointed(_added_once(*changed).drop("batch_id")))
+        if slot == RING_BATCHES - 1:
+            recent = gains.read(F.col("batch_id") > batch_id - RING_BATCHES)
+            settled.overwrite(_added_once(settled.read(within=settled.touched_by(recent)), recent))
+
+    return each_batch(_newcomers(loads, settings.retention), store, "minute_gains", save)
 
-    return each_batch(_newcomers(loads, settings.retention), store, "minutes", save)
+
+def _gains(store: Store) -> Table:
+    return store.table("count_gains", _COUNTS, folders={"slot": F.col("batch_id") % RING_BATCHES})
+
+
+def _added_once(settled: DataFrame, gains: DataFrame) -> DataFrame:
+    """The settled counts plus the gains of the batches that they do not include yet."""
+    marked = settled.withColumn("is_settled", F.lit(True))
+    included = F.max(F.when(F.col("is_settled"), F.col("batch_id")).otherwise(-1))
+    return (
+        marked.unionByName(gains, allowMissingColumns=True)
+        .withColumn("included", included.over(Window.partitionBy(*HISTORY_KEY)))
+        .where(F.col("is_settled") | (F.col("batch_id") > F.col("included")))
+        .groupBy(*HISTORY_KEY)
+        .agg(F.sum("viewers").alias("viewers"), F.max("batch_id").alias("batch_id"))
+    )
 
 
 def _newcomers(loads: DataFrame, retention: timedelta) -> DataFrame:
     """One row per viewer, minute, stream and method, in the batch that first shows it.
 
-    The state has a small row per viewer rather than a set per minute, so a hot stream is spread
-    over all its partitions. It is an aggregation rather than ``dropDuplicates`` so that reloads are
-    combined before the shuffle: a viewer is new while its state holds the current batch's time.
+    The state has a key per viewer rather than a set per minute, so a hot stream is spread over all
+    its partitions. A viewer is new if the key is, whatever any clock says.
     """
 
     def if_used(name: str) -> Column:
@@ -70,30 +106,33 @@ def _newcomers(loads: DataFrame, retention: timedelta) -> DataFrame:
 
     minutes = accepted_loads(loads, retention).withColumn("ts", floor_time("ts", MINUTE))
     return (
-        _watermarked(minutes, retention + GRACE)
+        _visits(minutes, retention + GRACE)
         .withColumn("method", F.explode(F.lit(list(HLS_IDENTITY))))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("ts", "stream", "method", if_used("ip"), if_used("uid"))
-        .agg(F.min("batch_time").alias("first_batch_time"))
-        .where(F.col("first_batch_time") == F.current_timestamp())
+        .select("ts", "stream", "method", if_used("ip"), if_used("uid"))
+        .dropDuplicates()
         .select("ts", "stream", "method")
     )
 
 
-def _watermarked(loads: DataFrame, delay: timedelta) -> DataFrame:
-    """Let the state forget a minute, and so its addresses, ``delay`` after it.
+def _visits(loads: DataFrame, delay: timedelta) -> DataFrame:
+    """Who was seen in which minute. The state forgets a minute, and its addresses, after ``delay``.
 
     Loads stamped later than their arrival count but do not move the watermark, or a single wrong
     clock would make every other load look late.
     """
     ahead = F.col("ts") > F.col("landed_at")
-    plausible = loads.where(~ahead).withWatermark("ts", f"{delay // SECOND} seconds")
-    return plausible.unionByName(loads.where(ahead))
+    plausible = _without_reloads(loads.where(~ahead).select(*LOAD_KEY))
+    watermarked = plausible.withWatermark("ts", f"{delay // SECOND} seconds")
+    return watermarked.unionByName(loads.where(ahead).select(*LOAD_KEY))
+
+
+def _without_reloads(visits: DataFrame) -> DataFrame:
+    """Drop most repeats before the shuffle, which a stream's ``dropDuplicates`` does not."""
 
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _ARROW_BATCHES_COMBINED):
+            table = pa.Table.from_batches(some)
+            distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
 
-def _add_once(stored: DataFrame, gains: DataFrame) -> DataFrame:
-    """Add a batch's gains, except to the counts that already carry its id."""
-    is_repeat = (F.count("*") > 1) & (F.min("batch_id") == F.max("batch_id"))
-    viewers = F.when(is_repeat, F.max("viewers")).otherwise(F.sum("viewers"))
-    both = stored.unionByName(gains).groupBy(*HISTORY_KEY)
-    return both.agg(viewers.alias("viewers"), F.max("batch_id").alias("batch_id"))
+    return visits.mapInArrow(combine, visits.schema)

@@ -7,64 +7,81 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.analytics.sessions import SESSION_GAP, VIEWER_KEY, merge_spans, minute_spans
-from airtally.functions.clock import HOUR
+from airtally.functions.aggregates import time_span
+from airtally.functions.clock import HOUR, shift
 from airtally.plans.staging import cached, instant
-from airtally.schemas import LOAD_KEY, LONG, TEXT, TIME, schema
+from airtally.schemas import FLAG, LOAD_KEY, LONG, TEXT, TIME, schema
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store, hour_folders, in_hours
 from airtally.sources.table import Table
 from airtally.streaming.arrivals import GRACE, accepted_loads, each_batch
 
 SESSIONS = schema(stream=TEXT, uid=LONG, started_at=TIME, ended_at=TIME, loads=LONG)
-OPEN = "open"
 
 
 def stored_sessions(store: Store) -> Table:
-    """All sessions. Those that a late load could still change have the ``status`` ``open``."""
-    columns = schema(SESSIONS, batch_id=LONG, status=TEXT)
-    return store.table("sessions", columns, folders={"status": F.col("status")}, order=["ended_at"])
-
-
-def counted_loads(store: Store) -> Table:
-    """The loads that could still be sent again, each with the batch that first brought it."""
-    columns = schema(ts=TIME, ip=TEXT, uid=LONG, stream=TEXT, batch_id=LONG)
-    return store.table("session_loads", columns, folders=hour_folders("ts"), key=LOAD_KEY)
+    """All sessions, open ones included, by the hour in which they end."""
+    return store.table(
+        "sessions_by_hour",
+        SESSIONS,
+        folders=hour_folders("ended_at"),
+        key=[*VIEWER_KEY, "started_at"],
+        order=["ended_at"],
+    )
 
 
 def track_sessions(
     loads: DataFrame, store: Store, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Merge each batch's new loads into the open sessions, extending or joining them."""
-    sessions, counted = stored_sessions(store), counted_loads(store)
+    """Merge each batch's new loads into their viewers' sessions, extending or joining them.
+
+    Only the hours in which a changed session ended or now ends are rewritten. The changes are
+    written down before they are applied, so a repeated batch applies the same ones again.
+    """
+    sessions, counted = stored_sessions(store), store.session_loads
+    changes = store.table("session_changes", schema(SESSIONS, is_new=FLAG, batch_id=LONG))
 
     def save(batch: DataFrame, batch_id: int) -> None:
         if (now := instant(batch, F.min("landed_at"))) is None:
             return
-        with cached(batch.select(*LOAD_KEY).distinct()) as arrived:
-            counted.insert_new(arrived.withColumn("batch_id", F.lit(batch_id)))
-        oldest_load = now - settings.retention - GRACE
-        new_loads = counted.read(F.col("batch_id") == batch_id)
-        _merge(sessions, new_loads, batch_id, final_before=oldest_load - SESSION_GAP)
-        counted.delete(F.lit(True), among=in_hours(None, oldest_load - HOUR))
+        of_this_batch = F.col("batch_id") == batch_id
+        arrived = batch.select(*LOAD_KEY, F.lit(batch_id).alias("batch_id")).distinct()
+        with cached(arrived):
+            counted.insert_new(arrived)
+            new_loads = counted.read(of_this_batch, counted.touched_by(arrived))
+        if earliest := instant(new_loads, F.min("ts")):
+            if changes.read(of_this_batch).isEmpty():
+                planned = _changes(sessions, minute_spans(new_loads), earliest)
+                changes.overwrite(planned.withColumn("batch_id", F.lit(batch_id)))
+            _apply(sessions, changes.read())
+        counted.delete(F.lit(True), among=in_hours(None, now - settings.retention - GRACE - HOUR))
 
     return each_batch(accepted_loads(loads, settings.retention), store, "sessions", save)
 
 
-def _merge(sessions: Table, new_loads: DataFrame, batch_id: int, final_before: datetime) -> None:
-    """Move final sessions to a folder that is not read again, and rewrite the open ones.
-
-    The open ones are written last and carry the batch id, which tells a repeat that it is done.
-    """
-    still_open = sessions.read_partition(OPEN)
-    is_final = F.col("ended_at") < final_before
-    last_batch, any_final = still_open.select(F.max("batch_id"), F.bool_or(is_final)).first()
-    if last_batch == batch_id:
-        return
-    if any_final:
-        closed = still_open.where(is_final).withColumn("status", F.lit(f"closed-{batch_id}"))
-        sessions.overwrite(closed)
-
+def _changes(sessions: Table, spans: DataFrame, earliest: datetime) -> DataFrame:
+    """The stored sessions that the new spans may reach, and those that take their place."""
+    reach = spans.groupBy(*VIEWER_KEY).agg(*time_span("first_ts", "last_ts"))
+    affected = (
+        sessions.read(in_hours(earliest - SESSION_GAP, None))
+        .where(F.col("ended_at") >= earliest - SESSION_GAP)
+        .join(reach, list(VIEWER_KEY))
+        .where(F.col("ended_at") >= shift("first_ts", -SESSION_GAP))
+        .where(F.col("started_at") <= shift("last_ts", SESSION_GAP))
+        .select(*SESSIONS.names)
+    )
     span = [*VIEWER_KEY, "first_ts", "last_ts", "loads"]
-    earlier = still_open.where(~is_final).select(*SESSIONS.names).toDF(*span)
-    merged = merge_spans(earlier.unionByName(minute_spans(new_loads).select(*span)))
-    sessions.overwrite(merged.withColumns({"batch_id": F.lit(batch_id), "status": F.lit(OPEN)}))
+    merged = merge_spans(affected.toDF(*span).unionByName(spans.select(*span)))
+    return affected.withColumn("is_new", F.lit(False)).unionByName(
+        merged.withColumn("is_new", F.lit(True))
+    )
+
+
+def _apply(sessions: Table, changes: DataFrame) -> None:
+    hours = sessions.touched_by(changes)
+    untouched = sessions.read(within=hours).join(changes, list(sessions.key), "left_anti")
+    with cached(untouched.unionByName(changes.where("is_new").select(*SESSIONS.names))) as after:
+        emptied = hours.keys() - sessions.touched_by(after).keys()
+        sessions.overwrite(after)
+    for hour in emptied:
+        sessions.clear(*hour)

@@ -4,7 +4,7 @@ Silence must empty a snapshot, but it brings no batch. So the ticks arrive as a
 a tick's file after the rows that it should see.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -12,18 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtally.functions.clock import from_micros
 from airtally.jobs.polled import measure_ticks
-from airtally.jobs.saving import replace_snapshot, save_readings
+from airtally.jobs.saving import replace_snapshot, save_each_source
 from airtally.operators.hls import tick_viewers
-from airtally.operators.readings import hls_readings
-from airtally.plans.staging import checkpointed, concurrently, local_frame
-from airtally.schemas import LONG, TEXT, TICKS, TIME, schema
+from airtally.operators.readings import equal_runs, hls_readings
+from airtally.plans.staging import checkpointed, concurrently, instant
+from airtally.schemas import LONG, TEXT, TIME, schema
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store, day_folders
 from airtally.sources.table import WHOLE_TABLE, Table
 from airtally.streaming.arrivals import accepted_loads, each_batch
 
+SKIPPED = "skipped"
+
 
 def tick_snapshots(store: Store) -> Table:
     """The HLS snapshot as it stood at every tick."""
@@ -43,10 +44,12 @@ def keep_current_viewers(
 
     def count(arrived: DataFrame, due: DataFrame) -> None:
         counts = checkpointed(tick_viewers(arrived, due, settings.window, arrived_only=True))
+        readings = hls_readings(counts, due)
         concurrently(
             store.spark,
             partial(snapshots.insert_new, counts),
-            partial(replace_snapshot, store, hls_readings(counts, due)),
+            partial(replace_snapshot, store, readings),
+            partial(store.runs.upsert, readings.runs),
         )
 
     def needed_after(tick: datetime) -> Column:
@@ -54,7 +57,8 @@ def keep_current_viewers(
 
     # A load that lands more than a window late is too old for every tick that could see it.
     timely = accepted_loads(loads, settings.window)
-    return _at_ticks(timely, ticks, store, "current_viewers", count, needed_after)
+    waiting = store.waiting_loads
+    return _at_ticks(timely, ticks, store, "current_viewers", waiting, ["hls"], count, needed_after)
 
 
 def keep_live_counts(
@@ -64,12 +68,16 @@ def keep_live_counts(
 
     def count(arrived: DataFrame, due: DataFrame) -> None:
         responses = arrived.join(due, "tick_ts", "left_semi")
-        save_readings(store, measure_ticks(store, responses, due, settings))
+        measured = measure_ticks(store, responses, due, settings)
+        _, failure = save_each_source(store, measured, due, settings)
+        if failure:
+            raise failure
 
     def needed_after(tick: datetime) -> Column:
         return F.col("tick_ts") > tick
 
-    return _at_ticks(polls, ticks, store, "live_counts", count, needed_after)
+    waiting, sources = store.waiting_polls, settings.polled_sources
+    return _at_ticks(polls, ticks, store, "live_counts", waiting, sources, count, needed_after)
 
 
 def _at_ticks(
@@ -77,26 +85,31 @@ def _at_ticks(
     ticks: DataFrame,
     store: Store,
     job: str,
+    waiting: Table,
+    sources: Sequence[str],
     count: Callable[[DataFrame, DataFrame], None],
     needed_after: Callable[[datetime], Column],
 ) -> DataStreamWriter:
-    """Call ``count`` with the rows so far and a batch's new ticks.
+    """Call ``count`` with the rows so far and a batch's new ticks; it must record their runs.
 
-    Rows wait in a table for as long as a later tick may need them. The newest tick is noted before
-    they are let go, so a repeated batch either counts from the same rows or does not count at all.
-    It may leave a waiting row twice, which changes no count.
+    Rows are kept in ``waiting`` for as long as a later tick may need them. The newest tick is noted
+    before they are let go, so a repeated batch either counts from the same rows or does not count
+    at all. It may leave a waiting row twice, which changes no count. A tick that lands after a
+    newer one can no longer be counted, and is recorded as skipped for each of ``sources``.
     """
-    waiting, done = store.table(f"{job}_waiting", rows.schema), f"{job}_done"
+    done = f"{job}_done"
 
     def save(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(F.isnull("tick")).drop("tick").unionByName(waiting.read())
         landed = batch.where(F.isnotnull("tick")).select("tick.*")
-        due = {from_micros(at): forced for at, forced in sorted(landed.collect())}
+        due = checkpointed(landed.groupBy("tick_ts").agg(F.max("forced").alias("forced")))
         if clock := store.mark(done):
-            due = {at: forced for at, forced in due.items() if at > clock}
-        if due:
-            count(arrived, local_frame(store.spark, due.items(), TICKS))
-            store.set_mark(done, clock := max(due))
+            overtaken = due.where(F.col("tick_ts") <= clock)
+            store.runs.insert_new(equal_runs(overtaken, sources, ok=None, error=SKIPPED))
+            due = due.where(F.col("tick_ts") > clock)
+        if newest := instant(due, F.max("tick_ts")):
+            count(arrived, due)
+            store.set_mark(done, clock := newest)
         if clock:
             arrived = arrived.where(needed_after(clock))
         if arrived.isEmpty():
@@ -105,5 +118,5 @@ def _at_ticks(
             waiting.overwrite(arrived)
 
     # The ticks come first so that their folder is listed first and none overtakes its rows.
-    clock_rows = ticks.select(F.struct(F.unix_micros("tick_ts"), "forced").alias("tick"))
+    clock_rows = ticks.select(F.struct("tick_ts", "forced").alias("tick"))
     return each_batch(clock_rows.unionByName(rows, allowMissingColumns=True), store, job, save)

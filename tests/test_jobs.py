@@ -10,6 +10,8 @@ from airtally.jobs import backfill, polled
 from airtally.jobs.maintenance import adopt
 from airtally.jobs.minute import STEPS, run_minute
 from airtally.operators.readings import SourceFailure
+from airtally.plans.staging import local_frame
+from airtally.schemas import HISTORY, POLLS
 from airtally.settings import Settings
 from airtally.sources.landed import Landed
 from airtally.sources.store import Store
@@ -162,6 +164,76 @@ def test_an_unreadable_log_fails_hls_alone(store, landed):
     assert values(result.metrics).items() >= {"hls/tv": 0, "rtmp/tv": 5}.items()
 
 
+def corrupt(table, source):
+    for path in Path(table.path, f"source_key={source}").rglob("*.parquet"):
+        path.write_bytes(b"corrupted on purpose")
+
+
+def block(table, source):
+    Path(table.path, f"source_key={source}").write_bytes(b"a file where a folder should be")
+
+
+def failed(store):
+    return rows(store.runs.read().where("NOT ok"), "tick_ts", "source")
+
+
+def test_an_unreadable_snapshot_and_a_failed_write_fail_their_sources_alone(store, landed):
+    corrupt(filled(store, landed).snapshot, "youtube")
+    block(store.history, "icecast")
+    result = run(store, landed, FIRST)
+    assert failed(store) == [(FIRST, "icecast"), (FIRST, "youtube")]
+    assert values(result.metrics) == {"hls/tv": 2, "icecast/radio": 0, "rtmp/tv": 5, "rtmp/télé": 1}
+    assert values(store.snapshot.read_partition("icecast")) == {"icecast/gone": 1}
+    assert store.history.read_partition("rtmp").count() == 2 and store.published().count() == 4
+
+
+def test_youtube_goes_on_when_the_rtmp_history_is_unreadable(spark, store, landed):
+    sighting = local_frame(spark, [(FIRST, "rtmp", "tv", "live", 1)], HISTORY)
+    filled(store, landed).history.append(sighting)
+    corrupt(store.history, "rtmp")
+    result = run(store, landed, FIRST, replace(SETTINGS, sources=("rtmp", "youtube")), force=True)
+    assert failed(store) == [(FIRST, "rtmp")]
+    assert values(result.metrics)["youtube/live"] == 40
+
+
+def test_counts_that_overflow_fail_their_sources_alone(spark, store, landed):
+    most = 2**63 - 1
+    extra = [
+        (FIRST, "rtmp", "full-edge", 200, rtmp_page(live=[("tv", most)])),
+        (FIRST, "youtube_search", "other-channel", 200, search_result("viral")),
+        (FIRST, "youtube_video", "viral", 200, video_details(most)),
+    ]
+    polls = landed.polls.union(local_frame(spark, extra, POLLS))
+    result = run_minute(filled(store, landed), polls, landed.required, FIRST, SETTINGS, force=True)
+    assert failed(store) == [(FIRST, "rtmp"), (FIRST, "youtube")]
+    assert values(result.metrics) == {"hls/tv": 2, "icecast/radio": 7}
+    assert values(store.snapshot.read_partition("youtube")) == {"youtube/old": 3}
+
+
+def test_catching_up_goes_on_without_a_broken_source_and_purges_no_uncounted_load(store, landed):
+    corrupt(filled(store, landed).history, "hls")
+    metrics = backfill.catch_up(store, landed.polls, landed.ticks, landed.required, SETTINGS)
+    assert failed(store) == [(FIRST, "hls"), (SECOND, "hls"), (SECOND, "icecast")]
+    assert (SECOND, "youtube", 50) in rows(metrics, "tick_ts", "source", "viewers")
+    assert store.loads.read().count() == 4
+
+
+def test_a_strict_catch_up_publishes_the_ticks_before_its_failure(store, landed):
+    store, strict = filled(store, landed), replace(SETTINGS, strict=True)
+    with pytest.raises(SourceFailure, match="icecast failed at 2025-03-14T12:03:30"):
+        backfill.catch_up(store, landed.polls, landed.ticks, landed.required, strict)
+    assert set(rows(store.published(), "tick")) == {("20250314T120230",)}
+    assert store.runs.read().count() == 7 and store.history.read_partition("youtube").isEmpty()
+
+
+def test_a_failed_write_ends_a_strict_run_before_the_later_sources(store, landed):
+    block(filled(store, landed).history, "rtmp")
+    with pytest.raises(SourceFailure, match="rtmp failed"):
+        run(store, landed, FIRST, replace(SETTINGS, strict=True))
+    assert rows(store.runs.read(), "source", "ok") == [("hls", True), ("rtmp", False)]
+    assert store.history.read_partition("icecast").count() == store.published().count() == 0
+
+
 def test_a_strict_run_stores_the_earlier_sources_and_publishes_nothing(store, landed):
     with pytest.raises(SourceFailure, match="icecast failed at 2025-03-14T12:03:30.* on cast"):
         run(filled(store, landed), landed, SECOND, replace(SETTINGS, strict=True), force=True)

@@ -3,6 +3,7 @@
 The bodies are made up for the tests, and many are corrupted on purpose.
 """
 
+import json
 import re
 from xml.etree import ElementTree
 
@@ -88,6 +89,11 @@ def test_rtmp_pages_are_read_like_a_real_xml_parser_reads_them(spark):
         page("<stream><name>a & b</name></stream>"),
         page(f"<a><b></a></b>{STREAM}"),
         page(STREAM * 3000),
+        page("<stream><Name>tv</Name><nClients>3</nClients></stream><STREAM/>"),
+        page("<stream><name><![CDATA[<Name>]]></name><NAME >b</NAME ><!-- <![CDATA[ --></stream>"),
+        good.replace("server>", "Server>"),
+        good.replace("live>", "Live>"),
+        page("<stream><Name>a</name></stream>"),
     ]
     expected = [
         (f"{number:03}", *row)
@@ -129,7 +135,16 @@ def test_status_is_judged_before_the_body(spark):
                 '{"icestats":[]}': "bad_body",
                 '{"icestats":{"source":[]}': "bad_body",
                 '{"error":"warming up"}': "bad_body",
-                '{"icestats":{"source":{"listenurl":"a","listeners":1,"listeners":2}}}': "bad_body",
+                '{"icestats":{"source":{"listenurl":"a","listeners":1,"listeners":2}}}': None,
+                '{"icestats":{"source":{"listenurl":"a","listeners":1,"listeners":"2"}}}': (
+                    "bad_field"
+                ),
+                '{"icestats":{"source":[{"t":1,"t":2,"listenurl":"a","listeners":1}]}}': None,
+                '{"icestats":{}}],"complete":true} junk': "bad_body",
+                '{"icestats":{"source":""}}': "bad_field",
+                '{"icestats":{"source":[[{"listenurl":"a","listeners":1}]]}}': "bad_field",
+                '{"icestats":{"source":[{"listenurl":"a","listeners":1},5]}}': "bad_field",
+                '{"icestats":{"source":[{"listenurl":"a","listeners":1,}]}}': "bad_body",
                 '{"icestats":{"source":null}}': "bad_field",
                 '{"icestats":{"source":"[]"}}': "bad_field",
                 '{"icestats":{"source":[null]}}': "bad_field",
@@ -146,6 +161,9 @@ def test_status_is_judged_before_the_body(spark):
                 search_result(): None,
                 '{"items":{"id":{"videoId":"a"}}}': "bad_body",
                 '{"items":null}': "bad_body",
+                '{"items":[]}],"x":[': "bad_body",
+                '{"items":[{"title":"a","title":"b","id":{"videoId":"a"}}]}': None,
+                '{"items":[{"id":{"videoId":"a"}},null]}': "bad_field",
                 '{"items":[{"id":"a"}]}': "bad_field",
                 '{"items":[{"id":{"videoId":7}}]}': "bad_field",
             },
@@ -159,6 +177,12 @@ def test_status_is_judged_before_the_body(spark):
                 video_details(1.0): "bad_field",
                 video_details(None): "bad_field",
                 '{"items":[{}]}': "bad_field",
+                '{"items":[null]}': "bad_field",
+                video_details(1).replace("]", ',{"title":1,"title":2},5]'): None,
+                json.dumps({"items": [video_details(1)[11:-2]]}): "bad_field",
+                video_details(True): "bad_field",
+                video_details([1]): "bad_field",
+                video_details(2**63): "bad_field",
                 '{"items":"[]"}': "bad_body",
             },
         ),
@@ -225,3 +249,12 @@ def test_one_bad_response_fails_only_its_own_source_and_tick(spark):
         (later, "rtmp", 2),
     ]
     assert rows(readings.runs.where("NOT ok")) == [(TICK, "rtmp", False, "edge-2", "bad_status")]
+
+
+def test_a_sum_that_overflows_fails_only_its_own_tick(spark):
+    later, full = at("12:01:02"), rtmp_page(live=[("tv", 2**63 - 1)])
+    polls = [(TICK, "rtmp", "a", 200, full), (TICK, "rtmp", "b", 200, full)]
+    polls.append((later, "rtmp", "a", 200, full))
+    readings = polled_readings(decode(local_frame(spark, polls, POLLS)))
+    assert rows(readings.counts, "ts", "viewers") == [(later, 2**63 - 2)]
+    assert rows(readings.runs.where("NOT ok")) == [(TICK, "rtmp", False, "tv", "overflow")]

@@ -3,18 +3,21 @@
 import gzip
 from collections import defaultdict
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from airtally.functions.clock import HOUR
 from airtally.jobs import imports, maintenance
-from airtally.plans.staging import local_frame
-from airtally.schemas import HISTORY
+from airtally.plans.staging import concurrently, local_frame, session_settings
+from airtally.schemas import HISTORY, POLLS
 from airtally.sources.dumps import REJECTED, read_dump_files
 from airtally.sources.landed import Landed
-from airtally.sources.store import LandedStore
+from airtally.sources.store import LandedStore, Store
+from airtally.sources.table import Table
 from tests.support import at, loads_frame, rows, write_parquet
 
 HLS = (at("12:00"), "hls", "tv", "uid", 1)
@@ -74,6 +77,29 @@ def test_files_left_by_a_killed_append_are_not_committed_by_the_next(spark, stor
     assert rows(store.history.read()) == [HLS]
 
 
+def test_overlapping_appends_of_two_sources_lose_no_row(spark, store):
+    def append(source, minute, streams):
+        values = ((at(f"12:0{minute}", 1 + n % 28), source, str(n), "live", 1) for n in streams)
+        Store(spark, store.root).history.insert_new(counts(spark, *values))
+
+    for minute in range(4):
+        concurrently(
+            spark,
+            partial(append, "rtmp", minute, range(300)),
+            lambda minute=minute: [append("icecast", minute, [n]) for n in range(3)],
+        )
+    assert rows(store.history.read().groupBy("source").count()) == [("icecast", 12), ("rtmp", 1200)]
+    assert not list(Path(store.history.path).glob("_append*"))
+
+
+def test_insert_new_compares_only_the_times_that_it_brings(spark, store):
+    stored = [(at(f"{hour}:30", day), "a", 1, "tv") for day in range(1, 21) for hour in (10, 11)]
+    store.loads.append(loads_frame(spark, stored))
+    new = (at("10:31", 1), "a", 1, "tv")
+    store.loads.insert_new(loads_frame(spark, [*stored, new]))
+    assert rows(store.loads.read().drop("landed_at")) == sorted([*stored, new])
+
+
 def test_a_partition_can_be_cleared_twice(spark, store):
     store.snapshot.append(counts(spark, HLS))
     for _ in range(2):
@@ -90,6 +116,62 @@ def test_compaction_merges_one_days_files(spark, store):
     assert rows(store.history.read()) == [YESTERDAY, *minutes]
 
 
+def test_compaction_keeps_order_skips_compact_days_and_survives_a_stop(spark, store, monkeypatch):
+    minutes = [(at(f"12:0{minute}"), *RTMP[1:]) for minute in range(5)]
+    for row in [*reversed(minutes), YESTERDAY]:
+        store.history.append(counts(spark, row))
+    compact_day = {path for path in files(store.history) if "2025-03-13" in str(path)}
+
+    def stop_during_the_swap(table, *_):
+        table.clear("rtmp", date(2025, 3, 14))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "overwrite_compactly", stop_during_the_swap)
+        maintenance.compact_history(store)
+    for minute in range(5, 9):
+        minutes.append((at(f"12:0{minute}"), *RTMP[1:]))
+        store.history.append(counts(spark, minutes[-1]))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        maintenance.compact_history(store, rows_per_file=4)
+
+    everything = set(Path(store.root).rglob("*.parquet"))
+    merged = [pq.ParquetFile(path).read() for path in sorted(everything - compact_day)]
+    assert rows(store.history.read()) == [YESTERDAY, *minutes]
+    assert [ts for file in merged for ts in file["ts"].to_pylist()] == [row[0] for row in minutes]
+    assert len(merged) == 3 and compact_day < everything
+    maintenance.compact_history(store, rows_per_file=4)
+    assert files(store.history) == everything
+
+
+def test_scrubbing_empties_expired_addresses_and_rewrites_nothing_else(spark, store):
+    # The addresses are made up, and some pages are cut off on purpose.
+    page = "<address>::1\n</address><ADDRESS>x</ADDRESS><address><address>y</address><address>z"
+    scrubbed = "<address></address><ADDRESS>x</ADDRESS><address></address><address>"
+    cutoff = at("01:00:02")
+    expired = (at("01:00:01.999999"), "rtmp", "edge", 500)
+    kept = [
+        (at("00:30"), "RTMP", "edge", 200, page),
+        (at("00:30"), "rtmp", "edge", None, None),
+        (cutoff, "rtmp", "edge", 200, page),
+    ]
+    maintenance.adopt(store, polls=local_frame(spark, [*kept, *[(*expired, page)] * 2], POLLS))
+    states = [files(store.polls)]
+    for _ in range(2):
+        maintenance.scrub_responses(store, cutoff + 12 * HOUR)
+        states.append(files(store.polls))
+    assert rows(store.polls.read()) == [*kept[:2], *[(*expired, scrubbed)] * 2, kept[2]]
+    assert len(states[0] - states[1]) == len(states[1] - states[0]) == 1 and states[1] == states[2]
+
+
+def test_a_tick_reads_one_folder_of_an_archive_that_is_laid_out_by_hour(spark, tmp_path):
+    for hour in (11, 12):
+        path = tmp_path / f"status_polls.parquet/utc_day=2025-03-14/utc_hour={hour}/part.parquet"
+        write_parquet(path, [(at(f"{hour}:30"), "rtmp", "edge", None, None)], POLLS)
+    landed = Landed(spark, str(tmp_path))
+    assert rows(landed.polls_around(at("12:30"))) == rows(landed.polls)[1:]
+
+
 def test_a_purge_leaves_no_expired_address_in_any_file(spark, store):
     cutoff = at("10:57:02")
     expired = [(ts, "expired", 1, "tv") for ts in (at("08:00"), at("10:57:01.999999"), None)]

@@ -1,20 +1,28 @@
 """The streaming jobs batch by batch, with a restart before each and repeats of a batch."""
 
+import re
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.functions.clock import DAY, HOUR, MICROSECOND
 from airtally.jobs.maintenance import purge_loads
-from airtally.plans.staging import local_frame
+from airtally.plans.staging import concurrently, local_frame
 from airtally.queries import streams, streams_sql
 from airtally.schemas import HISTORY, LOADS, POLLS, TICKS
+from airtally.streaming import minutes
 from airtally.streaming.arrivals import read_arrivals
 from airtally.streaming.ingest import ingest_loads
-from airtally.streaming.minutes import correct_history, count_minutes, running_counts
-from airtally.streaming.sessions import counted_loads, stored_sessions, track_sessions
+from airtally.streaming.minutes import (
+    correct_history,
+    count_minutes,
+    running_counts,
+    settled_counts,
+)
+from airtally.streaming.sessions import stored_sessions, track_sessions
 from airtally.streaming.starts import announce_starts, announced_starts
 from airtally.streaming.ticked import keep_current_viewers, keep_live_counts, tick_snapshots
 from tests.support import (
@@ -73,8 +81,12 @@ def load(time, uid=1, landed=None):
     return (at(time), "10.0.0.1", uid, "tv", landed or at(time))
 
 
-def uid_counts(table):
-    return rows(table.read().where("method = 'uid'"), "ts", "viewers")
+def files(table):
+    return set(Path(table.path).rglob("*.parquet"))
+
+
+def uid_counts(counts):
+    return rows(counts.where("method = 'uid'"), "ts", "viewers")
 
 
 def test_ingest_keeps_first_arrivals_and_sets_bad_rows_aside(store):
@@ -97,11 +109,11 @@ def test_open_minutes_are_provisional_and_a_late_load_corrects_the_history(spark
     )
     feeder = Feeder(correct_history, store, LOADS)
     feeder.land_twice([load("01:00:05")])
-    assert uid_counts(store.history) == [(at("01:00"), 1)]
+    assert uid_counts(store.history.read()) == [(at("01:00"), 1)]
 
     feeder.land([load("13:00:59")])
     feeder.land_twice([load("01:00:59", uid, landed=at("13:00:59")) for uid in (1, 2)])
-    assert uid_counts(store.history) == [(at("01:00"), 2), (at("13:00"), 1)]
+    assert uid_counts(store.history.read()) == [(at("01:00"), 2), (at("13:00"), 1)]
     assert untouched in rows(store.history.read())
 
 
@@ -121,7 +133,39 @@ def test_a_wrong_clock_does_not_make_other_loads_late(store):
     assert [count for _, count in uid_counts(running_counts(store))] == [1, 1, 1]
 
 
-def test_a_late_load_joins_two_sessions_and_old_ones_are_closed(store):
+def test_a_restart_with_an_earlier_clock_changes_no_count(store, monkeypatch):
+    feeder = Feeder(count_minutes, store, LOADS)
+    feeder.land([load("01:00:05")])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(DataStreamWriter, "foreachBatch", _crashing(DataStreamWriter.foreachBatch))
+        feeder.land([load("01:00:15")])
+
+    # A batch that is run again takes its clock from the offset log, so it is set back there.
+    offsets = Path(store.stream_checkpoint("minute_gains"), "offsets")
+    set_back, edits = re.subn(r'(?<="batchTimestampMs":)\d+', "1000", (offsets / "1").read_text())
+    (offsets / "1").write_text(set_back)
+    (offsets / ".1.crc").unlink()
+    feeder.land([load("01:00:25")])
+    assert edits == 1 and rows(running_counts(store), "viewers") == [(1,)] * 3
+
+
+def test_a_batch_writes_only_its_gains_and_folds_add_none_twice(store, monkeypatch):
+    monkeypatch.setattr(minutes, "RING_BATCHES", 3)
+    feeder = Feeder(correct_history, store, LOADS)
+    feeder.land([load("01:00"), load("05:00")])
+    feeder.land_twice([load("05:00", uid=2)])
+    settled = files(settled_counts(store))
+    feeder.land([load("05:00", uid=3)])
+    assert len(settled) == 2 and files(settled_counts(store)) == settled
+
+    feeder.land([load("05:00", uid=3)])
+    feeder.land_twice([load("05:00", uid=4)])
+    assert [path.parent.name for path in settled & files(settled_counts(store))] == ["utc_hour=1"]
+    expected = [(at("01:00"), 1), (at("05:00"), 4)]
+    assert uid_counts(running_counts(store)) == uid_counts(store.history.read()) == expected
+
+
+def test_a_late_load_joins_two_sessions_and_old_loads_are_forgotten(store):
     def sessions():
         return rows(stored_sessions(store).read(), "started_at", "ended_at", "loads")
 
@@ -134,8 +178,33 @@ def test_a_late_load_joins_two_sessions_and_old_ones_are_closed(store):
 
     feeder.land_twice([load("20:00")])
     assert sessions() == [(at("01:00"), at("01:02"), 3), (at("20:00"), at("20:00"), 1)]
-    assert stored_sessions(store).read().where("status = 'open'").count() == 1
-    assert rows(counted_loads(store).read(), "ts") == [(at("20:00"),)]
+    assert rows(store.session_loads.read(), "ts") == [(at("20:00"),)]
+
+
+def test_a_one_row_batch_leaves_unrelated_session_files_alone(store):
+    feeder = Feeder(track_sessions, store, LOADS)
+    feeder.land([load("01:59:30"), load("03:10"), load("04:10", uid=2)])
+    before = files(stored_sessions(store))
+    feeder.land_twice([load("02:00:30", landed=at("04:11"))])
+    after = files(stored_sessions(store))
+    assert [path.parent.name for path in before - after] == ["utc_hour=1"]
+    assert [path.parent.name for path in after - before] == ["utc_hour=2"]
+    assert rows(stored_sessions(store).read())[0] == ("tv", 1, at("01:59:30"), at("02:00:30"), 2)
+
+
+def test_a_purge_after_traffic_has_stopped_leaves_no_address_in_any_table(store):
+    for job, schemas in [(ingest_loads, []), (track_sessions, []), (keep_current_viewers, [TICKS])]:
+        feeder = Feeder(job, store, LOADS, *schemas)
+        feeder.land([load("01:00"), load("01:00", uid=None)], *([] for _ in schemas))
+
+    def tables_with_addresses():
+        stored = {path: pq.ParquetFile(path).read() for path in Path(store.root).rglob("*.parquet")}
+        held = (path for path, table in stored.items() if "10.0.0.1" in str(table.to_pydict()))
+        return {path.relative_to(store.root).parts[0] for path in held}
+
+    assert len(tables_with_addresses()) == 4
+    purge_loads(store, at("01:00") + MICROSECOND)
+    assert tables_with_addresses() == set()
 
 
 def test_the_snapshot_follows_the_ticks_and_empties_in_silence(store):
@@ -143,15 +212,23 @@ def test_the_snapshot_follows_the_ticks_and_empties_in_silence(store):
     feeder.land([load("11:59:00")], [])
     not_yet_landed = load("11:59:50", uid=3, landed=at("12:00:10"))
     feeder.land_twice([load("11:59:40", uid=2), not_yet_landed], [(at("12:00"), False)])
-    assert uid_counts(store.snapshot) == [(at("12:00"), 2)]
+    assert uid_counts(store.snapshot.read()) == [(at("12:00"), 2)]
 
     feeder.land([], [(at("12:00:45"), False)])
-    assert uid_counts(store.snapshot) == [(at("12:00:45"), 1)]
+    assert uid_counts(store.snapshot.read()) == [(at("12:00:45"), 1)]
 
     feeder.land([], [(at("12:02"), False)])
     assert store.snapshot.read().count() == 0
     assert tick_snapshots(store).read().count() == 6
 
+    feeder.land([], [(at("12:01"), False), (at("12:02"), False)])
+    assert [row[1:] for row in rows(store.runs.read(), "tick_ts", "ok", "error")] == [
+        (True, None),
+        (True, None),
+        (None, "skipped"),
+        (True, None),
+    ]
+
 
 def test_the_video_cache_survives_restarts_and_responses_wait_for_their_tick(store):
     def lookup(time, video, viewers):
@@ -184,15 +261,9 @@ def test_a_start_is_announced_in_the_batch_that_brings_it(store):
     assert rows(announced_starts(store).read())[1:] == [("tv", almost + HOUR / 2, almost)]
 
 
-@pytest.mark.parametrize("batches", [1, 6])
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        (streams.stream_viewer_sessions, streams_sql.STREAM_VIEWER_SESSIONS),
-        (streams.stream_current_viewers, streams_sql.STREAM_CURRENT_VIEWERS),
-        (streams.stream_broadcast_starts, streams_sql.STREAM_BROADCAST_STARTS),
-    ],
-    ids=["sessions", "current", "starts"],
-)
-def test_the_result_does_not_depend_on_the_cuts(spark, awkward_dir, query, sql, batches):
-    assert_same_rows(query(spark, awkward_dir, batches), run_sql(awkward_dir, sql))
+@pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("stream_")])
+def test_the_result_does_not_depend_on_the_cuts(spark, awkward_dir, name):
+    expected = run_sql(awkward_dir, getattr(streams_sql, name.upper()))
+    cut = (partial(getattr(streams, name), spark, awkward_dir, batches) for batches in (1, 6))
+    for result in concurrently(spark, *cut):
+        assert_same_rows(result, expected)
