@@ -63,6 +63,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     as_of = args.as_of or instant(landed.ticks, F.max("tick_ts"))
     if as_of is None:
         raise SystemExit("no tick has landed; give --as-of")
+    if args.arriving and not args.dry_run:
+        arrivals = read_arrivals(spark, args.arriving, schemas.LOADS)
+        ingest.ingest_loads(arrivals, store).trigger(availableNow=True).start().awaitTermination()
     forced_tick = landed.ticks.where(F.col("forced") & (F.col("tick_ts") == as_of))
     options = {"force": args.force or not forced_tick.isEmpty(), "dry_run": args.dry_run}
     polls = landed.polls_around(as_of)
@@ -174,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add("run", _run, store, landed, settings, shown)
     option("--as-of", type=_utc_time, help="time of the tick; the newest landed tick by default")
+    option("--arriving", help="first take in the loads that have arrived in this folder")
     option("--force", action="store_true", help="search for videos even if no search is due")
     option("--dry-run", action="store_true", help="show the metrics and write nothing")
     option("--strict", action="store_true", help="end with status 1 at the first failing source")

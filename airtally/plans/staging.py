@@ -3,12 +3,13 @@
 import atexit
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from datetime import datetime
 from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,27 +19,29 @@ from pyspark.sql.types import StructType
 from airtally.functions.clock import from_micros
 from airtally.sources.folders import Folder, TemporaryFolder
 
+_OWN_PREFIX = "airtally-scratch"
+_WAREHOUSE = "spark.sql.warehouse.dir"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
+    """A folder for this run that every executor can reach. It is removed when Python exits.
 
-    Without that setting it is a new folder in the warehouse, which is removed when Python exits.
+    It is made below ``spark.checkpoint.dir`` or, without that setting, in the warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = context.getCheckpointDir()
-    if configured:
-        if not (current or "").startswith(Folder(spark, configured).uri):
-            context.setCheckpointDir(configured)
-    elif current is None:
-        folder = TemporaryFolder(spark, spark.conf.get("spark.sql.warehouse.dir"))
-        if folder.uri.startswith("file:") and not context.master.startswith("local"):
+    current = context.getCheckpointDir() or ""
+    in_place = not configured or current.startswith(Folder(spark, configured).uri)
+    if not (in_place and f"/{_OWN_PREFIX}-" in current):
+        chosen = configured or current
+        folder = TemporaryFolder(spark, chosen or spark.conf.get(_WAREHOUSE), _OWN_PREFIX)
+        if not chosen and folder.uri.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         until_exit = ExitStack()
-        atexit.register(until_exit.close)
+        until_exit.enter_context(suppress(Py4JError, ConnectionError))
         context.setCheckpointDir(until_exit.enter_context(folder).uri)
+        atexit.register(until_exit.close)
     return context.getCheckpointDir()
 
 
@@ -50,10 +53,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def own_scratch(spark: SparkSession) -> Iterator[None]:
     """Put the block's checkpoints and working copies in a new folder, and remove it afterwards."""
-    parent = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
+    parent, _, _ = shared_folder(spark).rpartition("/")
     with TemporaryFolder(spark, parent) as folder:
         spark.sparkContext.setCheckpointDir(folder.uri)
-        yield
+        try:
+            yield
+        finally:
+            spark.sparkContext.setCheckpointDir(parent)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

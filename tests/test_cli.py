@@ -80,6 +80,22 @@ def test_a_stream_can_be_drained_once(store, tmp_path):
     assert rows(store.loads.read()) == [load]
 
 
+def test_a_run_can_take_in_arrived_loads_first(store, tmp_path):
+    write_parquet(tmp_path / "inbox/1.parquet", [(at("12:00"), "a", 1, "tv", at("12:00"))], LOADS)
+    landed = write_landed(tmp_path / "landed", run_ticks=[(at("12:00:30"), False)])
+    folders = ["--store", store.root, "--landed", landed, "--arriving", str(tmp_path / "inbox")]
+    assert main(["run", *folders, "--sources", "hls"]) == 0
+    assert rows(store.snapshot.read(), "viewers") == [(1,)] * 3
+
+
+def test_archiving_again_brings_no_address_back(store, tmp_path):
+    response = (at("01:00"), "rtmp", "edge", 200)
+    landed = write_landed(tmp_path / "landed", status_polls=[(*response, "<address>a</address>")])
+    for _ in range(2):
+        assert main(["archive", "--store", store.root, "--landed", landed]) == 0
+        assert rows(store.polls.read()) == [(*response, "<address></address>")]
+
+
 def test_a_query_is_written_as_parquet(spark, samples, tmp_path):
     landed, output = samples / "sf0.001", tmp_path / "result"
     assert main(["query", "minute_viewers", "--landed", str(landed), "--output", str(output)]) == 0
