@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from airtally.llm.documents import TextStep, keyed, map_texts
+from airtally.llm.sieves import key_sieve, sifted
 from airtally.llm.vocabulary_files import read_tokenizer_file
 from airtally.plans.groups import salted_join
 from airtally.plans.staging import local_frame, staged
@@ -91,7 +92,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_path: str) -> DataF
             count = _counter(library, shared_model.value)
             return lambda batch: [count(batch)]
 
-        missed = texts.join(misses, "key", "left_semi").dropDuplicates(["key"])
+        missed = _chosen_texts(texts, misses, wanted.select("key").exceptAll(misses))
         counts = map_texts(missed.select(_content_digest(), "text"), make_step, "n_tokens bigint")
         cache.append(tokenizer_digest, counts)
 
@@ -99,6 +100,18 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_path: str) -> DataF
     return counted.select("key.doc_id", "n_bytes", "n_tokens")
 
 
+def _chosen_texts(texts: DataFrame, chosen: DataFrame, others: DataFrame) -> DataFrame:
+    """One row of ``texts`` for each ``chosen`` key; ``others`` has the keys of all other rows.
+
+    A row that is surely not among the others is taken where it was read. Only the rows that pass
+    the sieves of both sides, as repeated rows do, are shuffled for an exact answer.
+    """
+    maybe_chosen, maybe_other = key_sieve(chosen), key_sieve(others)
+    certain = sifted(texts, lambda hashes: ~maybe_other(hashes))
+    doubtful = sifted(texts, lambda hashes: maybe_other(hashes) & maybe_chosen(hashes))
+    return certain.unionByName(doubtful.dropDuplicates(["key"]).join(chosen, "key", "left_semi"))
+
+
 def _content_digest() -> Column:
     return F.unhex(F.sha2(F.make_valid_utf8("text"), 256)).alias("content_digest")
 
