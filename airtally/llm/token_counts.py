@@ -1,5 +1,6 @@
 """Token counts that are computed once per distinct text and tokenizer, and kept in a cache."""
 
+import codecs
 import hashlib
 import os
 import re
@@ -25,8 +26,12 @@ from airtally.sources.folders import Folder
 
 _DIGESTS = ["tokenizer_digest", "content_digest"]
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-_BEFORE_WORD = re.compile(r"(?= \S)")
-_REMEMBERED_WORDS = 500_000
+# Latin, Greek and Cyrillic letters, which no version of Unicode classes otherwise.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-ҁ]++"
+_PLAIN_WORD = re.compile(f" ?{_LETTERS}")
+# Letters that ASCII spacing, digits or punctuation end, or else all up to the next word's space.
+_WORD = re.compile(rf" {_LETTERS}(?=[\0-@])|.[^ ]*+(?: (?!\S)[^ ]*+)*+", re.DOTALL)
+_REMEMBERED_WORDS = 1_000_000
 
 Counter = Callable[[list[str]], list[int]]
 
@@ -134,11 +139,13 @@ def _counter(library: str, model: bytes) -> Counter:
             for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
 
-    return _word_by_word(count) if _breaks_before_words(tokenizer) else count
+    if _breaks_at_words(tokenizer):
+        return _word_by_word(_word_counter(tokenizer, count))
+    return count
 
 
-def _breaks_before_words(tokenizer: Tokenizer) -> bool:
-    """Whether cutting a text before the space that leads a word is sure to change no token."""
+def _breaks_at_words(tokenizer: Tokenizer) -> bool:
+    """Whether cutting a text into the matches of ``_WORD`` is sure to change no token."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -147,9 +154,25 @@ def _breaks_before_words(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(token.content[:1].isalpha() for token in added)
     )
 
 
+def _word_counter(tokenizer: Tokenizer, count: Counter) -> Counter:
+    """The same counts for words. Letters alone are one pre-token and go straight to the model."""
+    alphabet = set(ByteLevel.alphabet())
+    stand_ins = iter(sorted(symbol for symbol in alphabet if ord(symbol) > 255))
+    symbols = "".join(chr(n) if chr(n) in alphabet else next(stand_ins) for n in range(256))
+    merge = tokenizer.model.tokenize
+
+    def count_word(word: str) -> int:
+        if _PLAIN_WORD.fullmatch(word):
+            return len(merge(codecs.charmap_decode(word.encode(), "strict", symbols)[0]))
+        return count([word])[0]
+
+    return lambda words: [count_word(word) for word in words]
+
+
 def _word_by_word(count: Counter) -> Counter:
     """The same counts, several times faster, by remembering those of recent words."""
     known: dict[str, int] = {}
@@ -157,7 +180,7 @@ def _word_by_word(count: Counter) -> Counter:
     def count_by_words(texts: list[str]) -> list[int]:
         if len(known) > _REMEMBERED_WORDS:
             known.clear()
-        split = [_BEFORE_WORD.split(text) for text in texts]
+        split = [_WORD.findall(text) for text in texts]
         new = list(set().union(*split).difference(known))
         known.update(zip(new, count(new), strict=True))
         return [sum(map(known.__getitem__, words)) for words in split]

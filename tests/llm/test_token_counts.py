@@ -1,5 +1,6 @@
 """Cached token counts against the tokenizers themselves."""
 
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -32,6 +33,15 @@ def test_odd_rows_are_counted_as_the_library_counts_them(spark, tmp_path, name):
     )
 
 
+def test_no_mix_of_letters_spacing_and_special_strings_changes_a_count(spark, tmp_path):
+    pieces = [*"    \n\t\x1c\x85\xa0'.,1×éяώ語́_", "the", "ing", "'s", "'ll", "<|endoftext|>"]
+    draw, count = random.Random(0), library_count("byte_bpe_50k.json")
+    texts = ["".join(draw.choices(pieces, k=12)) for _ in range(5000)]
+    docs = documents(spark, enumerate(texts))
+    counted = rows(count_tokens(docs, tokenizer_path("byte_bpe_50k.json"), str(tmp_path)))
+    assert [n_tokens for *_, n_tokens in counted] == [count(text) for text in texts]
+
+
 def test_only_distinct_misses_are_encoded_and_hits_come_from_the_cache(spark, tmp_path):
     def count(texts, name="byte_bpe_50k.json"):
         docs = documents(spark, enumerate(texts))
