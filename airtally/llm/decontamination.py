@@ -7,24 +7,22 @@ sketched in windows as large as the partition's items, which makes their length
 """
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally.llm.documents import keyed, text_batches, whole_text, without
+from airtally.llm.sieves import Sieve, bloom_sieve, key_sieve, sifted
 from airtally.llm.text import mix, shingles, tokenize
 from airtally.plans.groups import salted_join
 from airtally.plans.staging import staged
 
 _SMALLEST_WINDOW = 16
-_FILTER_WORDS = 1 << 21
-
-Sieve = Callable[[np.ndarray], np.ndarray]
 
 
 def find_contamination(
@@ -61,13 +59,14 @@ def find_contamination(
     index = staged(_item_sketches(sets, repeats))
 
     texts = keyed(docs)
-    probes = staged(_window_sketches(texts, shingle_words, repeats, _sieve(index, "band")))
+    indexed = bloom_sieve(index, F.col("band"))
+    probes = staged(_window_sketches(texts, shingle_words, repeats, indexed))
     candidates = staged(
         salted_join(probes, index, ["band"], spread_by=["key"]).select("key", "item").distinct()
     )
 
-    suspects = texts.join(staged(candidates.select("key").distinct()), "key", "left_semi")
-    present = _shingle_rows(suspects, shingle_words, _sieve(item_shingles, "hash"))
+    suspects = sifted(texts, key_sieve(candidates))
+    present = _shingle_rows(suspects, shingle_words, bloom_sieve(item_shingles, F.col("hash")))
     sized = item_shingles.join(sets.select("item", "item_shingles"), "item")
     return (
         salted_join(candidates, sized.drop("hash"), ["item"], spread_by=["key"])
@@ -151,7 +150,7 @@ def _window_sketches(
             if sketches:
                 rows = owner[np.concatenate([starts[window] for window, _ in sketches])]
                 bands = np.concatenate([bands for _, bands in sketches])
-                if len(kept := sieve(bands)):
+                if len(kept := np.flatnonzero(sieve(bands))):
                     keys = batch["key"].take(rows[kept])
                     yield pa.record_batch({"key": keys, "band": bands[kept].view(np.int64)})
 
@@ -167,7 +166,7 @@ def _shingle_rows(texts: DataFrame, shingle_words: int, sieve: Sieve) -> DataFra
             normalised = _normalised(raw)
             joined, tokens = "\n".join(normalised), tokenize(normalised)
             first, hashes = shingles(tokens, shingle_words)
-            kept = sieve(hashes)
+            kept = np.flatnonzero(sieve(hashes))
             words = first[kept, None] + np.arange(shingle_words)
             spans = np.stack([tokens.start[words], tokens.end[words]], axis=2).tolist()
             spelled = [" ".join(joined[start:end] for start, end in span) for span in spans]
@@ -183,38 +182,8 @@ def _shingle_rows(texts: DataFrame, shingle_words: int, sieve: Sieve) -> DataFra
     return texts.mapInArrow(spell, schema)
 
 
-def _sieve(rows: DataFrame, column: str) -> Sieve:
-    """A function that picks the places of the hashes that may be in ``column``, and misses none.
-
-    It is a Bloom filter with two bits in one word. Its 16 MB are broadcast however many items there
-    are; more of them only let more rows through to the exact join that follows.
-    """
-
-    def bit(shift: int) -> Column:
-        place = F.shiftrightunsigned(column, shift).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-    used = (
-        rows.groupBy(F.col(column).bitwiseAND(_FILTER_WORDS - 1).alias("word"))
-        .agg(F.bit_or(bit(52).bitwiseOR(bit(58))).alias("bits"))
-        .toArrow()
-    )
-    words = np.zeros(_FILTER_WORDS, np.int64)
-    words[used["word"].to_numpy()] = used["bits"].to_numpy()
-    shared = rows.sparkSession.sparkContext.broadcast(words)
-
-    def sieve(hashes: np.ndarray) -> np.ndarray:
-        signed = hashes.view(np.int64)
-        bits = shared.value[signed & (_FILTER_WORDS - 1)]
-        places = np.flatnonzero(bits)
-        bits, signed = bits[places], signed[places]
-        return places[(bits >> (signed >> 52 & 63)) & (bits >> (signed >> 58 & 63)) & 1 == 1]
-
-    return sieve
-
-
 def _everything(hashes: np.ndarray) -> np.ndarray:
-    return np.arange(len(hashes))
+    return np.ones(len(hashes), bool)
 
 
 def _normalised(texts: list[str]) -> list[str]:
