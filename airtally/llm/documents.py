@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airtally.llm.sieves import key_sieve, passes
+
 # Small enough for the arrays made from a batch of text to stay in the processor's cache.
 BATCH_BYTES = 1 << 17
 
@@ -33,10 +35,23 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``rejected`` does not name by ``doc_id`` and ``text_hash``."""
+    """The rows of ``docs`` that ``rejected`` does not name by ``doc_id`` and ``text_hash``.
+
+    ``rejected`` is read twice, so it should be cheap to read.
+    """
     keys = rejected.select(F.struct("doc_id", "text_hash").alias("key")).alias("rejected")
+    cleared, suspects = set_aside(docs, keys)
     named = document_key("docs.doc_id", "docs.text") == F.col("rejected.key")
-    return docs.alias("docs").join(keys, named, "left_anti")
+    return cleared.union(suspects.alias("docs").join(keys, named, "left_anti"))
+
+
+def set_aside(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part ``docs`` into rows whose ``key`` is surely not among ``keys``, and all others.
+
+    Neither part is shuffled, so a filter need move only the texts of the second.
+    """
+    suspect = passes(document_key(), key_sieve(keys))
+    return docs.where(~suspect), docs.where(suspect)
 
 
 def labelled_sample(docs: DataFrame, labelled: DataFrame, max_examples: int) -> DataFrame:

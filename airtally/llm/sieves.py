@@ -49,6 +49,16 @@ def key_sieve(rows: DataFrame) -> Sieve:
     return bloom_sieve(rows, F.xxhash64("key"))
 
 
+def passes(key: Column, sieve: Sieve) -> Column:
+    """Whether ``key`` passes a ``key_sieve``. Only its hash leaves the JVM."""
+
+    @F.arrow_udf("boolean")
+    def probe(hashes: pa.Array) -> pa.Array:
+        return pa.array(sieve(hashes.to_numpy()))
+
+    return probe(F.xxhash64(key))
+
+
 def sifted(rows: DataFrame, sieve: Sieve) -> DataFrame:
     """The rows whose ``key`` passes the sieve. They stay where they are."""
 

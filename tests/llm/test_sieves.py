@@ -3,9 +3,11 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from airtally.llm import sieves
+from airtally.llm.documents import keyed, set_aside, without
 from airtally.llm.token_counts import CountCache, count_tokens
 from airtally.llm.vocabulary_files import tokenizer_path
 from tests.llm.corpus import documents
@@ -29,3 +31,22 @@ def test_saturated_sieves_still_encode_each_text_once(spark, tmp_path, monkeypat
         (doc_id, len(text), len(text.split())) for doc_id, text in texts
     )
     assert spark.read.schema(CountCache.SCHEMA).parquet(cache).count() == 150
+
+
+def test_only_named_documents_are_set_aside(spark):
+    docs = documents(spark, [(None, "a"), *((doc_id, "a") for doc_id in range(200))])
+    cleared, suspects = set_aside(docs, keyed(docs.where("doc_id < 10 OR doc_id IS NULL")))
+    assert {doc_id for (doc_id,) in suspects.select("doc_id").collect()} == {None, *range(10)}
+    assert rows(cleared.select("doc_id")) == [(doc_id,) for doc_id in range(10, 200)]
+
+
+@pytest.mark.parametrize("filter_words", [1, 1 << 21])
+def test_rejected_rows_go_and_all_others_stay_however_full_the_sieve(
+    spark, monkeypatch, filter_words
+):
+    monkeypatch.setattr(sieves, "_FILTER_WORDS", filter_words)
+    good = [(None, "good"), (1, "good"), (1, "good"), (2, None)]
+    docs = documents(spark, [*good, (None, "bad"), *((doc_id, "bad") for doc_id in range(300))])
+    kept = without(docs, keyed(docs.where("text = 'bad'")).select("key.*"))
+    assert kept.dtypes == docs.dtypes
+    assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(good)
