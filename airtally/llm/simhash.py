@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from airtally.llm.documents import document_key, keyed, map_texts
+from airtally.llm.documents import document_key, keyed, map_texts, set_aside
 from airtally.llm.golay import WORD_BITS, with_nearby_indices
 from airtally.plans.components import connected_components
 from airtally.plans.groups import salted_join, with_group_values
@@ -63,15 +63,18 @@ def drop_near_duplicates(
     """Keep the document with the smallest id of each group, once, with all its columns.
 
     Odd rows are grouped as in ``near_duplicate_groups``. Should different texts of a group share
-    that id, each of them stays.
+    that id, each of them stays. Only the texts that may have to go are shuffled.
     """
-    firsts = (
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    verdicts = staged(
         near_duplicate_groups(docs, shingle_words, max_distance)
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .select(F.struct("doc_id", "text_hash").alias("key"))
+        .groupBy(F.struct("doc_id", "text_hash").alias("key"))
+        .agg(F.bool_or(is_first).alias("is_first"), F.count("*").alias("repeats"))
     )
-    return (
-        docs.select(F.struct("*").alias("row"), document_key().alias("key"))
+    cleared, suspects = set_aside(docs, verdicts.where(~F.col("is_first") | (F.col("repeats") > 1)))
+    firsts = verdicts.where("is_first").select("key")
+    return cleared.union(
+        suspects.select(F.struct("*").alias("row"), document_key().alias("key"))
         .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
         .where(F.col("copy") == 1)
         .join(firsts, "key", "left_semi")

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from xxhash import xxh64_intdigest
 
-from airtally.llm import queries
+from airtally.llm import queries, sieves
 from airtally.llm.golay import with_nearby_indices
 from airtally.llm.simhash import (
     drop_near_duplicates,
@@ -115,6 +115,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows(kept.select("doc_id", "key")) == [(2, "key"), (4, "key"), (6, "key")]
 
 
+def test_a_saturated_sieve_keeps_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(sieves, "_FILTER_WORDS", 1)
+    docs = documents(spark, [(doc_id, f"word {doc_id % 20}") for doc_id in range(400)])
+    assert rows(drop_near_duplicates(docs).select("doc_id")) == [(n,) for n in range(20)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
 
