@@ -66,9 +66,10 @@ def _count(
         slot = batch_id % RING_BATCHES
         if into_history:
             own = gains.read(F.col("batch_id") == batch_id, within=[(slot,)])
-            parts = (settled.read(within=settled.touched_by(own)), gains.read())
-            changed = (part.join(own, list(HISTORY_KEY), "left_semi") for part in parts)
-            store.history.upsert(checkpointed(_added_once(*changed).drop("batch_id")))
+            if hours := settled.touched_by(own):
+                parts = (settled.read(within=hours), gains.read())
+                changed = (part.join(own, list(HISTORY_KEY), "left_semi") for part in parts)
+                store.history.upsert(checkpointed(_added_once(*changed).drop("batch_id")))
         if slot == RING_BATCHES - 1:
             recent = gains.read(F.col("batch_id") > batch_id - RING_BATCHES)
             settled.overwrite(_added_once(settled.read(within=settled.touched_by(recent)), recent))

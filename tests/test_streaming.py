@@ -22,6 +22,7 @@ from airtally.streaming.minutes import (
     running_counts,
     settled_counts,
 )
+from airtally.streaming.replay import Feed, replay
 from airtally.streaming.sessions import stored_sessions, track_sessions
 from airtally.streaming.starts import announce_starts, announced_starts
 from airtally.streaming.ticked import keep_current_viewers, keep_live_counts, tick_snapshots
@@ -267,3 +268,14 @@ def test_the_result_does_not_depend_on_the_cuts(spark, awkward_dir, name):
     cut = (partial(getattr(streams, name), spark, awkward_dir, batches) for batches in (1, 6))
     for result in concurrently(spark, *cut):
         assert_same_rows(result, expected)
+
+
+def test_a_replay_keeps_its_state_off_the_heap_and_leaves_the_session_alone(spark, store):
+    loads = [load("01:00"), load("02:00"), load("01:00", 2, at("03:00")), load("04:00")]
+    feed = Feed(local_frame(spark, loads, LOADS), "landed_at")
+    replay(partial(correct_history, store=store), feed, batches=2)
+
+    assert [count for _, count in uid_counts(store.history.read())] == [2, 1, 1]
+    offsets = Path(store.stream_checkpoint("minute_gains"), "offsets")
+    assert "RocksDBStateStoreProvider" in max(offsets.glob("[0-9]*")).read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
