@@ -279,3 +279,18 @@ def test_a_replay_keeps_its_state_off_the_heap_and_leaves_the_session_alone(spar
     offsets = Path(store.stream_checkpoint("minute_gains"), "offsets")
     assert "RocksDBStateStoreProvider" in max(offsets.glob("[0-9]*")).read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_replay_bounds_the_memory_of_its_state_and_releases_it(spark, store):
+    names, seen = ("rocksdb.boundedMemoryUsage", "unloadOnCommit"), []
+
+    def note(batch, batch_id):
+        conf = batch.sparkSession.conf
+        seen.extend(conf.get(f"spark.sql.streaming.stateStore.{name}", None) for name in names)
+
+    def job(loads):
+        writer = loads.writeStream.option("checkpointLocation", store.stream_checkpoint("notes"))
+        return writer.foreachBatch(note)
+
+    replay(job, Feed(local_frame(spark, [load("01:00")], LOADS), "landed_at"), batches=1)
+    assert seen == ["true", "true"]
