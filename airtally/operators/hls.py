@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import MINUTE, floor_time
 from airtally.operators.quality import has_null
-from airtally.plans.intervals import join_trailing, within_reach
+from airtally.plans.intervals import BROADCAST_TICKS, join_trailing, within_reach
 from airtally.schemas import HISTORY, HLS_IDENTITY, HLS_METHODS, LOAD_KEY
 from airtally.settings import DEFAULTS
 
@@ -82,7 +82,9 @@ def tick_viewers(
     With ``arrived_only`` a tick sees just the loads that had landed by then.
     """
     candidates = valid_loads(loads).where(within_reach(ticks, window))
-    watching = join_trailing(candidates, ticks, window, include_start=True)
+    watching = join_trailing(
+        candidates, ticks, window, include_start=True, broadcast_ticks=BROADCAST_TICKS
+    )
     if arrived_only:
         watching = watching.where(F.col("landed_at") <= F.col("tick_ts"))
     keys = ["tick_ts", "stream"]

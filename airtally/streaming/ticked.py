@@ -115,7 +115,8 @@ def _at_ticks(
         if arrived.isEmpty():
             waiting.clear(WHOLE_TABLE)
         else:
-            waiting.overwrite(arrived)
+            with waiting.unshuffled() as table:
+                table.overwrite(arrived)
 
     # The ticks come first so that their folder is listed first and none overtakes its rows.
     clock_rows = ticks.select(F.struct("tick_ts", "forced").alias("tick"))
