@@ -45,13 +45,12 @@ def track_sessions(
         if (now := instant(batch, F.min("landed_at"))) is None:
             return
         of_this_batch = F.col("batch_id") == batch_id
-        arrived = batch.select(*LOAD_KEY, F.lit(batch_id).alias("batch_id")).distinct()
-        with cached(arrived):
-            counted.insert_new(arrived)
-            new_loads = counted.read(of_this_batch, counted.touched_by(arrived))
+        arrived = batch.select(*LOAD_KEY, F.lit(batch_id).alias("batch_id"))
+        counted.insert_once(arrived)
+        new_loads = counted.read(of_this_batch, counted.touched_by(arrived))
         if earliest := instant(new_loads, F.min("ts")):
             if changes.read(of_this_batch).isEmpty():
-                planned = _changes(sessions, minute_spans(new_loads), earliest)
+                planned = _changes(sessions, new_loads, earliest)
                 changes.overwrite(planned.withColumn("batch_id", F.lit(batch_id)))
             _apply(sessions, changes.read())
         counted.delete(F.lit(True), among=in_hours(None, now - settings.retention - GRACE - HOUR))
@@ -59,9 +58,9 @@ def track_sessions(
     return each_batch(accepted_loads(loads, settings.retention), store, "sessions", save)
 
 
-def _changes(sessions: Table, spans: DataFrame, earliest: datetime) -> DataFrame:
-    """The stored sessions that the new spans may reach, and those that take their place."""
-    reach = spans.groupBy(*VIEWER_KEY).agg(*time_span("first_ts", "last_ts"))
+def _changes(sessions: Table, loads: DataFrame, earliest: datetime) -> DataFrame:
+    """The stored sessions that the new loads may reach, and those that take their place."""
+    spans, reach = minute_spans(loads), loads.groupBy(*VIEWER_KEY).agg(*time_span())
     affected = (
         sessions.read(in_hours(earliest - SESSION_GAP, None))
         .where(F.col("ended_at") >= earliest - SESSION_GAP)

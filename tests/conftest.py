@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airtally.session import build_session
 from airtally.sources.store import Store
+from airtally.sources.table import Table
 from tests.awkward import awkward_tables
 from tests.support import write_landed
 
@@ -49,3 +50,17 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     """A store that nothing has been written to."""
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> dict[str, DataFrame]:
+    """The frame that was last handed to Spark's writer, by the path of its table."""
+    frames, make_writer = {}, Table._writer
+
+    def noting(table, *arguments):
+        writer = make_writer(table, *arguments)
+        frames[table.path] = writer._df
+        return writer
+
+    monkeypatch.setattr(Table, "_writer", noting)
+    return frames

@@ -125,5 +125,10 @@ def final_plan(result: DataFrame) -> str:
     return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
+def shuffles(result: DataFrame) -> int:
+    """The number of shuffles in the plan of a frame, which is not run."""
+    return result.select("*")._jdf.queryExecution().executedPlan().toString().count(" Exchange ")
+
+
 def _order(row: tuple) -> list:
     return [(value is None, value) for value in row if not isinstance(value, float)]

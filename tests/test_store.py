@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import HOUR
 from airtally.jobs import imports, maintenance
 from airtally.plans.staging import concurrently, local_frame, session_settings
-from airtally.schemas import HISTORY, POLLS
+from airtally.schemas import HISTORY, LOADS, POLLS
 from airtally.sources.dumps import REJECTED, read_dump_files
 from airtally.sources.landed import Landed
 from airtally.sources.store import LandedStore, Store
 from airtally.sources.table import Table
-from tests.support import at, loads_frame, rows, write_parquet
+from tests.support import at, loads_frame, rows, shuffles, write_parquet
 
 HLS = (at("12:00"), "hls", "tv", "uid", 1)
 RTMP = (at("12:00"), "rtmp", "tv", "live", 2)
@@ -255,3 +255,17 @@ def test_importing_counts_again_changes_nothing(spark, store, awkward_dir):
         states.append((rows(store.history.read()), rows(store.rejected_counts.read())))
     assert states[0] == states[1]
     assert {row[-1] for row in states[0][1]} == {"has_null", "bad_source", "bad_method"}
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 2, 100])
+def test_repeats_and_stored_keys_go_in_one_shuffle(spark, store, written, broadcast_keys):
+    def load(time, uid, landed):
+        return (at(time), "10.0.0.1", uid, "tv", at(landed))
+
+    stored = [load("01:00", 1, "01:01"), load("02:00", 1, "02:01"), load("03:00", 1, "05:00")]
+    new = [load("01:00", 2, "04:00"), load("03:00:01", 1, "04:00")]
+    repeats = [load("01:00", 1, "04:00"), load("03:00", 1, "04:00"), load("03:00:01", 1, "04:01")]
+    store.loads.append(local_frame(spark, stored, LOADS))
+    store.loads.insert_once(local_frame(spark, [*repeats, *new], LOADS), broadcast_keys)
+    assert rows(store.loads.read()) == sorted([*stored, *new])
+    assert shuffles(written[store.loads.path]) == 1

@@ -32,6 +32,7 @@ from tests.support import (
     rows,
     run_sql,
     search_result,
+    shuffles,
     video_details,
     write_parquet,
 )
@@ -294,3 +295,10 @@ def test_a_replay_bounds_the_memory_of_its_state_and_releases_it(spark, store):
 
     replay(job, Feed(local_frame(spark, [load("01:00")], LOADS), "landed_at"), batches=1)
     assert seen == ["true", "true"]
+
+
+def test_sessions_shuffle_arriving_loads_once_to_find_the_new_ones(store, written):
+    feeder = Feeder(track_sessions, store, LOADS)
+    feeder.land([load("01:00"), load("01:00"), load("01:00:30")])
+    assert rows(stored_sessions(store).read(), "loads") == [(2,)]
+    assert shuffles(written[store.session_loads.path]) == 1
