@@ -22,11 +22,21 @@ _ADDRESS = r"(?s)<address>.*?(</address>|\z)"
 
 
 def adopt(store: Store, **tables: DataFrame) -> Store:
-    """Copy ``loads``, ``polls``, ``history`` or ``snapshot`` rows into a store that has none."""
+    """Copy ``loads``, ``polls``, ``history`` or ``snapshot`` rows into a store that has none.
+
+    The log is by far the largest and is soon purged, so it is copied without a shuffle or a sort.
+    """
+
+    def copy(name: str, rows: DataFrame) -> None:
+        if name == "loads":
+            with store.loads.unshuffled() as log:
+                log.append(rows)
+        else:
+            getattr(store, name).append(rows)
+
     if taken := [name for name in tables if getattr(store, name).exists()]:
         raise FileExistsError(f"{store.root} already holds {', '.join(taken)}")
-    copies = (partial(getattr(store, name).append, rows) for name, rows in tables.items())
-    concurrently(store.spark, *copies)
+    concurrently(store.spark, *(partial(copy, *table) for table in tables.items()))
     return store
 
 

@@ -269,3 +269,10 @@ def test_repeats_and_stored_keys_go_in_one_shuffle(spark, store, written, broadc
     store.loads.insert_once(local_frame(spark, [*repeats, *new], LOADS), broadcast_keys)
     assert rows(store.loads.read()) == sorted([*stored, *new])
     assert shuffles(written[store.loads.path]) == 1
+
+
+def test_the_log_is_adopted_without_a_shuffle_however_many_hours_it_spans(spark, store, written):
+    loads = loads_frame(spark, [(at("00:00") + n % 40 * HOUR, "a", n, "tv") for n in range(80)])
+    maintenance.adopt(store, loads=loads.coalesce(1))
+    assert rows(store.loads.read()) == rows(loads)
+    assert len(files(store.loads)) == 40 and shuffles(written[store.loads.path]) == 0
