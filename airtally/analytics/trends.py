@@ -22,7 +22,7 @@ from airtally.functions.clock import (
     utc_hour,
 )
 from airtally.operators.metrics import YOUTUBE_TOTAL
-from airtally.plans.groups import series_grid
+from airtally.plans.groups import in_bounded_tasks, series_grid
 from airtally.plans.intervals import label_runs
 from airtally.schemas import LIVE_METHOD, SERIES_KEY, SOURCES
 from airtally.settings import DEFAULTS
@@ -35,8 +35,16 @@ def published_rows(history: DataFrame, hls_method: str = DEFAULTS.hls_method) ->
 
 def minute_values(history: DataFrame) -> DataFrame:
     """Each series' latest count in every minute with rows, so two runs in a minute count once."""
-    return history.groupBy(*SERIES_KEY, floor_time("ts", MINUTE).alias("minute_ts")).agg(
-        F.max_by("viewers", "ts").alias("viewers")
+    return _minute_values_by_day(history).drop("utc_day")
+
+
+def _minute_values_by_day(history: DataFrame) -> DataFrame:
+    """``minute_values`` with their ``utc_day``, and with each day of a series in one task."""
+    day = [*SERIES_KEY, "utc_day"]
+    return (
+        in_bounded_tasks(history.withColumn("utc_day", utc_day("ts")), history.count(), *day)
+        .groupBy(*day, floor_time("ts", MINUTE).alias("minute_ts"))
+        .agg(F.max_by("viewers", "ts").alias("viewers"))
     )
 
 
@@ -84,8 +92,8 @@ def daily_stream_summary(history: DataFrame) -> DataFrame:
     days = Window.partitionBy(*SERIES_KEY).orderBy(F.unix_date("utc_day"))
     week_before = F.max("viewer_minutes").over(days.rangeBetween(-7, -7))
     return (
-        minute_values(history)
-        .groupBy(utc_day("minute_ts").alias("utc_day"), *SERIES_KEY)
+        _minute_values_by_day(history)
+        .groupBy("utc_day", *SERIES_KEY)
         .agg(
             F.count("*").alias("minutes"),
             F.sum("viewers").alias("viewer_minutes"),

@@ -4,10 +4,11 @@ import pytest
 
 from airtally.analytics import endpoints, identity, reach, sessions, trends
 from airtally.functions.clock import MINUTE
+from airtally.plans import groups
 from airtally.plans.staging import local_frame
 from airtally.schemas import HISTORY, POLLS
 from airtally.sources.responses import decode
-from tests.support import at, icecast_document, loads_frame, rows
+from tests.support import at, icecast_document, loads_frame, rows, shuffles
 
 
 def visits(spark, *loads):
@@ -121,3 +122,14 @@ def test_half_an_hour_without_a_row_starts_a_new_broadcast(spark):
         (at("12:00:02"), 3, at("12:29:02"), 18),
         (at("13:00:02"), 1, at("13:00:02"), 2),
     ]
+
+
+def test_a_longer_history_is_summarised_in_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 10)
+    for streams in (20, 60):
+        counts = [(at("12:00"), "rtmp", f"tv-{n}", "live", n) for n in range(streams)]
+        history = local_frame(spark, counts, HISTORY)
+        assert trends.minute_values(history).rdd.getNumPartitions() == streams // 10
+    summary = trends.daily_stream_summary(history)
+    assert rows(summary, "viewer_minutes") == [(n,) for n in range(60)]
+    assert shuffles(summary) == 2
