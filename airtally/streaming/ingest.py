@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtally.plans.staging import cached, concurrently
-from airtally.schemas import LOAD_KEY
+from airtally.plans.staging import concurrently
 from airtally.settings import DEFAULTS, Settings
 from airtally.sources.store import Store
 from airtally.streaming.arrivals import accepted_loads, each_batch, load_rejection
@@ -23,13 +22,10 @@ def ingest_loads(loads: DataFrame, store: Store, settings: Settings = DEFAULTS)
     def save(batch: DataFrame, batch_id: int) -> None:
         verdict = {"reason": load_rejection(settings.retention), "batch_id": F.lit(batch_id)}
         rejected = batch.withColumns(verdict).where(F.isnotnull("reason"))
-        accepted = accepted_loads(batch, settings.retention)
-        earliest = accepted.groupBy(*LOAD_KEY).agg(F.min("landed_at").alias("landed_at"))
-        with cached(earliest):
-            concurrently(
-                store.spark,
-                partial(store.loads.insert_new, earliest),
-                partial(store.rejected_loads.overwrite, rejected),
-            )
+        concurrently(
+            store.spark,
+            partial(store.loads.insert_once, accepted_loads(batch, settings.retention)),
+            partial(store.rejected_loads.overwrite, rejected),
+        )
 
     return each_batch(loads, store, "ingest", save)

@@ -302,3 +302,11 @@ def test_sessions_shuffle_arriving_loads_once_to_find_the_new_ones(store, writte
     feeder.land([load("01:00"), load("01:00"), load("01:00:30")])
     assert rows(stored_sessions(store).read(), "loads") == [(2,)]
     assert shuffles(written[store.session_loads.path]) == 1
+
+
+def test_ingest_shuffles_arriving_loads_once(store, written):
+    feeder = Feeder(ingest_loads, store, LOADS)
+    feeder.land([load("01:00")])
+    feeder.land([load("01:00", landed=at("02:00")), load("02:00"), load("02:00")])
+    assert rows(store.loads.read()) == [load("01:00"), load("02:00")]
+    assert shuffles(written[store.loads.path]) == 1
