@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airtally.functions.clock import utc_minute
+
 
 def time_span(first: str = "ts", last: str = "ts") -> tuple[Column, Column]:
     """A group's ``first_ts`` and ``last_ts``, from single times or from the spans of its parts."""
@@ -12,3 +14,8 @@ def time_span(first: str = "ts", last: str = "ts") -> tuple[Column, Column]:
 def peak_candidate(value: Column, at: str) -> Column:
     """A struct whose maximum holds the highest ``value`` and, as ``at``, its earliest time."""
     return F.struct(value.alias("value"), -F.unix_micros(at), F.col(at).alias("at"))
+
+
+def minute_bits(ts: str) -> Column:
+    """The minutes of an hour in which a group has rows, as one bit each."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), utc_minute(ts)))

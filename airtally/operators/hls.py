@@ -6,7 +6,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import MINUTE, floor_time
+from airtally.functions.aggregates import minute_bits
+from airtally.functions.clock import HOUR, MINUTE, floor_time, micros
 from airtally.operators.quality import has_null
 from airtally.plans.intervals import BROADCAST_TICKS, join_trailing, within_reach
 from airtally.schemas import HISTORY, HLS_IDENTITY, HLS_METHODS, LOAD_KEY
@@ -23,6 +24,24 @@ def loads_by_minute(loads: DataFrame) -> DataFrame:
     return valid_loads(loads).withColumn("minute_ts", floor_time("ts", MINUTE))
 
 
+def hourly_presence(loads: DataFrame) -> DataFrame:
+    """One row per address, viewer id, stream and ``hour_ts``, with its ``minutes`` as bits."""
+    hour = floor_time("ts", HOUR).alias("hour_ts")
+    clients = valid_loads(loads).groupBy("ip", "uid", "stream", hour)
+    return clients.agg(minute_bits("ts").alias("minutes"))
+
+
+def each_minute(presence: DataFrame) -> DataFrame:
+    """One row for each of the ``minutes`` of an ``hour_ts``, with the minute's start as ``ts``."""
+    start = F.unix_micros("hour_ts") + F.col("_minute").cast("bigint") * micros(MINUTE)
+    return (
+        presence.withColumn("_minute", F.explode(F.sequence(F.lit(0), F.lit(59))))
+        .where(F.getbit("minutes", "_minute") == 1)
+        .withColumn("ts", F.timestamp_micros(start))
+        .drop("hour_ts", "minutes", "_minute")
+    )
+
+
 def count_viewers(
     loads: DataFrame, keys: Sequence[str], methods: Sequence[str] = HLS_METHODS
 ) -> DataFrame:
@@ -47,8 +66,25 @@ def by_method(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def minute_viewers(loads: DataFrame, methods: Sequence[str] = HLS_METHODS) -> DataFrame:
-    """History rows with each stream's distinct viewers per UTC minute."""
-    return _hls_rows(valid_loads(loads).withColumn("ts", floor_time("ts", MINUTE)), methods)
+    """History rows with each stream's distinct viewers per UTC minute.
+
+    Viewers stay for many minutes, so they are told apart as one row an hour, and only then counted
+    by minute. The viewer is part of the key of those shuffles, which spreads a hot stream.
+    """
+
+    def if_used(name: str) -> Column:
+        users = [method for method, identity in HLS_IDENTITY.items() if name in identity]
+        return F.when(F.col("method").isin(users), F.col(name)).alias(name)
+
+    identity = sorted({column for method in methods for column in HLS_IDENTITY[method]})
+    viewers = (
+        hourly_presence(loads)
+        .withColumn("method", F.explode(F.lit(list(methods))))
+        .groupBy("hour_ts", "stream", "method", *map(if_used, identity))
+        .agg(F.bit_or("minutes").alias("minutes"))
+    )
+    counts = (F.count_if(F.col("method") == method).alias(method) for method in methods)
+    return _hls_rows(each_minute(viewers).groupBy("ts", "stream").agg(*counts))
 
 
 def recent_loads(
@@ -66,7 +102,8 @@ def current_viewers(
 ) -> DataFrame:
     """Rows stamped ``as_of`` with each stream's distinct viewers in the trailing window."""
     watching = recent_loads(valid_loads(loads), as_of, window)
-    return _hls_rows(watching.withColumn("ts", F.lit(as_of)), methods)
+    stamped = watching.withColumn("ts", F.lit(as_of))
+    return _hls_rows(count_viewers(stamped, ["ts", "stream"], methods))
 
 
 def tick_viewers(
@@ -96,7 +133,6 @@ def expired(ts: str, cutoff: datetime) -> Column:
     return F.col(ts).isNull() | (F.col(ts) < cutoff)
 
 
-def _hls_rows(loads: DataFrame, methods: Sequence[str]) -> DataFrame:
-    keys = ["ts", "stream"]
-    counts = by_method(count_viewers(loads, keys, methods), keys)
-    return counts.withColumn("source", F.lit("hls")).select(*HISTORY.names)
+def _hls_rows(counts: DataFrame) -> DataFrame:
+    rows = by_method(counts, ["ts", "stream"])
+    return rows.withColumn("source", F.lit("hls")).select(*HISTORY.names)
