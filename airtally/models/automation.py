@@ -12,9 +12,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.aggregates import minute_bits, time_span
 from airtally.functions.clock import MINUTE, SECOND, elapsed, floor_time, micros, whole
-from airtally.operators.hls import loads_by_minute, minute_viewers
-from airtally.plans.groups import with_group_values
+from airtally.operators.hls import each_minute, hourly_presence, loads_by_minute, minute_viewers
+from airtally.plans.groups import in_bounded_tasks, with_group_values
 from airtally.plans.staging import checkpointed
 
 CLIENT_KEY = ("ip", "uid")
@@ -26,26 +27,19 @@ _SHORTEST_SPAN = timedelta(hours=8)
 
 def automated_client_scores(loads: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Each client with its habits, their combined ``score`` and whether it is ``automated``."""
-    activity = checkpointed(
-        loads_by_minute(loads)
-        .groupBy(*CLIENT_KEY, "stream", "minute_ts")
-        .agg(F.count_distinct("ts").alias("loads"), elapsed(F.min("ts"), F.max("ts")).alias("busy"))
-    )
-    reloads = F.sum(F.col("loads") - 1)
+    activity = checkpointed(_activity(loads))
+    totals = [*_sums("loads", "reloads", "busy"), *time_span("first_ts", "last_ts")]
     clients = checkpointed(
-        activity.groupBy(*CLIENT_KEY).agg(
-            F.sum("loads").alias("loads"),
-            F.count_distinct("minute_ts").alias("minutes"),
-            reloads.alias("reloads"),
-            F.try_divide(F.sum("busy") / micros(SECOND), reloads).alias("reload_seconds"),
-            F.min("minute_ts").alias("first_minute"),
-            F.max("minute_ts").alias("last_minute"),
-        )
+        activity.groupBy(*CLIENT_KEY, "period")
+        .agg(*totals, F.bit_count(F.bit_or("minutes")).alias("minutes"))
+        .groupBy(*CLIENT_KEY)
+        .agg(*totals, *_sums("minutes"))
+        .withColumn("reload_seconds", F.try_divide(F.col("busy") / micros(SECOND), "reloads"))
     )
     # Tenths of a second below a minute: the median has at most 600 values to keep count of.
     typical_seconds, log_minutes = clients.select(
         F.median(F.ceil(F.col("reload_seconds") * 10)) / 10,
-        whole(elapsed(F.min("first_minute"), F.max("last_minute")), MINUTE) + 1,
+        whole(elapsed(F.min("first_ts"), F.max("last_ts")), MINUTE) + 1,
     ).first()
 
     doublings = F.log2(F.lit(typical_seconds) / F.col("reload_seconds"))
@@ -70,9 +64,34 @@ def human_minute_viewers(loads: DataFrame, scores: DataFrame) -> DataFrame:
 
     Reloads are collapsed first, or a runaway player would send all of its own to one task.
     """
-    visits = loads_by_minute(loads).select(F.col("minute_ts").alias("ts"), "stream", *CLIENT_KEY)
     machines = scores.where("automated").select(*CLIENT_KEY)
-    return minute_viewers(visits.distinct().join(machines, list(CLIENT_KEY), "left_anti"))
+    people = hourly_presence(loads).join(machines, list(CLIENT_KEY), "left_anti")
+    return minute_viewers(each_minute(people))
+
+
+def _activity(loads: DataFrame) -> DataFrame:
+    """What each client did on a stream in each ``period``, with its ``minutes`` as bits.
+
+    ``reloads`` follow another load in the same minute, and ``busy`` is the time that they span.
+    """
+    cell = [*CLIENT_KEY, "stream", "minute_ts"]
+    return (
+        in_bounded_tasks(loads_by_minute(loads).select(*cell, "ts"), loads.count(), *cell)
+        .distinct()
+        .groupBy(*cell)
+        .agg(F.count("*").alias("loads"), elapsed(F.min("ts"), F.max("ts")).alias("busy"))
+        .withColumn("reloads", F.col("loads") - 1)
+        .groupBy(*CLIENT_KEY, "stream", floor_time("minute_ts", _CHURN_PERIOD).alias("period"))
+        .agg(
+            *_sums("loads", "reloads", "busy"),
+            *time_span("minute_ts", "minute_ts"),
+            minute_bits("minute_ts").alias("minutes"),
+        )
+    )
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def _id_churn(activity: DataFrame) -> DataFrame:
@@ -81,7 +100,6 @@ def _id_churn(activity: DataFrame) -> DataFrame:
     A busy proxy also has one-load visitors, but they make up little of its traffic.
     """
     setting = ["ip", "stream", "period"]
-    activity = activity.withColumn("period", floor_time("minute_ts", _CHURN_PERIOD))
     single_use = (
         activity.groupBy("uid")
         .agg(F.sum("loads").alias("total"), F.min(F.struct(*setting)).alias("only"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airtally.analytics import sketches
 from airtally.functions.clock import MINUTE, SECOND
 from airtally.jobs.maintenance import summarise_reach
+from airtally.models import automation
 from airtally.models.automation import automated_client_scores
 from airtally.models.departures import viewer_leave_model
 from airtally.models.forecast import viewer_forecast
@@ -227,3 +228,13 @@ def test_every_client_gets_one_score(spark, tables):
     clients = run_sql(tables, f"SELECT DISTINCT ip, uid FROM ({counts_sql.VALID_LOADS})")
     scores = viewers.automated_client_scores(spark, tables).where("score BETWEEN 0 AND 1")
     assert_same_rows(scores.select("ip", "uid"), clients)
+
+
+def test_a_client_is_scored_from_one_row_per_half_hour_and_stream(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(automation, "checkpointed", lambda frame: kept.append(frame) or frame)
+    times = [at("12:00") + 20 * n * SECOND for n in range(180)] * 2
+    loads = loads_frame(spark, product(times, ["a"], [1], ["tv", "radio"]))
+    scores = automated_client_scores(loads)
+    assert rows(scores, "loads", "minutes", "reload_seconds") == [(360, 60, 20.0)]
+    assert max(frame.count() for frame in kept) == 4
