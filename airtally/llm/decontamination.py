@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally.llm.documents import keyed, text_batches, whole_text, without
-from airtally.llm.sieves import Sieve, bloom_sieve, key_sieve, sifted
+from airtally.llm.sieves import Sieve, bloom_sieve, key_sieve, map_sifted
 from airtally.llm.text import mix, shingles, tokenize
 from airtally.plans.groups import salted_join
 from airtally.plans.staging import staged
@@ -47,7 +47,7 @@ def find_contamination(
         raise ValueError("min_containment must be above 0 and at most 1")
     item_key = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("key")
     item_shingles = staged(
-        _shingle_rows(items.select(item_key, whole_text()), shingle_words, _everything)
+        _shingle_rows(items.select(item_key, whole_text()), _everything, shingle_words, _everything)
         .withColumnRenamed("key", "item")
         .distinct()
     )
@@ -65,8 +65,8 @@ def find_contamination(
         salted_join(probes, index, ["band"], spread_by=["key"]).select("key", "item").distinct()
     )
 
-    suspects = sifted(texts, key_sieve(candidates))
-    present = _shingle_rows(suspects, shingle_words, bloom_sieve(item_shingles, F.col("hash")))
+    suspects, of_items = key_sieve(candidates), bloom_sieve(item_shingles, F.col("hash"))
+    present = _shingle_rows(texts, suspects, shingle_words, of_items)
     sized = item_shingles.join(sets.select("item", "item_shingles"), "item")
     return (
         salted_join(candidates, sized.drop("hash"), ["item"], spread_by=["key"])
@@ -158,8 +158,8 @@ def _window_sketches(
     return texts.mapInArrow(sketch, schema).distinct()
 
 
-def _shingle_rows(texts: DataFrame, shingle_words: int, sieve: Sieve) -> DataFrame:
-    """``key``, ``shingle`` and ``hash`` for the shingles that pass the sieve."""
+def _shingle_rows(texts: DataFrame, keys: Sieve, shingle_words: int, sieve: Sieve) -> DataFrame:
+    """``key``, ``shingle`` and ``hash`` where the key passes ``keys`` and the shingle ``sieve``."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, raw in text_batches(batches):
@@ -179,7 +179,7 @@ def _shingle_rows(texts: DataFrame, shingle_words: int, sieve: Sieve) -> DataFra
             )
 
     schema = StructType([texts.schema["key"]]).add("shingle", "string").add("hash", "long")
-    return texts.mapInArrow(spell, schema)
+    return map_sifted(texts, keys, spell, schema)
 
 
 def _everything(hashes: np.ndarray) -> np.ndarray:

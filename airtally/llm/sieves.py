@@ -6,11 +6,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _FILTER_WORDS = 1 << 21
 
 # Turns 64-bit hashes into a mask of those that pass.
 Sieve = Callable[[np.ndarray], np.ndarray]
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def bloom_sieve(rows: DataFrame, hashed: Column) -> Sieve:
@@ -61,6 +63,11 @@ def passes(key: Column, sieve: Sieve) -> Column:
 
 def sifted(rows: DataFrame, sieve: Sieve) -> DataFrame:
     """The rows whose ``key`` passes the sieve. They stay where they are."""
+    return map_sifted(rows, sieve, iter, rows.schema)
+
+
+def map_sifted(rows: DataFrame, sieve: Sieve, step: BatchStep, schema: StructType) -> DataFrame:
+    """Run ``step`` over the ``sifted`` rows, in the same Python process that sifts them."""
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,4 +75,5 @@ def sifted(rows: DataFrame, sieve: Sieve) -> DataFrame:
             if passed.any():
                 yield batch.drop_columns("_hash").filter(passed)
 
-    return rows.withColumn("_hash", F.xxhash64("key")).mapInArrow(sift, rows.schema)
+    hashed = rows.withColumn("_hash", F.xxhash64("key"))
+    return hashed.mapInArrow(lambda batches: step(sift(batches)), schema)

@@ -47,7 +47,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return ``doc_id``, ``n_tokens``, ``ids`` and the ``text`` that the ids decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_path(ENCODING_RANKS))
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    # In one task, encoding and decoding would each keep a Python process of their own.
+    encoded = staged(byte_bpe.encode(docs, ranks))
+    return byte_bpe.decode(encoded, ranks).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         "ids",

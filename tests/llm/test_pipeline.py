@@ -4,9 +4,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from airtally.llm.decontamination import find_contamination
 from airtally.plans.staging import staged
 from tests.llm.corpus import documents, prose
-from tests.support import rows
+from tests.support import final_plan, rows
 
 ITEM = prose(9000, 30)
 CLEAN = [(n, prose(n, 150)) for n in range(200)]
@@ -49,3 +50,10 @@ def test_each_stage_removes_its_own_cases_and_the_rest_decodes_exactly(spark, tm
 def test_empty_tables_stay_empty(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "ids", "text"] and result.isEmpty()
+
+
+def test_a_task_of_the_last_stages_needs_one_python_process(spark, tmp_path):
+    folder, docs = write_tables(tmp_path, items=[(0, ITEM)]), documents(spark, LEAKS)
+    found = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    for result in (found, corpus_pipeline.encoding(spark, docs, folder)):
+        assert final_plan(result).count("MapInArrow") == 1
